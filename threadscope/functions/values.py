@@ -1,15 +1,19 @@
 """Reading typed values out of JSON and CSV text. Text that does not fit gives null, never an error."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # The values that dumps use for "nothing", as Spark prints them.
-_FALSY_JSON = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+_FALSY_JSON = 'null false 0 0.0 -0.0 "" [] {}'
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark's parser stops after the first value and ignores what follows. So text is parsed as the first item of an array
-# whose second item is this number: anything left over either breaks the array or pushes the number out of its place.
-_END_MARK = 728_104_593_617_208_451
+# Spark's parsers stop after the first value and ignore what follows. So text is parsed as the first item of an array
+# whose second item carries this mark: anything left over either breaks the array or pushes the mark out of its place.
+_END_MARK = "end_of_text_728104593617"
 
 
 def scrub_nul(text: Column, replacement: str = "") -> Column:
@@ -22,47 +26,60 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def parse_enclosed(text: Column) -> Column:
-    """The costly half of a strict JSON parse; :func:`enclosed_value` takes the value out of the result."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
-
-
-def is_intact(enclosed: Column) -> Column:
-    """Whether the parsed text was exactly one JSON value."""
-    return F.try_variant_get(enclosed, "$[1]", "bigint").eqNullSafe(_END_MARK)
+def _parse_marked(text: Column, marked_item: str, item_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marked_item}]")), f"array<{item_type}>", _STRICT_JSON)
 
 
-def enclosed_value(enclosed: Column, as_type: str) -> Column:
-    """The parsed text's value; null unless it was exactly one JSON value and of that type."""
-    return F.when(is_intact(enclosed), F.try_variant_get(enclosed, "$[0]", as_type))
+def _first_if_marked(items: Column, is_mark: Callable[[Column], Column]) -> Column:
+    # The lambda gives the parsed items a name, so that checking the mark does not parse the text again.
+    return F.transform(F.array(items), lambda parsed: F.when(is_mark(F.get(parsed, 1)), F.get(parsed, 0)))[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value, of any kind."""
-    return is_intact(parse_enclosed(text))
+    return F.get(_parse_marked(text, f'"{_END_MARK}"', "string"), 1).eqNullSafe(_END_MARK)
+
+
+def parse_value(text: Column) -> Column:
+    """The text's value as a variant; null unless the text is exactly one JSON value."""
+    return _first_if_marked(_parse_marked(text, f'"{_END_MARK}"', "variant"), lambda item: item.cast("string") == _END_MARK)
+
+
+def parse_object(text: Column, keys: Sequence[str], as_text: Sequence[str] = ()) -> Column:
+    """A struct with a variant for each key, null if the key is absent. Null unless the text is exactly one JSON object.
 
+    The keys in ``as_text`` come as text instead, which is faster but loses their type: see :func:`may_be_no_string`.
+    """
+    fields = ", ".join(f"`{key}`: {'string' if key in as_text else 'variant'}" for key in keys)
+    items = _parse_marked(text, f'{{"{_END_MARK}":true}}', f"struct<{fields}, {_END_MARK}: boolean>")
+    return _first_if_marked(items, lambda item: item[_END_MARK])
 
-def json_type(json: Column) -> Column:
-    """The name of the JSON type of compact JSON text."""
-    names = F.expr("""map('n', 'null', 't', 'boolean', 'f', 'boolean', '"', 'string', '[', 'array', '{', 'object')""")
-    return F.coalesce(F.try_element_at(names, F.left(json, F.lit(1))), F.lit("number"))
+
+def may_be_no_string(text: Column) -> Column:
+    """Whether a value that was read as text could just as well have been a boolean, a number, an object or an array."""
+    return text.rlike(r"""^(?:(?:true|false|-?[0-9][-+.eE0-9]*)\z|\{|\[\s*[-0-9"{\[\]tfn])""")
+
+
+def json_type(value: Column) -> Column:
+    """The name of a variant's JSON type."""
+    names = F.expr("map('VO', 'null', 'BO', 'boolean', 'ST', 'string', 'AR', 'array', 'OB', 'object')")
+    return F.coalesce(F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2)), F.lit("number"))
+
+
+def string_value(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def is_falsy(json: Column) -> Column:
     """Whether compact JSON text is missing, null, false, zero or empty."""
-    return json.isNull() | json.isin(*_FALSY_JSON)
+    return F.array_contains(F.split(F.lit(_FALSY_JSON), " "), F.coalesce(json, F.lit("null")))
 
 
 def json_or_null(json: Column) -> Column:
     return F.when(~is_falsy(json), json)
 
 
-def json_string(json: Column) -> Column:
-    """The text inside a JSON string; null for any other value. Only strings with escapes are parsed again."""
-    plain = F.substring(json, 2, F.length(json) - 2)
-    return F.when(json.startswith('"'), F.when(json.contains("\\"), F.parse_json(json).cast("string")).otherwise(plain))
-
-
 def quote_json(text: Column) -> Column:
     """Text as a JSON string."""
     return F.to_json(text.cast("variant"))
@@ -70,14 +87,14 @@ def quote_json(text: Column) -> Column:
 
 def parse_integer(text: Column, data_type: DataType | str, max_digits: int | None = None) -> Column:
     """Decimal digits with an optional minus sign and an optional ``.0``, if the type can hold them."""
-    digits = F.regexp_extract(text, rf"^(-?[0-9]{{1,{max_digits or ''}}})(?:\.0)?\z", 1)
-    return F.nullif(digits, F.lit("")).try_cast(data_type)
+    is_integer = text.rlike(rf"^-?[0-9]{{1,{max_digits or ''}}}(?:\.0)?\z")
+    return F.when(is_integer, F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def parse_decimal(text: Column, data_type: DataType | str) -> Column:
-    return F.when(text.rlike(r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]{1,3})?\z"), text).try_cast(data_type)
+    return F.when(text.rlike(r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]{1,3})?\z"), text.try_cast(data_type))
 
 
 def parse_boolean(text: Column) -> Column:
     """``true`` or ``false``, in any case."""
-    return F.when(text.rlike(r"^(?i:true|false)\z"), text).cast("boolean")
+    return F.when(text.rlike(r"^(?i:false)\z"), False).when(text.rlike(r"^(?i:true)\z"), True)

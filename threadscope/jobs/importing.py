@@ -25,7 +25,7 @@ from threadscope.sources.csv_files import scan_numbered_csv
 from threadscope.sources.dumps import land_dumps, scan_dump_range
 from threadscope.sources.loads import Load
 from threadscope.sources.store import ORIGIN, StoredTable
-from threadscope.workspace import materialize, release, run_together, scratch_folder
+from threadscope.workspace import compacted, materialize, release, run_together, scratch_folder
 
 # Every load reads the stored keys once, and a stop loses the unfinished load. So a file of this many lines, about a
 # busy month, is a load of its own, and smaller files share one.
@@ -90,7 +90,9 @@ def load_records(
     valid, rejected = validate_rows(records, ORIGIN)
     if strict:
         require_valid(rejected, ORIGIN)
-    added, _ = run_together(table.spark, lambda: table.insert(valid, load=load), lambda: load.write("rejected", rejected))
+    added, _ = run_together(
+        table.spark, lambda: table.insert(valid, load=load), lambda: load.write("rejected", compacted(rejected))
+    )
 
     events = union_datasets(
         records.select(_FILE, F.col("reason").isNull().alias("is_valid")),

@@ -18,7 +18,7 @@ from threadscope.sources.csv_files import scan_numbered_csv
 from threadscope.sources.fetchers import Fetcher
 from threadscope.sources.loads import LoadLog
 from threadscope.sources.store import ORIGIN, StoredTable
-from threadscope.workspace import materialize
+from threadscope.workspace import compacted, materialize
 
 TIME_LIMIT_SECONDS = 10
 
@@ -94,7 +94,7 @@ def backfill_articles(
 
 def retry_timed_out(table: StoredTable, attempts: DataFrame, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Give articles stored as timeouts their latest good download attempt. Returns ``id`` and the ``fetch_id`` used."""
-    timed_out = materialize(table.read().where(F.col("html") == TIMEOUT_HTML).drop("html"))
+    timed_out = materialize(compacted(table.read().where(F.col("html") == TIMEOUT_HTML).drop("html")))
     good = attempts.where((F.col("html") != "") & (F.coalesce("elapsed_ms", F.lit(0)) <= TIME_LIMIT_SECONDS * 1000))
     latest = good.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
     revived = materialize(timed_out.join(latest, "url")).join(attempts.select("fetch_id", "html"), "fetch_id")

@@ -17,13 +17,15 @@ WORDS_PER_THEME = 8
 _MAX_ARTICLE_SHARE = 0.7
 
 # The online optimiser takes this many steps, each learning from a fresh draw of about this many articles.
-_STEPS, _ARTICLES_PER_STEP = 20, 5_000
+_STEPS, _ARTICLES_PER_STEP = 20, 2_000
 
 
 def article_stems(articles: DataFrame, stop_words: frozenset[str]) -> DataFrame:
     """Each article's ``id`` and the ``stems`` of its title and whole text."""
     text = F.concat_ws(" ", "article_title", "article_text")
-    return articles.select("id", content_stems(lexemes(text, stop_words)).alias("stems"))
+    stems = articles.select("id", content_stems(lexemes(text, stop_words)).alias("stems"))
+    # Inference costs far more per byte than a scan, so even a corpus in one file is spread over all cores.
+    return stems.repartition(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
 
 
 def fit_themes(corpus: DataFrame, n_articles: int, n_themes: int, seed: int = 123) -> PipelineModel | None:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import epoch_to_day
-from threadscope.functions.values import enclosed_value, json_string, parse_enclosed
-from threadscope.operators.columns import with_costly_column
+from threadscope.functions.values import parse_value, string_value
 from threadscope.sources.json_lines import allow_repeated_keys
 
 BURST_GAP_SECONDS = 1_800
@@ -58,19 +57,22 @@ def award_totals(items: DataFrame) -> DataFrame:
     A count that is missing or no integer is 1, and such a price is 0.
     """
     allow_repeated_keys(items.sparkSession)
-    awarded = items.where(F.col("all_awardings").contains("{"))
-    parsed = with_costly_column(awarded, "_parsed", parse_enclosed(F.col("all_awardings")))
 
     def award(item: Column) -> Column:
-        award_id, count, price = (F.to_json(F.try_variant_get(item, f"$.{key}", "variant")) for key in ("id", "count", "coin_price"))
-        count, price = (F.coalesce(json.try_cast("bigint"), F.lit(default)) for json, default in ((count, 1), (price, 0)))
-        return F.struct(json_string(award_id).alias("award_id"), count.alias("count"), price.alias("price"))
+        def integer(key: str, default: int) -> Column:
+            return F.coalesce(F.to_json(field(key)).try_cast("bigint"), F.lit(default)).alias(key)
 
-    lists = parsed.select("subreddit", F.transform(enclosed_value(F.col("_parsed"), "array<variant>"), award).alias("awards"))
+        def field(key: str) -> Column:
+            return F.try_variant_get(item, f"$.{key}", "variant")
+
+        return F.struct(string_value(field("id")).alias("award_id"), integer("count", 1), integer("coin_price", 0))
+
+    listed = F.transform(parse_value(F.col("all_awardings")).try_cast("array<variant>"), award)
+    lists = items.where(F.col("all_awardings").contains("{")).select("subreddit", listed.alias("awards"))
     awards = lists.select("subreddit", F.col("awards.award_id").alias("ids"), F.posexplode_outer("awards").alias("at", "award"))
     awards = awards.select("*", "award.*").where(F.col("award_id").isNotNull())
     return awards.groupBy("subreddit", "award_id").agg(
         F.count_if(F.array_position("ids", F.col("award_id")) == F.col("at") + 1).alias("n_items"),
         F.sum("count").alias("n_awards"),
-        F.sum(F.col("count") * F.col("price")).alias("coins"),
+        F.sum(F.col("count") * F.col("coin_price")).alias("coins"),
     )

@@ -8,24 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
+from threadscope.functions import values
 from threadscope.functions.ids import POST_KIND, SUBREDDIT_KIND, strip_kind_prefix
 from threadscope.functions.urls import normalize_submission_url
-from threadscope.functions.values import (
-    is_falsy,
-    is_json,
-    json_or_null,
-    json_string,
-    parse_boolean,
-    parse_decimal,
-    parse_integer,
-    quote_json,
-    scrub_nul,
-)
 from threadscope.operators.columns import any_of, with_costly_column
 from threadscope.schemas import COMMENT, COUNTER, FLAG, JSON_COLUMNS, LONG, RATIO, SUBMISSION_RECORD, TEXT
-from threadscope.sources.json_lines import allow_repeated_keys, parse_objects
+from threadscope.sources.json_lines import parse_lines
 
 # Why a row is rejected; the first that applies is given.
 MALFORMED = "malformed"
@@ -35,8 +25,8 @@ BAD_PREFIX = "bad_prefix"
 BAD_VALUE = "bad_value"
 MISSING_VALUE = "missing_value"
 
-# What an empty value means for flags, counters, ratios and epochs.
-_DEFAULTS = {FLAG: False, COUNTER: 0, RATIO: 0, LONG: None}
+# What an empty flag, counter or ratio means. An empty epoch or nested value is null.
+_DEFAULTS = {FLAG: False, COUNTER: 0, RATIO: 0}
 
 DUMP_ORIGIN = ("dump_file", "line_no")
 CSV_ORIGIN = ("source_file", "row_no")
@@ -49,7 +39,7 @@ class InvalidRecordError(ValueError):
 def clean_submissions(lines: DataFrame) -> DataFrame:
     """Posts from numbered dump lines, with their URLs normalised."""
     posts = fill_falsy_defaults(project_known_keys(lines, SUBMISSION_RECORD), SUBMISSION_RECORD)
-    posts = _scrubbed(posts.withColumn("url", normalize_submission_url(F.col("url"))), _text_names(SUBMISSION_RECORD))
+    posts = _scrubbed(posts.withColumn("url", normalize_submission_url(F.col("url"))), SUBMISSION_RECORD)
     no_url = F.when(F.col("url").isNull() | (F.col("url") == ""), NO_URL)
     return _judged(posts, SUBMISSION_RECORD, DUMP_ORIGIN, F.col("line"), F.col("reason"), no_url)
 
@@ -62,18 +52,15 @@ def clean_comments(lines: DataFrame) -> DataFrame:
             "link_id": strip_kind_prefix(F.col("link_id"), POST_KIND),
         }
     )
-    comments = _scrubbed(comments, _text_names(COMMENT))
     bad_prefix = F.when(F.col("subreddit_id").isNull() | F.col("link_id").isNull(), BAD_PREFIX)
-    return _judged(comments, COMMENT, DUMP_ORIGIN, F.col("line"), F.col("reason"), bad_prefix)
+    return _judged(_scrubbed(comments, COMMENT), COMMENT, DUMP_ORIGIN, F.col("line"), F.col("reason"), bad_prefix)
 
 
 def clean_csv_submissions(rows: DataFrame) -> DataFrame:
     """Posts from all-text CSV rows. URLs stay as they are, and a JSON cell that is not valid becomes a JSON string."""
-    allow_repeated_keys(rows.sparkSession)
-    cells = _scrubbed(rows.withColumn("_cells", F.struct(*SUBMISSION_RECORD.names)), SUBMISSION_RECORD.names)
-    cells = cells.withColumns({"_unfit": F.lit(False), **{name: _json_cell(F.col(name)) for name in JSON_COLUMNS}})
-    posts = _typed(cells, SUBMISSION_RECORD, lambda cell: cell.isNull() | (cell == ""), _parse_cell)
-    return _judged(posts, SUBMISSION_RECORD, CSV_ORIGIN, F.to_json("_cells"))
+    cells = rows.withColumns({"value": F.struct(*SUBMISSION_RECORD.names), "_unfit": F.lit(False)})
+    posts = _typed(cells, SUBMISSION_RECORD, values.scrub_nul, _is_empty_cell, _parse_cell)
+    return _judged(_scrubbed(posts, SUBMISSION_RECORD), SUBMISSION_RECORD, CSV_ORIGIN, F.to_json("value"))
 
 
 def validate_rows(cleaned: DataFrame, origin: Sequence[str] = DUMP_ORIGIN) -> tuple[DataFrame, DataFrame]:
@@ -89,80 +76,115 @@ def require_valid(rejected: DataFrame, origin: Sequence[str] = DUMP_ORIGIN) -> N
 
 
 def project_known_keys(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the JSON text of each key that the schema names, and a ``reason`` for lines that are no JSON object."""
-    reason = F.when(~F.col("is_json"), MALFORMED).when(~F.col("is_object"), NOT_OBJECT)
-    return parse_objects(lines, schema.names).withColumn("reason", reason).drop("is_json", "is_object")
+    """Add ``value``, a struct of the keys that the schema names, and a ``reason`` for lines that are no JSON object."""
+    reason = F.when(values.is_json(F.col("line")), NOT_OBJECT).otherwise(MALFORMED)
+    records = parse_lines(lines, schema.names, as_text=_text_names(schema))
+    return records.withColumn("reason", F.when(F.col("value").isNull(), reason))
 
 
 def fill_falsy_defaults(records: DataFrame, schema: StructType) -> DataFrame:
-    """Convert JSON text to the schema's types. Falsy values take a default, and ``_unfit`` marks other misfits."""
-    texts = [field for field in schema if field.name in _text_names(schema) and field.name != "author"]
-    converted = {
-        "_unfit": any_of(~is_falsy(F.col(field.name)) & ~F.col(field.name).startswith('"') for field in texts),
-        "author": json_string(F.col("author")),
-        **{field.name: _json_text(F.col(field.name), field) for field in texts},
-        **{name: json_or_null(F.col(name)) for name in schema.names if name in JSON_COLUMNS},
-    }
-    return _typed(records.withColumns(converted), schema, is_falsy, _parse_json_scalar)
+    """Turn the keys in ``value`` into typed columns. Falsy values take a default, and ``_unfit`` marks other misfits."""
+    return _typed(_with_texts(records, _text_names(schema)), schema, F.to_json, values.is_falsy, _parse_json)
 
 
 def _text_names(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == TEXT and field.name not in JSON_COLUMNS]
 
 
-def _scrubbed(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.withColumns({name: scrub_nul(F.col(name)) for name in names})
+def _array_of(struct: str, names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'{struct}.{name}' for name in names)})")
 
 
-def _json_text(json: Column, field: StructField) -> Column:
-    """A falsy value that is neither null nor a string says "no text", which a never-null column spells as ''."""
-    other = F.when(~is_falsy(json), json)
-    return F.coalesce(json_string(json), other if field.nullable else other.when(json != "null", ""))
+def _unpacked(array: str, names: Sequence[str]) -> dict[str, Column]:
+    return {name: F.expr(f"{array}[{index}]") for index, name in enumerate(names)}
 
 
-def _json_cell(cell: Column) -> Column:
-    return F.when(cell != "", F.when(cell.isin("{}", "[]") | is_json(cell), cell).otherwise(quote_json(cell)))
+def _with_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the text columns. Only the rare lines in which one of them may be no string are parsed again, with types.
 
+    An author that is no string is missing. Elsewhere false, 0, [] and {} say that there is no text, and any other
+    value is unfit.
+    """
 
-def _parse_cell(cell: Column, field: StructField) -> Column:
-    if field.dataType == FLAG:
-        return parse_boolean(cell)
-    return (parse_decimal if field.dataType == RATIO else parse_integer)(cell, field.dataType)
+    def text_of(value: Column) -> Column:
+        json = F.to_json(value)
+        return F.coalesce(values.string_value(value), F.when(~values.is_falsy(json), json).when(json != "null", ""))
 
+    def is_unfit(value: Column) -> Column:
+        return values.string_value(value).isNull() & ~values.is_falsy(F.to_json(value))
 
-def _parse_json_scalar(json: Column, field: StructField) -> Column:
-    """Numbers may be quoted, and whole ones may come with an exponent; flags must be real JSON booleans."""
-    if field.dataType == FLAG:
-        return F.when(json == "true", True)
-    number = json.try_cast("double")
-    whole = F.when(json.contains("E") & (number % 1 == 0), number.try_cast(field.dataType))
-    return F.coalesce(_parse_cell(F.replace(json, F.lit('"')), field), whole)
+    is_doubtful = F.exists(_array_of("value", names), values.may_be_no_string)
+    records = records.withColumn("_exact", F.when(is_doubtful, values.parse_object(F.col("line"), names)))
+    others, is_plain = [name for name in names if name != "author"], F.col("_exact").isNull()
+    texts = {
+        "author": F.when(is_plain, F.col("value.author")).otherwise(values.string_value(F.col("_exact.author"))),
+        "_texts": F.when(is_plain, _array_of("value", others)).otherwise(F.transform(_array_of("_exact", others), text_of)),
+        "_unfit": ~is_plain & F.exists(_array_of("_exact", others), is_unfit),
+    }
+    return records.withColumns(texts).withColumns(_unpacked("_texts", others))
 
 
 def _typed(
     df: DataFrame,
     schema: StructType,
+    as_text: Callable[[Column], Column],
     is_empty: Callable[[Column], Column],
-    parse: Callable[[Column, StructField], Column],
+    parse: Callable[[Column, DataType], Column],
 ) -> DataFrame:
-    """Convert the columns that are not text, adding those that do not fit their type to ``_unfit``."""
-    fields = [field for field in schema if field.dataType in _DEFAULTS]
-    values, misfits = {}, [F.col("_unfit")]
-    for field in fields:
-        raw, default = F.col(field.name), F.lit(_DEFAULTS[field.dataType]).cast(field.dataType)
-        empty = is_empty(raw)
-        values[f"_{field.name}"] = F.when(empty, default).otherwise(parse(raw, field))
-        misfits.append(F.col(f"_{field.name}").isNull() & ~empty)
-    typed = {field.name: F.col(f"_{field.name}") for field in fields}
-    return df.withColumns(values).withColumns({"_unfit": any_of(misfits), **typed}).drop(*values)
+    """Add the columns other than plain text from the fields of ``value``, and note their misfits in ``_unfit``.
+
+    All fields of a type are converted as one array. An expression per field would add up to a method that is too large
+    for the JVM to compile.
+    """
+    groups: dict[DataType, list[str]] = {}
+    for field in schema:
+        if field.name not in _text_names(schema):
+            groups.setdefault(field.dataType, []).append(field.name)
+
+    def converter(data_type: DataType) -> Callable[[Column], Column]:
+        default = F.lit(_DEFAULTS.get(data_type)).cast(data_type)
+        return lambda text: F.when(is_empty(text), default).otherwise(parse(text, data_type))
+
+    arrays, columns = {}, {}
+    for data_type, names in groups.items():
+        texts = F.transform(_array_of("value", names), lambda value: as_text(value))
+        arrays[f"_{data_type.typeName()}s"] = F.transform(texts, converter(data_type))
+        columns |= _unpacked(f"_{data_type.typeName()}s", names)
+
+    lacks_value = F.expr(" or ".join(f"{field.name} is null" for field in schema if field.dataType in _DEFAULTS))
+    odd_epochs = (F.col(name).isNull() & ~is_empty(as_text(F.col("value")[name])) for name in groups[LONG])
+    return df.withColumns(arrays).withColumns(columns).withColumn("_unfit", any_of([F.col("_unfit"), lacks_value, *odd_epochs]))
+
+
+def _parse_json(json: Column, data_type: DataType) -> Column:
+    """Numbers may be quoted, and whole ones may come with an exponent. Flags must be real JSON booleans."""
+    if data_type == TEXT:
+        return values.json_or_null(json)
+    if data_type == FLAG:
+        return F.when(json == "true", True)
+    real = json.try_cast("double")
+    whole = F.when(json.contains("E") & (real % 1 == 0), real.try_cast(data_type))
+    return F.coalesce(_parse_cell(F.replace(json, F.lit('"')), data_type), whole)
+
+
+def _parse_cell(cell: Column, data_type: DataType) -> Column:
+    if data_type == TEXT:
+        return F.when(cell.isin("{}", "[]") | values.is_json(cell), cell).otherwise(values.quote_json(cell))
+    if data_type == FLAG:
+        return values.parse_boolean(cell)
+    return (values.parse_decimal if data_type == RATIO else values.parse_integer)(cell, data_type)
+
+
+def _is_empty_cell(cell: Column) -> Column:
+    return cell.isNull() | (cell == "")
+
+
+def _scrubbed(df: DataFrame, schema: StructType) -> DataFrame:
+    return df.withColumns({name: values.scrub_nul(F.col(name)) for name in _text_names(schema)})
 
 
 def _judged(df: DataFrame, schema: StructType, origin: Sequence[str], source: Column, *reasons: Column) -> DataFrame:
-    incomplete = any_of(F.col(field.name).isNull() for field in schema if not field.nullable)
+    incomplete = F.expr(" or ".join(f"{field.name} is null" for field in schema if not field.nullable))
     reason = F.coalesce(*reasons, F.when(F.col("_unfit"), BAD_VALUE).when(incomplete, MISSING_VALUE))
-    return with_costly_column(df, "_reason", reason).select(
-        *origin,
-        *schema.names,
-        F.col("_reason").alias("reason"),
-        F.when(F.col("_reason").isNotNull(), source).alias("line"),
-    )
+    line = F.when(F.col("reason").isNotNull(), source).alias("line")
+    return with_costly_column(df, "reason", reason).select(*origin, *schema.names, "reason", line)

@@ -30,10 +30,35 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[st
     Every key is unique on its own, and a row that is turned away blocks nothing: of ``(a, u1) (b, u1) (b, u2)`` the
     first and the third are added. Keys and order must not be null; rows that tie in ``order`` go by their keys.
     """
+    # Clashes are found on the key columns alone. They are usually few, and then the other rows are never shuffled.
+    clashes = {key: materialize_counted(_clashes(existing, incoming, key)) for key in keys}
+    if not any(n_values for _, n_values in clashes.values()):
+        return incoming
+    marked = incoming.withColumn("_clashes", F.lit(False))
+    for key, (values, _) in clashes.items():
+        marked = marked.join(values, key, "left").withColumn("_clashes", F.expr("_clashes or _is_taken is not null"))
+        marked = marked.drop("_is_taken")
+
+    contested = marked.where("_clashes").select(incoming.columns)
+    holders = union_datasets(*(values.where("_is_taken") for values, _ in clashes.values()))
     if len(keys) == 1:
-        return _unclaimed(dedup_keep_first(incoming, keys[0], order), existing, keys)
-    incoming = without_ties(incoming, [*order, *keys])
-    return rows_of_claims(incoming, winning_claims(existing, incoming, keys, order))
+        winners = _unclaimed(dedup_keep_first(contested, keys[0], order), holders, keys)
+    else:
+        contested = materialize(contested.dropDuplicates(list({*order, *keys})))
+        winners = rows_of_claims(contested, winning_claims(holders, contested, keys, order))
+    return marked.where("not _clashes").select(incoming.columns).union(winners)
+
+
+def _clashes(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming values of a key that repeat or are taken already."""
+    taken = _taken(existing, incoming, key).withColumn("_is_taken", F.lit(True))
+    repeated = repeated_keys(incoming, [key]).select(key, F.lit(False))
+    return taken.union(repeated).groupBy(key).agg(F.max("_is_taken").alias("_is_taken"))
+
+
+def _taken(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Asked in this direction, a small batch is sent to the stored keys instead of all stored keys being shuffled."""
+    return existing.select(key).join(incoming.select(key).distinct(), key, "left_semi")
 
 
 def without_ties(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,10 +85,12 @@ def winning_claims(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]
     everything but chains, in which each claim's fate hangs on the one before it. Passes repeat while they make good
     headway. Otherwise the earliest claims, a bounded number at a time, are settled in sequence.
     """
-    columns = list(dict.fromkeys([*order, *keys]))
+    claims = incoming.select(*dict.fromkeys([*order, *keys]))
     if len(keys) == 1:
-        return insert_if_absent(existing, incoming.select(columns), keys, order)
-    pending, n_pending = materialize_counted(_unclaimed(incoming.select(columns), existing, keys))
+        return _unclaimed(dedup_keep_first(claims, keys[0], order), existing, keys)
+    for key in keys:
+        claims = _unclaimed(claims, _taken(existing, incoming, key), [key])
+    pending, n_pending = materialize_counted(claims)
     winners, in_parallel = [], True
     while n_pending and (not winners or n_pending > SEQUENTIAL_CLAIMS):
         winners.append(materialize(_first_on_every_key(pending, keys) if in_parallel else _in_sequence(pending, keys)))

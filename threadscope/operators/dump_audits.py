@@ -7,15 +7,14 @@ from threadscope.functions.ids import drop_kind, permalink_thread_id
 from threadscope.functions.urls import normalize_submission_url
 from threadscope.functions.values import is_blank, is_json, json_type
 from threadscope.operators.cleaning import DUMP_ORIGIN
-from threadscope.operators.columns import mark_listed, total
+from threadscope.operators.columns import mark_listed, total, with_costly_column
 from threadscope.operators.dedup import dedup_keep_first
-from threadscope.sources.json_lines import allow_repeated_keys, parse_lines, string_fields
+from threadscope.sources.json_lines import parse_lines, string_fields
 from threadscope.workspace import materialize
 
 
 def first_malformed_lines(lines: DataFrame) -> DataFrame:
     """Per file: the line at which a strict read would stop, if any, and the number of records before it."""
-    allow_repeated_keys(lines.sparkSession)
     is_filled, stop = ~is_blank(F.col("line")), F.col("first_bad_line")
     first_bad = F.min(F.when(is_filled & ~is_json(F.col("line")), F.col("line_no")))
     stops = materialize(lines.groupBy("dump_file").agg(first_bad.alias("first_bad_line")))
@@ -26,8 +25,8 @@ def first_malformed_lines(lines: DataFrame) -> DataFrame:
 
 def key_profile(lines: DataFrame) -> DataFrame:
     """How many of each file's objects have each top-level key with each JSON type."""
-    fields = parse_lines(lines, "map<string, variant>").select("dump_file", F.explode_outer("value").alias("json_key", "field"))
-    typed = fields.where(F.col("json_key").isNotNull()).withColumn("json_type", json_type(F.to_json("field")))
+    fields = F.explode(F.col("value").try_cast("map<string, variant>")).alias("json_key", "field")
+    typed = parse_lines(lines).select("dump_file", fields).withColumn("json_type", json_type(F.col("field")))
     return typed.groupBy("dump_file", "json_key", "json_type").agg(F.count("*").alias("n_records"))
 
 
@@ -54,7 +53,7 @@ def audit_counts(audited: DataFrame, threads: DataFrame) -> DataFrame:
 def reposted_urls(submission_lines: DataFrame) -> DataFrame:
     """The URLs that several posts link to. The store keeps only the first of these posts."""
     posts = string_fields(submission_lines, ["id", "url", "subreddit"]).drop("line")
-    posts = posts.withColumn("url", normalize_submission_url(F.col("url"))).where("id is not null and url != ''")
+    posts = with_costly_column(posts, "url", normalize_submission_url(F.col("url"))).where("id is not null and url != ''")
     per_community = dedup_keep_first(posts, "id", DUMP_ORIGIN).groupBy("url", "subreddit")
     per_community = per_community.agg(F.count("*").alias("n_posts"), F.min(F.struct(*DUMP_ORIGIN, "id")).alias("first"))
     urls = per_community.groupBy("url").agg(

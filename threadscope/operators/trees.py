@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.columns import union_datasets
-from threadscope.workspace import materialize_counted, materialize_measured
+from threadscope.workspace import compacted, materialize_counted, materialize_measured
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         stepped = latest.where("not done").join(targets, "up")
         stepped = stepped.selectExpr("id", "next_up as up", "steps + more_steps as steps", "next_done as done")
         done.append(latest.where("done"))
-        latest, counts = materialize_measured(stepped, waiting=F.count_if(~F.col("done")))
+        latest, counts = materialize_measured(compacted(stepped), waiting=F.count_if(~F.col("done")))
         n_waiting, n_before = counts["waiting"], n_waiting
     return union_datasets(*done, latest.where("done")).selectExpr("id", "up as root", "steps as depth")
 

@@ -13,7 +13,7 @@ from threadscope.operators.url_lists import with_request_keys
 from threadscope.schemas import SUBMISSION
 from threadscope.sources.blocks import sample_blocks
 from threadscope.sources.tables import Tables
-from threadscope.workspace import materialize, output_folder
+from threadscope.workspace import compacted, materialize, output_folder
 
 SAMPLE_PER_MILLES = (1, 3, 9)
 
@@ -24,7 +24,7 @@ def sample_submissions(
     """Draw repeatable row samples of the posts, and see which sampled posts have an article."""
     tables = Tables(spark, data_dir)
     posts = tables.submissions.select("id", F.col("url").alias("url_trimmed"))
-    sampled = materialize(nested_samples(posts, "id", per_milles, seed))
+    sampled = materialize(compacted(nested_samples(posts, "id", per_milles, seed)))
     found = rows_for_keys(tables.articles, sampled, "url_trimmed")
     return mark_listed(sampled, found, "url_trimmed", "has_article").select("per_mille", "id", "has_article")
 

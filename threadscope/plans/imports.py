@@ -19,7 +19,7 @@ from threadscope.plans.study import PANDEMIC
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, TableKind, sink_core_table
 from threadscope.sources.tables import Tables, write_table
-from threadscope.workspace import materialize, output_folder, run_together
+from threadscope.workspace import compacted, materialize, output_folder, run_together
 
 _ADDED_SUBMISSION = [name for name in SUBMISSION.schema.names if name != SUBMISSION.serial]
 
@@ -89,7 +89,7 @@ def dump_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
         validate_rows(CLEANERS[kind.name](tables.dump(kind)))[1].select(F.lit(kind.name).alias("kind"), "*")
         for kind in (SUBMISSION, COMMENT)
     )
-    quarantined = write_table(union_datasets(*rejected), output_folder(spark, output, "quarantine"))
+    quarantined = write_table(compacted(union_datasets(*rejected)), output_folder(spark, output, "quarantine"))
     if strict:
         require_valid(quarantined)
     return quarantined
@@ -111,7 +111,7 @@ def topic_update_after_import(
         spark,
         lambda: import_dumps(tables.dump(SUBMISSION), posts),
         lambda: import_dumps(tables.dump(COMMENT), comments),
-        lambda: materialize(hits),
+        lambda: materialize(compacted(hits)),
     )
 
     all_posts = union_datasets(old_posts.withColumn("is_new", F.lit(False)), new_posts.withColumn("is_new", F.lit(True)))

@@ -1,6 +1,8 @@
 -- Needs texts(doc, text). Gives tokens(doc, pos, word, stem), with each word's Porter2 stem.
 words AS MATERIALIZED (
-    SELECT doc, generate_subscripts(found, 1) AS pos, lower(unnest(found)) AS word
+    -- DuckDB lower-cases letter by letter, so Unicode's two special cases are applied first.
+    SELECT doc, generate_subscripts(found, 1) AS pos,
+        lower(regexp_replace(replace(unnest(found), 'İ', 'i' || chr(775)), '(\p{L})Σ$', '\1ς')) AS word
     FROM (SELECT doc, regexp_extract_all(text, '[\p{L}\p{N}]+') AS found FROM texts)
 ),
 marked AS (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.functions.values import enclosed_value, is_blank, is_intact, is_json, json_string, parse_enclosed
+from threadscope.functions.values import is_blank, is_json, parse_object, parse_value, string_value
 from threadscope.operators.columns import total, with_costly_column
 from threadscope.sources.files import literal_path
 from threadscope.workspace import materialize_measured
@@ -19,40 +19,37 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def filled_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold more than spaces and tabs, ready to be parsed."""
-    allow_repeated_keys(lines.sparkSession)
+    """The lines that hold more than spaces and tabs."""
     return lines.where(~is_blank(F.col("line")))
 
 
-def parse_lines(lines: DataFrame, as_type: str = "variant") -> DataFrame:
-    """Drop blank lines and parse the others once, adding ``is_json`` and ``value``, which is null unless of that type."""
-    parsed = with_costly_column(filled_lines(lines), "value", parse_enclosed(F.col("line")))
-    return parsed.withColumns({"is_json": is_intact(F.col("value")), "value": enclosed_value(F.col("value"), as_type)})
-
+def parse_lines(lines: DataFrame, keys: Sequence[str] | None = None, as_text: Sequence[str] = ()) -> DataFrame:
+    """Drop blank lines and parse each of the others once, into ``value``.
 
-def parse_objects(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_json``, ``is_object`` and a column per key: its value as compact JSON text, null if it is absent."""
-    parsed = parse_lines(lines, f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>")
-    fields = {key: F.expr(f"to_json(value.`{key}`)") for key in keys}
-    return parsed.withColumns({"is_object": F.col("value").isNotNull(), **fields}).drop("value")
+    That is a variant, null if the line is malformed. With ``keys`` it is a struct of just those, which is faster, and
+    is null unless the line is an object.
+    """
+    allow_repeated_keys(lines.sparkSession)
+    value = parse_value(F.col("line")) if keys is None else parse_object(F.col("line"), keys, as_text)
+    return with_costly_column(filled_lines(lines), "value", value)
 
 
 def string_fields(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The lines that are JSON objects, with a column per key that is null unless the key holds a string."""
-    objects = parse_objects(lines, keys).where("is_object")
-    return objects.select(*lines.columns, *(json_string(F.col(key)).alias(key) for key in keys))
+    objects = parse_lines(lines, keys).where(F.col("value").isNotNull())
+    return objects.select(*lines.columns, *(string_value(F.col("value")[key]).alias(key) for key in keys))
 
 
 def scan_ndjson(lines: DataFrame) -> DataFrame:
     """Each line's JSON ``value``. Reading a malformed line fails the job, naming the file and the line."""
     complaint = F.raise_error(F.format_string("Line %d of %s is not valid JSON.", "line_no", "dump_file"))
-    return parse_lines(lines).where(F.when(F.col("is_json"), True).otherwise(complaint)).drop("line", "is_json")
+    return parse_lines(lines).where(F.when(F.col("value").isNotNull(), True).otherwise(complaint)).drop("line")
 
 
 def scan_ndjson_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The JSON ``value`` of each valid line, and apart from them the malformed lines, verbatim."""
     parsed = parse_lines(lines)
-    return parsed.where("is_json").drop("line", "is_json"), parsed.where("not is_json").select(lines.columns)
+    return parsed.where(F.col("value").isNotNull()).drop("line"), parsed.where(F.col("value").isNull()).drop("value")
 
 
 def sink_json_shards(lines: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
@@ -69,6 +66,8 @@ def sink_json_shards(lines: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD
     writer = filled_lines(lines).select("line", output.alias("output"), "dump_file").write
     writer.partitionBy("output", "dump_file").option("maxRecordsPerFile", lines_per_shard).text(path)
 
+    if longest["mean_bytes"] is None:
+        return dumps.selectExpr("dump_file", "0L as n_records", "0L as n_faulty", "0L as n_shards")
     reader = lines.sparkSession.read.schema("value string, output string, dump_file string")
     files = reader.text(literal_path(path), lineSep="\n").groupBy("dump_file", "output", "_metadata.file_name").count()
     is_shard = F.col("output") == "records"

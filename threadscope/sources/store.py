@@ -34,6 +34,7 @@ class TableKind:
     keys: tuple[str, ...]
     sorted_by: str
     month: Callable[[], Column] = lambda: partition_month(F.col("created_utc"))
+    key_range: Callable[[], Column] = lambda: F.lit("")
     serial: str | None = None
     hashed_url: str | None = None
     lexeme_columns: tuple[str, ...] = ()
@@ -49,6 +50,8 @@ ARTICLE = TableKind(
     keys=("id", "url_hash"),
     sorted_by="url_hash",
     month=lambda: F.coalesce(month_label(F.col("date_entered").cast("date")), F.lit("none")),
+    # New articles all fall into one month, so their costly indexing is spread by the hash's first digit as well.
+    key_range=lambda: F.substring("url_hash", 1, 1),
     serial="id",
     hashed_url="url_trimmed",
     lexeme_columns=tuple(schemas.LEXEME_COLUMNS.values()),
@@ -126,7 +129,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, load: Load) -> DataFrame:
         # Rebalancing lets adaptive execution merge small months into one task and split large ones over many.
-        rows = rows.withColumn(STORED_MONTH, self.kind.month()).hint("rebalance", STORED_MONTH)
+        rows = rows.withColumns({STORED_MONTH: self.kind.month(), "_range": self.kind.key_range()})
+        rows = rows.hint("rebalance", STORED_MONTH, "_range")
         rows = rows.sortWithinPartitions(STORED_MONTH, self.kind.sorted_by)
         if self.kind.lexeme_columns:
             rows = index_text(rows)

@@ -66,12 +66,17 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a scan of the written rows."""
     folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     table = df.sparkSession.read.schema(df.schema).parquet(folder)
     _written_tables[table] = folder
     return table
 
 
+def compacted(df: DataFrame) -> DataFrame:
+    """Gather the few rows that are left of a large scan, which would otherwise be written as one tiny file per task."""
+    return df.hint("rebalance")
+
+
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As :func:`materialize`, and evaluate some aggregates over the rows while they are written."""
     observation = Observation()
