@@ -1,15 +1,164 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
+import hashlib
 import json
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from threadscope import schemas
 from threadscope.schemas import JSON_COLUMNS
 from threadscope.sources.tables import SCHEMAS
 
+JUNE_2021 = 1_622_505_600
+_BLANKS = {schemas.TEXT: "", schemas.COUNTER: 0, schemas.LONG: 0, schemas.FLAG: False, schemas.RATIO: 0}
+
+
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
+def _blank(schema: StructType) -> dict:
+    return {field.name: None if field.nullable else _BLANKS[field.dataType] for field in schema}
+
+
+def post(key: str, url: str | None = None, **values: Any) -> dict:
+    url = f"site.example/{key}/page" if url is None else url
+    usual = {"id": key, "url": url, "url_hash": md5(url), "domain": url.split("/")[0], "created_utc": JUNE_2021}
+    return _blank(schemas.SUBMISSION) | usual | {"subreddit": "news", "subreddit_id": "t5_n", "author": "ann"} | values
+
+
+def comment(key: str, thread: str, **values: Any) -> dict:
+    usual = {"id": key, "link_id": thread, "parent_id": f"t3_{thread}", "permalink": f"/r/news/comments/{thread}/x/{key}/"}
+    return _blank(schemas.COMMENT) | usual | {"created_utc": JUNE_2021, "subreddit": "news", "author": "ann"} | values
+
+
+def article(key: int, url_trimmed: str | None = None, text: str = "", **values: Any) -> dict:
+    url_trimmed = f"site.example/{key}/page" if url_trimmed is None else url_trimmed
+    keys = {"id": key, "url": f"https://{url_trimmed}", "url_trimmed": url_trimmed, "url_hash": md5(url_trimmed)}
+    return _blank(schemas.ARTICLE) | keys | {"domain": url_trimmed.split("/")[0], "article_text": text} | values
+
+
+def post_line(key: str, url: Any = ..., **values: Any) -> str:
+    """A post as a dump has it. A value of ``...`` leaves its key out."""
+    record = post(key) | {"url": f"https://site.example/{key}/page" if url is ... else url} | values
+    return json.dumps({name: value for name, value in record.items() if value is not ...})
+
+
+def comment_line(key: str, thread: str = "p", **values: Any) -> str:
+    record = comment(key, thread) | {"link_id": f"t3_{thread}", "subreddit_id": "t5_n"} | values
+    return json.dumps({name: value for name, value in record.items() if value is not ...})
+
+
+def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable()))
+
+
+def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType | str) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, schema), schema.toNullable())
+
+
+def numbered(files: dict[str, list[str]], first: int = 1, step: int = 1) -> list[tuple[str, int, str]]:
+    return [(name, first + step * index, line) for name, lines in files.items() for index, line in enumerate(lines)]
+
+
+def dump_lines(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
+    return frame(spark, numbered(files), schemas.DUMP_LINE)
+
+
+def write_data_dir(folder: Path, **tables: list) -> str:
+    """A data folder with the given rows; the other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        pyarrow.parquet.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def compress(data: bytes) -> bytes:
+    """One zstd frame that declares a window of 2 GiB."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, window_log=31)
+    compressor = zstandard.ZstdCompressor(compression_params=parameters).compressobj()
+    return compressor.compress(data) + compressor.flush()
+
+
+def write_dumps(folder: Path, files: dict[str, list[str]]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes(compress("".join(f"{line}\n" for line in lines).encode()))
+    return str(folder)
+
+
+def write_csv(path: Path, rows: Iterable[Iterable]) -> str:
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(rows)
+    return str(path)
+
+
+def read_csv(folder: Path) -> list[dict]:
+    """The records of an export in file order, read without Spark."""
+    csv.field_size_limit(1 << 30)
+    records = []
+    for path in sorted(folder.glob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records.extend(csv.DictReader(file))
+    return records
+
+
+def read_lines(folder: Path) -> list[str]:
+    return [line for path in sorted(folder.glob("part-*")) for line in path.read_bytes().decode().split("\n")[:-1]]
+
+
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """Rows as plain tuples, sorted with nulls first."""
+    found = (tuple(row) for row in (df.select(*columns) if columns else df).collect())
+    return sorted(found, key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def column(df: DataFrame, name: str) -> list:
+    return [value for (value,) in rows(df, name)]
+
+
+def evaluate(spark: SparkSession, inputs: Iterable, *expressions: Column, data_type: str = "string") -> list:
+    """The expressions' results for each input, in order. They see the input as the column ``value``."""
+    table = frame(spark, enumerate(inputs), f"n int, value {data_type}")
+    results = sorted(table.select(F.col("n"), *expressions).collect(), key=lambda row: row[0])
+    return [row[1] if len(expressions) == 1 else tuple(row[1:]) for row in results]
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
