@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.text import content_stems, lexemes
 from threadscope.operators.columns import literal_array
+from threadscope.workspace import materialize_counted
 
 VOCABULARY_SIZE = 10_000
 WORDS_PER_THEME = 8
 
 # A word that more than this share of the articles use tells no themes apart.
-_MAX_ARTICLE_SHARE = 0.7
+_MAX_ARTICLE_SHARE = 0.5
 
 # The online optimiser takes this many steps, each learning from a fresh draw of about this many articles.
 _STEPS, _ARTICLES_PER_STEP = 20, 2_000
 
 
-def article_stems(articles: DataFrame, stop_words: frozenset[str]) -> DataFrame:
-    """Each article's ``id`` and the ``stems`` of its title and whole text."""
+def article_stems(articles: DataFrame, stop_words: frozenset[str]) -> tuple[DataFrame, int]:
+    """Each article's ``id`` and the ``stems`` of its title and whole text, and the number of articles."""
     text = F.concat_ws(" ", "article_title", "article_text")
-    stems = articles.select("id", content_stems(lexemes(text, stop_words)).alias("stems"))
-    # Inference costs far more per byte than a scan, so even a corpus in one file is spread over all cores.
-    return stems.repartition(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    corpus, n_articles = materialize_counted(articles.select("id", content_stems(lexemes(text, stop_words)).alias("stems")))
+    # Inference costs far more per byte than a scan does, so a corpus too small to be split is spread by hand.
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    return corpus.repartition(cores, "id") if n_articles < cores * _ARTICLES_PER_STEP else corpus, n_articles
 
 
 def fit_themes(corpus: DataFrame, n_articles: int, n_themes: int, seed: int = 123) -> PipelineModel | None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import epoch_to_month, month_label
-from threadscope.operators.columns import all_of, literal_column, union_datasets
+from threadscope.operators.columns import all_of, literal_column, total, union_datasets
 from threadscope.operators.joins import rows_for_keys
 from threadscope.operators.ranking import with_position
 from threadscope.schemas import DELETED_AUTHOR
@@ -16,6 +16,9 @@ from threadscope.sources.files import literal_path, read_note, write_note
 _DISTINCT_SKETCH_BITS = 13
 _OVERLAP_SKETCH_BITS = 14
 
+# Sketches of up to this size in all are sent to every task; beyond it they are shuffled.
+_MAX_BROADCAST_BYTES = 64 << 20
+
 # A quantile's rank is off by at most one over this.
 _QUANTILE_ACCURACY = 1_000
 
@@ -66,16 +69,19 @@ def audience_overlap(comments: DataFrame, subreddits: DataFrame) -> DataFrame:
     Comments are reduced to one sketch per community. The pairs, which are the result itself, only combine sketches.
     """
     named = rows_for_keys(comments, subreddits, "subreddit").where(F.col("author") != DELETED_AUTHOR)
-    sketches = named.groupBy("subreddit").agg(F.theta_sketch_agg(F.xxhash64("author"), _OVERLAP_SKETCH_BITS).alias("sketch"))
-    numbered = with_position(sketches, ["subreddit"])
+    sketch = F.theta_sketch_agg(F.xxhash64("author"), _OVERLAP_SKETCH_BITS)
+    numbered = with_position(named.groupBy("subreddit").agg(sketch.alias("sketch")), ["subreddit"])
     later = numbered.where("position > 1").selectExpr(
         "subreddit as subreddit_b", "sketch as sketch_b", "explode(sequence(1, position - 1)) as position"
     )
+    fits = numbered.agg(total(F.octet_length("sketch"))).first()[0] <= _MAX_BROADCAST_BYTES
+    pairs = later.join(numbered.hint("broadcast" if fits else "merge"), "position")
+
     both = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch_b"))
     # The union gets room for both sketches whole, so that it samples authors at the same rate as the intersection.
     either = F.theta_sketch_estimate(F.theta_union("sketch", "sketch_b", _OVERLAP_SKETCH_BITS + 2))
     jaccard = F.least(both / either, F.lit(1.0)).alias("approx_jaccard")
-    return later.join(numbered, "position").select(F.col("subreddit").alias("subreddit_a"), "subreddit_b", jaccard)
+    return pairs.select(F.col("subreddit").alias("subreddit_a"), "subreddit_b", jaccard)
 
 
 @dataclass(frozen=True)

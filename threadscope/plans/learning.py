@@ -16,7 +16,7 @@ from threadscope.plans.study import PANDEMIC
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.reports import write_report
 from threadscope.sources.tables import Tables
-from threadscope.workspace import materialize, materialize_counted, output_folder, run_together
+from threadscope.workspace import materialize, output_folder, run_together
 
 
 def classify_flagged_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def predict_comment_volume(
 def article_topic_model(spark: SparkSession, data_dir: str, n_themes: int = 10, output: str | None = None) -> DataFrame:
     """Discover the themes of the corpus without search terms, and give each article its mix of them."""
     tables = Tables(spark, data_dir)
-    corpus, n_articles = materialize_counted(themes.article_stems(tables.articles, tables.stop_words()))
+    corpus, n_articles = themes.article_stems(tables.articles, tables.stop_words())
     if model := themes.fit_themes(corpus, n_articles, n_themes):
         model.save(output_folder(spark, output, "themes"))
     return themes.theme_mixes(corpus, model)

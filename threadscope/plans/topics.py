@@ -15,7 +15,7 @@ from threadscope.operators.joins import filter_time_period, rows_for_keys, submi
 from threadscope.operators.search import filter_by_tags, phrase_hits
 from threadscope.plans.study import ORIGIN_TAGS, PANDEMIC, WATCHED_PHRASES
 from threadscope.sources.tables import Tables
-from threadscope.workspace import materialize, output_folder
+from threadscope.workspace import output_folder
 
 MONKEYPOX_MONTH = Topic(terms=("monkeypox",), start="2022-12-01", end="2022-12-31")
 
@@ -84,9 +84,8 @@ def topic_score_trend(
 def tag_monthly_engagement(spark: SparkSession, data_dir: str, phrases: Sequence[str] = WATCHED_PHRASES) -> DataFrame:
     """Compare the watched phrases by the posts, communities, score and comments that their articles draw each month."""
     tables = Tables(spark, data_dir)
-    posts = materialize(_tagged_posts(tables, phrases).select("tag", "id", "subreddit", "created_utc", "score"))
-    comments = rows_for_keys(tables.comments, posts.select(F.col("id").alias("link_id")), "link_id")
-    months = with_comment_count(posts, comments).groupBy("tag", epoch_to_month(F.col("created_utc")).alias("month"))
+    posts = with_comment_count(_tagged_posts(tables, phrases), tables.comments)
+    months = posts.groupBy("tag", epoch_to_month(F.col("created_utc")).alias("month"))
     return months.agg(
         F.count("*").alias("n_submissions"),
         F.count_distinct("subreddit").alias("n_subreddits"),
