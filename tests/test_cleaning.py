@@ -6,7 +6,6 @@ import pytest
 
 from tests.support import comment_line, dump_lines, frame, post_line, rows
 from threadscope.operators.cleaning import (
-    CSV_ORIGIN,
     InvalidRecordError,
     clean_comments,
     clean_csv_submissions,
@@ -14,7 +13,7 @@ from threadscope.operators.cleaning import (
     require_valid,
     validate_rows,
 )
-from threadscope.schemas import LINK_EXTRACT, SUBMISSION_RECORD
+from threadscope.schemas import CSV_ORIGIN, LINK_EXTRACT, SUBMISSION_RECORD
 
 # A key, its value in the dump (``...`` for an absent key), and the stored value.
 ACCEPTED = [

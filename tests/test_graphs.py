@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import configured, frame, rows
 from threadscope.operators.audiences import nearest_communities
-from threadscope.operators.replies import page_rank
+from threadscope.operators.influence import page_rank
 from threadscope.operators.trees import find_roots, subtree_totals
 
 CHANCE = random.Random(3)

@@ -2,8 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,79 +14,139 @@ from threadscope.jobs import scraping, upkeep
 from threadscope.jobs.discovery import discover_flagged_domains
 from threadscope.jobs.importing import import_csv, import_dumps, import_progress
 from threadscope.jobs.thread_extract import extract_listed_threads
-from threadscope.jobs.topic_search import Topic, TopicResult, tag_subset, topic_search
+from threadscope.jobs.topic_search import Topic, TopicResult, sink_by_top_tags, tag_subset, topic_search
+from threadscope.operators.activity import score_moving_average
 from threadscope.operators.url_lists import scrape_queue, url_frontier
 from threadscope.plans.catalog import all_plans
 from threadscope.session import build_session
+from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.fetchers import Fetcher, HttpFetcher, RecordedFetcher
 from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable
 from threadscope.sources.text_files import scan_line_list, sink_line_list
 from threadscope.streaming.imports import ingest_incremental
 
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | None]
+# A command may return a table, whose first rows are then shown.
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Argument = tuple[str, dict[str, Any]]
+
+_parser = argparse.ArgumentParser(prog="threadscope")
+_commands = _parser.add_subparsers(required=True, metavar="command")
+
+
+def argument(name: str, description: str, **options: Any) -> Argument:
+    return name, {"help": description, **options}
+
+
+def command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
+    """Offer the decorated function as a command; its docstring is the help text."""
+
+    def register(function: Command) -> Command:
+        parser = _commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        parser.set_defaults(command=function)
+        for flag, options in arguments:
+            parser.add_argument(flag, **options)
+        return function
+
+    return register
+
 
 _DUMP_KINDS = {"submissions": SUBMISSION, "comments": COMMENT}
 
+_KIND = argument("kind", "what the dumps hold", choices=list(_DUMP_KINDS))
+_DUMPS = argument("dumps", "folder of compressed dumps")
+_STORE = argument("store", "folder of the core tables")
+_OUTPUT = argument("output", "new folder to write to")
+_URLS = argument("urls", "text file with one URL per line")
+_BLOCKED = argument("blocked", "text file with one domain per line that is never scraped")
+_EXTRACTS = argument("extracts", "folder of CSV extracts of posts, each with a header")
+_SEARCH = argument("search", "folder that the search command wrote")
+_STRICT = argument("--strict", "fail on an invalid record instead of keeping it aside", action="store_true")
+_CRAWL = argument("--crawl", "Parquet table of download attempts to use instead of the network")
+
 
-def _create_tables(spark: SparkSession, args: Arguments) -> None:
+@command("create-tables", _STORE)
+def _create_tables(spark: SparkSession, args: Namespace) -> None:
     """Create the submission, comment and article tables if they are absent."""
     for kind in (SUBMISSION, COMMENT, ARTICLE):
         StoredTable(spark, args.store, kind)
 
 
-def _import_dumps(spark: SparkSession, args: Arguments) -> DataFrame:
+@command("import-dumps", _KIND, _DUMPS, _STORE, argument("--first-file", "name of the dump to start from"), _STRICT)
+def _import_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import the unfinished files of a folder of compressed dumps."""
     table = StoredTable(spark, args.store, _DUMP_KINDS[args.kind])
     import_dumps(args.dumps, table, args.first_file, args.strict)
     return import_progress(table).orderBy("origin_file")
 
 
-def _watch_dumps(spark: SparkSession, args: Arguments) -> DataFrame:
+@command("watch-dumps", _KIND, _DUMPS, _STORE, argument("--every", "keep watching at an interval such as '10 minutes'"))
+def _watch_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import compressed dumps as they are moved into a folder."""
     table = StoredTable(spark, args.store, _DUMP_KINDS[args.kind])
     ingest_incremental(args.dumps, table, every=args.every)
     return import_progress(table).orderBy("origin_file")
 
 
-def _import_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+@command("import-csv", _EXTRACTS, _STORE, argument("--exclude", "skip files whose name contains this"), _STRICT)
+def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import posts from a folder of CSV extracts."""
     table = StoredTable(spark, args.store, SUBMISSION)
     import_csv(args.extracts, table, args.exclude, args.strict)
     return import_progress(table).orderBy("origin_file")
 
 
-def _queue(spark: SparkSession, args: Arguments) -> None:
+@command("queue", _STORE, _BLOCKED, _OUTPUT)
+def _queue(spark: SparkSession, args: Namespace) -> None:
     """List the links still to be downloaded, the most-commented first."""
     posts, articles = (StoredTable(spark, args.store, kind).read() for kind in (SUBMISSION, ARTICLE))
     queue = scrape_queue(posts, scan_line_list(spark, args.blocked, "domain"), articles)
-    sink_line_list(queue.orderBy("position"), "request_url", args.output)
+    sink_line_list(queue, "request_url", args.output)
 
 
-def _filter_urls(spark: SparkSession, args: Arguments) -> None:
+@command("filter-urls", _URLS, _BLOCKED, _OUTPUT)
+def _filter_urls(spark: SparkSession, args: Namespace) -> None:
     """Drop blocked domains and links to files from a URL list."""
     kept = url_frontier(scan_line_list(spark, args.urls, "url"), scan_line_list(spark, args.blocked, "domain"))
     sink_line_list(kept.orderBy("line_no"), "url", args.output)
 
 
-def _scrape(spark: SparkSession, args: Arguments) -> DataFrame:
+@command("scrape", _URLS, _STORE, argument("--start", "number of list entries to skip", type=int, default=0), _CRAWL)
+def _scrape(spark: SparkSession, args: Namespace) -> DataFrame:
     """Download the pages of a URL list and store them as articles."""
-    urls, table = scan_line_list(spark, args.urls, "url"), StoredTable(spark, args.store, ARTICLE)
-    return scraping.ingest_articles(urls, table, _fetcher(spark, args), args.start).select("id", "url", "article_title")
+    urls = scan_line_list(spark, args.urls, "url")
+    added = scraping.ingest_articles(urls, StoredTable(spark, args.store, ARTICLE), _fetcher(spark, args), args.start)
+    return added.select("id", "url", "article_title")
 
 
-def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
+@command("backfill", argument("saved", "CSV file with the columns url and html"), _STORE, _CRAWL)
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the missing articles of a CSV file of saved pages."""
     outcomes = scraping.backfill_articles(args.saved, StoredTable(spark, args.store, ARTICLE), _fetcher(spark, args))
     return outcomes.groupBy("outcome").count()
 
 
-def _repair(spark: SparkSession, args: Arguments) -> None:
+@command("retry", argument("crawl", "Parquet table of download attempts"), _STORE)
+def _retry(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the articles that were stored as timeouts their latest good download."""
+    return scraping.retry_timed_out(StoredTable(spark, args.store, ARTICLE), spark.read.parquet(args.crawl))
+
+
+@command("repair", argument("articles", "Parquet table of articles"), _OUTPUT)
+def _repair(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of an old article table with fresh URL keys and without duplicates."""
     upkeep.repair_articles(spark.read.parquet(args.articles), args.output)
 
 
-def _search(spark: SparkSession, args: Arguments) -> DataFrame:
+@command(
+    "search",
+    _STORE,
+    _OUTPUT,
+    argument("--terms", "an article must contain one of these", nargs="+", required=True),
+    argument("--phrases", "articles are tagged with those of these that they contain", nargs="*", default=[]),
+    argument("--start-date", "keep posts from midnight UTC of this day on, as YYYY-MM-DD"),
+    argument("--end-date", "keep posts up to the midnight UTC that begins this day, as YYYY-MM-DD"),
+)
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the articles on a topic, the posts that shared them in a period, and those threads' comments."""
     tables = (StoredTable(spark, args.store, kind).read() for kind in (ARTICLE, SUBMISSION, COMMENT))
     result = topic_search(*tables, Topic(args.terms, args.phrases, args.start_date, args.end_date))
@@ -91,83 +154,78 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     return result.threads()
 
 
-def _subset(spark: SparkSession, args: Arguments) -> None:
+@command("subset", _SEARCH, _OUTPUT, argument("--tags", "an article must carry one of these", nargs="+", required=True))
+def _subset(spark: SparkSession, args: Namespace) -> None:
     """Narrow the exports of a search to the articles that carry any of some tags."""
     tag_subset(TopicResult.read(spark, args.search), args.tags).export(args.output)
 
 
-def _discover(spark: SparkSession, args: Arguments) -> DataFrame:
+@command("split", _SEARCH, _OUTPUT, argument("--top", "number of tag combinations to keep", type=int, default=8))
+def _split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the articles of a search into one output per frequent tag combination."""
+    kept = sink_by_top_tags(TopicResult.read(spark, args.search).articles, args.output, args.top)
+    return kept.groupBy("tag_rank", "tags").count().orderBy("tag_rank")
+
+
+@command("trend", _SEARCH, _OUTPUT)
+def _trend(spark: SparkSession, args: Namespace) -> None:
+    """Write the daily score of a search's posts, with its moving average, as CSV."""
+    sink_csv(score_moving_average(TopicResult.read(spark, args.search).submissions).orderBy("day"), args.output)
+
+
+@command(
+    "discover",
+    _EXTRACTS,
+    argument("flagged", "text file with one flagged domain per line"),
+    argument("labels", "CSV file of domains and their labels, without a header"),
+    _OUTPUT,
+)
+def _discover(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find new domains to label in the communities that favour flagged ones."""
     flagged = scan_line_list(spark, args.flagged, "domain")
     return discover_flagged_domains(spark, args.extracts, args.labels, flagged, args.output).where("score is not null")
 
 
-def _extract_threads(spark: SparkSession, args: Arguments) -> None:
+@command(
+    "extract-threads",
+    argument("files", "folder of files that each hold one JSON array of comments"),
+    argument("threads", "text file with one post id per line"),
+    argument("export", "folder of the CSV export to add to"),
+)
+def _extract_threads(spark: SparkSession, args: Namespace) -> None:
     """Append the comments of listed threads in JSON array files to a CSV export."""
-    extract_listed_threads(args.files, scan_line_list(spark, args.threads, "thread"), args.output)
-
-
-def _run(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    extract_listed_threads(args.files, scan_line_list(spark, args.threads, "thread"), args.export)
+
+
+@command(
+    "run",
+    argument("plan", "one of: %(choices)s", choices=sorted(all_plans()), metavar="plan"),
+    argument("data", "folder with one Parquet table per input"),
+    argument("--output", "new folder for the files that the plan writes"),
+    argument("--store", "folder of the core tables, for plans that change them"),
+    argument("--options", "further arguments of the plan, as a JSON object", type=json.loads, default={}),
+    argument("--result", "new folder for the result as Parquet"),
+)
+def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named plan over a data folder, and show its result or write it as Parquet."""
     plan = all_plans()[args.plan]
-    folders = {name: getattr(args, name) for name in ("output", "store") if name in inspect.signature(plan).parameters}
-    result = plan(spark, args.data, **folders)
-    return result.write.parquet(args.result) if args.result else result
-
-
-def _fetcher(spark: SparkSession, args: Arguments) -> Fetcher:
+    accepted = inspect.signature(plan).parameters
+    options = {name: getattr(args, name) for name in ("output", "store") if name in accepted} | args.options
+    if "topic" in options:
+        options["topic"] = Topic(**options["topic"])
+    result = plan(spark, args.data, **options)
+    if args.result is None:
+        return result
+    result.write.parquet(args.result)
+    return None
+
+
+def _fetcher(spark: SparkSession, args: Namespace) -> Fetcher:
     return RecordedFetcher(spark.read.parquet(args.crawl)) if args.crawl else HttpFetcher()
 
 
-_OPTIONS = {
-    "kind": {"choices": list(_DUMP_KINDS)},
-    "store": {"help": "folder of the core tables"},
-    "output": {"help": "new folder to write to"},
-    "urls": {"help": "text file with one URL per line"},
-    "blocked": {"help": "text file with one domain per line that is never scraped"},
-    "flagged": {"help": "text file with one flagged domain per line"},
-    "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "one of: %(choices)s"},
-    "--first-file": {"help": "name of the dump to start from"},
-    "--strict": {"action": "store_true", "help": "fail on an invalid record instead of keeping it aside"},
-    "--every": {"help": "keep watching at this interval, such as '10 minutes'"},
-    "--exclude": {"help": "skip files whose name contains this"},
-    "--start": {"type": int, "default": 0, "help": "number of list entries to skip"},
-    "--crawl": {"help": "Parquet table of download attempts to use instead of the network"},
-    "--terms": {"nargs": "+", "required": True, "help": "an article must contain one of these"},
-    "--phrases": {"nargs": "*", "default": [], "help": "articles are tagged with those of these that they contain"},
-    "--tags": {"nargs": "+", "required": True},
-    "--result": {"help": "new folder for the result as Parquet"},
-}
-
-_COMMANDS: dict[Command, str] = {
-    _create_tables: "store",
-    _import_dumps: "kind dumps store --first-file --strict",
-    _watch_dumps: "kind dumps store --every",
-    _import_csv: "extracts store --exclude --strict",
-    _queue: "store blocked output",
-    _filter_urls: "urls blocked output",
-    _scrape: "urls store --start --crawl",
-    _backfill: "saved store --crawl",
-    _repair: "articles output",
-    _search: "store output --terms --phrases --start-date --end-date",
-    _subset: "search output --tags",
-    _discover: "extracts flagged labels output",
-    _extract_threads: "files threads output",
-    _run: "plan data --output --store --result",
-}
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="threadscope")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command, arguments in _COMMANDS.items():
-        name = command.__name__.strip("_").replace("_", "-")
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for argument in arguments.split():
-            subparser.add_argument(argument, **_OPTIONS.get(argument, {}))
-    args = parser.parse_args(argv)
-
+    args = _parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("threadscope").setLevel(logging.INFO)
     summary = args.command(SparkSession.getActiveSession() or build_session(), args)

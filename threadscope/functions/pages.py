@@ -6,7 +6,7 @@ that, so this is the one per-page step that runs in Python, on Arrow batches.
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadscope.functions.values import REPLACEMENT_CHAR
 from threadscope.schemas import TIME, optional
 
 _CONTENT = StructType([optional("article_title"), optional("article_text"), optional("date_published", TIME)])
@@ -23,6 +24,7 @@ _PUBLISHED = "article:published_time"
 _FURNITURE = frozenset(("nav", "footer"))
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# A comment, a whole script or style element, a tag with its three parts, or a declaration.
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -33,7 +35,6 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_ODD_SPACE = re.compile(r"[\t\n\f\r]")
 
 
 def page_content(page: Column) -> Column:
@@ -48,59 +49,89 @@ def page_content(page: Column) -> Column:
 
 
 def read_page(page: str) -> tuple[str, str, datetime | None]:
-    stack, is_open = [], Counter()
-    paragraphs, title, dates = [], None, []
-    # How many elements enclose the furniture, paragraph or title being read; -1 outside of one.
-    furniture_at = paragraph_at = title_at = -1
-
-    def close_down_to(depth: int) -> None:
-        while len(stack) > depth:
-            is_open[stack.pop()] -= 1
-
-    pieces = _MARKUP.split(page)
-    for closing, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
-        name = name and name.lower()
-        if name == "p" and furniture_at < 0:
-            if closing and paragraph_at >= 0:
-                close_down_to(paragraph_at)
-            paragraph_at = -1 if closing else len(stack)
-            if not closing:
-                paragraphs.append([])
-        elif closing and is_open[name]:
-            while stack[-1] != name:
-                close_down_to(len(stack) - 1)
-            close_down_to(len(stack) - 1)
-            furniture_at, title_at = (at if at < len(stack) else -1 for at in (furniture_at, title_at))
-            paragraph_at = paragraph_at if paragraph_at <= len(stack) else -1
+    """The title, text and publish date of one page."""
+    reader, pieces = _PageReader(), _MARKUP.split(page)
+    for is_end, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
+        if is_end:
+            reader.end(name.lower())
+        elif name:
+            reader.start(name.lower(), attributes)
+        if text:
+            reader.add(text)
+    paragraphs = filter(None, map(_plain, reader.paragraphs))
+    return _plain(reader.title or []), "\n\n".join(paragraphs), _in_utc(reader.published or "")
+
+
+class _PageReader:
+    """Follows which elements are open, and gathers the pieces of text that belong to the title and the paragraphs."""
+
+    def __init__(self):
+        self.title: list[str] | None = None
+        self.paragraphs: list[list[str]] = []
+        self.published: str | None = None
+        self._stack: list[str] = []
+        self._n_open: defaultdict[str, int] = defaultdict(int)
+        # How many elements enclose the furniture, title or paragraph being read; None outside of one.
+        self._furniture_at = self._title_at = self._paragraph_at = None
+
+    def start(self, name: str, attributes: str) -> None:
+        is_content = self._furniture_at is None
+        if name == "p" and is_content:
+            self._paragraph_at = len(self._stack)
+            self.paragraphs.append([])
         elif name == "br":
-            text = " " + text
-        elif name == "meta" and furniture_at < 0 and _PUBLISHED in attributes:
-            dates.extend(_published_time(attributes))
-        elif name and not closing and name not in _VOID and not attributes.endswith("/"):
-            if furniture_at < 0 and name in _FURNITURE:
-                furniture_at = len(stack)
-            elif furniture_at < 0 and name == "title" and title is None:
-                title, title_at = [], len(stack)
-            stack.append(name)
-            is_open[name] += 1
-
-        if text and furniture_at < 0:
-            if paragraph_at >= 0:
-                paragraphs[-1].append(text)
-            if title_at >= 0:
-                title.append(text)
-
-    return _plain(title or []), "\n\n".join(filter(None, map(_plain, paragraphs))), _in_utc(dates[0]) if dates else None
+            self.add(" ")
+        elif name == "meta" and is_content and self.published is None and _PUBLISHED in attributes:
+            self.published = _published_time(attributes)
+        elif name not in _VOID and not attributes.endswith("/"):
+            if is_content and name in _FURNITURE:
+                self._furniture_at = len(self._stack)
+            elif is_content and name == "title" and self.title is None:
+                self.title, self._title_at = [], len(self._stack)
+            self._stack.append(name)
+            self._n_open[name] += 1
+
+    def end(self, name: str) -> None:
+        """An end tag also closes whatever was left open inside its element. A stray one is ignored."""
+        if name == "p" and self._furniture_at is None:
+            while self._paragraph_at is not None and len(self._stack) > self._paragraph_at:
+                self._close_innermost()
+            self._paragraph_at = None
+        elif self._n_open[name]:
+            while self._close_innermost() != name:
+                pass
+
+    def add(self, text: str) -> None:
+        if self._furniture_at is None:
+            if self._paragraph_at is not None:
+                self.paragraphs[-1].append(text)
+            if self._title_at is not None:
+                self.title.append(text)
+
+    def _close_innermost(self) -> str:
+        if len(self._stack) == self._paragraph_at:
+            self._paragraph_at = None
+        name = self._stack.pop()
+        self._n_open[name] -= 1
+        if len(self._stack) == self._furniture_at:
+            self._furniture_at = None
+        if len(self._stack) == self._title_at:
+            self._title_at = None
+        return name
 
 
 def _plain(pieces: list[str]) -> str:
-    text = _ODD_SPACE.sub(" ", html.unescape("".join(pieces)).replace("\0", "�"))
-    return " ".join(filter(None, text.split(" "))) if "  " in text else text.strip(" ")
+    text = html.unescape("".join(pieces)).replace("\0", REPLACEMENT_CHAR)
+    for space in "\t\n\f\r":
+        text = text.replace(space, " ")
+    text = text.strip(" ")
+    return " ".join(filter(None, text.split(" "))) if "  " in text else text
 
 
-def _published_time(attributes: str) -> list[str]:
+def _published_time(attributes: str) -> str | None:
+    """Of a repeated attribute the first counts."""
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
-    return [html.unescape(values.get("content", ""))] if values.get("property") == _PUBLISHED else []
+    return html.unescape(values.get("content", "")) if values.get("property") == _PUBLISHED else None
 
 
 def _in_utc(text: str) -> datetime | None:

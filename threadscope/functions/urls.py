@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _PREFIXES = r"^(?:http://)?(?:https://)?(?:www\.)?"
 
 # A dotted host after an optional scheme and "www.". Java's \w knows only ASCII, hence the explicit classes. Labels are
-# matched by one character class rather than a repeated group, which would recurse once per dot and can overflow the stack.
+# matched by one character class, because a repeated group recurses once per dot and can overflow the stack.
 _WORD = r"\p{L}\p{N}_"
 _HOST = rf"^((?:https?://)?(?:www\.)?)([{_WORD}-][{_WORD}.-]*\.[{_WORD}]+)"
 

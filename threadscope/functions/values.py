@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# The values that dumps use for "nothing", as Spark prints them.
-_FALSY_JSON = 'null false 0 0.0 -0.0 "" [] {}'
+REPLACEMENT_CHAR = "\N{REPLACEMENT CHARACTER}"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,15 +25,6 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def _parse_marked(text: Column, marked_item: str, item_type: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marked_item}]")), f"array<{item_type}>", _STRICT_JSON)
-
-
-def _first_if_marked(items: Column, is_mark: Callable[[Column], Column]) -> Column:
-    # The lambda gives the parsed items a name, so that checking the mark does not parse the text again.
-    return F.transform(F.array(items), lambda parsed: F.when(is_mark(F.get(parsed, 1)), F.get(parsed, 0)))[0]
-
-
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value, of any kind."""
     return F.get(_parse_marked(text, f'"{_END_MARK}"', "string"), 1).eqNullSafe(_END_MARK)
@@ -42,11 +32,12 @@ def is_json(text: Column) -> Column:
 
 def parse_value(text: Column) -> Column:
     """The text's value as a variant; null unless the text is exactly one JSON value."""
-    return _first_if_marked(_parse_marked(text, f'"{_END_MARK}"', "variant"), lambda item: item.cast("string") == _END_MARK)
+    items = _parse_marked(text, f'"{_END_MARK}"', "variant")
+    return _first_if_marked(items, lambda item: item.cast("string") == _END_MARK)
 
 
 def parse_object(text: Column, keys: Sequence[str], as_text: Sequence[str] = ()) -> Column:
-    """A struct with a variant for each key, null if the key is absent. Null unless the text is exactly one JSON object.
+    """A struct with a variant for each key, null if it is absent. Null unless the text is exactly one JSON object.
 
     The keys in ``as_text`` come as text instead, which is faster but loses their type: see :func:`may_be_no_string`.
     """
@@ -62,8 +53,9 @@ def may_be_no_string(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The name of a variant's JSON type."""
-    names = F.expr("map('VO', 'null', 'BO', 'boolean', 'ST', 'string', 'AR', 'array', 'OB', 'object')")
-    return F.coalesce(F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2)), F.lit("number"))
+    by_initials = F.expr("map('ST', 'string', 'BO', 'boolean', 'VO', 'null', 'AR', 'array', 'OB', 'object')")
+    initials = F.substring(F.schema_of_variant(value), 1, 2)
+    return F.coalesce(F.try_element_at(by_initials, initials), F.lit("number"))
 
 
 def string_value(value: Column) -> Column:
@@ -71,18 +63,10 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def is_falsy(json: Column) -> Column:
-    """Whether compact JSON text is missing, null, false, zero or empty."""
-    return F.array_contains(F.split(F.lit(_FALSY_JSON), " "), F.coalesce(json, F.lit("null")))
-
-
-def json_or_null(json: Column) -> Column:
-    return F.when(~is_falsy(json), json)
-
-
-def quote_json(text: Column) -> Column:
-    """Text as a JSON string."""
-    return F.to_json(text.cast("variant"))
+def json_or_quoted(text: Column) -> Column:
+    """Valid JSON and null as they are, and any other text as a JSON string."""
+    stays = text.isNull() | text.isin("{}", "[]") | is_json(text)
+    return F.when(stays, text).otherwise(F.to_json(text.cast("variant")))
 
 
 def parse_integer(text: Column, data_type: DataType | str, max_digits: int | None = None) -> Column:
@@ -91,10 +75,10 @@ def parse_integer(text: Column, data_type: DataType | str, max_digits: int | Non
     return F.when(is_integer, F.substring_index(text, ".", 1).try_cast(data_type))
 
 
-def parse_decimal(text: Column, data_type: DataType | str) -> Column:
-    return F.when(text.rlike(r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]{1,3})?\z"), text.try_cast(data_type))
+def _parse_marked(text: Column, marked_item: str, item_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marked_item}]")), f"array<{item_type}>", _STRICT_JSON)
 
 
-def parse_boolean(text: Column) -> Column:
-    """``true`` or ``false``, in any case."""
-    return F.when(text.rlike(r"^(?i:false)\z"), False).when(text.rlike(r"^(?i:true)\z"), True)
+def _first_if_marked(items: Column, is_mark: Callable[[Column], Column]) -> Column:
+    # The lambda gives the parsed items a name, so that checking the mark does not parse the text again.
+    return F.transform(F.array(items), lambda parsed: F.when(is_mark(F.get(parsed, 1)), F.get(parsed, 0)))[0]

@@ -4,36 +4,36 @@ An import cleans every record, keeps the rejects aside and appends the rows whos
 file's progress are one load, so an import that is stopped and started again ends exactly as an unbroken one does.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadscope.operators.cleaning import (
-    CSV_ORIGIN,
-    DUMP_ORIGIN,
     clean_comments,
     clean_csv_submissions,
     clean_submissions,
     require_valid,
     validate_rows,
 )
-from threadscope.operators.columns import literal_column, mark_listed, union_datasets
-from threadscope.schemas import LONG, SUBMISSION_RECORD, required
+from threadscope.operators.columns import literal_column, mark_listed, totals, union_datasets
+from threadscope.operators.sizing import compacted, spread_out
+from threadscope.schemas import CSV_ORIGIN, DUMP_ORIGIN, LONG, STORED_ORIGIN, SUBMISSION_RECORD, required
 from threadscope.sources.csv_files import scan_numbered_csv
-from threadscope.sources.dumps import land_dumps, scan_dump_range
+from threadscope.sources.dumps import scan_dump_range
 from threadscope.sources.loads import Load
-from threadscope.sources.store import ORIGIN, StoredTable
-from threadscope.workspace import compacted, materialize, release, run_together, scratch_folder
+from threadscope.sources.store import StoredTable
+from threadscope.workspace import materialize, release, run_together
 
-# Every load reads the stored keys once, and a stop loses the unfinished load. So a file of this many lines, about a
-# busy month, is a load of its own, and smaller files share one.
-LINES_PER_LOAD = 100_000_000
+# A stop loses the unfinished load, but every load reads the stored keys once. So a file of this many lines is a load
+# of its own while smaller files share one, and a very long backlog is cut into about this many loads.
+LINES_PER_LOAD = 20_000_000
+LOADS_PER_BACKLOG = 32
 
 CLEANERS = {"submission": clean_submissions, "comment": clean_comments}
 
-_FILE, _LINE = ORIGIN
+_FILE, _LINE = STORED_ORIGIN
 _COUNTS = ("n_lines", "n_added", "n_conflicts", "n_invalid")
 _PROGRESS = StructType([required(_FILE), *(required(name, LONG) for name in _COUNTS)])
 _REJECTED = StructType([required(_FILE), required(_LINE, LONG), required("reason"), required("line")])
@@ -51,14 +51,20 @@ def import_dumps(
     Files are taken in name order, from ``first_file`` on, which must exist. Finished files are not read again.
     With ``strict``, an invalid record fails the run instead of being kept aside.
     """
-    if isinstance(source, str):
-        done = import_progress(table).select(F.col(_FILE).alias("dump_file"))
-        pending = scan_dump_range(table.spark, source, first_file, done=done)
-        source, first_file = land_dumps(pending, scratch_folder(table.spark, "dump-lines")), None
-    return _import_files(source, DUMP_ORIGIN, CLEANERS[table.kind.name], table, first_file, strict, lines_per_load)
+    clean = CLEANERS[table.kind.name]
+    if not isinstance(source, str):
+        return _import_files(source, DUMP_ORIGIN, clean, table, first_file, strict, lines_per_load)
+
+    done = import_progress(table).select(F.col(_FILE).alias("dump_file"))
+    lines = materialize(scan_dump_range(table.spark, source, first_file, done=done))
+    added = _import_files(lines, DUMP_ORIGIN, clean, table, None, strict, lines_per_load)
+    release(lines)
+    return added
 
 
-def import_csv(source: str | DataFrame, table: StoredTable, exclude: str | None = None, strict: bool = False) -> DataFrame:
+def import_csv(
+    source: str | DataFrame, table: StoredTable, exclude: str | None = None, strict: bool = False
+) -> DataFrame:
     """Import posts from a folder of CSV extracts, or their numbered rows, except files whose name has ``exclude``."""
     if isinstance(source, str):
         source = scan_numbered_csv(table.spark, source, SUBMISSION_RECORD.names, exclude=exclude)
@@ -69,7 +75,7 @@ def import_csv(source: str | DataFrame, table: StoredTable, exclude: str | None
 
 def import_progress(table: StoredTable) -> DataFrame:
     """What became of the non-blank lines of each finished file: added, turned away by a taken key, or invalid."""
-    return table.log.read("progress", _PROGRESS).groupBy(_FILE).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return table.log.read("progress", _PROGRESS).groupBy(_FILE).agg(*totals(*_COUNTS))
 
 
 def rejected_records(table: StoredTable) -> DataFrame:
@@ -86,24 +92,26 @@ def load_records(
     files: Sequence[str] = (),
 ) -> None:
     """Write cleaned records into one load. Those of ``files`` that hold no record are marked as finished too."""
-    records = materialize(cleaned.withColumnsRenamed(dict(zip(origin, ORIGIN))))
-    valid, rejected = validate_rows(records, ORIGIN)
+    records = materialize(cleaned.withColumnsRenamed(dict(zip(origin, STORED_ORIGIN))))
+    valid, rejected = validate_rows(records, STORED_ORIGIN)
     if strict:
-        require_valid(rejected, ORIGIN)
+        require_valid(rejected, STORED_ORIGIN)
     added, _ = run_together(
-        table.spark, lambda: table.insert(valid, load=load), lambda: load.write("rejected", compacted(rejected))
+        table.spark,
+        lambda: table.insert(valid, load=load),
+        lambda: load.write("rejected", compacted(rejected)),
     )
 
     events = union_datasets(
-        records.select(_FILE, F.col("reason").isNull().alias("is_valid")),
-        added.select(_FILE, F.lit(True).alias("is_added")),
+        records.selectExpr(_FILE, "reason is null as is_valid"),
+        added.selectExpr(_FILE, "true as is_added"),
         literal_column(table.spark, files, _FILE),
     )
     counts = events.groupBy(_FILE).agg(
-        F.count("is_valid").alias("n_lines"),
-        F.count("is_added").alias("n_added"),
-        (F.count_if("is_valid") - F.count("is_added")).alias("n_conflicts"),
-        F.count_if(~F.col("is_valid")).alias("n_invalid"),
+        F.expr("count(is_valid) as n_lines"),
+        F.expr("count(is_added) as n_added"),
+        F.expr("count_if(is_valid) - count(is_added) as n_conflicts"),
+        F.expr("count_if(not is_valid) as n_invalid"),
     )
     load.write("progress", counts)
     release(records)
@@ -118,23 +126,24 @@ def _import_files(
     strict: bool,
     lines_per_load: int,
 ) -> DataFrame:
-    file = F.col(origin[0])
-    sizes = rows.where(file >= (first_file or "")).groupBy(file.alias(_FILE)).count()
+    file_name = F.col(origin[0])
+    sizes = rows.where(file_name >= (first_file or "")).groupBy(file_name.alias(_FILE)).count()
     listing = sorted(mark_listed(sizes, import_progress(table), _FILE, "is_done").collect())
     if first_file is not None and first_file not in (name for name, _, _ in listing):
         raise FileNotFoundError(f"There is no dump named {first_file}.")
 
+    pending = {name: n_lines for name, n_lines, is_done in listing if not is_done}
     loads = []
-    for files in _in_loads([(name, n_lines) for name, n_lines, is_done in listing if not is_done], lines_per_load):
+    for files in _in_loads(pending, max(lines_per_load, sum(pending.values()) // LOADS_PER_BACKLOG)):
         with table.log.load("import") as load:
-            load_records(clean(rows.where(file.isin(files))), origin, table, load, strict, files)
+            load_records(clean(spread_out(rows.where(file_name.isin(files)))), origin, table, load, strict, files)
         loads.append(load.name)
-    return table.rows_of(loads).withColumnsRenamed(dict(zip(ORIGIN, origin)))
+    return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, origin)))
 
 
-def _in_loads(files: Sequence[tuple[str, int]], lines_per_load: int) -> Iterator[list[str]]:
+def _in_loads(lines_per_file: Mapping[str, int], lines_per_load: int) -> Iterator[list[str]]:
     names, n_lines = [], 0
-    for name, size in files:
+    for name, size in lines_per_file.items():
         if names and n_lines + size > lines_per_load:
             yield names
             names, n_lines = [], 0

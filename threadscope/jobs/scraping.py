@@ -12,20 +12,21 @@ from threadscope.operators.columns import mark_listed
 from threadscope.operators.dedup import dedup_keep_first
 from threadscope.operators.extraction import build_article_rows, refresh_content
 from threadscope.operators.ranking import slice_rows, with_position
+from threadscope.operators.sizing import compacted
+from threadscope.operators.skew import salted_join
 from threadscope.operators.url_lists import unseen_urls, with_request_keys
-from threadscope.schemas import TIMEOUT_HTML, required
+from threadscope.schemas import CSV_ORIGIN, STORED_ORIGIN, TIMEOUT_HTML, required
 from threadscope.sources.csv_files import scan_numbered_csv
-from threadscope.sources.fetchers import Fetcher
+from threadscope.sources.fetchers import TIME_LIMIT_SECONDS, Fetcher, took_longer_than
 from threadscope.sources.loads import LoadLog
-from threadscope.sources.store import ORIGIN, StoredTable
-from threadscope.workspace import compacted, materialize
-
-TIME_LIMIT_SECONDS = 10
+from threadscope.sources.store import StoredTable
+from threadscope.workspace import materialize
 
 # Saved HTML of this many characters or fewer is an error message or a stub, and is downloaded again.
 STUB_HTML_CHARS = 200
 
 _PAGE = StructType([required("url"), required("status"), required("html")])
+_FILE, _LINE = STORED_ORIGIN
 
 
 def attach_pages(
@@ -33,24 +34,28 @@ def attach_pages(
 ) -> DataFrame:
     """Add ``status`` (ok, timeout or error) and ``html`` to every row, downloading each distinct ``url`` once.
 
-    Pages are written to ``page_folder`` before anything else uses them, so neither a retried task nor a restarted job
+    Pages are written to ``page_folder`` before anything else uses them, so neither a later step nor a restarted job
     downloads them again. Errors are not kept, and are tried again by the next run.
     """
     log = LoadLog(urls.sparkSession, page_folder)
-    answers = fetcher(urls.select("url").distinct().join(log.read("pages", _PAGE), "url", "left_anti"), time_limit)
-    pages = answers.select(
+    missing = urls.select("url").distinct().join(log.read("pages", _PAGE), "url", "left_anti")
+    pages = fetcher(missing, time_limit).select(
         "url",
         F.when(F.col("timed_out"), "timeout").otherwise("ok").alias("status"),
         F.when(F.col("timed_out"), TIMEOUT_HTML).otherwise(F.col("html")).alias("html"),
     )
     with log.load("download") as load:
-        load.write("pages", pages.where(F.col("html").isNotNull()))
-    attached = urls.join(log.read("pages", _PAGE), "url", "left")
+        load.write("pages", pages.where("html is not null"))
+    attached = salted_join(urls, log.read("pages", _PAGE), "url", urls.columns, "left")
     return attached.select(*urls.columns, F.coalesce("status", F.lit("error")).alias("status"), "html")
 
 
 def ingest_articles(
-    urls: DataFrame, table: StoredTable, fetcher: Fetcher, start: int = 0, stop_words: frozenset[str] = ENGLISH_STOP_WORDS
+    urls: DataFrame,
+    table: StoredTable,
+    fetcher: Fetcher,
+    start: int = 0,
+    stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
 ) -> DataFrame:
     """Download and store the articles of a list (``line_no``, ``url``), skipping its first ``start`` entries.
 
@@ -62,7 +67,7 @@ def ingest_articles(
     requests = with_request_keys(urls).groupBy("url", "url_trimmed").agg(F.min("line_no").alias("line_no"))
     wanted = unseen_urls(requests.where(url_domain(F.col("url_trimmed")).isNotNull()), table.read())
     pages = attach_pages(materialize(wanted), fetcher, f"{table.log.root}/downloads")
-    return _store_pages(pages.where(F.col("status") != "error"), "url list", "line_no", table, stop_words)
+    return _store_pages(pages.where("html is not null"), "url list", "line_no", table, stop_words)
 
 
 def backfill_articles(
@@ -75,52 +80,62 @@ def backfill_articles(
     """
     if isinstance(saved, str):
         records = scan_numbered_csv(table.spark, saved, ["url", "html"])
-        saved = with_position(records, ["source_file", "row_no"], "row_no")
-    is_saved = F.coalesce(F.length("html") > STUB_HTML_CHARS, F.lit(False)).alias("is_saved")
-    firsts = dedup_keep_first(saved.where(F.col("url").isNotNull()).select("row_no", "url", is_saved), "url", ["row_no"])
-    rows = mark_listed(with_request_keys(firsts), table.read(), "url_trimmed", "is_stored")
-    rows = materialize(rows.withColumn("has_domain", url_domain(F.col("url_trimmed")).isNotNull()))
-
-    wanted = rows.where("has_domain and not is_stored")
-    downloads = attach_pages(wanted.where("not is_saved"), fetcher, f"{table.log.root}/slow-downloads", None)
-    reused = wanted.where("is_saved").join(saved.select("row_no", "html"), "row_no")
-    pages = reused.unionByName(downloads.drop("status"))
-
+        saved = with_position(records, CSV_ORIGIN, "row_no")
+    rows = materialize(_saved_urls(saved, table.read()))
+    unsaved = rows.where("has_domain and not is_stored and not is_saved").select("row_no", "url")
+    downloads = attach_pages(unsaved, fetcher, f"{table.log.root}/slow-downloads", time_limit=None)
     outcomes = materialize(_outcomes(rows, downloads))
-    inserted = pages.join(outcomes.where(F.col("outcome") == "inserted"), "row_no", "left_semi")
-    _store_pages(inserted, "saved pages", "row_no", table, stop_words)
+
+    pages = saved.selectExpr("row_no", "'saved' as html_source", "html").union(
+        downloads.selectExpr("row_no", "'fetched' as html_source", "html")
+    )
+    _store_pages(pages.join(outcomes, ["row_no", "html_source"]), "saved pages", "row_no", table, stop_words)
     return outcomes
 
 
-def retry_timed_out(table: StoredTable, attempts: DataFrame, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+def retry_timed_out(
+    table: StoredTable, attempts: DataFrame, stop_words: frozenset[str] = ENGLISH_STOP_WORDS
+) -> DataFrame:
     """Give articles stored as timeouts their latest good download attempt. Returns ``id`` and the ``fetch_id`` used."""
     timed_out = materialize(compacted(table.read().where(F.col("html") == TIMEOUT_HTML).drop("html")))
-    good = attempts.where((F.col("html") != "") & (F.coalesce("elapsed_ms", F.lit(0)) <= TIME_LIMIT_SECONDS * 1000))
+    good = attempts.where((F.col("html") != "") & ~took_longer_than(TIME_LIMIT_SECONDS))
     latest = good.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
     revived = materialize(timed_out.join(latest, "url")).join(attempts.select("fetch_id", "html"), "fetch_id")
-    origin = dict(zip(ORIGIN, (F.lit("download attempts"), F.col("fetch_id"))))
+    origin = {_FILE: F.lit("download attempts"), _LINE: F.col("fetch_id")}
     updated = table.update(refresh_content(revived, stop_words).withColumns(origin))
-    return updated.select("id", F.col(ORIGIN[1]).alias("fetch_id"))
+    return updated.select("id", F.col(_LINE).alias("fetch_id"))
+
+
+def _saved_urls(saved: DataFrame, articles: DataFrame) -> DataFrame:
+    """The first row of each URL, without its page, and whether it ``is_saved``, ``is_stored`` and ``has_domain``."""
+    is_saved = F.coalesce(F.length("html") > STUB_HTML_CHARS, F.lit(False))
+    urls = saved.where("url is not null").select("row_no", "url", is_saved.alias("is_saved"))
+    firsts = with_request_keys(dedup_keep_first(urls, "url", ["row_no"]))
+    firsts = firsts.withColumn("has_domain", url_domain(F.col("url_trimmed")).isNotNull())
+    return mark_listed(firsts, articles, "url_trimmed", "is_stored")
 
 
 def _outcomes(rows: DataFrame, downloads: DataFrame) -> DataFrame:
     """Rows are judged as if handled in order: once a spelling of a URL is inserted, the later ones are known."""
-    rows = rows.join(downloads.select("row_no", (F.col("html") != "").alias("is_filled")), "row_no", "left")
+    rows = rows.join(downloads.selectExpr("row_no", "html != '' as is_filled"), "row_no", "left")
     usable = rows.where("has_domain and not is_stored and (is_saved or is_filled)")
     rows = rows.join(usable.groupBy("url_trimmed").agg(F.min("row_no").alias("inserted_no")), "url_trimmed", "left")
-    outcome = (
-        F.when(F.col("is_stored") | (F.col("row_no") > F.col("inserted_no")), "known")
-        .when(~F.col("has_domain"), "no_domain")
-        .when(F.col("row_no") == F.col("inserted_no"), "inserted")
-        .when(F.col("is_filled").isNull(), "download_error")
-        .otherwise("parse_error")
-    )
-    source = F.when(outcome == "inserted", F.when(F.col("is_saved"), "saved").otherwise("fetched"))
-    return rows.select("row_no", "url", "url_trimmed", outcome.alias("outcome"), source.alias("html_source"))
-
-
-def _store_pages(pages: DataFrame, source: str, number: str, table: StoredTable, stop_words: frozenset[str]) -> DataFrame:
+    outcome = """case
+        when is_stored or row_no > inserted_no then 'known'
+        when not has_domain then 'no_domain'
+        when row_no = inserted_no then 'inserted'
+        when is_filled is null then 'download_error'
+        else 'parse_error'
+    end as outcome"""
+    source = "if(row_no = inserted_no, if(is_saved, 'saved', 'fetched'), null) as html_source"
+    return rows.selectExpr("row_no", "url", "url_trimmed", outcome, source)
+
+
+def _store_pages(
+    pages: DataFrame, source: str, number: str, table: StoredTable, stop_words: frozenset[str]
+) -> DataFrame:
+    """Insert pages as articles, in the order of the column ``number``, and return those that were added."""
     now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    articles = build_article_rows(pages.select("url", "html", F.col(number).alias(ORIGIN[1])), stop_words)
-    added = table.insert(articles.withColumns({"date_entered": now, ORIGIN[0]: F.lit(source)}))
-    return added.withColumnRenamed(ORIGIN[1], number)
+    articles = build_article_rows(pages.select("url", "html", F.col(number).alias(_LINE)), stop_words)
+    added = table.insert(articles.withColumns({"date_entered": now, _FILE: F.lit(source)}))
+    return added.withColumnRenamed(_LINE, number)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.ids import drop_kind
+from threadscope.operators.joins import rows_for_keys
 from threadscope.schemas import COMMENT
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.files import Paths
@@ -16,9 +17,12 @@ from threadscope.workspace import materialize
 EXTRACT_KEYS = (*COMMENT.names, "author_fullname", "controversiality", "top_awarded_type")
 
 
-def extract_listed_threads(paths: Paths, threads: DataFrame, export: str, keys: Sequence[str] = EXTRACT_KEYS) -> DataFrame:
+def extract_listed_threads(
+    paths: Paths, threads: DataFrame, export: str, keys: Sequence[str] = EXTRACT_KEYS
+) -> DataFrame:
     """Append the comments of each listed ``thread`` in JSON array files to a CSV export, as text, and return them."""
-    comments = scan_json_array(threads.sparkSession, paths, keys).withColumn("thread", drop_kind(F.col("link_id")))
-    listed = materialize(comments.join(threads.where(F.col("thread") != ""), "thread", "left_semi").drop("thread"))
+    comments = scan_json_array(threads.sparkSession, paths, keys, string_key="link_id")
+    comments = comments.withColumn("thread", drop_kind(F.col("link_id")))
+    listed = materialize(rows_for_keys(comments, threads.where("thread != ''"), "thread").drop("thread"))
     sink_csv(listed, export, append=True)
     return listed

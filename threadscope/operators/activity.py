@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.dates import epoch_to_day
 from threadscope.functions.values import parse_value, string_value
+from threadscope.operators.columns import totals
 from threadscope.sources.json_lines import allow_repeated_keys
 
 BURST_GAP_SECONDS = 1_800
@@ -21,7 +22,7 @@ def score_moving_average(submissions: DataFrame, n: int = 7) -> DataFrame:
 
     The window runs in one task, which is safe: it holds one row per calendar day.
     """
-    recent = Window.partitionBy(F.lit(0)).orderBy("day").rowsBetween(1 - n, 0)
+    recent = Window.orderBy("day").rowsBetween(1 - n, 0)
     mean = F.when(F.count("*").over(recent) == n, F.sum("score").over(recent) / n)
     return daily_score(submissions).withColumn(f"avg_{n}", mean)
 
@@ -42,8 +43,8 @@ def merge_bursts(bursts: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
 
     def merged(rows: DataFrame, group: Column) -> DataFrame:
         spans = F.min("start_utc").alias("start_utc"), F.max("end_utc").alias("end_utc")
-        sums = F.sum("n_comments").alias("n_comments"), F.sum("score").alias("score")
-        return rows.withColumn("_group", group).groupBy("link_id", "_group").agg(*spans, *sums).drop("_group")
+        groups = rows.withColumn("_group", group).groupBy("link_id", "_group")
+        return groups.agg(*spans, *totals("n_comments", "score")).drop("_group")
 
     in_order = Window.partitionBy("link_id").orderBy("start_utc")
     silence = F.col("start_utc") - F.max("end_utc").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -52,27 +53,27 @@ def merge_bursts(bursts: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
 
 
 def award_totals(items: DataFrame) -> DataFrame:
-    """Per community and ``award_id``: the posts or comments that hold it, how often it was given, and its cost in coins.
+    """Per community and ``award_id``: the posts or comments that hold it, how often it was given, and its coins.
 
     A count that is missing or no integer is 1, and such a price is 0.
     """
     allow_repeated_keys(items.sparkSession)
-
-    def award(item: Column) -> Column:
-        def integer(key: str, default: int) -> Column:
-            return F.coalesce(F.to_json(field(key)).try_cast("bigint"), F.lit(default)).alias(key)
-
-        def field(key: str) -> Column:
-            return F.try_variant_get(item, f"$.{key}", "variant")
-
-        return F.struct(string_value(field("id")).alias("award_id"), integer("count", 1), integer("coin_price", 0))
-
-    listed = F.transform(parse_value(F.col("all_awardings")).try_cast("array<variant>"), award)
+    listed = F.transform(parse_value(F.col("all_awardings")).try_cast("array<variant>"), _award)
     lists = items.where(F.col("all_awardings").contains("{")).select("subreddit", listed.alias("awards"))
-    awards = lists.select("subreddit", F.col("awards.award_id").alias("ids"), F.posexplode_outer("awards").alias("at", "award"))
-    awards = awards.select("*", "award.*").where(F.col("award_id").isNotNull())
+    awards = lists.selectExpr("subreddit", "awards.award_id as ids", "posexplode_outer(awards) as (index, award)")
+    awards = awards.select("*", "award.*").where("award_id is not null")
+    # An item that lists an award twice is counted at its first mention.
     return awards.groupBy("subreddit", "award_id").agg(
-        F.count_if(F.array_position("ids", F.col("award_id")) == F.col("at") + 1).alias("n_items"),
-        F.sum("count").alias("n_awards"),
-        F.sum(F.col("count") * F.col("coin_price")).alias("coins"),
+        F.expr("count_if(array_position(ids, award_id) = index + 1) as n_items"),
+        F.expr("sum(count) as n_awards"),
+        F.expr("sum(count * coin_price) as coins"),
+    )
+
+
+def _award(item: Column) -> Column:
+    award_id, count, price = (F.try_variant_get(item, f"$.{key}", "variant") for key in ("id", "count", "coin_price"))
+    return F.struct(
+        string_value(award_id).alias("award_id"),
+        F.coalesce(F.to_json(count).try_cast("bigint"), F.lit(1)).alias("count"),
+        F.coalesce(F.to_json(price).try_cast("bigint"), F.lit(0)).alias("coin_price"),
     )

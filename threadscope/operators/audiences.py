@@ -20,6 +20,9 @@ from threadscope.workspace import materialize
 
 BLOCK_SIZE = 512
 
+# The most authors that are multiplied out at once, whatever the size of Arrow's batches.
+_AUTHORS_PER_PRODUCT = 10_000
+
 
 def memberships(comments: DataFrame) -> DataFrame:
     """Each community's audience: its distinct ``subreddit`` and ``author`` values, without closed accounts."""
@@ -81,20 +84,24 @@ def _shared_authors(strips: DataFrame, block_size: int) -> DataFrame:
             yield pa.record_batch(columns, names=["block", "slot", "other_block", "counts"])
 
     partial = factors.mapInArrow(multiply, "block int, slot int, other_block int, counts array<bigint>")
-    summed = f"aggregate(collect_list(counts), array_repeat(0L, {block_size:d}), (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+    # A group holds at most one row of counts for each task that worked on its tile.
+    zeros = f"array_repeat(0L, {block_size:d})"
+    summed = f"aggregate(collect_list(counts), {zeros}, (a, b) -> zip_with(a, b, (x, y) -> x + y))"
     return partial.groupBy("block", "slot", "other_block").agg(F.expr(summed).alias("counts"))
 
 
 def _runs_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
     for batch in batches:
         tiles = np.column_stack([batch["block"], batch["other_block"]])
-        starts = np.flatnonzero(np.diff(tiles, axis=0, prepend=-1).any(axis=1))
+        is_start = np.diff(tiles, axis=0, prepend=-1).any(axis=1)
+        is_start[::_AUTHORS_PER_PRODUCT] = True
+        starts = np.flatnonzero(is_start)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield tuple(tiles[start]), batch.slice(start, end - start)
 
 
 def _dense(slots: pa.ListArray, block_size: int) -> np.ndarray:
-    """One row of zeros and ones per author. Single precision is exact here, as a batch has far fewer than 2**24 rows."""
+    """One row of zeros and ones per author. Single precision is exact for the counts of so few authors."""
     matrix = np.zeros((len(slots), block_size), np.float32)
     matrix[np.repeat(np.arange(len(slots)), slots.value_lengths()), slots.flatten()] = 1
     return matrix

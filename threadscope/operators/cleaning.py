@@ -4,17 +4,29 @@ Each ``clean_*`` function returns every non-blank input row with its origin, the
 is null for a row that can be stored. A rejected row also keeps its source text in ``line``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from threadscope.functions import values
 from threadscope.functions.ids import POST_KIND, SUBREDDIT_KIND, strip_kind_prefix
 from threadscope.functions.urls import normalize_submission_url
-from threadscope.operators.columns import any_of, with_costly_column
-from threadscope.schemas import COMMENT, COUNTER, FLAG, JSON_COLUMNS, LONG, RATIO, SUBMISSION_RECORD, TEXT
+from threadscope.functions.values import is_json, json_or_quoted, may_be_no_string, parse_object, scrub_nul
+from threadscope.operators.columns import with_costly_column
+from threadscope.schemas import (
+    COMMENT,
+    COUNTER,
+    CSV_ORIGIN,
+    DUMP_ORIGIN,
+    FLAG,
+    JSON_COLUMNS,
+    LONG,
+    RATIO,
+    SUBMISSION_RECORD,
+    TEXT,
+)
 from threadscope.sources.json_lines import parse_lines
 
 # Why a row is rejected; the first that applies is given.
@@ -26,10 +38,37 @@ BAD_VALUE = "bad_value"
 MISSING_VALUE = "missing_value"
 
 # What an empty flag, counter or ratio means. An empty epoch or nested value is null.
-_DEFAULTS = {FLAG: False, COUNTER: 0, RATIO: 0}
+_DEFAULTS = {FLAG: "false", COUNTER: "0", RATIO: "0.0"}
 
-DUMP_ORIGIN = ("dump_file", "line_no")
-CSV_ORIGIN = ("source_file", "row_no")
+
+@dataclass(frozen=True)
+class _Notation:
+    """How a file format writes values, as SQL over the text ``v``. A reader gives null for text that does not fit."""
+
+    is_empty: str
+    readers: Mapping[DataType, str]
+
+
+def _number_readers(text: str) -> dict[DataType, str]:
+    integer = rf"if({text} rlike r'^-?\d+(\.0)?\z', substring_index({text}, '.', 1), null)"
+    decimal = rf"if({text} rlike r'^-?(\d+\.?\d*|\.\d+)([eE][-+]?\d{{1,3}})?\z', {text}, null)"
+    shapes = {COUNTER: integer, LONG: integer, RATIO: decimal}
+    return {data_type: f"try_cast({shape} as {data_type.simpleString()})" for data_type, shape in shapes.items()}
+
+
+_CSV = _Notation(
+    is_empty="coalesce(v, '') = ''",
+    readers={**_number_readers("v"), FLAG: r"if(v rlike r'^(?i:true|false)\z', boolean(v), null)", TEXT: "v"},
+)
+
+# In JSON a number may be quoted, and Spark prints a large whole one with an exponent. A flag must be a real boolean.
+_JSON_NUMBER = """if(
+    contains(v, 'E') and try_cast(v as double) % 1 = 0, string(try_cast(double(v) as bigint)), replace(v, '"')
+)"""
+_JSON = _Notation(
+    is_empty="""coalesce(v, 'null') in ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')""",
+    readers={**_number_readers(_JSON_NUMBER), FLAG: "if(v = 'true', true, null)", TEXT: "v"},
+)
 
 
 class InvalidRecordError(ValueError):
@@ -39,9 +78,9 @@ class InvalidRecordError(ValueError):
 def clean_submissions(lines: DataFrame) -> DataFrame:
     """Posts from numbered dump lines, with their URLs normalised."""
     posts = fill_falsy_defaults(project_known_keys(lines, SUBMISSION_RECORD), SUBMISSION_RECORD)
-    posts = _scrubbed(posts.withColumn("url", normalize_submission_url(F.col("url"))), SUBMISSION_RECORD)
-    no_url = F.when(F.col("url").isNull() | (F.col("url") == ""), NO_URL)
-    return _judged(posts, SUBMISSION_RECORD, DUMP_ORIGIN, F.col("line"), F.col("reason"), no_url)
+    posts = posts.withColumn("url", scrub_nul(normalize_submission_url(F.col("url"))))
+    no_url = F.when(F.expr("url is null or url = ''"), NO_URL)
+    return _judged(posts, SUBMISSION_RECORD, DUMP_ORIGIN, "line", [F.col("reason"), no_url])
 
 
 def clean_comments(lines: DataFrame) -> DataFrame:
@@ -52,139 +91,113 @@ def clean_comments(lines: DataFrame) -> DataFrame:
             "link_id": strip_kind_prefix(F.col("link_id"), POST_KIND),
         }
     )
-    bad_prefix = F.when(F.col("subreddit_id").isNull() | F.col("link_id").isNull(), BAD_PREFIX)
-    return _judged(_scrubbed(comments, COMMENT), COMMENT, DUMP_ORIGIN, F.col("line"), F.col("reason"), bad_prefix)
+    bad_prefix = F.when(F.expr("subreddit_id is null or link_id is null"), BAD_PREFIX)
+    return _judged(comments, COMMENT, DUMP_ORIGIN, "line", [F.col("reason"), bad_prefix])
 
 
 def clean_csv_submissions(rows: DataFrame) -> DataFrame:
     """Posts from all-text CSV rows. URLs stay as they are, and a JSON cell that is not valid becomes a JSON string."""
-    cells = rows.withColumns({"value": F.struct(*SUBMISSION_RECORD.names), "_unfit": F.lit(False)})
-    posts = _typed(cells, SUBMISSION_RECORD, values.scrub_nul, _is_empty_cell, _parse_cell)
-    return _judged(_scrubbed(posts, SUBMISSION_RECORD), SUBMISSION_RECORD, CSV_ORIGIN, F.to_json("value"))
+    cells = rows.withColumns({"value": F.expr(f"struct({', '.join(SUBMISSION_RECORD.names)})"), "_unfit": F.lit(False)})
+    posts = _with_typed_columns(cells, SUBMISSION_RECORD, _CSV, as_text=_without_nul("v"))
+    posts = posts.withColumns({name: json_or_quoted(F.col(name)) for name in JSON_COLUMNS})
+    return _judged(posts, SUBMISSION_RECORD, CSV_ORIGIN, "to_json(value)")
 
 
 def validate_rows(cleaned: DataFrame, origin: Sequence[str] = DUMP_ORIGIN) -> tuple[DataFrame, DataFrame]:
     """Split cleaned rows into those that can be stored and the rejects: origin, ``reason`` and ``line``."""
-    valid = cleaned.where(F.col("reason").isNull()).drop("reason", "line")
-    return valid, cleaned.where(F.col("reason").isNotNull()).select(*origin, "reason", "line")
+    valid = cleaned.where("reason is null").drop("reason", "line")
+    return valid, cleaned.where("reason is not null").select(*origin, "reason", "line")
 
 
 def require_valid(rejected: DataFrame, origin: Sequence[str] = DUMP_ORIGIN) -> None:
     """Fail on the earliest reject. Posts without a URL are routine and are let go even by a strict job."""
-    if first := rejected.where(F.col("reason") != NO_URL).select(*origin, "reason").orderBy(*origin).first():
-        raise InvalidRecordError("{0}, line {1}: {2}".format(*first))
+    first = rejected.where(F.col("reason") != NO_URL).select(*origin, "reason").orderBy(*origin).first()
+    if first is not None:
+        file, line_no, reason = first
+        raise InvalidRecordError(f"{file}, line {line_no}: {reason}")
 
 
 def project_known_keys(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``value``, a struct of the keys that the schema names, and a ``reason`` for lines that are no JSON object."""
-    reason = F.when(values.is_json(F.col("line")), NOT_OBJECT).otherwise(MALFORMED)
+    reason = F.when(is_json(F.col("line")), NOT_OBJECT).otherwise(MALFORMED)
     records = parse_lines(lines, schema.names, as_text=_text_names(schema))
     return records.withColumn("reason", F.when(F.col("value").isNull(), reason))
 
 
 def fill_falsy_defaults(records: DataFrame, schema: StructType) -> DataFrame:
-    """Turn the keys in ``value`` into typed columns. Falsy values take a default, and ``_unfit`` marks other misfits."""
-    return _typed(_with_texts(records, _text_names(schema)), schema, F.to_json, values.is_falsy, _parse_json)
-
-
-def _text_names(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.dataType == TEXT and field.name not in JSON_COLUMNS]
-
-
-def _array_of(struct: str, names: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'{struct}.{name}' for name in names)})")
-
-
-def _unpacked(array: str, names: Sequence[str]) -> dict[str, Column]:
-    return {name: F.expr(f"{array}[{index}]") for index, name in enumerate(names)}
+    """Turn the keys in ``value`` into typed columns. Falsy values take a default; ``_unfit`` marks other misfits."""
+    return _with_typed_columns(_with_text_columns(records, _text_names(schema)), schema, _JSON, as_text="to_json(v)")
 
 
-def _with_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the text columns. Only the rare lines in which one of them may be no string are parsed again, with types.
+def _with_text_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the plain text columns. Only the rare lines in which one of them may be no string are parsed again.
 
     An author that is no string is missing. Elsewhere false, 0, [] and {} say that there is no text, and any other
     value is unfit.
     """
+    others = [name for name in names if name != "author"]
+    is_doubtful = F.exists(F.expr(_array_of("value", names)), may_be_no_string)
+    records = records.withColumn("_typed", F.when(is_doubtful, parse_object(F.col("line"), names)))
+
+    as_read, as_json = _array_of("value", others), f"transform({_array_of('_typed', others)}, v -> to_json(v))"
+    emptied = f"zip_with({as_read}, {as_json}, (text, v) -> if(text is not null and {_JSON.is_empty}, '', text))"
+    records = records.selectExpr(
+        "*",
+        "if(_typed is null or schema_of_variant(_typed.author) = 'STRING', value.author, null) as author",
+        f"if(_typed is null, {as_read}, {emptied}) as _texts",
+        f"""_typed is not null and exists({as_json}, v -> not ({_JSON.is_empty} or startswith(v, '"'))) as _unfit""",
+    )
+    return records.withColumns(_unpacked("_texts", others))
 
-    def text_of(value: Column) -> Column:
-        json = F.to_json(value)
-        return F.coalesce(values.string_value(value), F.when(~values.is_falsy(json), json).when(json != "null", ""))
-
-    def is_unfit(value: Column) -> Column:
-        return values.string_value(value).isNull() & ~values.is_falsy(F.to_json(value))
-
-    is_doubtful = F.exists(_array_of("value", names), values.may_be_no_string)
-    records = records.withColumn("_exact", F.when(is_doubtful, values.parse_object(F.col("line"), names)))
-    others, is_plain = [name for name in names if name != "author"], F.col("_exact").isNull()
-    texts = {
-        "author": F.when(is_plain, F.col("value.author")).otherwise(values.string_value(F.col("_exact.author"))),
-        "_texts": F.when(is_plain, _array_of("value", others)).otherwise(F.transform(_array_of("_exact", others), text_of)),
-        "_unfit": ~is_plain & F.exists(_array_of("_exact", others), is_unfit),
-    }
-    return records.withColumns(texts).withColumns(_unpacked("_texts", others))
-
-
-def _typed(
-    df: DataFrame,
-    schema: StructType,
-    as_text: Callable[[Column], Column],
-    is_empty: Callable[[Column], Column],
-    parse: Callable[[Column, DataType], Column],
-) -> DataFrame:
+
+def _with_typed_columns(records: DataFrame, schema: StructType, notation: _Notation, as_text: str) -> DataFrame:
     """Add the columns other than plain text from the fields of ``value``, and note their misfits in ``_unfit``.
 
     All fields of a type are converted as one array. An expression per field would add up to a method that is too large
     for the JVM to compile.
     """
-    groups: dict[DataType, list[str]] = {}
+    by_type: dict[DataType, list[str]] = {}
     for field in schema:
         if field.name not in _text_names(schema):
-            groups.setdefault(field.dataType, []).append(field.name)
-
-    def converter(data_type: DataType) -> Callable[[Column], Column]:
-        default = F.lit(_DEFAULTS.get(data_type)).cast(data_type)
-        return lambda text: F.when(is_empty(text), default).otherwise(parse(text, data_type))
-
-    arrays, columns = {}, {}
-    for data_type, names in groups.items():
-        texts = F.transform(_array_of("value", names), lambda value: as_text(value))
-        arrays[f"_{data_type.typeName()}s"] = F.transform(texts, converter(data_type))
-        columns |= _unpacked(f"_{data_type.typeName()}s", names)
-
-    lacks_value = F.expr(" or ".join(f"{field.name} is null" for field in schema if field.dataType in _DEFAULTS))
-    odd_epochs = (F.col(name).isNull() & ~is_empty(as_text(F.col("value")[name])) for name in groups[LONG])
-    return df.withColumns(arrays).withColumns(columns).withColumn("_unfit", any_of([F.col("_unfit"), lacks_value, *odd_epochs]))
-
-
-def _parse_json(json: Column, data_type: DataType) -> Column:
-    """Numbers may be quoted, and whole ones may come with an exponent. Flags must be real JSON booleans."""
-    if data_type == TEXT:
-        return values.json_or_null(json)
-    if data_type == FLAG:
-        return F.when(json == "true", True)
-    real = json.try_cast("double")
-    whole = F.when(json.contains("E") & (real % 1 == 0), real.try_cast(data_type))
-    return F.coalesce(_parse_cell(F.replace(json, F.lit('"')), data_type), whole)
+            by_type.setdefault(field.dataType, []).append(field.name)
+
+    arrays, columns, misfits = [], {}, ["_unfit"]
+    for data_type, names in by_type.items():
+        array = f"_{data_type.typeName()}s"
+        texts = f"transform({_array_of('value', names)}, v -> {as_text})"
+        read = f"if({notation.is_empty}, {_DEFAULTS.get(data_type, 'null')}, {notation.readers[data_type]})"
+        arrays.append(f"transform({texts}, v -> {read}) as {array}")
+        columns |= _unpacked(array, names)
+        if data_type in _DEFAULTS:
+            misfits += [f"{name} is null" for name in names]
+
+    # An epoch has no default, so a null one is a misfit only if its text was not empty.
+    unread_epochs = ", ".join(f"if({name} is null, value.{name}, null)" for name in by_type[LONG])
+    misfits.append(f"exists(transform(array({unread_epochs}), v -> {as_text}), v -> not {notation.is_empty})")
+    return records.selectExpr("*", *arrays).withColumns(columns).withColumn("_unfit", F.expr(" or ".join(misfits)))
+
+
+def _judged(
+    rows: DataFrame, schema: StructType, origin: Sequence[str], source_text: str, first_reasons: Sequence[Column] = ()
+) -> DataFrame:
+    is_incomplete = F.expr(" or ".join(f"{field.name} is null" for field in schema if not field.nullable))
+    reason = F.coalesce(*first_reasons, F.when(F.col("_unfit"), BAD_VALUE).when(is_incomplete, MISSING_VALUE))
+    columns = [f"{_without_nul(name)} as {name}" if name in _text_names(schema) else name for name in schema.names]
+    line = f"if(reason is null, null, {source_text}) as line"
+    return with_costly_column(rows, "reason", reason).selectExpr(*origin, *columns, "reason", line)
 
 
-def _parse_cell(cell: Column, data_type: DataType) -> Column:
-    if data_type == TEXT:
-        return F.when(cell.isin("{}", "[]") | values.is_json(cell), cell).otherwise(values.quote_json(cell))
-    if data_type == FLAG:
-        return values.parse_boolean(cell)
-    return (values.parse_decimal if data_type == RATIO else values.parse_integer)(cell, data_type)
+def _text_names(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.dataType == TEXT and field.name not in JSON_COLUMNS]
 
 
-def _is_empty_cell(cell: Column) -> Column:
-    return cell.isNull() | (cell == "")
+def _without_nul(text: str) -> str:
+    return f"replace({text}, chr(0))"
 
 
-def _scrubbed(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.withColumns({name: values.scrub_nul(F.col(name)) for name in _text_names(schema)})
+def _array_of(struct: str, names: Sequence[str]) -> str:
+    return "array(" + ", ".join(f"{struct}.{name}" for name in names) + ")"
 
 
-def _judged(df: DataFrame, schema: StructType, origin: Sequence[str], source: Column, *reasons: Column) -> DataFrame:
-    incomplete = F.expr(" or ".join(f"{field.name} is null" for field in schema if not field.nullable))
-    reason = F.coalesce(*reasons, F.when(F.col("_unfit"), BAD_VALUE).when(incomplete, MISSING_VALUE))
-    line = F.when(F.col("reason").isNotNull(), source).alias("line")
-    return with_costly_column(df, "reason", reason).select(*origin, *schema.names, "reason", line)
+def _unpacked(array: str, names: Sequence[str]) -> dict[str, Column]:
+    return {name: F.expr(f"{array}[{index}]") for index, name in enumerate(names)}

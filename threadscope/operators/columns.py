@@ -33,16 +33,27 @@ def total(value: Column | str, when: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if when is None else F.when(when, value)), F.lit(0))
 
 
+def totals(*names: str) -> list[Column]:
+    """The :func:`total` of each column, under its own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def union_datasets(*datasets: DataFrame) -> DataFrame:
     """All rows of all datasets, aligned by column name. Columns that a dataset lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), datasets)
 
 
+def union_labelled(label: str, **datasets: DataFrame) -> DataFrame:
+    """As :func:`union_datasets`, with the name of each row's dataset in a first column ``label``."""
+    return union_datasets(*(df.select(F.lit(name).alias(label), "*") for name, df in datasets.items()))
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of the schema, in its order and types. Columns that ``df`` lacks are null."""
-    present = set(df.columns)
-    sources = (f"`{field.name}`" if field.name in present else "null" for field in schema)
-    casts = (f"cast({source} as {field.dataType.simpleString()}) `{field.name}`" for source, field in zip(sources, schema))
+    present, casts = set(df.columns), []
+    for field in schema:
+        source = f"`{field.name}`" if field.name in present else "null"
+        casts.append(f"cast({source} as {field.dataType.simpleString()}) as `{field.name}`")
     return df.selectExpr(*casts)
 
 

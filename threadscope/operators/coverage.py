@@ -58,7 +58,7 @@ def reconcile_comment_counts(submissions: DataFrame, comments: DataFrame) -> Dat
 
 
 def scrape_coverage(submissions: DataFrame, articles: DataFrame) -> DataFrame:
-    """Per domain: how many links were scraped, gave usable text or timed out, and the usable ones' share of comments."""
+    """Per domain: the links that were scraped, gave usable text or timed out, and the usable share of comments."""
     pages = _with_quality(articles).groupBy("url_hash")
     pages = pages.agg(F.bool_or("is_usable").alias("is_usable"), F.bool_or("is_timed_out").alias("is_timed_out"))
     links = link_posts(submissions).join(pages, "url_hash", "left")
@@ -76,11 +76,13 @@ def share_lag(articles: DataFrame, submissions: DataFrame) -> DataFrame:
     dated = articles.where(is_plausible(F.col("date_published"))).select("url_hash", "domain", "date_published")
     lag = F.col("created_utc") - timestamp_to_epoch(F.col("date_published"))
     pairs = dated.join(submissions.select("url_hash", "created_utc"), "url_hash")
-    lags = materialize(pairs.select("domain", F.when(lag >= 0, lag).alias("lag")))
+    lags = materialize(pairs.select("domain", F.when(lag >= 0, lag).alias("lag"), F.hash("url_hash").alias("pair")))
     domains = lags.groupBy("domain").agg(
-        F.count("*").alias("n_pairs"), F.count_if(F.col("lag").isNull()).alias("n_negative"), F.max("lag").alias("max_lag")
+        F.count("*").alias("n_pairs"),
+        F.count_if(F.col("lag").isNull()).alias("n_negative"),
+        F.max("lag").alias("max_lag"),
     )
-    domains = domains.join(exact_median(lags, "domain", "lag"), "domain", "left")
+    domains = domains.join(exact_median(lags, "domain", "lag", spread_by=["pair"]), "domain", "left")
     return domains.select("domain", "n_pairs", "n_negative", F.col("median").alias("median_lag"), "max_lag")
 
 

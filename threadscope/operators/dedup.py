@@ -1,4 +1,7 @@
-"""Unique keys: the first row to claim a key keeps it."""
+"""Unique keys: the first row to claim a key keeps it.
+
+A *claim* is a row cut down to its order and key columns, in that sequence.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -7,11 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.columns import union_datasets
+from threadscope.operators.skew import salted_join
 from threadscope.workspace import materialize, materialize_counted, release
 
-# The most claims (keys and order only) that one task settles one after the other.
+# The most contested claims that one task settles one after the other.
 SEQUENTIAL_CLAIMS = 200_000
 
+# How a row stands: none of its keys clashes, one repeats among the incoming rows, or one is stored already.
+_FREE, _CONTESTED, _TAKEN = 0, 1, 2
+
 
 def dedup_keep_first(df: DataFrame, key: str, order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """The earliest row of each key, optionally with the number of rows that had the key.
@@ -19,86 +26,88 @@ def dedup_keep_first(df: DataFrame, key: str, order: Sequence[str], count_as: st
     As an aggregate this keeps one row per key in every task before the shuffle, however many copies there are.
     """
     first = F.min_by(F.struct(*df.drop(key).columns), F.struct(*order)).alias("_first")
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    grouped = df.groupBy(key).agg(first, *counts).select("*", "_first.*")
-    return grouped.select(*df.columns, *([count_as] if count_as else []))
+    grouped = df.groupBy(key).agg(first, F.count("*").alias("_count")).select("*", "_first.*")
+    counted = [F.col("_count").alias(count_as)] if count_as else []
+    return grouped.select(*df.columns, *counted)
+
+
+def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The combinations of the columns that several rows have, with their ``count``."""
+    return rows.groupBy(*columns).count().where("count > 1")
+
+
+def without_ties(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each combination of the columns. Whole rows are shuffled only if some combination does repeat."""
+    return rows if repeated_keys(rows, columns).isEmpty() else rows.dropDuplicates(list(columns))
+
+
+def claim_columns(keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*order, *keys]))
 
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The incoming rows that are added when each is inserted in turn unless one of its keys is taken.
 
     Every key is unique on its own, and a row that is turned away blocks nothing: of ``(a, u1) (b, u1) (b, u2)`` the
-    first and the third are added. Keys and order must not be null; rows that tie in ``order`` go by their keys.
+    first and the third are added. Keys and order must not be null.
+
+    Clashes are found on the key columns alone. They are usually few, and then the other rows are never shuffled.
     """
-    # Clashes are found on the key columns alone. They are usually few, and then the other rows are never shuffled.
-    clashes = {key: materialize_counted(_clashes(existing, incoming, key)) for key in keys}
-    if not any(n_values for _, n_values in clashes.values()):
+    clashes, n_clashes = materialize_counted(union_datasets(*(_clashes(existing, incoming, key) for key in keys)))
+    if not n_clashes:
         return incoming
-    marked = incoming.withColumn("_clashes", F.lit(False))
-    for key, (values, _) in clashes.items():
-        marked = marked.join(values, key, "left").withColumn("_clashes", F.expr("_clashes or _is_taken is not null"))
-        marked = marked.drop("_is_taken")
+    marked = incoming.withColumn("_standing", F.lit(_FREE))
+    for key in keys:
+        marked = salted_join(marked, clashes.select(key, "_clash"), key, order, "left")
+        marked = marked.withColumn("_standing", F.greatest("_standing", "_clash")).drop("_clash")
 
-    contested = marked.where("_clashes").select(incoming.columns)
-    holders = union_datasets(*(values.where("_is_taken") for values, _ in clashes.values()))
+    free = marked.where(F.col("_standing") == _FREE).drop("_standing")
+    contested = marked.where(F.col("_standing") == _CONTESTED).drop("_standing")
     if len(keys) == 1:
-        winners = _unclaimed(dedup_keep_first(contested, keys[0], order), holders, keys)
-    else:
-        contested = materialize(contested.dropDuplicates(list({*order, *keys})))
-        winners = rows_of_claims(contested, winning_claims(holders, contested, keys, order))
-    return marked.where("not _clashes").select(incoming.columns).union(winners)
-
-
-def _clashes(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The incoming values of a key that repeat or are taken already."""
-    taken = _taken(existing, incoming, key).withColumn("_is_taken", F.lit(True))
-    repeated = repeated_keys(incoming, [key]).select(key, F.lit(False))
-    return taken.union(repeated).groupBy(key).agg(F.max("_is_taken").alias("_is_taken"))
-
+        return free.unionByName(dedup_keep_first(contested, keys[0], order))
 
-def _taken(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Asked in this direction, a small batch is sent to the stored keys instead of all stored keys being shuffled."""
-    return existing.select(key).join(incoming.select(key).distinct(), key, "left_semi")
+    columns = claim_columns(keys, order)
+    contested, n_contested = materialize_counted(contested.dropDuplicates(columns))
+    winners = _settle(contested.select(columns), n_contested, keys)
+    return free.unionByName(winners if contested.columns == columns else contested.join(winners, columns, "left_semi"))
 
 
-def without_ties(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each combination of the columns. Whole rows are shuffled only if some combination does repeat."""
-    columns = list(dict.fromkeys(columns))
-    return rows if repeated_keys(rows, columns).isEmpty() else rows.dropDuplicates(columns)
+def winning_claims(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The claims of the rows that :func:`insert_if_absent` adds."""
+    claims = incoming.select(claim_columns(keys, order))
+    if len(keys) == 1:
+        return _unclaimed(dedup_keep_first(claims, keys[0], order), existing, keys)
+    return insert_if_absent(existing, claims, keys, order)
 
 
-def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).count().where(F.col("count") > 1)
-
+def _clashes(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming values of a key that repeat or are stored already.
 
-def rows_of_claims(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """The whole row behind each claim, with any further columns that the claims carry."""
-    shared = [name for name in claims.columns if name in rows.columns]
-    further = [name for name in claims.columns if name not in shared]
-    return rows.join(claims, shared).select(*rows.columns, *further)
+    The join is an inner one, so that a small batch is sent to the stored keys instead of all of them being shuffled.
+    """
+    values = incoming.where(F.col(key).isNotNull()).groupBy(key).count()
+    repeated = values.where("count > 1").select(key, F.lit(_CONTESTED).alias("_clash"))
+    # Every count is positive. Testing it makes both branches read the same shuffle.
+    taken = existing.select(key).join(values.where("count > 0"), key).select(key, F.lit(_TAKEN))
+    return repeated.union(taken).groupBy(key).agg(F.max("_clash").alias("_clash"))
 
 
-def winning_claims(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Decide :func:`insert_if_absent` on the order and key columns alone, which must not tie.
+def _settle(claims: DataFrame, n_claims: int, keys: Sequence[str]) -> DataFrame:
+    """The winners among distinct claims on several keys.
 
     A claim that comes first on all its keys wins, and whatever shares a key with a winner loses. One such pass settles
     everything but chains, in which each claim's fate hangs on the one before it. Passes repeat while they make good
     headway. Otherwise the earliest claims, a bounded number at a time, are settled in sequence.
     """
-    claims = incoming.select(*dict.fromkeys([*order, *keys]))
-    if len(keys) == 1:
-        return _unclaimed(dedup_keep_first(claims, keys[0], order), existing, keys)
-    for key in keys:
-        claims = _unclaimed(claims, _taken(existing, incoming, key), [key])
-    pending, n_pending = materialize_counted(claims)
     winners, in_parallel = [], True
-    while n_pending and (not winners or n_pending > SEQUENTIAL_CLAIMS):
-        winners.append(materialize(_first_on_every_key(pending, keys) if in_parallel else _in_sequence(pending, keys)))
-        rest, n_rest = materialize_counted(_unclaimed(pending, winners[-1], keys))
-        release(pending)
-        in_parallel = not in_parallel or n_pending - n_rest >= SEQUENTIAL_CLAIMS
-        pending, n_pending = rest, n_rest
-    return union_datasets(*winners, _in_sequence(pending, keys) if n_pending else pending)
+    while n_claims > SEQUENTIAL_CLAIMS:
+        decide = _first_on_every_key if in_parallel else _earliest_in_sequence
+        winners.append(materialize(decide(claims, keys)))
+        rest, n_rest = materialize_counted(_unclaimed(claims, winners[-1], keys))
+        release(claims)
+        in_parallel = n_claims - n_rest >= SEQUENTIAL_CLAIMS
+        claims, n_claims = rest, n_rest
+    return union_datasets(*winners, materialize(_earliest_in_sequence(claims, keys)) if n_claims else claims)
 
 
 def _unclaimed(claims: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,16 +123,17 @@ def _first_on_every_key(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     return firsts.groupBy(claims.columns).count().where(F.col("count") == len(keys)).select(claims.columns)
 
 
-def _in_sequence(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _earliest_in_sequence(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken = set()
         for batch in batches:
             wins = []
             for values in zip(*(batch[key].to_pylist() for key in keys)):
-                wins.append(taken.isdisjoint(enumerate(values)))
+                wanted = set(zip(keys, values))
+                wins.append(taken.isdisjoint(wanted))
                 if wins[-1]:
-                    taken.update(enumerate(values))
+                    taken |= wanted
             yield batch.filter(pa.array(wins, pa.bool_()))
 
     earliest = claims.orderBy(claims.columns).limit(SEQUENTIAL_CLAIMS)
-    return earliest.coalesce(1).sortWithinPartitions(claims.columns).mapInArrow(settle, claims.schema)
+    return earliest.coalesce(1).sortWithinPartitions(claims.columns).mapInArrow(keep_winners, claims.schema)

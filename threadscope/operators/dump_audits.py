@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadscope.functions.dates import dump_month, epoch_to_day
 from threadscope.functions.ids import drop_kind, permalink_thread_id
 from threadscope.functions.urls import normalize_submission_url
-from threadscope.functions.values import is_blank, is_json, json_type
-from threadscope.operators.cleaning import DUMP_ORIGIN
+from threadscope.functions.values import is_blank, is_json, json_type, parse_integer
 from threadscope.operators.columns import mark_listed, total, with_costly_column
 from threadscope.operators.dedup import dedup_keep_first
+from threadscope.operators.skew import salted_join
+from threadscope.schemas import DUMP_ORIGIN
 from threadscope.sources.json_lines import parse_lines, string_fields
 from threadscope.workspace import materialize
 
@@ -50,16 +52,46 @@ def audit_counts(audited: DataFrame, threads: DataFrame) -> DataFrame:
     return files.agg(F.sum("count").alias("n_comments"), total("count", is_hit).alias("n_listed"))
 
 
+def misfiled_records(lines: DataFrame) -> DataFrame:
+    """Per file with a month in its name: how many records were created before, in and after that month, or are undated.
+
+    ``max_days_late`` is how many days before the month its oldest record was created, 0 if none was.
+    """
+    records = parse_lines(lines, ["created_utc"]).where("value is not null")
+    epoch = F.nullif(parse_integer(F.col("value.created_utc").cast("string"), "bigint", max_digits=11), F.lit(0))
+    days = materialize(records.groupBy("dump_file", epoch_to_day(epoch).alias("day")).count())
+    days = days.withColumn("month", dump_month(F.col("dump_file"))).where("month is not null")
+    return days.groupBy("dump_file", "month").agg(
+        total("count", F.expr("day < month")).alias("n_earlier"),
+        total("count", F.expr("day between month and last_day(month)")).alias("n_in_month"),
+        total("count", F.expr("day > last_day(month)")).alias("n_later"),
+        total("count", F.expr("day is null")).alias("n_undated"),
+        F.expr("greatest(date_diff(month, min(day)), 0) as max_days_late"),
+    )
+
+
 def reposted_urls(submission_lines: DataFrame) -> DataFrame:
     """The URLs that several posts link to. The store keeps only the first of these posts."""
-    posts = string_fields(submission_lines, ["id", "url", "subreddit"]).drop("line")
-    posts = with_costly_column(posts, "url", normalize_submission_url(F.col("url"))).where("id is not null and url != ''")
-    per_community = dedup_keep_first(posts, "id", DUMP_ORIGIN).groupBy("url", "subreddit")
+    per_community = _first_records(submission_lines).groupBy("url", "subreddit")
     per_community = per_community.agg(F.count("*").alias("n_posts"), F.min(F.struct(*DUMP_ORIGIN, "id")).alias("first"))
     urls = per_community.groupBy("url").agg(
-        F.sum("n_posts").alias("n_posts"), F.count("subreddit").alias("n_subreddits"), F.min("first")["id"].alias("first_id")
+        F.sum("n_posts").alias("n_posts"),
+        F.count("subreddit").alias("n_subreddits"),
+        F.min("first")["id"].alias("first_id"),
     )
-    return urls.where(F.col("n_posts") > 1)
+    return urls.where("n_posts > 1")
+
+
+def reposts_of(submissions: DataFrame, submission_lines: DataFrame) -> DataFrame:
+    """The dumped posts that an import turns away only because their URL is stored, each with the post that holds it.
+
+    Their comments are imported all the same. Mapping ``repost_id`` to ``stored_id`` reunites them with their article.
+    """
+    unstored = _first_records(submission_lines).join(submissions.select("id"), "id", "left_anti")
+    first_holder = F.expr("min(struct(id as stored_id, subreddit as stored_subreddit)) as holder")
+    holders = submissions.groupBy("url").agg(first_holder)
+    reposts = salted_join(materialize(unstored), holders, "url", "id")
+    return reposts.selectExpr("id as repost_id", "subreddit", "url", "holder.*")
 
 
 def repeated_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -77,3 +109,10 @@ def repeated_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
         F.min("first")["line_no"].alias("first_line"),
     )
     return mark_listed(ids, stored, "id", "stored").where("n_copies > 1 or stored")
+
+
+def _first_records(submission_lines: DataFrame) -> DataFrame:
+    """The ``id``, normalised ``url``, ``subreddit`` and origin of each post's first record that has a URL."""
+    posts = string_fields(submission_lines, ["id", "url", "subreddit"]).drop("line")
+    posts = with_costly_column(posts, "url", normalize_submission_url(F.col("url")))
+    return dedup_keep_first(posts.where("id is not null and url != ''"), "id", DUMP_ORIGIN)

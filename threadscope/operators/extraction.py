@@ -1,6 +1,7 @@
 """From downloaded pages to article rows. Every step works within a row, so none needs a shuffle."""
 
 from collections import Counter
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType
 from threadscope.functions.pages import page_content
 from threadscope.functions.text import ENGLISH_STOP_WORDS, WORD
 from threadscope.functions.urls import normalize_article_url, url_domain, url_hash
-from threadscope.functions.values import scrub_nul
+from threadscope.functions.values import REPLACEMENT_CHAR, scrub_nul
 
 SUMMARY_SENTENCES = 5
 
@@ -30,17 +31,21 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 def summarize_articles(
     articles: DataFrame, n: int = SUMMARY_SENTENCES, stop_words: frozenset[str] = ENGLISH_STOP_WORDS
 ) -> DataFrame:
-    """Add ``summary``, the ``n`` best sentences in document order and one per line, ``n_chosen`` and ``n_sentences``."""
-    split = F.array_remove(F.split(F.trim("article_text"), _SENTENCE_BREAK), "")
-    sentences, count = F.col("_sentences"), F.size("_sentences")
-    best = _best_sentences(F.col("article_title"), F.when(count > n, sentences), n, stop_words)
-    summary = {"n_sentences": count, "n_chosen": F.least(count, F.lit(n))}
-    summary["summary"] = F.coalesce(best, F.array_join(sentences, "\n"))
-    return articles.withColumn("_sentences", split).withColumns(summary).drop("_sentences")
+    """Add ``n_sentences``, ``n_chosen`` and ``summary``: the ``n`` best sentences in their order, one per line."""
+    sentences = F.array_remove(F.split(F.trim("article_text"), _SENTENCE_BREAK), "")
+    articles = articles.withColumn("_sentences", sentences)
+    n_sentences = F.size("_sentences")
+    best = _best_sentences(F.col("article_title"), F.when(n_sentences > n, F.col("_sentences")), n, stop_words)
+    summary = {
+        "n_sentences": n_sentences,
+        "n_chosen": F.least(n_sentences, F.lit(n)),
+        "summary": F.coalesce(best, F.array_join("_sentences", "\n")),
+    }
+    return articles.withColumns(summary).drop("_sentences")
 
 
 def build_article_rows(pages: DataFrame, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
-    """Complete rows of ``url`` and ``html`` to articles, all but id and entry time. URLs without a domain are dropped."""
+    """Make rows of ``url`` and ``html`` into articles without id and entry time. URLs without a domain are dropped."""
     url_trimmed = normalize_article_url(F.col("url"))
     keyed = pages.withColumns(
         {"url_trimmed": url_trimmed, "url_hash": url_hash(url_trimmed), "domain": url_domain(url_trimmed)}
@@ -50,7 +55,7 @@ def build_article_rows(pages: DataFrame, stop_words: frozenset[str] = ENGLISH_ST
 
 def refresh_content(articles: DataFrame, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Make ``html`` storable and derive title, text, summary and publish date from it."""
-    extracted = extract_articles(articles.withColumn("html", scrub_nul(F.col("html"), "�")))
+    extracted = extract_articles(articles.withColumn("html", scrub_nul(F.col("html"), REPLACEMENT_CHAR)))
     summarized = summarize_articles(extracted, stop_words=stop_words).withColumn("article_summary", F.col("summary"))
     return summarized.drop("summary", "n_sentences", "n_chosen")
 
@@ -59,18 +64,22 @@ def _best_sentences(title: Column, sentences: Column, n: int, stop_words: frozen
     @F.arrow_udf(StringType())
     def choose_sentences(titles: pa.Array, texts: pa.Array) -> pa.Array:
         rows = zip(titles.to_pylist(), texts.to_pylist())
-        return pa.array([text and _choose(heading or "", text, n, stop_words) for heading, text in rows], pa.string())
+        summaries = [None if text is None else _choose(heading or "", text, n, stop_words) for heading, text in rows]
+        return pa.array(summaries, pa.string())
 
     return choose_sentences(title, sentences)
 
 
 def _choose(title: str, sentences: list[str], n: int, stop_words: frozenset[str]) -> str:
     """Each of a sentence's four merits runs from 0 to 1. Of two equal sentences the earlier one wins."""
+    title_words = set(WORD.findall(title.lower())) - stop_words
     worded = [WORD.findall(sentence.lower()) for sentence in sentences]
+    frequency = Counter(chain.from_iterable(worded))
     keywords = [set(words) - stop_words for words in worded]
-    frequency = Counter([word for words in worded for word in words])
-    weights = [sum(map(frequency.get, held)) / max(len(words), _IDEAL_SENTENCE_WORDS) for held, words in zip(keywords, worded)]
-    heaviest, title_words = max(weights) or 1, set(WORD.findall(title.lower())) - stop_words
+    weights = [
+        sum(map(frequency.get, held)) / max(len(words), _IDEAL_SENTENCE_WORDS) for held, words in zip(keywords, worded)
+    ]
+    heaviest = max(weights) or 1
 
     def merit(index: int) -> float:
         return (

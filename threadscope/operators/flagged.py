@@ -1,13 +1,15 @@
 """Following flagged domains, those known for misinformation, to the communities that share them and back."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.urls import url_domain
 from threadscope.functions.values import parse_integer
-from threadscope.operators.columns import mark_listed, total, union_datasets
+from threadscope.operators.columns import mark_listed, total, totals, union_datasets
 from threadscope.operators.joins import rows_for_keys
-from threadscope.workspace import materialize, materialize_counted
+from threadscope.operators.ranking import first_few
+from threadscope.schemas import DELETED_AUTHOR
+from threadscope.workspace import materialize, materialize_counted, release
 
 # A community is suspect when flagged domains take more than this share of it.
 SUSPECT_SHARE = 0.3
@@ -38,9 +40,8 @@ def links_in_subreddits(links: DataFrame, subreddits: DataFrame) -> DataFrame:
 
 def top_subreddits(links: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` communities of highest summed score, with their ``position``."""
-    order = [F.desc("score"), "subreddit"]
-    top = links.groupBy("subreddit").agg(F.sum("score").alias("score")).orderBy(*order).limit(n)
-    return top.withColumn("position", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+    scores = links.groupBy("subreddit").agg(F.sum("score").alias("score"))
+    return first_few(scores, [F.desc("score"), "subreddit"], n)
 
 
 def flagged_totals() -> list[Column]:
@@ -66,6 +67,43 @@ def extend_domain_labels(labels: DataFrame, domains: DataFrame) -> DataFrame:
     return union_datasets(labels, domains.join(labels, "domain", "left_anti").withColumn("misinfo", F.lit("unknown")))
 
 
+def label_audit(labels: DataFrame, flagged: DataFrame, links: DataFrame) -> DataFrame:
+    """The domains on which the labels and the flag list disagree, with the ``problem`` and the links at stake.
+
+    A domain is 'disputed' if it is labelled both yes and no, 'cleared' if it is flagged but labelled no, 'unlisted' if
+    it is labelled yes but not flagged, and 'unreviewed' if it is flagged without either label.
+    """
+    opinions = labels.select("domain", "misinfo").union(flagged.select("domain", F.lit(None))).where("domain != ''")
+    domains = opinions.groupBy("domain").agg(
+        F.expr("count_if(misinfo = 'yes') > 0 as is_accused"), F.expr("count_if(misinfo = 'no') > 0 as is_cleared")
+    )
+    problem = """case
+        when is_accused and is_cleared then 'disputed'
+        when is_flagged and is_cleared then 'cleared'
+        when is_accused and not is_flagged then 'unlisted'
+        when is_flagged and not is_accused then 'unreviewed'
+    end as problem"""
+    problems = mark_listed(domains, flagged, "domain", "is_flagged").selectExpr("domain", problem).dropna()
+    stakes = links.groupBy("domain").agg(F.count("*").alias("n_links"), *totals("score"))
+    return problems.join(stakes, "domain", "left").fillna(0)
+
+
+def flagged_sharers(links: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Each named ``author`` who posted a flagged link: how often, from how many domains, where and to what effect."""
+    named = links.where(F.col("author") != DELETED_AUTHOR)
+    habits = named.groupBy("author", "subreddit", "domain").agg(F.count("*").alias("n_links"), *totals("score"))
+    is_flagged = F.col("is_flagged")
+    authors = mark_listed(habits, flagged, "domain", "is_flagged").groupBy("author")
+    authors = authors.agg(
+        *totals("n_links"),
+        total("n_links", is_flagged).alias("n_flagged"),
+        F.count_distinct(F.when(is_flagged, F.col("domain"))).alias("n_flagged_domains"),
+        F.count_distinct(F.when(is_flagged, F.col("subreddit"))).alias("n_subreddits"),
+        total("score", is_flagged).alias("flagged_score"),
+    )
+    return authors.where("n_flagged > 0")
+
+
 def snowball(links: DataFrame, flagged: DataFrame, threshold: float = SUSPECT_SHARE) -> DataFrame:
     """Spread suspicion from flagged domains until nothing new is reached: ``kind``, ``name`` and ``marked_round``.
 
@@ -73,24 +111,25 @@ def snowball(links: DataFrame, flagged: DataFrame, threshold: float = SUSPECT_SH
     domains that have that share of their links in marked communities. It works on link counts, not on links.
     """
     pairs = materialize(links.groupBy("subreddit", "domain").agg(F.count("*").alias("n_links")))
-    sizes = {kind: materialize(pairs.groupBy(kind).agg(F.sum("n_links").alias("size"))) for kind in ("subreddit", "domain")}
-    seeds = rows_for_keys(sizes["domain"], flagged, "domain").select("domain", F.lit(0).alias("marked_round"))
-    marks = {"domain": [materialize(seeds)], "subreddit": []}
-
-    def mark(kind: str, by: str, number: int) -> int:
-        exposed = rows_for_keys(pairs, union_datasets(*marks[by]), by).groupBy(kind).agg(F.sum("n_links").alias("n_marked"))
-        reached = exposed.join(sizes[kind], kind).where(F.col("n_marked") / F.col("size") > threshold)
-        if marks[kind]:
-            reached = reached.join(union_datasets(*marks[kind]), kind, "left_anti")
-        fresh, n_fresh = materialize_counted(reached.select(kind, F.lit(number).alias("marked_round")))
-        marks[kind].append(fresh)
-        return n_fresh
-
-    number = 1
-    while mark("subreddit", "domain", number) and mark("domain", "subreddit", number):
-        number += 1
-    named = (
-        union_datasets(*parts).select(F.lit(kind).alias("kind"), F.col(kind).alias("name"), "marked_round")
-        for kind, parts in marks.items()
+    seeds = rows_for_keys(pairs, flagged, "domain").selectExpr("domain", "0 as marked_round").distinct()
+    domains, n_domains = materialize_counted(seeds)
+    subreddits, n_before, number = domains.toDF("subreddit", "marked_round").limit(0), None, 0
+    while n_domains != n_before:
+        earlier, n_before, number = (subreddits, domains), n_domains, number + 1
+        subreddits = materialize(_extended(subreddits, domains, pairs, threshold, number))
+        domains, n_domains = materialize_counted(_extended(domains, subreddits, pairs, threshold, number))
+        release(*earlier)
+    return union_datasets(
+        domains.selectExpr("'domain' as kind", "domain as name", "marked_round"),
+        subreddits.selectExpr("'subreddit' as kind", "subreddit as name", "marked_round"),
     )
-    return union_datasets(*named)
+
+
+def _extended(marked: DataFrame, partners: DataFrame, pairs: DataFrame, threshold: float, number: int) -> DataFrame:
+    """Add to the marked items of one kind those that share too many of their links with the marked partners."""
+    kind, partner_kind = marked.columns[0], partners.columns[0]
+    exposures = pairs.join(partners.selectExpr(partner_kind, "true as is_exposed"), partner_kind, "left")
+    share = F.expr("sum(if(is_exposed, n_links, 0)) / sum(n_links) as share")
+    items = union_datasets(exposures, marked).groupBy(kind).agg(F.min("marked_round").alias("since"), share)
+    reached = items.where(F.col("since").isNotNull() | (F.col("share") > threshold))
+    return reached.selectExpr(kind, f"coalesce(since, {number:d}) as marked_round")

@@ -1,17 +1,17 @@
-"""How articles, posts and comments connect: ``url_hash`` ties an article to its post, ``link_id`` a comment to its post.
+"""How the tables connect: ``url_hash`` ties an article to its post, and ``link_id`` a comment to its post.
 
 Nothing here forces a broadcast; Spark chooses one when it knows a side to be small. Joins that return comments spread
 the largest threads over many tasks, and joins that only count them count first.
 """
 
-from collections.abc import Sequence
+import operator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import STORED_MONTH, date_to_epoch, partition_month
 from threadscope.functions.urls import strip_query, strip_trailing_slashes, tidy_path
-from threadscope.operators.skew import salted_join
+from threadscope.operators.skew import salted_inner_join, salted_join
 
 
 def filter_time_period(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -19,7 +19,7 @@ def filter_time_period(df: DataFrame, start: str | None, end: str | None) -> Dat
 
     The rest of the last day is outside. On a stored table, the month folders outside the period are not read.
     """
-    for day, in_order in ((start, lambda value, bound: value >= bound), (end, lambda value, bound: value <= bound)):
+    for day, in_order in ((start, operator.ge), (end, operator.le)):
         if day is not None:
             midnight = date_to_epoch(F.lit(day))
             df = df.where(in_order(F.col("created_utc"), midnight))
@@ -69,7 +69,7 @@ def join_submission_comment(submissions: DataFrame, comments: DataFrame) -> Data
 
 
 def join_article_comments(articles: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
-    """The ids of every comment on a stored article, of its post and of the article. The largest table is joined last."""
+    """The ids of every comment on a stored article, of its post and of the article. Comments are joined last."""
     pairs = join_article_submission(articles, submissions).select(F.col("submission_id").alias("id"), "article_id")
     return join_submission_comment(pairs, comments).select("comment_id", "submission_id", "article_id")
 
@@ -82,7 +82,8 @@ def join_on_trimmed_url(submissions: DataFrame, articles: DataFrame, max_length:
     key = F.col("url") if max_length is None else F.left(strip_trailing_slashes(F.col("url")), F.lit(max_length))
     clashing = set(submissions.columns) & set(articles.columns)
     posts = _prefixed(submissions.withColumn("url_trimmed", key), "submission", clashing)
-    return posts.join(_prefixed(articles, "article", clashing), "url_trimmed")
+    pages = _prefixed(articles, "article", clashing)
+    return salted_inner_join(posts, pages, "url_trimmed", "submission_id", "article_id")
 
 
 def near_misses(submissions: DataFrame, articles: DataFrame) -> DataFrame:
@@ -93,10 +94,11 @@ def near_misses(submissions: DataFrame, articles: DataFrame) -> DataFrame:
         return df.select(F.col("id").alias(f"{side}_id"), loose_key, F.col(url).contains("?").alias(f"{side}_query"))
 
     unmatched = keyed(submissions.join(articles.select("url_hash"), "url_hash", "left_anti"), "url", "submission")
-    pairs = unmatched.where(F.col("loose_key") != "").join(keyed(articles, "url_trimmed", "article"), "loose_key")
+    pages = keyed(articles, "url_trimmed", "article")
+    pairs = salted_inner_join(unmatched.where("loose_key != ''"), pages, "loose_key", "submission_id", "article_id")
     cause = F.when(F.col("submission_query") | F.col("article_query"), "query").otherwise("cleaning")
     return pairs.select("submission_id", "article_id", "loose_key", cause.alias("cause"))
 
 
-def _prefixed(df: DataFrame, prefix: str, names: Sequence[str] | set[str]) -> DataFrame:
+def _prefixed(df: DataFrame, prefix: str, names: set[str]) -> DataFrame:
     return df.withColumnsRenamed({name: f"{prefix}_{name}" for name in names})

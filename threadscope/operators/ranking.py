@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.operators.columns import literal_array
-from threadscope.workspace import materialize
+from threadscope.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -15,15 +15,15 @@ _BINS_PER_LOG_UNIT = 16
 
 
 def with_position(df: DataFrame, order: Order, name: str = "position", start: int = 1) -> DataFrame:
-    """Number the rows without gaps in the given order, which must leave no ties.
+    """Number the rows without gaps in the given order. They come back in that order, ready to be written.
 
-    The rows are sorted into ranges and numbered within each range. They are written out at that point, so that no
+    The rows are sorted into ranges and numbered within each range. They are checkpointed at that point, so that no
     retry can draw the ranges differently, and one offset per range then turns local numbers into global ones.
     """
     local_numbers = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    ranged = materialize(df.orderBy(*order).withColumns(local_numbers))
+    ranged = checkpoint(df.orderBy(*order).withColumns(local_numbers))
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_row"), F.count("*")).collect())
-    offsets = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    offsets = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     for index, first_row, n_rows in ranges:
         offsets[index] = start - first_row
         start += n_rows
@@ -31,16 +31,22 @@ def with_position(df: DataFrame, order: Order, name: str = "position", start: in
     return ranged.withColumn(name, F.col("_row") + offset).drop(*local_numbers)
 
 
+def first_few(df: DataFrame, order: Order, n: int, name: str = "position") -> DataFrame:
+    """The first ``n`` rows, numbered from 1. This is for short lists; see :func:`top_rows` for long ones."""
+    return df.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
 def top_rows(df: DataFrame, measure: str, tie_break: str, k: int) -> DataFrame:
-    """The ``k`` rows of highest measure with their ``position``. The measure must not be null.
+    """The ``k`` rows of highest measure, in order and with their ``position``. The measure must not be null.
 
     ``orderBy().limit(k)`` merges everything in one task, which does not suit a ``k`` of millions. Here a coarse
     histogram gives a floor that at least ``k`` rows reach; it is pushed to the scan, and only those rows are ranked.
     """
     value = F.col(measure)
     log_bin = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BINS_PER_LOG_UNIT)
+    histogram = df.groupBy(log_bin).agg(F.min(value), F.count("*")).collect()
     n_reaching = 0
-    for _, lowest, n_rows in sorted(df.groupBy(log_bin).agg(F.min(value), F.count("*")).collect(), reverse=True):
+    for _, lowest, n_rows in sorted(histogram, reverse=True):
         n_reaching += n_rows
         if n_reaching >= k:
             df = df.where(value >= lowest)
@@ -51,7 +57,9 @@ def top_rows(df: DataFrame, measure: str, tie_break: str, k: int) -> DataFrame:
 def slice_rows(df: DataFrame, order: Order, offset: int, limit: int | None = None) -> DataFrame:
     """Skip ``offset`` rows of the given order and keep the next ``limit``, or all the rest."""
     numbered = with_position(df, order, "_offset", start=-offset).where(F.col("_offset") >= 0)
-    return (numbered if limit is None else numbered.where(F.col("_offset") < limit)).drop("_offset")
+    if limit is not None:
+        numbered = numbered.where(F.col("_offset") < limit)
+    return numbered.drop("_offset")
 
 
 def paginate(df: DataFrame, order: Order, page_size: int) -> DataFrame:
@@ -59,13 +67,14 @@ def paginate(df: DataFrame, order: Order, page_size: int) -> DataFrame:
     return with_position(df, order, "row_offset", start=0).withColumn("page", F.expr(f"row_offset div {page_size:d}"))
 
 
-def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+def exact_median(df: DataFrame, group: str, value: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """The ``median`` of the non-null values of each group: the mean of the middle two if their number is even.
 
-    One range sort lines up all groups, splitting large ones over tasks; the middle rows are then fetched by position.
-    Equal values may swap places, which changes no median.
+    One range sort lines up all groups, splitting large ones over tasks, and the middle rows are fetched by position.
+    The columns ``spread_by`` let the sort also split a long run of equal values.
     """
-    ranked = with_position(df.select(group, value).where(F.col(value).isNotNull()), [group, value])
+    values = df.select(group, value, *spread_by).where(F.col(value).isNotNull())
+    ranked = with_position(values, values.columns)
     ends = ranked.groupBy(group).agg((F.min("position") + F.max("position")).alias("ends"))
-    middles = ends.select(F.explode(F.expr("array(ends div 2, (ends + 1) div 2)")).alias("position"))
+    middles = ends.selectExpr("explode(array(ends div 2, (ends + 1) div 2)) as position")
     return ranked.join(middles, "position", "left_semi").groupBy(group).agg(F.avg(value).alias("median"))

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.ids import COMMENT_KIND, POST_KIND, strip_kind_prefix
-from threadscope.operators.columns import total
 from threadscope.operators.skew import salted_join
 from threadscope.operators.trees import find_roots, subtree_totals
 from threadscope.schemas import DELETED_AUTHOR
-from threadscope.workspace import materialize, materialize_counted, materialize_measured, release
 
 
 def with_parent(comments: DataFrame) -> DataFrame:
@@ -19,48 +17,20 @@ def with_parent(comments: DataFrame) -> DataFrame:
 def reply_depths(comments: DataFrame) -> DataFrame:
     """Every comment's ``depth`` and top-level ``root_id``; null where its parents do not lead up to a post."""
     is_top_level = F.coalesce(F.col("parent_id").startswith(POST_KIND), F.lit(False))
-    rooted = find_roots(with_parent(comments).withColumn("is_root", is_top_level))
-    return comments.select("id").join(rooted, "id", "left").select("id", "depth", F.col("root").alias("root_id"))
+    rooted = find_roots(with_parent(comments).withColumn("is_root", is_top_level), keep_lost=True)
+    return rooted.select("id", "depth", F.col("root").alias("root_id"))
 
 
 def reply_totals(comments: DataFrame) -> DataFrame:
     """The size, score and height of the discussion beneath every comment that has a reply."""
-    replies = with_parent(comments).where(F.col("parent").isNotNull()).select("id", "parent", "score")
+    replies = with_parent(comments).where("parent is not null").select("id", "parent", "score")
     return subtree_totals(replies).join(comments, "id", "left_semi")
 
 
 def reply_network(comments: DataFrame) -> DataFrame:
     """How often (``weight``) each author (``source``) replied to each other author (``target``)."""
     named = with_parent(comments).where(F.col("author") != DELETED_AUTHOR)
-    replies = named.where(F.col("parent").isNotNull()).select("id", "parent", F.col("author").alias("source"))
-    parents = named.select(F.col("id").alias("parent"), F.col("author").alias("target"))
-    edges = salted_join(replies, parents, "parent", "id").where(F.col("source") != F.col("target"))
+    replies = named.where("parent is not null").selectExpr("id", "parent", "author as source")
+    parents = named.selectExpr("id as parent", "author as target")
+    edges = salted_join(replies, parents, "parent", "id").where("source != target")
     return edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
-
-
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The weighted PageRank of every ``node`` on an edge, as ``rank``, with its incoming weight as ``weight_in``.
-
-    A node without outgoing edges hands its rank to all nodes evenly. Ranks sum to 1, so that amount is whatever did not
-    travel along edges, and it is measured while each iteration is written.
-    """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) as (node, weight_out, weight_in)")
-    nodes = ends.groupBy("node").agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
-    # Nodes get numbers, fixed by writing them out, because the iterations join and group much faster on those.
-    nodes, n_nodes = materialize_counted(nodes.withColumn("number", F.monotonically_increasing_id()))
-    links = materialize(
-        edges.join(nodes.selectExpr("node as source", "number", "weight_out"), "source")
-        .join(nodes.selectExpr("node as target", "number as target_number"), "target")
-        .selectExpr("number", "target_number", "weight / weight_out as share")
-    )
-
-    received, rank = nodes.select("number", F.lit(0.0).alias("amount")).limit(0), F.lit(1 / max(n_nodes, 1))
-    for _ in range(iterations if n_nodes else 0):
-        handed = links.join(received, "number", "left").groupBy(F.col("target_number").alias("number"))
-        previous = received
-        received, moved = materialize_measured(handed.agg(F.sum(rank * F.col("share")).alias("amount")), sum=total("amount"))
-        rank = (1 - damping * moved["sum"]) / n_nodes + damping * F.coalesce("amount", F.lit(0.0))
-        release(previous)
-    release(edges, links)
-    return nodes.join(received, "number", "left").select("node", "weight_in", rank.alias("rank"))

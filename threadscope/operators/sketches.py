@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import epoch_to_month, month_label
-from threadscope.operators.columns import all_of, literal_column, total, union_datasets
+from threadscope.operators.columns import all_of, literal_column, total, totals, union_datasets
 from threadscope.operators.joins import rows_for_keys
 from threadscope.operators.ranking import with_position
+from threadscope.operators.sizing import shuffle_partitions
 from threadscope.schemas import DELETED_AUTHOR
 from threadscope.sources.files import literal_path, read_note, write_note
 
@@ -34,7 +35,7 @@ def distinct_commenters(comments: DataFrame) -> DataFrame:
     )
     periods = monthly.withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
     return periods.groupBy("subreddit", "period").agg(
-        F.sum("n_comments").alias("n_comments"), F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors")
+        *totals("n_comments"), F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors")
     )
 
 
@@ -46,7 +47,7 @@ def score_quantiles(comments: DataFrame, percents: tuple[int, ...] = (50, 90, 99
 
 
 def heavy_keys(df: DataFrame, columns: list[str], share: float) -> DataFrame:
-    """The values that hold more than ``share`` of the rows in any of the columns: ``key_name``, ``key_value``, ``n_rows``.
+    """The values of the columns that hold more than ``share`` of the rows: ``key_name``, ``key_value``, ``n_rows``.
 
     One pass finds at most ``1 / share`` candidates per column, among them every such value, and a second pass counts
     only those. The countless small keys are never shuffled.
@@ -71,7 +72,7 @@ def audience_overlap(comments: DataFrame, subreddits: DataFrame) -> DataFrame:
     named = rows_for_keys(comments, subreddits, "subreddit").where(F.col("author") != DELETED_AUTHOR)
     sketch = F.theta_sketch_agg(F.xxhash64("author"), _OVERLAP_SKETCH_BITS)
     numbered = with_position(named.groupBy("subreddit").agg(sketch.alias("sketch")), ["subreddit"])
-    later = numbered.where("position > 1").selectExpr(
+    later = numbered.where("position > 1").repartition(shuffle_partitions(numbered), "position").selectExpr(
         "subreddit as subreddit_b", "sketch as sketch_b", "explode(sequence(1, position - 1)) as position"
     )
     fits = numbered.agg(total(F.octet_length("sketch"))).first()[0] <= _MAX_BROADCAST_BYTES
@@ -117,11 +118,13 @@ class UrlSummary:
         """Add ``maybe_seen`` for each row's ``url_trimmed``."""
         block, bits = self._place(self.n_blocks)
         is_set = (F.col("words")[index].bitwiseAND(bit) != 0 for index, bit in enumerate(bits))
-        probes = urls.withColumn("_hash", F.xxhash64("url_trimmed")).select("*", block).join(self.blocks, "block", "left")
+        hashed = urls.withColumn("_hash", F.xxhash64("url_trimmed"))
+        probes = hashed.select("*", block).join(self.blocks, "block", "left")
         return probes.select(*urls.columns, F.coalesce(all_of(is_set), F.lit(False)).alias("maybe_seen"))
 
     @classmethod
     def _place(cls, n_blocks: int) -> tuple[Column, list[Column]]:
+        """The block of a row's ``_hash``, and its bit in each of that block's words."""
         shifts = (6 * index for index in range(cls.WORDS_PER_BLOCK))
         bits = [F.expr(f"shiftleft(1L, int(shiftright(xxhash64(_hash), {shift}) & 63))") for shift in shifts]
         return F.pmod("_hash", F.lit(n_blocks)).alias("block"), bits

@@ -1,31 +1,72 @@
-"""Many-to-one joins in which a few keys hold a large share of the rows."""
+"""Joins in which a few keys hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE of them. Milder skew is left
-# to adaptive execution.
-HOT_SHARE = 0.02
+from threadscope.operators.sizing import fits_broadcast, shuffle_partitions
+
+# A key is hot when it would fill a shuffle partition on its own, within these bounds on its share of the rows. So
+# there are never more than a thousand hot keys. Milder skew is left to adaptive execution.
+_MIN_HOT_SHARE, _MAX_HOT_SHARE = 0.001, 0.02
 
 # The share of rows inspected to find hot keys. It steers only where rows are joined, never which.
 _INSPECTED_SHARE = 0.02
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The hot values of a column and possibly a few others, from one scan of that column without a shuffle."""
-    inspected = df.select(key).where(F.col(key).isNotNull()).sample(_INSPECTED_SHARE, seed=0)
-    return inspected.freqItems([key], HOT_SHARE).first()[0]
+@dataclass(frozen=True)
+class Salt:
+    """A second join column that splits each hot key of one table into ``ways`` parts. It is 0 for all other keys."""
+
+    key: str
+    hot_keys: Sequence
+    ways: int
+    name: str
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str, name: str = "_salt") -> "Salt":
+        """Find the hot keys, and possibly a few others, in one scan of the key column."""
+        n_partitions = shuffle_partitions(df)
+        hot_share = min(max(1 / n_partitions, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
+        inspected = df.select(key).dropna().sample(_INSPECTED_SHARE, seed=0)
+        return cls(key, inspected.freqItems([key], hot_share).first()[0], 4 * n_partitions, name)
+
+    def spread(self, df: DataFrame, by: str | Sequence[str]) -> DataFrame:
+        """Put each row into one part, chosen by columns whose values vary within a key."""
+        columns = [by] if isinstance(by, str) else by
+        return df.withColumn(self.name, F.pmod(F.hash(*columns), self._n_parts()))
 
+    def copy(self, df: DataFrame) -> DataFrame:
+        """Repeat each row of the other table for all parts of its key."""
+        return df.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._n_parts() - 1)))
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join on ``key`` so that the rows of a hot key are spread over all shuffle partitions.
+    def _n_parts(self) -> Column:
+        return F.when(F.col(self.key).isin(list(self.hot_keys)), self.ways).otherwise(1)
 
-    ``spread_by`` names a column of ``many`` whose values vary within a key. Only the partners of hot keys are copied.
-    ``how`` may be any join type that keeps no unmatched rows of ``one``.
+
+def salted_join(
+    many: DataFrame, one: DataFrame, key: str, spread_by: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A many-to-one join in which the rows of a hot key are spread over all shuffle partitions.
+
+    ``how`` may be any join type that keeps no unmatched rows of ``one``. If ``one`` is small enough for Spark to
+    broadcast, nothing is shuffled and hot keys are not even looked for.
     """
-    is_hot = F.col(key).isin(hot_keys(many, key))
-    ways = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = many.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(ways))).otherwise(0))
-    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    joined = salted.join(copied, [key, "_salt"], how).drop("_salt")
+    if fits_broadcast(one):
+        joined = many.join(one, key, how)
+    else:
+        salt = Salt.of(many, key)
+        joined = salt.spread(many, spread_by).join(salt.copy(one), [key, salt.name], how).drop(salt.name)
     return joined.select(*many.columns, *joined.columns[len(many.columns) :])
+
+
+def salted_inner_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """An inner join whose keys may be hot on either side or on both. The ids name a unique column of each side."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, key)
+    left_salt, right_salt = Salt.of(left, key, "_left_salt"), Salt.of(right, key, "_right_salt")
+    left = right_salt.copy(left_salt.spread(left, left_id))
+    right = left_salt.copy(right_salt.spread(right, right_id))
+    return left.join(right, [key, left_salt.name, right_salt.name]).drop(left_salt.name, right_salt.name)

@@ -1,32 +1,41 @@
-"""Trees of any depth, by pointer doubling.
+"""Trees of any depth, by pointer jumping.
 
-Each pass doubles how far up every node looks, so a chain of depth d takes log2(d) joins, and only nodes that are deep
-enough take part in a pass. No tree is ever gathered in one task and no list of ancestors is built.
+Every node points at an ancestor, and each pass replaces that pointer with the one found there. That multiplies how far
+up the node looks, so a chain of depth d takes about log(d) passes, and only the nodes that are deep enough take part
+in the next one. No tree is ever gathered in one task and no list of all ancestors is built. The joins are plain ones
+between whole shuffles, which adaptive execution splits if one node has very many children.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.columns import union_datasets
-from threadscope.workspace import compacted, materialize_counted, materialize_measured
+from threadscope.operators.sizing import fits_broadcast
+from threadscope.workspace import materialize_counted, materialize_measured
 
+# Jumps per pass once the pointers are few enough to be broadcast, when a further jump costs no shuffle.
+_BROADCAST_JUMPS = 5
 
-def find_roots(nodes: DataFrame) -> DataFrame:
+
+def find_roots(nodes: DataFrame, keep_lost: bool = False) -> DataFrame:
     """The ``root`` and ``depth`` (1 for a root) of the nodes of (``id``, ``parent``, ``is_root``).
 
-    Nodes whose chain of parents breaks off or runs into a cycle are left out.
+    Nodes whose chain of parents breaks off or runs into a cycle are left out, or with ``keep_lost`` get nulls.
     """
     # A node looks at ``up``, which is ``steps`` above it. Once it is done, ``up`` is its root and ``steps`` its depth.
-    latest = nodes.selectExpr("id", "if(is_root, id, parent) as up", "1 as steps", "is_root as done")
-    done, n_waiting, n_before = [], None, -1
+    level = nodes.selectExpr("id", "if(is_root, id, parent) as up", "1 as steps", "is_root or parent is null as done")
+    finished, n_waiting, n_before = [], None, -1
     while n_waiting not in (0, n_before):
-        targets = union_datasets(*done, latest).toDF("up", "next_up", "more_steps", "next_done")
-        stepped = latest.where("not done").join(targets, "up")
-        stepped = stepped.selectExpr("id", "next_up as up", "steps + more_steps as steps", "next_done as done")
-        done.append(latest.where("done"))
-        latest, counts = materialize_measured(compacted(stepped), waiting=F.count_if(~F.col("done")))
+        finished.append(level.where("done"))
+        level, counts = materialize_measured(_climb(level), waiting=F.expr("count_if(not done)"))
         n_waiting, n_before = counts["waiting"], n_waiting
-    return union_datasets(*done, latest.where("done")).selectExpr("id", "up as root", "steps as depth")
+
+    # What still waits after a pass that finished nothing lies on or beneath a cycle.
+    is_rooted = "done and up is not null"
+    rooted = union_datasets(*finished, level).selectExpr(
+        "id", f"if({is_rooted}, up, null) as root", f"if({is_rooted}, steps, null) as depth"
+    )
+    return rooted if keep_lost else rooted.where("root is not null")
 
 
 def subtree_totals(edges: DataFrame) -> DataFrame:
@@ -35,45 +44,73 @@ def subtree_totals(edges: DataFrame) -> DataFrame:
     Returns ``id``, ``n_children``, ``n_descendants``, ``descendant_score`` and ``height``. A node that lies on a cycle
     of parents counts as having none.
     """
-    # In the pass of a given ``reach``, a node holds the totals of itself and of all nodes fewer than ``reach`` steps
-    # below it, and hands them to ``up``, exactly ``reach`` steps above. So each descendant arrives there exactly once.
-    start = edges.selectExpr("id", "parent as up", "1 as reach", "1L as n", "bigint(score) as score", "0 as height")
-    level, n_active = materialize_counted(start)
-    levels, n_before = [level], None
-    while n_active not in (0, n_before):
-        n_before, (level, n_active) = n_active, materialize_counted(_next_level(level))
-        levels.append(level)
-
-    handed_up = union_datasets(*levels)
-    if n_active:
-        handed_up = handed_up.join(level, "id", "left_anti")
-    totals = handed_up.groupBy(F.col("up").alias("id")).agg(
-        F.count_if(F.col("reach") == 1).alias("n_children"),
-        F.sum("n").alias("n_descendants"),
-        F.sum("score").alias("descendant_score"),
-        F.max(F.col("height") + F.col("reach")).alias("height"),
-    )
-    if not n_active:
+    # A climbing node holds the totals of the nodes fewer than ``reach`` steps below it, and ``up`` is exactly ``reach``
+    # steps above it. A node without such an ancestor stops climbing, and whatever it is handed is added up at the end.
+    nothing_yet = ("0L as n_children", "0L as n_descendants", "0L as descendant_score", "0 as height")
+    climbing = edges.selectExpr("id", "parent as up", "bigint(score) as score", *nothing_yet)
+    pieces, reach, n_climbing, n_before = [], 1, None, -1
+    while n_climbing not in (0, n_before):
+        n_jumps = _jumps_per_pass(climbing.select("id", "up"))
+        level, counts = materialize_measured(_hand_up(climbing, reach, n_jumps), climbing=F.count("up"))
+        pieces.append(level.where("up is null"))
+        climbing = level.where("up is not null")
+        reach *= n_jumps + 1
+        n_climbing, n_before = counts["climbing"], n_climbing
+
+    totals = _added_up(union_datasets(*pieces)).drop("up", "score")
+    if not n_climbing:
         return totals
     # The nodes that never ran out of ancestors lie on or beneath cycles. They are totalled again with the cycles cut.
-    beneath_cycles = edges.join(level, "id", "left_semi").join(_on_cycles(level, n_active), "id", "left_anti")
-    return totals.unionByName(subtree_totals(beneath_cycles))
+    endless = edges.join(climbing, "id", "left_semi")
+    return totals.unionByName(subtree_totals(endless.join(_on_cycles(climbing, n_climbing), "id", "left_anti")))
 
 
-def _next_level(level: DataFrame) -> DataFrame:
-    climbing = level.join(level.selectExpr("id as up", "up as next_up"), "up")
-    own = climbing.selectExpr("id", "next_up as up", "reach", "n", "score", "height")
-    received = level.groupBy(F.col("up").alias("id")).agg(
-        F.sum("n").alias("more"), F.sum("score").alias("more_score"), F.max("height").alias("more_height")
-    )
-    return own.join(received, "id", "left").selectExpr(
-        "id",
-        "up",
-        "2 * reach as reach",
-        "n + coalesce(more, 0) as n",
-        "score + coalesce(more_score, 0) as score",
-        "coalesce(reach + more_height, height) as height",
+def _jumps_per_pass(pointers: DataFrame) -> int:
+    return _BROADCAST_JUMPS if fits_broadcast(pointers) else 1
+
+
+def _climb(level: DataFrame) -> DataFrame:
+    """Move the waiting nodes up. A last jump is made only where it finishes a node.
+
+    Whatever still waits afterwards therefore points at a node that was waiting too, and the next pass needs nothing
+    but this pass's output.
+    """
+    targets = level.toDF("target", "target_up", "target_steps", "target_done")
+    moves = ["not done"] * _jumps_per_pass(level) + ["not done and coalesce(target_done, true)"]
+    nodes = level.where("not done")
+    for move in moves:
+        # A node that is done looks at itself, because all looking at their roots would crowd the large threads.
+        looking = nodes.selectExpr("*", "if(done, id, up) as target").join(targets, "target", "left")
+        nodes = looking.selectExpr(
+            "id",
+            f"if({move}, target_up, up) as up",
+            f"if({move}, steps + target_steps, steps) as steps",
+            "done or coalesce(target_done, true) as done",
+        )
+    return nodes
+
+
+def _hand_up(climbing: DataFrame, reach: int, n_jumps: int) -> DataFrame:
+    """Hand each node's totals to its ancestors at the first multiples of ``reach``, and point it at the next one."""
+    nodes = climbing.withColumnRenamed("up", "up_1")
+    for n in range(1, n_jumps + 1):
+        onward = climbing.selectExpr("id as target", f"up as up_{n + 1}")
+        nodes = nodes.selectExpr("*", f"up_{n} as target").join(onward, "target", "left").drop("target")
+
+    kept = f"id, up_{n_jumps + 1}, score, n_children, n_descendants, descendant_score, height"
+    handed = (
+        f"up_{n}, null, null, {int(n * reach == 1)}L, n_descendants + 1, descendant_score + score, height + {n * reach}"
+        for n in range(1, n_jumps + 1)
     )
+    parts = nodes.selectExpr(f"stack({n_jumps + 1}, {kept}, {', '.join(handed)})").toDF(*climbing.columns)
+    return _added_up(parts.where("id is not null and (up is not null or n_descendants > 0)"))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    """Of all the parts of a node only its own has ``up`` and ``score``."""
+    own = (F.max(name).alias(name) for name in ("up", "score"))
+    sums = (F.sum(name).alias(name) for name in ("n_children", "n_descendants", "descendant_score"))
+    return parts.groupBy("id").agg(*own, *sums, F.max("height").alias("height"))
 
 
 def _on_cycles(pointers: DataFrame, n_nodes: int) -> DataFrame:
@@ -82,5 +119,6 @@ def _on_cycles(pointers: DataFrame, n_nodes: int) -> DataFrame:
     while n_nodes != n_before:
         targets = pointers.join(pointers.selectExpr("up as id").distinct(), "id", "left_semi").select("id", "up")
         doubled = targets.join(pointers.selectExpr("id as up", "up as next_up"), "up").selectExpr("id", "next_up as up")
-        n_before, (pointers, n_nodes) = n_nodes, materialize_counted(doubled)
+        n_before = n_nodes
+        pointers, n_nodes = materialize_counted(doubled)
     return pointers

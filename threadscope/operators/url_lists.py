@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.urls import ensure_scheme, has_extension, normalize_article_url, url_domain
+from threadscope.operators.columns import mark_listed, totals, with_costly_column
 from threadscope.operators.dedup import dedup_keep_first
 from threadscope.operators.ranking import with_position
+from threadscope.sources.fetchers import TIME_LIMIT_SECONDS, took_longer_than
 
 _SPOT_CHECK_HTML_CHARS = 500
 
@@ -44,8 +46,27 @@ def unseen_urls(urls: DataFrame, articles: DataFrame, on: str = "url_trimmed") -
 
 def domain_counts(urls: DataFrame, blocked: DataFrame) -> DataFrame:
     """``n_links`` for each domain outside the block list."""
-    counts = urls.groupBy(url_domain(F.col("url")).alias("domain")).agg(F.count(url_domain(F.col("url"))).alias("n_links"))
-    return counts.where(F.col("n_links") > 0).join(blocked.select("domain"), "domain", "left_anti")
+    domains = with_costly_column(urls, "domain", url_domain(F.col("url"))).where("domain is not null")
+    counts = domains.groupBy("domain").agg(F.count("*").alias("n_links"))
+    return counts.join(blocked.select("domain"), "domain", "left_anti")
+
+
+def download_health(attempts: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Per domain: how its download attempts ended, and the share of its URLs that never gave a page in time."""
+    is_late = took_longer_than(TIME_LIMIT_SECONDS)
+    has_page = F.coalesce(F.col("html") != "", F.lit(False))
+    urls = attempts.groupBy("url").agg(
+        F.count("*").alias("n_attempts"),
+        F.count_if(is_late).alias("n_timed_out"),
+        F.count_if(~is_late & ~has_page).alias("n_failed"),
+    )
+    urls = with_costly_column(urls, "domain", url_domain(F.col("url"))).where("domain is not null")
+    domains = urls.groupBy("domain").agg(
+        F.count("*").alias("n_urls"),
+        *totals("n_attempts", "n_timed_out", "n_failed"),
+        F.expr("count_if(n_timed_out + n_failed = n_attempts) / count(*) as unreachable_share"),
+    )
+    return mark_listed(domains, blocked, "domain", "is_blocked")
 
 
 def scrape_queue(submissions: DataFrame, blocked: DataFrame, articles: DataFrame) -> DataFrame:
@@ -59,7 +80,7 @@ def scrape_queue(submissions: DataFrame, blocked: DataFrame, articles: DataFrame
 def spot_check_articles(
     urls: DataFrame, articles: DataFrame, n: int = 100, pool: int = 50_000, seed: int = 123
 ) -> DataFrame:
-    """A repeatable sample of ``n`` of the list's first ``pool`` entries, each with the start of what was stored for it."""
+    """A repeatable sample of ``n`` of the list's first ``pool`` entries, each with the start of its stored page."""
     draw = F.md5(F.concat(F.lit(str(seed)), "url"))
     sample = with_request_keys(urls.orderBy("line_no").limit(pool).orderBy(draw, "line_no").limit(n))
     stored = articles.join(F.broadcast(sample), "url_trimmed", "left_semi").select(

@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadscope.operators import activity, replies
 from threadscope.operators.audiences import cluster_communities
-from threadscope.operators.columns import union_datasets
+from threadscope.operators.columns import union_labelled
+from threadscope.operators.influence import page_rank
 from threadscope.sources.csv_files import copy_style_record, sink_copy_style
-from threadscope.sources.store import COMMENT, SUBMISSION
 from threadscope.sources.tables import Tables
 from threadscope.workspace import output_folder
 
@@ -22,8 +21,8 @@ def daily_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def award_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the awards and coins given to the posts and comments of each community."""
     tables = Tables(spark, data_dir)
-    totals = ((kind.name, activity.award_totals(tables.core(kind))) for kind in (SUBMISSION, COMMENT))
-    return union_datasets(*(awards.select(F.lit(name).alias("kind"), "*") for name, awards in totals))
+    posts, comments = activity.award_totals(tables.submissions), activity.award_totals(tables.comments)
+    return union_labelled("kind", submission=posts, comment=comments)
 
 
 def copy_style_export(
@@ -50,7 +49,7 @@ def reply_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_reply_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Rank commenters by their influence in the network of who replies to whom."""
-    ranks = replies.page_rank(replies.reply_network(Tables(spark, data_dir).comments), iterations)
+    ranks = page_rank(replies.reply_network(Tables(spark, data_dir).comments), iterations)
     return ranks.toDF("author", "n_replies", "influence")
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.dates import dump_month
 from threadscope.operators import dump_audits
-from threadscope.operators.columns import union_datasets
+from threadscope.operators.columns import union_labelled
+from threadscope.operators.sizing import compacted, spread_out
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.dumps import select_dumps
 from threadscope.sources.json_lines import DEFAULT_SHARD_BYTES, sink_json_shards
@@ -17,13 +18,10 @@ from threadscope.workspace import materialize, output_folder
 def select_pending_dumps(spark: SparkSession, data_dir: str, since: str = "2021-01-01") -> DataFrame:
     """List the dumps from a start month on that are not done yet. They are chosen by name; no line is read."""
     tables = Tables(spark, data_dir)
-    files = union_datasets(
-        *(
-            tables.dump(kind).groupBy(F.lit(kind.name).alias("kind"), "dump_file").agg(F.count("*").alias("n_lines"))
-            for kind in (SUBMISSION, COMMENT)
-        )
-    )
-    pending = select_dumps(materialize(files), since=since, done=tables.lookup_list("done_dumps", "dump_file"))
+    lines = union_labelled("kind", submission=tables.dump(SUBMISSION), comment=tables.dump(COMMENT))
+    # The names are written out first, or Spark would push the test of each name down to every one of its lines.
+    files = materialize(lines.groupBy("kind", "dump_file").agg(F.count("*").alias("n_lines")))
+    pending = select_dumps(files, since=since, done=tables.lookup_list("done_dumps", "dump_file"))
     return pending.select("kind", "dump_file", dump_month(F.col("dump_file")).alias("month"), "n_lines")
 
 
@@ -42,26 +40,40 @@ def shard_dumps_to_json(
 def dump_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the dumps drift: which keys each file has, with which JSON types."""
     tables = Tables(spark, data_dir)
-    profiles = ((kind.name, dump_audits.key_profile(tables.dump(kind))) for kind in (SUBMISSION, COMMENT))
-    return union_datasets(*(profile.select(F.lit(name).alias("kind"), "*") for name, profile in profiles))
+    posts, comments = (dump_audits.key_profile(spread_out(tables.dump(kind))) for kind in (SUBMISSION, COMMENT))
+    return union_labelled("kind", submission=posts, comment=comments)
+
+
+def misfiled_dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each dump's records of other months, which an import that starts from a later file would miss or catch."""
+    tables = Tables(spark, data_dir)
+    posts, comments = (dump_audits.misfiled_records(spread_out(tables.dump(kind))) for kind in (SUBMISSION, COMMENT))
+    return union_labelled("kind", submission=posts, comment=comments)
 
 
 def audit_comment_link_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check that raw comments name the same thread in link_id and permalink, and export those that do not, by status."""
+    """Check that raw comments name the same thread in link_id and permalink, and export the others by status."""
     tables = Tables(spark, data_dir)
     is_odd = F.col("status") != "match"
     evidence = {name: F.when(is_odd, F.col(name)) for name in ("link_id", "permalink", "line")}
-    audited = materialize(dump_audits.audit_link_ids(tables.dump(COMMENT)).withColumns(evidence))
-    sink_csv(audited.where(is_odd).drop("thread"), output_folder(spark, output, "link-audit"), partition_by=["status"])
+    audited = materialize(dump_audits.audit_link_ids(spread_out(tables.dump(COMMENT))).withColumns(evidence))
+    odd_records = compacted(audited.where(is_odd).drop("thread"))
+    sink_csv(odd_records, output_folder(spark, output, "link-audit"), partition_by=["status"])
     return dump_audits.audit_counts(audited, tables.work_list("thread_ids", "thread"))
 
 
 def reposted_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the URLs posted more than once, whose reposts the unique URL key would discard."""
-    return dump_audits.reposted_urls(Tables(spark, data_dir).dump(SUBMISSION))
+    return dump_audits.reposted_urls(spread_out(Tables(spark, data_dir).dump(SUBMISSION)))
+
+
+def reposts_of_stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie each dumped repost of a stored link to the stored post, so that the repost's comments are not lost."""
+    tables = Tables(spark, data_dir)
+    return dump_audits.reposts_of(tables.submissions, spread_out(tables.dump(SUBMISSION)))
 
 
 def repeated_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the comment ids delivered more than once, the copy to keep, and whether the copies differ."""
     tables = Tables(spark, data_dir)
-    return dump_audits.repeated_ids(tables.dump(COMMENT), tables.comments)
+    return dump_audits.repeated_ids(spread_out(tables.dump(COMMENT)), tables.comments)

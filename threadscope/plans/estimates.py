@@ -9,11 +9,12 @@ from threadscope.operators import sketches
 from threadscope.operators.columns import mark_listed, union_datasets
 from threadscope.operators.joins import rows_for_keys
 from threadscope.operators.sampling import DEFAULT_SEED, nested_samples
+from threadscope.operators.sizing import compacted
 from threadscope.operators.url_lists import with_request_keys
 from threadscope.schemas import SUBMISSION
 from threadscope.sources.blocks import sample_blocks
 from threadscope.sources.tables import Tables
-from threadscope.workspace import compacted, materialize, output_folder
+from threadscope.workspace import materialize, output_folder
 
 SAMPLE_PER_MILLES = (1, 3, 9)
 
@@ -39,7 +40,9 @@ def approx_join_size(
     return counts.withColumn("estimate", F.col("n_joined") / (F.col("per_mille") / 1000))
 
 
-def block_sample_submissions(spark: SparkSession, data_dir: str, percent: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+def block_sample_submissions(
+    spark: SparkSession, data_dir: str, percent: float = 1.0, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw a quick sample of the posts by whole storage blocks, without reading the rest."""
     return sample_blocks(spark, Tables(spark, data_dir).path("submissions"), SUBMISSION, percent, seed)
 

@@ -15,7 +15,8 @@ from threadscope.workspace import materialize, output_folder
 
 def discover_flagged_domains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the communities that favour flagged domains, and add the other domains they share to the labels."""
-    tables, output = Tables(spark, data_dir), output_folder(spark, output, "discovery")
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output, "discovery")
     extracts, labels = tables.read("link_extracts"), tables.read("domain_labels")
     return discovery.discover_flagged_domains(spark, extracts, labels, _flagged_domains(tables), output)
 
@@ -54,17 +55,29 @@ def candidate_domains(
     scores = materialize(flagged.link_scores(_watched_links(tables)))
     candidates = flagged.candidate_domains(scores, flagged.flagged_ratio(scores, _flagged_domains(tables)), threshold)
     ranked = with_position(candidates, [F.desc("score"), "domain"])
-    sink_line_list(ranked.orderBy("position"), "domain", output_folder(spark, output, "candidate-domains"))
+    sink_line_list(ranked, "domain", output_folder(spark, output, "candidate-domains"))
     return ranked
 
 
 def snowball_flagged_domains(spark: SparkSession, data_dir: str, threshold: float = flagged.SUSPECT_SHARE) -> DataFrame:
     """Repeat the discovery of suspect communities and domains until nothing new appears."""
     tables = Tables(spark, data_dir)
-    links = link_posts(tables.submissions).where(F.col("domain") != "")
+    links = link_posts(tables.submissions).where("domain != ''")
     return flagged.snowball(links, _flagged_domains(tables), threshold)
 
 
+def audit_domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the domains on which the hand-made labels and the flag list disagree, with the links that this affects."""
+    tables = Tables(spark, data_dir)
+    return flagged.label_audit(tables.read("domain_labels"), _flagged_domains(tables), link_posts(tables.submissions))
+
+
+def flagged_link_sharers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether flagged links come from a few busy accounts or from many, by totalling them per author."""
+    tables = Tables(spark, data_dir)
+    return flagged.flagged_sharers(link_posts(tables.submissions), _flagged_domains(tables))
+
+
 def _flagged_domains(tables: Tables) -> DataFrame:
     return tables.lookup_list("flagged_domains", "domain")
 

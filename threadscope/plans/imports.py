@@ -4,37 +4,43 @@ The import plans open their store on top of the data folder's tables. Those coun
 added rows go to the folder ``store``. Running a plan again on the same store adds nothing.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import epoch_to_day, month_label
-from threadscope.jobs.importing import CLEANERS, import_csv, import_dumps, import_progress
-from threadscope.jobs.topic_search import COMMENT_EXPORT, SUBMISSION_EXPORT
-from threadscope.operators.cleaning import CSV_ORIGIN, DUMP_ORIGIN, require_valid, validate_rows
-from threadscope.operators.columns import union_datasets
+from threadscope.jobs.importing import import_csv, import_dumps, import_progress
+from threadscope.jobs.topic_update import export_topic_update
+from threadscope.operators.cleaning import clean_comments, clean_submissions, require_valid, validate_rows
+from threadscope.operators.columns import union_datasets, union_labelled
 from threadscope.operators.flagged import FLAGGED_FILE_MARK
-from threadscope.operators.joins import comments_for_submissions, rows_for_keys, with_comment_count
 from threadscope.operators.search import search_any
+from threadscope.operators.sizing import compacted, spread_out
 from threadscope.plans.study import PANDEMIC
-from threadscope.sources.csv_files import sink_csv
+from threadscope.schemas import CSV_ORIGIN, DUMP_ORIGIN
 from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, TableKind, sink_core_table
 from threadscope.sources.tables import Tables, write_table
-from threadscope.workspace import compacted, materialize, output_folder, run_together
+from threadscope.workspace import materialize, output_folder, run_together
 
 _ADDED_SUBMISSION = [name for name in SUBMISSION.schema.names if name != SUBMISSION.serial]
 
 
 def create_core_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Create the three core tables if absent, load the data folder's rows into them, and count what they hold by month."""
-    tables, store = Tables(spark, data_dir), output_folder(spark, store, "store")
+    """Create the three core tables if absent, load the data folder's rows, and count what they hold by month."""
+    tables = Tables(spark, data_dir)
+    store = output_folder(spark, store, "store")
 
     def load(kind: TableKind) -> DataFrame:
         stored = sink_core_table(tables.core(kind), store, kind).read()
         day = F.col("date_entered").cast("date") if kind is ARTICLE else epoch_to_day(F.col("created_utc"))
-        months = stored.groupBy(F.lit(kind.name).alias("table_name"), F.coalesce(month_label(day), F.lit("none")).alias("month"))
-        return months.agg(F.count("*").alias("n_rows"), F.count_distinct(kind.sorted_by).alias("n_keys"))
+        months = stored.groupBy(F.trunc(day, "month").alias("month"))
+        months = months.agg(F.count("*").alias("n_rows"), F.count_distinct(kind.sorted_by).alias("n_keys"))
+        label = F.coalesce(month_label(F.col("month")), F.lit("none"))
+        return months.select(F.lit(kind.name).alias("table_name"), label.alias("month"), "n_rows", "n_keys")
 
-    return union_datasets(*run_together(spark, *(lambda kind=kind: load(kind) for kind in (SUBMISSION, COMMENT, ARTICLE))))
+    return union_datasets(*run_together(spark, *(partial(load, kind) for kind in (ARTICLE, COMMENT, SUBMISSION))))
 
 
 def import_submission_dumps(
@@ -70,26 +76,30 @@ def resume_dump_import(
     first_comment_file: str = "RC_2023-06.zst",
 ) -> DataFrame:
     """Continue both imports from a named file on, and account for every line of each file from there."""
-    tables, store = Tables(spark, data_dir), output_folder(spark, store, "store")
+    tables = Tables(spark, data_dir)
+    store = output_folder(spark, store, "store")
 
     def resume(kind: TableKind, first_file: str) -> DataFrame:
         table = tables.stored(kind, store)
         import_dumps(tables.dump(kind), table, first_file)
         files = import_progress(table).withColumnRenamed("origin_file", "dump_file")
-        return files.where(F.col("dump_file") >= first_file).select(F.lit(kind.name).alias("kind"), "*")
+        return files.where(F.col("dump_file") >= first_file)
 
-    imports = lambda: resume(SUBMISSION, first_submission_file), lambda: resume(COMMENT, first_comment_file)
-    return union_datasets(*run_together(spark, *imports))
+    posts, comments = run_together(
+        spark,
+        lambda: resume(SUBMISSION, first_submission_file),
+        lambda: resume(COMMENT, first_comment_file),
+    )
+    return union_labelled("kind", submission=posts, comment=comments)
 
 
 def dump_quarantine(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Validate both dumps without importing them, and keep every line that could not be imported, with its reason."""
     tables = Tables(spark, data_dir)
-    rejected = (
-        validate_rows(CLEANERS[kind.name](tables.dump(kind)))[1].select(F.lit(kind.name).alias("kind"), "*")
-        for kind in (SUBMISSION, COMMENT)
-    )
-    quarantined = write_table(compacted(union_datasets(*rejected)), output_folder(spark, output, "quarantine"))
+    _, posts = validate_rows(clean_submissions(spread_out(tables.dump(SUBMISSION))))
+    _, comments = validate_rows(clean_comments(spread_out(tables.dump(COMMENT))))
+    rejected = union_labelled("kind", submission=posts, comment=comments)
+    quarantined = write_table(compacted(rejected), output_folder(spark, output, "quarantine"))
     if strict:
         require_valid(quarantined)
     return quarantined
@@ -98,31 +108,21 @@ def dump_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 def topic_update_after_import(
     spark: SparkSession,
     data_dir: str,
-    terms: tuple[str, ...] = PANDEMIC.terms,
+    terms: Sequence[str] = PANDEMIC.terms,
     store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Import both dumps, export what they added to a topic, and list the topic's threads that are new or have grown."""
-    tables, output = Tables(spark, data_dir), output_folder(spark, output, "topic-update")
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output, "topic-update")
     posts, comments = (tables.stored(kind, store or f"{output}/store") for kind in (SUBMISSION, COMMENT))
+    # A stored table is read as it is now, so these two do not see what the imports add.
     old_posts, old_comments = posts.read(), comments.read()
-    hits = search_any(tables.articles, "article_text", terms).select("url_hash", F.col("id").alias("article_id"))
-    new_posts, new_comments, hits = run_together(
+    hits = search_any(spread_out(tables.articles), "article_text", terms).select("id", "url_hash")
+    new_posts, new_comments, articles = run_together(
         spark,
         lambda: import_dumps(tables.dump(SUBMISSION), posts),
         lambda: import_dumps(tables.dump(COMMENT), comments),
         lambda: materialize(compacted(hits)),
     )
-
-    all_posts = union_datasets(old_posts.withColumn("is_new", F.lit(False)), new_posts.withColumn("is_new", F.lit(True)))
-    threads = materialize(all_posts.join(hits, "url_hash").select("id", "article_id", "is_new"))
-    new_discussion = comments_for_submissions(new_comments.select(COMMENT_EXPORT.names), threads)
-    run_together(
-        spark,
-        lambda: sink_csv(rows_for_keys(new_posts, hits, "url_hash").select(SUBMISSION_EXPORT.names), f"{output}/submissions"),
-        lambda: sink_csv(new_discussion, f"{output}/comments"),
-    )
-
-    changed = materialize(with_comment_count(threads, new_discussion, "n_new_comments").where("is_new or n_new_comments > 0"))
-    changed = with_comment_count(changed, comments_for_submissions(old_comments, changed), "n_old_comments")
-    return changed.selectExpr("id as submission_id", "article_id", "is_new", "n_old_comments", "n_new_comments")
+    return export_topic_update(articles, old_posts, new_posts, old_comments, new_comments, output)

@@ -21,7 +21,8 @@ from threadscope.workspace import materialize, output_folder, run_together
 
 def classify_flagged_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from the labelled domains what flagged articles read like, and score every article with usable text."""
-    tables, output = Tables(spark, data_dir), output_folder(spark, output, "article-classifier")
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output, "article-classifier")
     usable = tables.articles.where(F.length("article_text") >= USABLE_TEXT_CHARS)
     articles = with_label(usable.select("id", "domain", "article_title", "article_text"), tables.read("domain_labels"))
     model = fit_article_classifier(articles)
@@ -33,7 +34,8 @@ def classify_flagged_articles(spark: SparkSession, data_dir: str, output: str |
 
 def suggest_domain_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Suggest labels for unlabelled domains from the communities and authors that share them."""
-    tables, output = Tables(spark, data_dir), output_folder(spark, output, "suggested-labels")
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output, "suggested-labels")
     scores = materialize(score_domains(tables.submissions, tables.read("domain_labels")))
     unlabelled = scores.where(F.col("split") == "unlabelled").select("domain", "n_links", "probability")
     sink_csv(unlabelled.orderBy(F.desc("probability"), "domain"), f"{output}/domains")

@@ -28,7 +28,8 @@ def submission_comment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_article_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the ids of all comments on stored articles, and the posts and articles that they name."""
-    tables, output = Tables(spark, data_dir), output_folder(spark, output, "article-comments")
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output, "article-comments")
     triples = materialize(joins.join_article_comments(tables.articles, tables.submissions, tables.comments))
     threads = materialize(triples.select("submission_id", "article_id").distinct())
     posts = joins.rows_for_keys(tables.submissions, threads.selectExpr("submission_id as id"), "id")
@@ -58,7 +59,7 @@ def near_miss_url_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_counts(
     spark: SparkSession, data_dir: str, after_utc: int = 1_622_379_661, before_utc: int = 1_625_144_461
 ) -> DataFrame:
-    """Count how many articles, posts and comments connect, and the comments of one period, by default about June 2021."""
+    """Count how many articles, posts and comments connect, and the comments of one period (about June 2021)."""
     tables = Tables(spark, data_dir)
     return coverage.coverage_counts(tables.articles, tables.submissions, tables.comments, after_utc, before_utc)
 

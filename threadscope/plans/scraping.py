@@ -11,6 +11,7 @@ from threadscope.jobs import scraping
 from threadscope.operators import extraction, url_lists
 from threadscope.operators.dedup import dedup_keep_first
 from threadscope.operators.ranking import top_rows
+from threadscope.operators.sizing import spread_out
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.fetchers import Fetcher, RecordedFetcher
 from threadscope.sources.reports import write_report
@@ -22,18 +23,22 @@ from threadscope.workspace import materialize, output_folder
 _CONTENT = ("article_title", "article_text", "date_published")
 
 
-def top_commented_links(spark: SparkSession, data_dir: str, k: int = 10_000_000, output: str | None = None) -> DataFrame:
+def top_commented_links(
+    spark: SparkSession, data_dir: str, k: int = 10_000_000, output: str | None = None
+) -> DataFrame:
     """Export the URLs of the most-commented link posts, the starting list for scraping."""
     links = url_lists.link_posts(Tables(spark, data_dir).submissions).select("id", "url", "num_comments")
     top = top_rows(links, "num_comments", "id", k)
-    sink_csv(top.orderBy("position").select("url"), output_folder(spark, output, "top-links"))
+    sink_csv(top.select("url"), output_folder(spark, output, "top-links"))
     return top
 
 
-def top_commented_submissions(spark: SparkSession, data_dir: str, k: int = 500_000, output: str | None = None) -> DataFrame:
+def top_commented_submissions(
+    spark: SparkSession, data_dir: str, k: int = 500_000, output: str | None = None
+) -> DataFrame:
     """Export the whole rows of the most-commented posts, text posts included."""
     top = top_rows(Tables(spark, data_dir).submissions, "num_comments", "id", k)
-    sink_csv(top.orderBy("position"), output_folder(spark, output, "top-submissions"))
+    sink_csv(top, output_folder(spark, output, "top-submissions"))
     return top
 
 
@@ -65,7 +70,7 @@ def scrape_queue(spark: SparkSession, data_dir: str, output: str | None = None)
     """Go from stored posts to the next pages to download: most-commented first, filtered, and not stored yet."""
     tables = Tables(spark, data_dir)
     queue = url_lists.scrape_queue(tables.submissions, _blocked(tables), tables.articles)
-    sink_line_list(queue.orderBy("position"), "request_url", output_folder(spark, output, "scrape-queue"))
+    sink_line_list(queue, "request_url", output_folder(spark, output, "scrape-queue"))
     return queue
 
 
@@ -92,23 +97,31 @@ def url_key_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def attach_pages(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None, output: str | None = None) -> DataFrame:
+def attach_pages(
+    spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None, output: str | None = None
+) -> DataFrame:
     """Download every listed URL under the time limit, keep the pages, and record each entry's page or failure."""
     tables = Tables(spark, data_dir)
     requests = url_lists.with_request_keys(_listed(tables)).select("line_no", "url")
     return scraping.attach_pages(requests, fetcher or _recorded(tables), output_folder(spark, output, "pages"))
 
 
+def download_health_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which domains fail or time out, and so waste the scraper's time unless they are blocked."""
+    tables = Tables(spark, data_dir)
+    return url_lists.download_health(tables.read("fetched_pages"), _blocked(tables))
+
+
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the title, main text and publish date of every downloaded page."""
-    pages = Tables(spark, data_dir).read("fetched_pages").where(F.col("html").isNotNull())
-    return extraction.extract_articles(pages).select("fetch_id", *_CONTENT)
+    pages = Tables(spark, data_dir).read("fetched_pages").where("html is not null")
+    return extraction.extract_articles(spread_out(pages)).select("fetch_id", *_CONTENT)
 
 
 def summarize_articles(spark: SparkSession, data_dir: str, n: int = extraction.SUMMARY_SENTENCES) -> DataFrame:
     """Give every article a summary made of its best sentences."""
     tables = Tables(spark, data_dir)
-    summarized = extraction.summarize_articles(tables.articles, n, tables.stop_words())
+    summarized = extraction.summarize_articles(spread_out(tables.articles), n, tables.stop_words())
     return summarized.select("id", "n_sentences", "n_chosen", "summary")
 
 
@@ -124,18 +137,24 @@ def ingest_articles(
 
 
 def backfill_articles(
-    spark: SparkSession, data_dir: str, store: str | None = None, fetcher: Fetcher | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    fetcher: Fetcher | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Store the missing articles among the pages saved earlier, and report what became of each URL."""
-    tables, output = Tables(spark, data_dir), output_folder(spark, output, "backfill")
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output, "backfill")
     table = tables.stored(ARTICLE, store or f"{output}/store")
-    outcomes = scraping.backfill_articles(tables.read("saved_pages"), table, fetcher or _recorded(tables), tables.stop_words())
+    fetcher = fetcher or _recorded(tables)
+    outcomes = scraping.backfill_articles(tables.read("saved_pages"), table, fetcher, tables.stop_words())
     write_report(spark, output, **dict(outcomes.groupBy("outcome").count().collect()))
     return outcomes
 
 
 def retry_timed_out_articles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge successful downloads into the articles stored as timeouts, and fingerprint every article's page afterwards."""
+    """Merge good downloads into the articles stored as timeouts, and fingerprint every article's page afterwards."""
     tables = Tables(spark, data_dir)
     table = tables.stored(ARTICLE, output_folder(spark, store, "store"))
     revived = scraping.retry_timed_out(table, tables.read("fetched_pages"))

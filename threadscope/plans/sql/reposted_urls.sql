@@ -1,11 +1,5 @@
 WITH {{dump_records}},
-posts AS (
-    SELECT dump_file, line_no, j ->> 'id' AS id,
-        rtrim(regexp_replace(j ->> 'url', '^(http://)?(https://)?(www\.)?', ''), '/') AS url,
-        if(json_type(j, 'subreddit') = 'VARCHAR', j ->> 'subreddit', NULL) AS subreddit
-    FROM dump_objects
-    WHERE kind = 'submission' AND json_type(j, 'id') = 'VARCHAR' AND json_type(j, 'url') = 'VARCHAR' AND url <> ''
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY dump_file, line_no) = 1
-)
-SELECT url, count(*) AS n_posts, count(DISTINCT subreddit) AS n_subreddits, first(id ORDER BY dump_file, line_no) AS first_id
+{{first_post_records}}
+SELECT url, count(*) AS n_posts, count(DISTINCT subreddit) AS n_subreddits,
+    first(id ORDER BY dump_file, line_no) AS first_id
 FROM posts GROUP BY url HAVING n_posts > 1

@@ -7,15 +7,15 @@ reads only the files that have arrived since.
 from pyspark.sql import DataFrame, SparkSession
 
 from threadscope.jobs.topic_search import Topic
-from threadscope.operators.cleaning import DUMP_ORIGIN
 from threadscope.operators.joins import submissions_for_articles
 from threadscope.operators.search import search_any
 from threadscope.plans.study import PANDEMIC
-from threadscope.sources.store import COMMENT, ORIGIN, SUBMISSION, TableKind
+from threadscope.schemas import DUMP_ORIGIN, STORED_ORIGIN
+from threadscope.sources.store import COMMENT, SUBMISSION, TableKind
 from threadscope.sources.tables import Tables
 from threadscope.streaming import posts, threads
 from threadscope.streaming.imports import ingest_incremental
-from threadscope.streaming.runner import MAX_BATCH_BYTES
+from threadscope.streaming.runner import batch_bytes
 from threadscope.workspace import output_folder
 
 
@@ -33,36 +33,38 @@ def stream_comment_import(spark: SparkSession, data_dir: str, store: str | None
 
 def stream_daily_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each community's daily post count and score current as posts arrive."""
-    arrivals = Tables(spark, data_dir).stream("submissions", MAX_BATCH_BYTES)
+    arrivals = Tables(spark, data_dir).stream("submissions", batch_bytes(spark))
     return posts.track_daily_score(arrivals, output_folder(spark, output, "daily-score")).read()
 
 
 def stream_flagged_ratio(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each community and month in which flagged domains take too much of the score."""
     tables = Tables(spark, data_dir)
-    arrivals, flagged = tables.stream("submissions", MAX_BATCH_BYTES), tables.lookup_list("flagged_domains", "domain")
+    arrivals, flagged = tables.stream("submissions", batch_bytes(spark)), tables.lookup_list("flagged_domains", "domain")
     return posts.track_flagged_ratio(arrivals, flagged, output_folder(spark, output, "flagged-alerts")).read()
 
 
-def stream_topic_comments(spark: SparkSession, data_dir: str, topic: Topic = PANDEMIC, output: str | None = None) -> DataFrame:
+def stream_topic_comments(
+    spark: SparkSession, data_dir: str, topic: Topic = PANDEMIC, output: str | None = None
+) -> DataFrame:
     """Follow the discussion of a topic's articles as comments arrive, per thread and day."""
     tables = Tables(spark, data_dir)
     hits = search_any(tables.articles, "article_text", topic.terms)
     followed = submissions_for_articles(tables.submissions, hits, topic.start, topic.end)
-    arrivals = tables.stream("thread_comments", MAX_BATCH_BYTES)
+    arrivals = tables.stream("thread_comments", batch_bytes(spark))
     return threads.track_discussion(arrivals, followed, output_folder(spark, output, "topic-discussion")).read()
 
 
 def stream_thread_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each thread's comments into bursts that half an hour of silence separates."""
-    arrivals = Tables(spark, data_dir).stream("thread_comments", MAX_BATCH_BYTES)
+    arrivals = Tables(spark, data_dir).stream("thread_comments", batch_bytes(spark))
     return threads.track_bursts(arrivals, output_folder(spark, output, "thread-bursts")).read()
 
 
 def stream_first_hour_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match the post stream with the comment stream to measure each post's first hour."""
     tables = Tables(spark, data_dir)
-    arrivals = (tables.stream(name, MAX_BATCH_BYTES) for name in ("submissions", "thread_comments"))
+    arrivals = (tables.stream(name, batch_bytes(spark)) for name in ("submissions", "thread_comments"))
     return threads.track_early_comments(*arrivals, output_folder(spark, output, "first-hour")).read()
 
 
@@ -70,4 +72,4 @@ def _import_arrivals(tables: Tables, kind: TableKind, store: str) -> DataFrame:
     """All waiting files form one batch, because the files of a table say nothing about the order of its lines."""
     table = tables.stored(kind, store)
     ingest_incremental(tables.stream(f"{kind.name}_dump"), table)
-    return table.rows_of(table.log.holding("rows")).withColumnsRenamed(dict(zip(ORIGIN, DUMP_ORIGIN)))
+    return table.rows_of(table.log.holding("rows")).withColumnsRenamed(dict(zip(STORED_ORIGIN, DUMP_ORIGIN)))

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.functions.dates import epoch_to_month
 from threadscope.jobs import topic_search as search
 from threadscope.jobs.topic_search import Topic, TopicResult
+from threadscope.operators import reach
 from threadscope.operators.activity import score_moving_average
-from threadscope.operators.columns import mark_listed, union_datasets
-from threadscope.operators.flagged import flagged_totals
-from threadscope.operators.joins import filter_time_period, rows_for_keys, submissions_for_articles, with_comment_count
-from threadscope.operators.search import filter_by_tags, phrase_hits
+from threadscope.operators.columns import union_datasets
+from threadscope.operators.joins import filter_time_period, rows_for_keys, submissions_for_articles
+from threadscope.operators.search import filter_by_tags, phrase_hits, search_any
+from threadscope.operators.sizing import spread_out
+from threadscope.operators.url_lists import link_posts
 from threadscope.plans.study import ORIGIN_TAGS, PANDEMIC, WATCHED_PHRASES
 from threadscope.sources.tables import Tables
 from threadscope.workspace import output_folder
@@ -20,7 +21,9 @@ from threadscope.workspace import output_folder
 MONKEYPOX_MONTH = Topic(terms=("monkeypox",), start="2022-12-01", end="2022-12-31")
 
 
-def topic_search_export(spark: SparkSession, data_dir: str, topic: Topic = PANDEMIC, output: str | None = None) -> DataFrame:
+def topic_search_export(
+    spark: SparkSession, data_dir: str, topic: Topic = PANDEMIC, output: str | None = None
+) -> DataFrame:
     """Export a topic's articles, posts and comments as CSV, and list its threads with their tags and sizes."""
     return _exported_search(Tables(spark, data_dir), topic, output_folder(spark, output, "topic-search")).threads()
 
@@ -81,40 +84,30 @@ def topic_score_trend(
     return score_moving_average(posts).drop("n_submissions")
 
 
+def topic_communities(spark: SparkSession, data_dir: str, topic: Topic = PANDEMIC) -> DataFrame:
+    """Find the communities worth watching: those whose links dwell on a topic more than the forum's as a whole."""
+    tables = Tables(spark, data_dir)
+    hits = search_any(spread_out(tables.articles), "article_text", topic.terms)
+    return reach.community_focus(hits, link_posts(filter_time_period(tables.submissions, topic.start, topic.end)))
+
+
 def tag_monthly_engagement(spark: SparkSession, data_dir: str, phrases: Sequence[str] = WATCHED_PHRASES) -> DataFrame:
     """Compare the watched phrases by the posts, communities, score and comments that their articles draw each month."""
     tables = Tables(spark, data_dir)
-    posts = with_comment_count(_tagged_posts(tables, phrases), tables.comments)
-    months = posts.groupBy("tag", epoch_to_month(F.col("created_utc")).alias("month"))
-    return months.agg(
-        F.count("*").alias("n_submissions"),
-        F.count_distinct("subreddit").alias("n_subreddits"),
-        F.sum("score").alias("score"),
-        F.sum("n_comments").alias("n_comments"),
-    )
+    return reach.monthly_engagement(_hits(tables, phrases), tables.submissions, tables.comments)
 
 
 def tag_spread(spark: SparkSession, data_dir: str, phrases: Sequence[str] = WATCHED_PHRASES) -> DataFrame:
     """Show in what order and how fast each watched phrase reached the communities."""
-    first_post = F.struct(F.col("created_utc").alias("first_utc"), F.col("id").alias("first_id"))
-    arrivals = _tagged_posts(Tables(spark, data_dir), phrases).groupBy("tag", "subreddit").agg(F.min(first_post).alias("first"))
-    # By now a tag has one row per community, however many posts carry it.
-    in_order = Window.partitionBy("tag").orderBy("first_utc")
-    return arrivals.select("tag", "subreddit", "first.first_id", "first.first_utc").withColumns(
-        {"lag_seconds": F.col("first_utc") - F.min("first_utc").over(in_order), "arrival": F.rank().over(in_order)}
-    )
+    tables = Tables(spark, data_dir)
+    return reach.first_arrivals(_hits(tables, phrases), tables.submissions)
 
 
 def tag_flagged_share(spark: SparkSession, data_dir: str, phrases: Sequence[str] = WATCHED_PHRASES) -> DataFrame:
     """Measure how much of each watched phrase's coverage and score comes from flagged domains."""
     tables = Tables(spark, data_dir)
-    hits = phrase_hits(tables.articles, phrases).select(F.col("phrase").alias("tag"), "url_hash", "domain")
-    hits = mark_listed(hits, tables.lookup_list("flagged_domains", "domain"), "domain", "is_flagged")
-    scores = tables.submissions.groupBy("url_hash").agg(F.sum("score").alias("score"))
-    tags = hits.join(scores, "url_hash", "left").groupBy("tag")
-    tags = tags.agg(F.count("*").alias("n_articles"), F.count_if("is_flagged").alias("n_flagged"), *flagged_totals())
-    shares = "misinfo_score as flagged_score", "misinfo_ratio as flagged_share"
-    return tags.selectExpr("tag", "n_articles", "n_flagged", "total_score", *shares)
+    flagged = tables.lookup_list("flagged_domains", "domain")
+    return reach.flagged_share(_hits(tables, phrases), tables.submissions, flagged)
 
 
 def _exported_search(tables: Tables, topic: Topic, folder: str) -> TopicResult:
@@ -129,7 +122,5 @@ def _shared_articles(tables: Tables, topic: Topic) -> DataFrame:
     return rows_for_keys(tagged, filter_time_period(tables.submissions, topic.start, topic.end), "url_hash")
 
 
-def _tagged_posts(tables: Tables, phrases: Sequence[str]) -> DataFrame:
-    """One row per post and ``tag`` of its article."""
-    tags = phrase_hits(tables.articles, phrases).select("url_hash", F.col("phrase").alias("tag")).distinct()
-    return tables.submissions.join(tags, "url_hash")
+def _hits(tables: Tables, phrases: Sequence[str]) -> DataFrame:
+    return phrase_hits(spread_out(tables.articles), phrases)

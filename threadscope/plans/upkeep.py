@@ -34,14 +34,16 @@ def clean_article_fields(
 
 def repair_article_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Make the old article table joinable with posts: recompute its URL keys and delete the duplicates."""
-    legacy, output = Tables(spark, data_dir).read("legacy_articles"), output_folder(spark, output, "repaired-articles")
+    legacy = Tables(spark, data_dir).read("legacy_articles")
+    output = output_folder(spark, output, "repaired-articles")
     repaired = upkeep.repair_articles(legacy, output)
     return repaired.select("id", "url", "url_trimmed", "url_hash", "article_title", "n_removed")
 
 
 def dedup_legacy_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the old article table without duplicates of its stored URLs, and show which step removes each row."""
-    legacy, output = Tables(spark, data_dir).read("legacy_articles"), output_folder(spark, output, "deduplicated-articles")
+    legacy = Tables(spark, data_dir).read("legacy_articles")
+    output = output_folder(spark, output, "deduplicated-articles")
     is_kept = F.col("outcome") == "kept"
     outcomes, counts = materialize_measured(
         upkeep.dedup_articles(legacy),

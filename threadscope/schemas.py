@@ -18,6 +18,11 @@ RATIO, TIME = DecimalType(9, 6), TimestampNTZType()
 # Text columns that hold a nested value as JSON.
 JSON_COLUMNS = ("media", "gildings", "all_awardings")
 
+# The columns that say where a row came from, and so in which order rows arrived: in dumps, extracts and the store.
+DUMP_ORIGIN = ("dump_file", "line_no")
+CSV_ORIGIN = ("source_file", "row_no")
+STORED_ORIGIN = ("origin_file", "origin_line")
+
 # The author name that the forum gives to every closed account.
 DELETED_AUTHOR = "[deleted]"
 
@@ -40,6 +45,10 @@ def optional(name: str, data_type: DataType = TEXT) -> StructField:
     return StructField(name, data_type, nullable=True)
 
 
+def only(schema: StructType, names: str) -> StructType:
+    return StructType([schema[name] for name in names.split()])
+
+
 def without(schema: StructType, *names: str) -> StructType:
     return StructType([field for field in schema if field.name not in names])
 
@@ -123,6 +132,18 @@ LEGACY_ARTICLE = StructType(
 # What a post brings with it; the store adds the arrival number and the hash.
 SUBMISSION_RECORD = without(SUBMISSION, "db_id", "url_hash")
 
+# The columns of a topic search's three exports.
+SUBMISSION_EXPORT = only(
+    SUBMISSION,
+    "id url url_hash domain title permalink created_utc subreddit upvote_ratio score gilded num_comments "
+    "num_crossposts is_self is_video gildings all_awardings",
+)
+ARTICLE_EXPORT = only(
+    StructType([*ARTICLE, optional("tags")]),
+    "id tags date_published url_trimmed url_hash domain article_text article_title article_summary",
+)
+COMMENT_EXPORT = COMMENT
+
 DUMP_LINE = StructType([required("dump_file"), required("line_no", LONG), required("line")])
 
 LINK_EXTRACT = StructType(

@@ -1,4 +1,4 @@
-"""Sampling a Parquet table by whole row groups, without reading the others."""
+"""Sampling a Parquet table by whole blocks of stored rows, without reading the others."""
 
 import math
 from collections.abc import Iterator
@@ -12,38 +12,63 @@ from pyspark.sql.types import StructType
 
 from threadscope.operators.ranking import slice_rows
 from threadscope.operators.sampling import DEFAULT_SEED, draw
-from threadscope.sources.files import list_files, open_in_task
+from threadscope.sources.files import list_files, open_in_task, paths_in
 from threadscope.workspace import materialize_counted
 
+_ROW_GROUPS = "path string, row_group bigint, n_rows bigint"
 _ROWS_PER_BATCH = 10_000
 
+# A sample of fewer blocks than this says too little about the table.
+_MIN_SAMPLED_BLOCKS = 4
 
-def sample_blocks(spark: SparkSession, path: str, schema: StructType, percent: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The rows of a repeatable choice of ``percent`` of the table's row groups, and of at least one.
 
-    Of the rest only the file footers are read. ``sample_weight`` says how many row groups each chosen one stands for,
-    so weighted sums estimate the whole table. Rows stored together are alike, which makes this coarser than a row sample.
+def sample_blocks(
+    spark: SparkSession, path: str, schema: StructType, percent: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The rows of a repeatable choice of ``percent`` of the table's blocks. Of the rest only file footers are read.
+
+    A block is a row group. Only in a table with too few of them for such a sample is each cut into equal runs of rows.
+    ``sample_weight`` says how many blocks each chosen one stands for, so weighted sums estimate the whole table. Rows
+    stored together are alike, which makes this coarser than a row sample.
     """
+    if not 0 < percent <= 100:
+        raise ValueError("The sample must be above 0 and at most 100 percent.")
     files = list_files(spark, path).select("path")
-    blocks, n_blocks = materialize_counted(files.mapInArrow(_list_row_groups, "path string, row_group bigint"))
+    row_groups, n_row_groups = materialize_counted(files.mapInArrow(_list_row_groups, _ROW_GROUPS))
+    n_runs = math.ceil(_MIN_SAMPLED_BLOCKS * 100 / percent / max(n_row_groups, 1))
+    runs = row_groups.selectExpr("*", f"explode(sequence(0, {n_runs - 1})) as run").selectExpr(
+        "path", "row_group", f"n_rows * run div {n_runs} as start", f"n_rows * (run + 1) div {n_runs} as stop"
+    )
+    blocks = runs.where("start < stop")
+
+    n_blocks = blocks.count()
     n_chosen = max(math.ceil(n_blocks * percent / 100), 1)
-    lot = draw(F.concat_ws("#", F.substring_index("path", "/", -1), "row_group"), seed)
-    chosen = slice_rows(blocks, [lot, "path", "row_group"], 0, n_chosen)
+    lot = draw(F.concat_ws("#", F.substring_index("path", "/", -2), "row_group", "start"), seed)
+    chosen = slice_rows(blocks, [lot, *blocks.columns], 0, n_chosen)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            with open_in_task(block["path"]) as source:
-                file = pyarrow.parquet.ParquetFile(source)
-                for rows in file.iter_batches(_ROWS_PER_BATCH, [block["row_group"]], arrow_schema.names):
-                    yield rows.cast(arrow_schema)
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield from _read_block(arrow_schema, **block)
 
     rows = chosen.repartition(n_chosen).mapInArrow(read, schema)
     return rows.withColumn("sample_weight", F.lit(n_blocks / n_chosen))
 
 
 def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+    for path in paths_in(batches):
         with open_in_task(path) as source:
-            n_groups = pyarrow.parquet.read_metadata(source).num_row_groups
-        yield pa.record_batch({"path": pa.repeat(path, n_groups), "row_group": pa.array(range(n_groups), pa.int64())})
+            footer = pyarrow.parquet.read_metadata(source)
+        sizes = [footer.row_group(index).num_rows for index in range(footer.num_row_groups)]
+        if sizes:
+            yield pa.record_batch({"path": [path] * len(sizes), "row_group": range(len(sizes)), "n_rows": sizes})
+
+
+def _read_block(schema: pa.Schema, path: str, row_group: int, start: int, stop: int) -> Iterator[pa.RecordBatch]:
+    with open_in_task(path) as source:
+        for rows in pyarrow.parquet.ParquetFile(source).iter_batches(_ROWS_PER_BATCH, [row_group], schema.names):
+            yield rows[max(start, 0) : stop].cast(schema)
+            start, stop = start - len(rows), stop - len(rows)
+            if stop <= 0:
+                return

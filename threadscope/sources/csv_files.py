@@ -1,7 +1,6 @@
 """CSV files whose text keeps its quotes, line breaks, backslashes and outer spaces, in fields of any size."""
 
 import csv
-import io
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from threadscope.operators.columns import empty_table, union_datasets
 from threadscope.schemas import LONG, optional
-from threadscope.sources.files import Paths, list_files, literal_path, open_in_task
+from threadscope.sources.files import Paths, list_files, literal_path, open_text_in_task, paths_in, unescaped
 from threadscope.workspace import materialize
 
 _DIALECT = {
@@ -37,7 +36,7 @@ def scan_csv_by_name(
 ) -> DataFrame:
     """Read files with differing headers as one all-text table: ``source_file`` and the given columns.
 
-    Only files whose name contains ``include`` and lacks ``exclude`` are opened. Empty cells and absent columns are null.
+    Only files whose name has ``include`` and lacks ``exclude`` are opened. Empty cells and absent columns are null.
     """
     rows = _scan_cells(spark, paths, columns, include, exclude)
     return rows.select("source_file", *(F.nullif(F.col(name), F.lit("")).alias(name) for name in columns))
@@ -46,7 +45,7 @@ def scan_csv_by_name(
 def scan_numbered_csv(
     spark: SparkSession, paths: Paths, columns: Sequence[str], include: str = "", exclude: str | None = None
 ) -> DataFrame:
-    """As :func:`scan_csv_by_name`, for imports: ``row_no`` counts each file's records from 1, and empty cells are ''."""
+    """As :func:`scan_csv_by_name`, for imports: ``row_no`` counts each file's records from 1; empty cells are ''."""
     # A file with multi-line fields is read in order by one task, so its generated ids are consecutive.
     cells = _scan_cells(spark, paths, columns, include, exclude)
     rows = materialize(cells.withColumn("row_no", F.monotonically_increasing_id()))
@@ -70,17 +69,16 @@ def _scan_cells(
     for header, same_layout in layouts.items():
         rows = scan_csv(spark, same_layout, StructType([optional(name) for name in header]))
         cells = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in columns if name in header)
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        scans.append(rows.select(file_name.alias("source_file"), *cells))
+        scans.append(rows.select(unescaped(F.col("_metadata.file_name")).alias("source_file"), *cells))
     return union_datasets(*scans)
 
 
 def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            with io.TextIOWrapper(open_in_task(path), "utf-8-sig", errors="replace", newline="") as source:
-                if header := next(csv.reader(source), None):
-                    yield pa.record_batch({"path": [path], "header": [header]})
+    for path in paths_in(batches):
+        with open_text_in_task(path) as source:
+            header = next(csv.reader(source), None)
+        if header:
+            yield pa.record_batch({"path": [path], "header": [header]})
 
 
 def sink_csv(df: DataFrame, path: str, append: bool = False, partition_by: Sequence[str] = ()) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.dates import dump_month
 from threadscope.schemas import DUMP_LINE
-from threadscope.sources.files import Paths, list_files, literal_path, open_in_task
+from threadscope.sources.files import Paths, list_files, literal_path, open_in_task, paths_in
 
 MAX_WINDOW_BYTES = 2**31
 _READ_BYTES = 1 << 18
@@ -32,13 +32,14 @@ def stream_zst_dumps(spark: SparkSession, folder: str, max_batch_bytes: int | No
     reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zst")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return _lines_of(reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder))
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return _lines_of(files)
 
 
 def select_dumps(
     rows: DataFrame, first_file: str | None = None, since: str | None = None, done: DataFrame | None = None
 ) -> DataFrame:
-    """Keep rows whose ``dump_file`` sorts at or after ``first_file``, is dated ``since`` or later and is not ``done``."""
+    """Keep rows whose ``dump_file`` sorts from ``first_file`` on, is dated ``since`` or later and is not ``done``."""
     if first_file is not None:
         rows = rows.where(F.col("dump_file") >= first_file)
     if since is not None:
@@ -55,18 +56,13 @@ def scan_dump_range(
 ) -> DataFrame:
     """The lines of the dumps that :func:`select_dumps` keeps. The other files are never opened."""
     files = list_files(spark, folder).withColumnRenamed("name", "dump_file")
-    if first_file is not None:
-        require_dump(files, first_file)
+    # A misspelt starting point would silently skip or repeat months, so it has to exist.
+    if first_file is not None and files.where(F.col("dump_file") == first_file).isEmpty():
+        raise FileNotFoundError(f"There is no dump named {first_file}.")
     chosen = select_dumps(files, first_file, since, done).select("path").collect()
     return scan_zst_dumps(spark, [literal_path(file.path) for file in chosen])
 
 
-def require_dump(rows: DataFrame, name: str) -> None:
-    """A misspelt starting point would silently skip or repeat months, so it has to exist."""
-    if rows.where(F.col("dump_file") == name).isEmpty():
-        raise FileNotFoundError(f"There is no dump named {name}.")
-
-
 def land_dumps(lines: DataFrame, path: str) -> DataFrame:
     """Write numbered lines as a new, splittable table and return it."""
     lines.write.parquet(path)
@@ -78,15 +74,14 @@ def _lines_of(files: DataFrame) -> DataFrame:
 
 
 def _read_dumps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            name, next_no = path.rsplit("/", 1)[-1], 1
-            with open_in_task(path) as source:
-                for lines in _split_lines(_decompress(source, name)):
-                    numbers = np.arange(next_no, next_no + len(lines), dtype=np.int64)
-                    columns = [pa.repeat(name, len(lines)), numbers, pa.array(lines, pa.string())]
-                    yield pa.record_batch(columns, names=["dump_file", "line_no", "line"])
-                    next_no += len(lines)
+    for path in paths_in(batches):
+        name, next_no = path.rsplit("/", 1)[-1], 1
+        with open_in_task(path) as source:
+            for lines in _split_lines(_decompress(source, name)):
+                numbers = np.arange(next_no, next_no + len(lines), dtype=np.int64)
+                columns = [pa.repeat(name, len(lines)), numbers, pa.array(lines, pa.string())]
+                yield pa.record_batch(columns, names=DUMP_LINE.names)
+                next_no += len(lines)
 
 
 def _decompress(source: BinaryIO, name: str) -> Iterator[bytes]:

@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.workspace import materialize
 
+# A download that takes longer is given up.
+TIME_LIMIT_SECONDS = 10
+
 _ANSWER = pa.schema({"url": pa.string(), "timed_out": pa.bool_(), "html": pa.string()})
 _READ_BYTES = 1 << 16
 
@@ -28,6 +31,11 @@ class Fetcher(Protocol):
         """
 
 
+def took_longer_than(seconds: float | None) -> Column:
+    """Whether a recorded download attempt exceeded a time limit. An attempt of unknown duration never does."""
+    return F.lit(False) if seconds is None else F.coalesce("elapsed_ms", F.lit(0)) > seconds * 1000
+
+
 @dataclass(frozen=True)
 class RecordedFetcher:
     """Answers from a table of download attempts, such as a crawl: each URL gets its attempt of lowest ``fetch_id``."""
@@ -37,9 +45,8 @@ class RecordedFetcher:
     def __call__(self, urls: DataFrame, time_limit: float | None) -> DataFrame:
         # Attempts are chosen on ids alone, so the pages themselves are joined once, on a unique key.
         firsts = self.attempts.groupBy("url").agg(F.min("fetch_id").alias("fetch_id")).join(urls, "url", "left_semi")
-        too_slow = F.lit(False) if time_limit is None else F.coalesce("elapsed_ms", F.lit(0)) > time_limit * 1000
         answers = self.attempts.join(materialize(firsts.select("fetch_id")), "fetch_id", "left_semi")
-        return answers.select("url", too_slow.alias("timed_out"), "html")
+        return answers.select("url", took_longer_than(time_limit).alias("timed_out"), "html")
 
 
 def http_get(url: str, time_limit: float | None) -> str:

@@ -1,12 +1,13 @@
 """Listing, marking and opening files on whichever file system the session is configured for."""
 
+import io
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Paths = str | Sequence[str]
@@ -52,6 +53,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def unescaped(location: Column) -> Column:
+    """A name or path from a scan's ``_metadata``, without the percent escapes that it has there."""
+    return F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
+
+
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``path`` and ``name`` of every non-empty file at or below the given paths. No content is read.
 
@@ -62,6 +68,12 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     return files.select("path", F.substring_index("path", "/", -1).alias("name"))
 
 
+def paths_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    """The paths in a task's share of a file listing."""
+    for batch in batches:
+        yield from batch["path"].to_pylist()
+
+
 def resolve_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's view of a location as Hadoop spells it, which leaves spaces and percent signs unescaped."""
     scheme, authority, rest = re.fullmatch(r"(?:([\w+.-]+):)?(?://([^/]*))?(.*)", path, re.DOTALL).groups()
@@ -75,3 +87,8 @@ def open_in_task(path: str) -> pa.NativeFile:
     """Open a file from Python code that runs inside a task."""
     file_system, location = resolve_in_task(path)
     return file_system.open_input_file(location)
+
+
+def open_text_in_task(path: str) -> io.TextIOWrapper:
+    """As :func:`open_in_task`, for UTF-8 text. Line endings stay as they are."""
+    return io.TextIOWrapper(open_in_task(path), "utf-8-sig", errors="replace", newline="")

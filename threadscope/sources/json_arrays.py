@@ -4,7 +4,6 @@ Spark's multi-line JSON reader builds a file's whole array in memory. These file
 record by record instead.
 """
 
-import io
 import json
 import re
 from collections.abc import Iterator, Sequence
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadscope.schemas import required
-from threadscope.sources.files import Paths, list_files, open_in_task
+from threadscope.sources.files import Paths, list_files, open_text_in_task, paths_in
 
 _READ_CHARS = 1 << 20
 _MAX_RECORD_CHARS = 1 << 28
@@ -24,17 +23,24 @@ _RECORDS_PER_BATCH = 5_000
 _DELIMITER = re.compile(r"\s*([\[,\]])\s*")
 
 
-def scan_json_array(spark: SparkSession, paths: Paths, keys: Sequence[str]) -> DataFrame:
-    """One row per object with each key as text: '' if missing or falsy, a string as it is, else compact JSON."""
+def scan_json_array(
+    spark: SparkSession, paths: Paths, keys: Sequence[str], string_key: str | None = None
+) -> DataFrame:
+    """One row per object with each key as text: '' if missing or falsy, a string as it is, else compact JSON.
+
+    With ``string_key``, only the objects in which that key holds a string are kept.
+    """
+
+    def is_wanted(item: Any) -> bool:
+        return isinstance(item, dict) and (string_key is None or isinstance(item.get(string_key), str))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                with io.TextIOWrapper(open_in_task(path), "utf-8-sig", errors="replace", newline="") as source:
-                    objects = (item for item in _array_items(source, path) if isinstance(item, dict))
-                    while records := list(islice(objects, _RECORDS_PER_BATCH)):
-                        columns = ([_as_text(record.get(key)) for record in records] for key in keys)
-                        yield pa.record_batch([pa.array(cells, pa.string()) for cells in columns], names=list(keys))
+        for path in paths_in(batches):
+            with open_text_in_task(path) as source:
+                objects = filter(is_wanted, _array_items(source, path))
+                while records := list(islice(objects, _RECORDS_PER_BATCH)):
+                    columns = ([_as_text(record.get(key)) for record in records] for key in keys)
+                    yield pa.record_batch([pa.array(cells, pa.string()) for cells in columns], names=list(keys))
 
     return list_files(spark, paths).select("path").mapInArrow(read, StructType([required(key) for key in keys]))
 

@@ -16,29 +16,42 @@ from threadscope import schemas
 from threadscope.functions.dates import STORED_MONTH, month_label, partition_month
 from threadscope.functions.urls import url_hash
 from threadscope.operators.columns import conform
-from threadscope.operators.dedup import insert_if_absent, rows_of_claims, winning_claims, without_ties
+from threadscope.operators.dedup import claim_columns, insert_if_absent, winning_claims, without_ties
 from threadscope.operators.ranking import with_position
 from threadscope.operators.search import index_text
+from threadscope.schemas import LONG, STORED_ORIGIN, optional, required
 from threadscope.sources.files import read_note, write_note
 from threadscope.sources.loads import Load, LoadLog, label_of
+from threadscope.workspace import run_together
 
-# Where a stored row came from. No two rows of one insert have the same origin.
-ORIGIN = ("origin_file", "origin_line")
+_DEFINITION = "table.json"
 _UPDATE = "update"
 
 
 @dataclass(frozen=True)
 class TableKind:
+    """What the store has to know about one core table."""
+
     name: str
     schema: StructType
+    # Each of these columns is unique on its own.
     keys: tuple[str, ...]
+    # The join key, by which the rows of a file are sorted.
     sorted_by: str
+    # A row's month folder, and what further splits the writing of one month.
     month: Callable[[], Column] = lambda: partition_month(F.col("created_utc"))
     key_range: Callable[[], Column] = lambda: F.lit("")
+    # The column that numbers rows as they arrive, the column that ``url_hash`` is made of, and the search index.
     serial: str | None = None
     hashed_url: str | None = None
     lexeme_columns: tuple[str, ...] = ()
 
+    @property
+    def stored_schema(self) -> StructType:
+        file, line = STORED_ORIGIN
+        lexemes = map(optional, self.lexeme_columns)
+        return StructType([*self.schema, *lexemes, optional(file), optional(line, LONG), required(STORED_MONTH)])
+
 
 SUBMISSION = TableKind(
     "submission", schemas.SUBMISSION, keys=("id", "url_hash"), sorted_by="url_hash", serial="db_id", hashed_url="url"
@@ -59,22 +72,24 @@ ARTICLE = TableKind(
 
 
 class StoredTable:
+    """One core table of a store. Any number of jobs may read it while one writes."""
+
     def __init__(self, spark: SparkSession, store: str, kind: TableKind, base: str | None = None):
         """Open the table in the folder ``store``, creating it if it is absent. A table remembers its base."""
         self.spark, self.kind = spark, kind
         self.log = LoadLog(spark, f"{store}/{kind.name}")
-        extras = [*map(schemas.optional, kind.lexeme_columns), schemas.optional(ORIGIN[0])]
-        extras += [schemas.optional(ORIGIN[1], schemas.LONG), schemas.required(STORED_MONTH)]
-        self._stored_schema = StructType([*kind.schema, *extras])
-
-        wanted, note = {"schema": kind.schema.simpleString(), "base": base}, f"{self.log.root}/table.json"
-        if (text := read_note(spark, note)) is None:
-            write_note(spark, note, text := json.dumps(wanted))
-        found = json.loads(text)
-        if found["schema"] != wanted["schema"] or base not in (None, found["base"]):
+        definition = f"{self.log.root}/{_DEFINITION}"
+        if not self.exists(spark, store, kind):
+            write_note(spark, definition, json.dumps({"schema": kind.schema.simpleString(), "base": base}))
+        found = json.loads(read_note(spark, definition))
+        if found["schema"] != kind.schema.simpleString() or base not in (None, found["base"]):
             raise ValueError(f"{self.log.root} was created with another schema or base.")
         self.base = found["base"]
 
+    @staticmethod
+    def exists(spark: SparkSession, store: str, kind: TableKind) -> bool:
+        return read_note(spark, f"{store}/{kind.name}/{_DEFINITION}") is not None
+
     def read(self) -> DataFrame:
         """The current rows, with their month folder and, unless a base lacks them, their search lexemes."""
         names = self.log.holding("rows")
@@ -86,17 +101,18 @@ class StoredTable:
         if updates := [name for name in names if label_of(name) == _UPDATE]:
             latest = self.rows_of(updates).groupBy("id").agg(F.max("load").alias("latest"))
             rows = rows.join(latest, "id", "left").where("latest is null or load = latest").drop("latest")
-        return rows.drop("load", *ORIGIN)
+        return rows.drop("load", *STORED_ORIGIN)
 
     def rows_of(self, loads: Sequence[str]) -> DataFrame:
         """The rows that the named loads wrote, with their origin."""
-        return self.log.read("rows", self._stored_schema, loads)
+        return self.log.read("rows", self.kind.stored_schema, loads)
 
-    def insert(self, rows: DataFrame, order: Sequence[str] = ORIGIN, load: Load | None = None) -> DataFrame:
+    def insert(self, rows: DataFrame, order: Sequence[str] = STORED_ORIGIN, load: Load | None = None) -> DataFrame:
         """Append the rows whose keys are all free, taking them in the given order, and return them as stored.
 
-        A missing hash is derived. Rows without the serial column are numbered on from the highest stored number. A
-        null in a never-null column fails the insert. With ``load``, the rows become visible when that load finishes.
+        No two rows may have the same origin. A missing hash is derived, and rows without the serial column are
+        numbered on from the highest stored number. A null in a never-null column fails the insert. With ``load``, the
+        rows become visible when that load finishes.
         """
         if load is None:
             with self.log.load("insert") as load:
@@ -106,11 +122,15 @@ class StoredTable:
             return self._write(insert_if_absent(existing, rows, self.kind.keys, order), load)
 
         keys = [key for key in self.kind.keys if key != serial]
-        if order != ORIGIN:
-            rows = without_ties(rows, [*order, *keys])
-        claims = winning_claims(existing, rows, keys, order)
-        highest = existing.agg(F.max(serial)).first()[0] or 0
-        return self._write(rows_of_claims(rows, with_position(claims, claims.columns, serial, highest + 1)), load)
+        columns = claim_columns(keys, order)
+        if order != STORED_ORIGIN:
+            rows = without_ties(rows, columns)
+        claims, highest = run_together(
+            self.spark,
+            lambda: with_position(winning_claims(existing, rows, keys, order), columns, serial),
+            lambda: existing.agg(F.max(serial)).first()[0] or 0,
+        )
+        return self._write(rows.join(claims, columns).withColumn(serial, F.col(serial) + highest), load)
 
     def update(self, rows: DataFrame) -> DataFrame:
         """Store new versions of rows, which keep their keys, and return them as stored. No other row is rewritten."""
@@ -134,11 +154,12 @@ class StoredTable:
         rows = rows.sortWithinPartitions(STORED_MONTH, self.kind.sorted_by)
         if self.kind.lexeme_columns:
             rows = index_text(rows)
-        return load.write("rows", conform(rows, self._stored_schema), [STORED_MONTH])
+        return load.write("rows", conform(rows, self.kind.stored_schema), [STORED_MONTH])
 
 
 def sink_core_table(df: DataFrame, store: str, kind: TableKind) -> StoredTable:
     """Create a core table if it is absent and add those of the rows that it lacks, in order of their serial number."""
     table = StoredTable(df.sparkSession, store, kind)
-    table.insert(df, [name for name in (kind.serial, "id", kind.hashed_url) if name in df.columns][:1])
+    order = next(name for name in (kind.serial, "id", kind.hashed_url) if name in df.columns)
+    table.insert(df, [order])
     return table

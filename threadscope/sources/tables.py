@@ -1,4 +1,7 @@
-"""A data folder: one Parquet file or folder per table, read with its fixed schema."""
+"""A data folder: one Parquet file or folder per table, read with its fixed schema.
+
+The folder may also be a store. Its core tables are then read in place, with their month folders and search index.
+"""
 
 from dataclasses import dataclass
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadscope import schemas
 from threadscope.sources.files import literal_path
-from threadscope.sources.store import StoredTable, TableKind
+from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable, TableKind
 
 SCHEMAS = {
     "submissions": schemas.SUBMISSION,
@@ -51,17 +54,19 @@ class Tables:
 
     @property
     def submissions(self) -> DataFrame:
-        return self.read("submissions")
+        return self.core(SUBMISSION)
 
     @property
     def comments(self) -> DataFrame:
-        return self.read("thread_comments")
+        return self.core(COMMENT)
 
     @property
     def articles(self) -> DataFrame:
-        return self.read("articles")
+        return self.core(ARTICLE)
 
     def core(self, kind: TableKind) -> DataFrame:
+        if StoredTable.exists(self.spark, self.folder, kind):
+            return StoredTable(self.spark, self.folder, kind).read()
         return self.read(_CORE_TABLES[kind.name])
 
     def dump(self, kind: TableKind) -> DataFrame:
@@ -70,6 +75,8 @@ class Tables:
 
     def stored(self, kind: TableKind, store: str) -> StoredTable:
         """A core table that can be changed: it starts as this folder's table and keeps its changes in ``store``."""
+        if store == self.folder and StoredTable.exists(self.spark, store, kind):
+            return StoredTable(self.spark, store, kind)
         return StoredTable(self.spark, store, kind, base=self.path(_CORE_TABLES[kind.name]))
 
     def work_list(self, list_name: str, column: str) -> DataFrame:
@@ -82,9 +89,9 @@ class Tables:
         return self.read("lookup_lists").where(F.col("list_name") == list_name).select(F.col("entry").alias(column))
 
     def stop_words(self) -> frozenset[str]:
-        words = self.lookup_list("stop_words", "word").distinct().take(MAX_STOP_WORDS + 1)
+        words = self.lookup_list("stop_words", "word").take(MAX_STOP_WORDS + 1)
         if len(words) > MAX_STOP_WORDS:
-            raise ValueError(f"The stop word list has more than {MAX_STOP_WORDS} different entries.")
+            raise ValueError(f"The stop word list has more than {MAX_STOP_WORDS} entries.")
         return frozenset(row.word for row in words)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadscope.sources.files import Paths
+from threadscope.sources.files import Paths, unescaped
 from threadscope.workspace import materialize
 
 
@@ -21,14 +21,14 @@ def _numbered_lines(spark: SparkSession, paths: Paths, per_file: bool) -> DataFr
     """Lines are counted within each split of a file, and a running total over the splits makes the counts absolute."""
     lines = materialize(
         spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
-            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+            unescaped(F.col("_metadata.file_path")).alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("local_no"),
             F.col("value").alias("line"),
         )
     )
     splits = lines.groupBy("path", "split").agg(F.count("*").alias("n_lines"), F.max("local_no").alias("last_no"))
-    so_far = Window.partitionBy(F.col("path") if per_file else F.lit("")).orderBy("path", "split")
+    so_far = (Window.partitionBy("path") if per_file else Window).orderBy("path", "split")
     shifts = materialize(splits.withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_no")))
     return lines.join(shifts, ["path", "split"]).withColumns(
         {"dump_file": F.substring_index("path", "/", -1), "line_no": F.col("local_no") + F.col("shift")}

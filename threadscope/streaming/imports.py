@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from threadscope.jobs.importing import CLEANERS, load_records
-from threadscope.operators.cleaning import DUMP_ORIGIN
+from threadscope.operators.sizing import spread_out
+from threadscope.schemas import DUMP_ORIGIN
 from threadscope.sources.dumps import stream_zst_dumps
 from threadscope.sources.loads import Load
 from threadscope.sources.store import StoredTable
-from threadscope.streaming.runner import MAX_BATCH_BYTES, consume
+from threadscope.streaming.runner import batch_bytes, consume
 from threadscope.workspace import materialize, release
 
 
@@ -25,8 +26,8 @@ def ingest_incremental(
     def write_batch(lines: DataFrame, load: Load) -> None:
         # A compressed file is read by one task; landing its lines lets many tasks parse them.
         lines = materialize(lines) if is_compressed else lines
-        load_records(CLEANERS[table.kind.name](lines), DUMP_ORIGIN, table, load)
+        load_records(CLEANERS[table.kind.name](spread_out(lines)), DUMP_ORIGIN, table, load)
         release(lines)
 
-    stream = stream_zst_dumps(table.spark, source, MAX_BATCH_BYTES) if is_compressed else source
+    stream = stream_zst_dumps(table.spark, source, batch_bytes(table.spark)) if is_compressed else source
     consume(stream, table.log, write_batch, checkpoint, every=every)

@@ -6,19 +6,25 @@ No job here uses a watermark: dumps arrive months late and in any order, and eve
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadscope.sources.loads import Load, LoadLog
 
-# A backlog is worked off in batches of about this size, so a stop loses little.
-MAX_BATCH_BYTES = 64 << 30
+# A backlog is worked off in batches that are small enough for a stop to lose little, yet keep every core busy.
+_MIN_BATCH_BYTES = 64 << 30
+_BATCH_BYTES_PER_CORE = 1 << 30
 
 # After this many batches of changes a result is written out whole, which bounds what a reader has to merge.
 CHANGES_PER_SNAPSHOT = 16
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one batch should take at most."""
+    return max(_MIN_BATCH_BYTES, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def consume(
     stream: DataFrame,
     log: LoadLog,

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadscope.functions.dates import epoch_to_day
-from threadscope.jobs.topic_search import COMMENT_EXPORT
 from threadscope.operators.activity import BURST_GAP_SECONDS, as_bursts, merge_bursts
-from threadscope.operators.joins import rows_for_keys
+from threadscope.operators.columns import totals, union_datasets
+from threadscope.operators.joins import comments_for_submissions
+from threadscope.operators.sizing import compacted
 from threadscope.operators.skew import salted_join
+from threadscope.schemas import COMMENT_EXPORT
 from threadscope.sources.csv_files import scan_csv, sink_csv
 from threadscope.sources.files import literal_path
 from threadscope.sources.loads import Load, LoadLog
@@ -25,7 +27,9 @@ _THREAD_DAYS = "submission_id string, day date, n_comments bigint, score bigint"
 _EARLY_TOTALS = "submission_id string, n_comments bigint, score bigint, first_delay bigint"
 
 
-def track_bursts(comments: DataFrame, folder: str, gap: int = BURST_GAP_SECONDS, every: str | None = None) -> ResultTable:
+def track_bursts(
+    comments: DataFrame, folder: str, gap: int = BURST_GAP_SECONDS, every: str | None = None
+) -> ResultTable:
     """Keep every thread's bursts of comments current in ``folder``. A late comment may join two bursts into one."""
     singles = as_bursts(comments)
     result = ResultTable(LoadLog(comments.sparkSession, folder), singles.schema, lambda rows: merge_bursts(rows, gap))
@@ -37,16 +41,20 @@ def track_discussion(comments: DataFrame, submissions: DataFrame, folder: str, e
     """Export the comments on the given posts as they arrive, and keep their totals per thread and day current."""
     spark = comments.sparkSession
     result = ResultTable(LoadLog(spark, folder), StructType.fromDDL(_THREAD_DAYS), _sum_thread_days)
+    threads = materialize(compacted(submissions.select("id")))
 
     def write_batch(batch: DataFrame, load: Load) -> None:
-        batch = materialize(batch)
+        batch = materialize(comments_for_submissions(batch, threads))
         day = epoch_to_day(F.col("created_utc")).alias("day")
         singles = batch.select(F.col("link_id").alias("submission_id"), day, F.lit(1).alias("n_comments"), "score")
-        run_together(spark, lambda: sink_csv(batch, load.folder("comments")), lambda: result.add(result.merge(singles), load))
+        run_together(
+            spark,
+            lambda: sink_csv(batch, load.folder("comments")),
+            lambda: result.add(result.merge(singles), load),
+        )
         release(batch)
 
-    threads = materialize(submissions.select(F.col("id").alias("link_id")))
-    consume(rows_for_keys(comments.select(COMMENT_EXPORT.names), threads, "link_id"), result.log, write_batch, every=every)
+    consume(comments.select(COMMENT_EXPORT.names), result.log, write_batch, every=every)
     return result
 
 
@@ -59,7 +67,7 @@ def exported_discussion(log: LoadLog) -> DataFrame:
 def track_early_comments(
     submissions: DataFrame, comments: DataFrame, folder: str, within: int = FIRST_HOUR_SECONDS, every: str | None = None
 ) -> ResultTable:
-    """Keep current how many comments each post drew in its first ``within`` seconds, whichever of the two arrives first.
+    """Keep current the comments that each post drew in its first ``within`` seconds, whichever arrives first.
 
     A stream-to-stream join without a watermark would hold every comment for ever, a whole thread in one task. Here only
     the posts' times and the comments still waiting for their post are kept, as tables. Post ids must be unique.
@@ -71,7 +79,7 @@ def track_early_comments(
     def write_batch(batch: DataFrame, load: Load) -> None:
         new_posts = load.write("posts", batch.where("is_post").selectExpr("submission_id", "created_utc as posted_utc"))
         posts = new_posts.unionByName(log.read("posts", new_posts.schema).drop("load"))
-        arrivals = salted_join(batch.where("not is_post").drop("is_post"), posts, "submission_id", "created_utc", "left")
+        arrivals = salted_join(batch.where("not is_post"), posts, "submission_id", "id", "left").drop("id", "is_post")
         arrivals = materialize(arrivals.where(delay.isNull() | delay.between(0, within)))
 
         waiting = load.write("waiting", arrivals.where(delay.isNull()).drop("posted_utc"))
@@ -80,18 +88,17 @@ def track_early_comments(
         result.add(_sum_early(early.withColumns({"n_comments": F.lit(1), "first_delay": delay})), load)
         release(arrivals)
 
-    events = submissions.selectExpr("id as submission_id", "created_utc", "0 as score", "true as is_post").unionByName(
-        comments.selectExpr("link_id as submission_id", "created_utc", "score", "false as is_post")
+    events = union_datasets(
+        submissions.selectExpr("id", "id as submission_id", "created_utc", "true as is_post"),
+        comments.selectExpr("id", "link_id as submission_id", "created_utc", "score", "false as is_post"),
     )
     consume(events, log, write_batch, every=every)
     return result
 
 
 def _sum_thread_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("submission_id", "day").agg(F.sum("n_comments").alias("n_comments"), F.sum("score").alias("score"))
+    return rows.groupBy("submission_id", "day").agg(*totals("n_comments", "score"))
 
 
 def _sum_early(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("submission_id").agg(
-        F.sum("n_comments").alias("n_comments"), F.sum("score").alias("score"), F.min("first_delay").alias("first_delay")
-    )
+    return rows.groupBy("submission_id").agg(*totals("n_comments", "score"), F.min("first_delay").alias("first_delay"))

@@ -18,7 +18,7 @@ from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.sources.files import locate
+from threadscope.sources.files import literal_path, locate
 
 log = logging.getLogger(__name__)
 
@@ -28,26 +28,18 @@ _written_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     with _lock:
-        if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if configured:
             return configured.rstrip("/")
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(_make_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
         return context.getCheckpointDir()
 
 
-def _make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder of our own that goes away when the application ends."""
-    folder = f"{parent}/threadscope-scratch-{uuid.uuid4().hex}"
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path for files that are needed only while the application runs."""
     with _lock:
@@ -67,21 +59,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a scan of the written rows."""
     folder = scratch_folder(df.sparkSession, "table")
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(literal_path(folder))
     _written_tables[table] = folder
     return table
 
 
-def compacted(df: DataFrame) -> DataFrame:
-    """Gather the few rows that are left of a large scan, which would otherwise be written as one tiny file per task."""
-    return df.hint("rebalance")
-
-
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As :func:`materialize`, and evaluate some aggregates over the rows while they are written."""
-    observation = Observation()
-    table = materialize(df.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return table, observation.get
+    watched, observation = observed(df, **measures)
+    return materialize(watched), observation.get
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -93,13 +79,38 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` wrote. Any other DataFrame is left alone."""
     for table in tables:
-        if folder := _written_tables.pop(table, None):
+        folder = _written_tables.pop(table, None)
+        if folder is not None:
             file_system, location = locate(table.sparkSession, folder)
             file_system.delete(location, True)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, keeping its partitions and the order of its rows, which :func:`materialize` does not."""
+    context = df.sparkSession.sparkContext
+    with _lock:
+        folder = scratch_folder(df.sparkSession, "checkpoints")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
+def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that the next action on ``df`` evaluates along the way."""
+    observation = Observation()
+    return df.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder of our own that goes away when the application ends."""
+    file_system, location = locate(spark, f"{parent}/threadscope-scratch-{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
