@@ -18,7 +18,9 @@ _ARTICLES = [
             date_published=datetime(1969, 12, 31, 23, 59, 59, 250_000)),
     article(3, "bad.example/three", "covid19 corona virus bioweapons monkeypox İstanbul ΟΔΟΣ.Α café_5g",
             date_published=datetime(1899, 12, 31), article_title="Covid"),
-    article(4, "bad.example/four?x=1", "covid event 201 exaggerating flu" + "🙂" * 1_200, date_published=datetime(2099, 1, 1)),
+    article(
+        4, "bad.example/four?x=1", "covid event 201 exaggerating flu" + "🙂" * 1_200, date_published=datetime(2099, 1, 1)
+    ),
     article(5, "a.example/x/five", "", html=TIMEOUT_HTML, date_published=datetime(1900, 1, 1)),
     article(2**40, "lonely.example/six", "microchips depopulation, prices in energy", html=TIMEOUT_HTML),
 ]
@@ -28,7 +30,9 @@ _AWARDS = '[{"id":"g","count":2,"coin_price":5},{"id":"g"},{"id":7},3,{"id":"s",
 _POSTS = [
     post("10e001", "a.example/one", score=3, num_comments=7, all_awardings=_AWARDS),
     post("p2", "a.example/two", score=7, num_comments=7, created_utc=_LAST_MIDNIGHT + 1, all_awardings="[{broken"),
-    post("p3", "bad.example/three", score=5, subreddit="fringe", created_utc=_LAST_MIDNIGHT, all_awardings='{"id":"g"}'),
+    post(
+        "p3", "bad.example/three", score=5, subreddit="fringe", created_utc=_LAST_MIDNIGHT, all_awardings='{"id":"g"}'
+    ),
     post("p4", "bad.example/four?x=1", score=-5, num_comments=-1, subreddit="fringe"),
     post("p5", "a.example/x/./five:", score=2**31 - 1, subreddit="Ünï"),
     post("p6", "bad.example/four?y=2", score=2**31 - 1, subreddit="Ünï", created_utc=-1),
@@ -58,7 +62,10 @@ _COMMENTS = [
         all_awardings=_AWARDS if index < 2 else None,
     )
     for index, (key, parent) in enumerate(_PARENTS.items())
-] + [comment("alone", "p4", subreddit="island", author="zoe"), comment("gone", "p4", subreddit="void", author="[deleted]")]
+] + [
+    comment("alone", "p4", subreddit="island", author="zoe"),
+    comment("gone", "p4", subreddit="void", author="[deleted]"),
+]
 
 _JUNK = ["", " \t", "null", "[]", '"moved"', "{bad", '{"id":"x"} trailing', '{"id":"x"}{"id":"y"}', "1,2", "{}"]
 
@@ -106,7 +113,12 @@ _COMMENT_DUMPS = {
 
 
 def _extract(key: str, url: str | None, **cells: str | None) -> dict:
-    usual = dict.fromkeys(SUBMISSION_RECORD.names, "") | {"id": key, "url": url, "created_utc": "0", "subreddit": "fringe"}
+    usual = dict.fromkeys(SUBMISSION_RECORD.names, "") | {
+        "id": key,
+        "url": url,
+        "created_utc": "0",
+        "subreddit": "fringe",
+    }
     return usual | cells
 
 
@@ -122,13 +134,16 @@ _EXTRACTS = {
         _extract("x7", None, score="-5", subreddit="even"),
         _extract("x8", "bad.example/e", score="9", subreddit=None),
     ],
-    "misinfo_2020_q1.csv": [_extract("x1", "bad.example/a", subreddit=name) for name in ("fringe", "edge", "even", "gone", "")],
+    "misinfo_2020_q1.csv": [
+        _extract("x1", "bad.example/a", subreddit=name) for name in ("fringe", "edge", "even", "gone", "")
+    ],
 }
 
 _URLS = [
     "", "https://", "www.a.example/one/", "new.example/failing", "http://new.example/failing", "new.example/failing/",
-    "new.example/slowly", "new.example/slowly", "new.example/./emptied:", "/r/x/comments/abc/", "blocked.example/article",
-    "m.blocked.example/article", "a.example/p.html", "HTTP://A.example", "münchen.example/artikel?x=1#top", "www.example",
+    "new.example/slowly", "new.example/slowly", "new.example/./emptied:", "/r/x/comments/abc/",
+    "blocked.example/article", "m.blocked.example/article", "a.example/p.html", "HTTP://A.example",
+    "münchen.example/artikel?x=1#top", "www.example",
 ]
 
 _ATTEMPTS = [
@@ -157,7 +172,17 @@ _LOOKUPS = {
     "flagged_domains": ["bad.example", "bad.example", "a.example ", ""],
     "watched_subreddits": ["fringe", "fringe", "edge", "even", "news", "island", "void", "NEWS"],
     "stop_words": sorted(ENGLISH_STOP_WORDS),
-    "saved_searches": ["", "the", "the lab leak of", "covid", "covid", "STATE of play", "café", "İstanbul", "fill the rest"],
+    "saved_searches": [
+        "",
+        "the",
+        "the lab leak of",
+        "covid",
+        "covid",
+        "STATE of play",
+        "café",
+        "İstanbul",
+        "fill the rest",
+    ],
     "done_dumps": ["RC_2021-01.zst", "RC_2021-01.zst", "RC_1999-01.zst"],
 }
 
@@ -180,10 +205,16 @@ def write_awkward_tables(folder: Path) -> str:
         ],
         submission_dump=numbered(_POST_DUMPS, **wide_apart)[::-1],
         comment_dump=numbered(_COMMENT_DUMPS, **wide_apart)[::-1],
-        link_extracts=[cells | {"source_file": name, "row_no": no} for name, no, cells in numbered(_EXTRACTS, **wide_apart)],
-        fetched_pages=[(no, url, datetime(2023, 1, 1), took, html) for no, (url, took, html) in enumerate(_ATTEMPTS)][::-1],
+        link_extracts=[
+            cells | {"source_file": name, "row_no": no} for name, no, cells in numbered(_EXTRACTS, **wide_apart)
+        ],
+        fetched_pages=[
+            (no, url, datetime(2023, 1, 1), took, html) for no, (url, took, html) in enumerate(_ATTEMPTS)
+        ][::-1],
         saved_pages=[(no, url, html) for no, (url, html) in enumerate(_SAVED)][::-1],
         work_lists=numbered({"scrape_urls": _URLS, "thread_ids": ["10e001", "10e001", "p4", ""]}, **wide_apart),
         lookup_lists=numbered(_LOOKUPS),
-        domain_labels=[("domain", "misinfo"), (None, "yes"), ("bad.example", "yes"), ("bad.example", "yes"), ("a.example", None)],
+        domain_labels=[
+            ("domain", "misinfo"), (None, "yes"), ("bad.example", "yes"), ("bad.example", "yes"), ("a.example", None)
+        ],
     )

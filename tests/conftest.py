@@ -6,6 +6,7 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tests.support import NO_BROADCAST, configured
 from threadscope.session import build_session
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
@@ -42,3 +43,10 @@ def large_data_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def join_strategy(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """Run the test once as it is, and once the way that tables too large for a broadcast would run."""
+    with configured(spark, NO_BROADCAST if request.param == "shuffled" else {}):
+        yield request.param

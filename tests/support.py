@@ -23,6 +23,10 @@ from threadscope.schemas import JSON_COLUMNS
 from threadscope.sources.tables import SCHEMAS
 
 JUNE_2021 = 1_622_505_600
+
+# With these settings small tables are joined the way large ones are: shuffled, over several tasks.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _BLANKS = {schemas.TEXT: "", schemas.COUNTER: 0, schemas.LONG: 0, schemas.FLAG: False, schemas.RATIO: 0}
 
 
@@ -41,7 +45,12 @@ def post(key: str, url: str | None = None, **values: Any) -> dict:
 
 
 def comment(key: str, thread: str, **values: Any) -> dict:
-    usual = {"id": key, "link_id": thread, "parent_id": f"t3_{thread}", "permalink": f"/r/news/comments/{thread}/x/{key}/"}
+    usual = {
+        "id": key,
+        "link_id": thread,
+        "parent_id": f"t3_{thread}",
+        "permalink": f"/r/news/comments/{thread}/x/{key}/",
+    }
     return _blank(schemas.COMMENT) | usual | {"created_utc": JUNE_2021, "subreddit": "news", "author": "ann"} | values
 
 
@@ -175,7 +184,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert result.columns == columns
 
     def comparable(rows: list[tuple]) -> list[list]:
-        cells = ([_canonical_json(cell) if name in JSON_COLUMNS else cell for name, cell in zip(columns, row)] for row in rows)
+        cells = (
+            [_canonical_json(cell) if name in JSON_COLUMNS else cell for name, cell in zip(columns, row)]
+            for row in rows
+        )
         return sorted(cells, key=lambda row: repr([cell for cell in row if not isinstance(cell, float)]))
 
     actual, expected = comparable(result.collect()), comparable(expected)

@@ -94,7 +94,14 @@ def test_strict_validation_names_the_first_reject_but_lets_posts_without_url_go(
 
 def test_csv_cells(spark):
     usual = dict.fromkeys(SUBMISSION_RECORD.names, "") | {"source_file": "f", "created_utc": "0"}
-    good = {"row_no": 1, "url": "https://a.com/", "score": "1\0.0", "pinned": "tRUE", "media": "{'a': 1}", "gildings": "[ ]"}
+    good = {
+        "row_no": 1,
+        "url": "https://a.com/",
+        "score": "1\0.0",
+        "pinned": "tRUE",
+        "media": "{'a': 1}",
+        "gildings": "[ ]",
+    }
     cells = frame(spark, [usual | good, usual | {"row_no": 2, "is_self": "1"}], LINK_EXTRACT)
     valid, rejected = validate_rows(clean_csv_submissions(cells), CSV_ORIGIN)
     columns = ("url", "created_utc", "score", "pinned", "media", "gildings", "all_awardings")

@@ -17,7 +17,11 @@ def run(spark, tmp_path):
 
 
 def test_from_dumps_to_a_topic_export(run, tmp_path):
-    urls = {"a": "https://a.example/comet-story", "b": "https://blocked.example/comet-story", "c": "https://a.example/other-story"}
+    urls = {
+        "a": "https://a.example/comet-story",
+        "b": "https://blocked.example/comet-story",
+        "c": "https://a.example/other-story",
+    }
     pages = ["<p>Comets hit a lab, leaking", "<p>Comets", "<p>Nothing"]
     attempts = [(no, url, datetime(2023, 1, 1), 5, page) for no, (url, page) in enumerate(zip(urls.values(), pages))]
     pyarrow.parquet.write_table(arrow_table(attempts, FETCH_ATTEMPT), tmp_path / "crawl.parquet")
@@ -32,15 +36,27 @@ def test_from_dumps_to_a_topic_export(run, tmp_path):
     run("scrape @queue @store --crawl @crawl.parquet")
     run("search @store @found --terms comet --phrases lab-leak 5g --start-date 2021-01-01 --end-date 2022-01-01")
     run("subset @found @narrowed --tags lab-leak")
+    run("split @found @by_tags --top 1")
+    run("trend @found @trend")
+    run('run topic_communities @store --options {"topic":{"terms":["comet"]}} --result @focus')
 
     assert read_lines(tmp_path / "queue") == [urls["a"], urls["c"]]
     assert [row["tags"] for row in read_csv(tmp_path / "narrowed/articles")] == ["lab-leak"]
     assert [row["id"] for row in read_csv(tmp_path / "narrowed/comments")] == ["on_a"]
+    assert read_csv(tmp_path / "by_tags/tag_rank=1") == read_csv(tmp_path / "found/articles")
+    assert [(row["day"], row["n_submissions"]) for row in read_csv(tmp_path / "trend")] == [("2021-06-01", "1")]
+    [focus] = pyarrow.parquet.read_table(tmp_path / "focus").to_pylist()
+    assert (focus["subreddit"], focus["n_links"], focus["n_on_topic"], focus["lift"]) == ("news", 3, 1, 1.0)
 
 
 def test_from_csv_extracts_to_new_labels(run, tmp_path):
     header = ("subreddit", "url", "score")
-    links = [("fringe", "bad.example/1", 4), ("fringe", "new.example/2", 6), ("edge", "bad.example/3", 3), ("edge", "x.example", 7)]
+    links = [
+        ("fringe", "bad.example/1", 4),
+        ("fringe", "new.example/2", 6),
+        ("edge", "bad.example/3", 3),
+        ("edge", "x.example", 7),
+    ]
     write_csv(tmp_path / "extracts/links.csv", [header, *links])
     write_csv(tmp_path / "extracts/misinfo.csv", [header, links[0], links[2]])
     write_csv(tmp_path / "labels.csv", [("bad.example", "yes")])
@@ -49,9 +65,15 @@ def test_from_csv_extracts_to_new_labels(run, tmp_path):
     run("discover @extracts @flagged.txt @labels.csv @out")
 
     assert len(read_csv(tmp_path / "out/links")) == 4
-    assert [(row["subreddit"], row["misinfo_ratio"]) for row in read_csv(tmp_path / "out/ratios")] == [("fringe", "0.4"), ("edge", "0.3")]
+    assert [(row["subreddit"], row["misinfo_ratio"]) for row in read_csv(tmp_path / "out/ratios")] == [
+        ("fringe", "0.4"),
+        ("edge", "0.3"),
+    ]
     assert read_lines(tmp_path / "out/candidates") == ["new.example", "bad.example"]
-    assert sorted(tuple(row.values()) for row in read_csv(tmp_path / "out/labels")) == [("bad.example", "yes"), ("new.example", "unknown")]
+    assert sorted(tuple(row.values()) for row in read_csv(tmp_path / "out/labels")) == [
+        ("bad.example", "yes"),
+        ("new.example", "unknown"),
+    ]
 
 
 def test_filtering_a_url_file(run, tmp_path):

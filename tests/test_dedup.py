@@ -16,7 +16,9 @@ def insert_one_by_one(existing: list[tuple], incoming: list[tuple], key_position
 
 
 def inserted(spark, existing, incoming, keys):
-    return rows(dedup.insert_if_absent(frame(spark, existing, SCHEMA), frame(spark, incoming, SCHEMA), keys, ["arrival"]))
+    return rows(
+        dedup.insert_if_absent(frame(spark, existing, SCHEMA), frame(spark, incoming, SCHEMA), keys, ["arrival"])
+    )
 
 
 claims = st.lists(st.tuples(st.integers(0, 30), st.integers(0, 9), st.integers(0, 9)), max_size=30)
@@ -29,7 +31,7 @@ def test_inserting_equals_a_loop_over_the_rows(spark, existing, incoming):
     assert inserted(spark, existing, incoming, ["id", "url"]) == insert_one_by_one(existing, incoming, [1, 2])
 
 
-def test_a_single_key(spark):
+def test_a_single_key(spark, join_strategy):
     incoming = [(3, 1, 30), (2, 1, 20), (2, 1, 20), (1, 2, 10), (4, 3, 40)]
     assert inserted(spark, [(0, 2, 0)], incoming, ["id"]) == [(2, 1, 20), (4, 3, 40)]
 
@@ -46,6 +48,12 @@ def test_a_chain_too_long_for_one_task_is_settled_in_slices(spark, monkeypatch):
     assert inserted(spark, [], chain + hot_url, ["id", "url"]) == insert_one_by_one([], chain + hot_url, [1, 2])
 
 
+def test_whole_rows_survive_a_crowd_of_reposts_whose_first_is_turned_away(spark, join_strategy):
+    incoming = [(0, 0, 5, "other"), *((n, n - 1, -1, f"repost {n}") for n in range(1, 2_000))]
+    table = frame(spark, incoming, f"{SCHEMA}, title string")
+    assert rows(dedup.insert_if_absent(table.limit(0), table, ["id", "url"], ["arrival"])) == [incoming[0], incoming[2]]
+
+
 def test_keep_first_counts_copies_and_groups_nulls(spark):
     table = frame(spark, [(2, None, 1), (1, None, 2), (3, 7, 3)], SCHEMA)
     assert rows(dedup.dedup_keep_first(table, "id", ["arrival"], count_as="n")) == [(1, None, 2, 2), (3, 7, 3, 1)]

@@ -72,7 +72,8 @@ def test_crawled_pages_agree_with_a_reading_by_patterns(spark, data_dir):
             moment = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
         except ValueError:
             moment = None
-        return plain("".join(re.findall("(?s)<title>(.*?)</title>", page))), "\n\n".join(filter(None, paragraphs)), moment
+        title = plain("".join(re.findall("(?s)<title>(.*?)</title>", page)))
+        return title, "\n\n".join(filter(None, paragraphs)), moment
 
     pages = rows(Tables(spark, data_dir).read("fetched_pages").where("html is not null"), "fetch_id", "html")
     assert rows(scraping.extract_articles(spark, data_dir)) == [(key, *by_patterns(page)) for key, page in pages]
@@ -96,6 +97,8 @@ def test_summaries_are_sentences_of_their_article_in_order(spark, data_dir):
 def test_sentence_breaks_and_the_pull_of_the_title(spark):
     ragged = " One.Two?  Three! \n \n\tFour\r\n. "
     padded = "Dull one. Flat two. Grey three. The comet struck the harbour. Bland five."
-    table = frame(spark, [("", ragged), ("Comet in harbour", padded), ("", "")], "article_title string, article_text string")
+    table = frame(
+        spark, [("", ragged), ("Comet in harbour", padded), ("", "")], "article_title string, article_text string"
+    )
     assert rows(summarize_articles(table, n=9), "summary")[2] == ("\n".join(sentences_of(ragged)),)
     assert rows(summarize_articles(table, n=1), "summary")[2] == ("The comet struck the harbour.",)

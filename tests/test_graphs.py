@@ -22,13 +22,15 @@ def ancestors(node: int, parents: dict) -> list[int]:
     return chain
 
 
-def test_roots_equal_a_walk_up_each_chain(spark):
+def test_roots_equal_a_walk_up_each_chain(spark, join_strategy):
     nodes = frame(spark, PARENTS.items(), "id int, parent int").selectExpr("*", "parent is null as is_root")
-    expected = [(node, 0, len(ancestors(node, PARENTS)) + 1) for node in PARENTS if 0 in (node, *ancestors(node, PARENTS))]
+    expected = [
+        (node, 0, len(ancestors(node, PARENTS)) + 1) for node in PARENTS if 0 in (node, *ancestors(node, PARENTS))
+    ]
     assert rows(find_roots(nodes)) == expected
 
 
-def test_subtree_totals_equal_a_walk_up_each_chain(spark):
+def test_subtree_totals_equal_a_walk_up_each_chain(spark, join_strategy):
     forest = {node: parent for node, parent in PARENTS.items() if node not in ancestors(node, PARENTS)}
     beneath: dict[int, list[tuple[int, int]]] = {}
     for node in forest:
@@ -38,11 +40,15 @@ def test_subtree_totals_equal_a_walk_up_each_chain(spark):
         (node, sum(steps == 1 for steps, _ in found), len(found), sum(score for _, score in found), max(found)[0])
         for node, found in sorted(beneath.items())
     ]
-    edges = frame(spark, PARENTS.items(), "id int, parent int").where("parent is not null").selectExpr("*", "id - 100 as score")
+    edges = frame(spark, PARENTS.items(), "id int, parent int").where("parent is not null").selectExpr(
+        "*", "id - 100 as score"
+    )
     assert rows(subtree_totals(edges)) == expected
 
 
-def test_page_rank_equals_matrix_powers(spark):
+def test_page_rank_equals_matrix_powers(spark, join_strategy, monkeypatch):
+    if join_strategy == "shuffled":
+        monkeypatch.setattr("threadscope.operators.influence.MAX_BROADCAST_NODES", 0)
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (3, 0, 2), (1, 0, 5)]
     moves = np.zeros((4, 4))
     for source, target, weight in edges:
@@ -55,11 +61,17 @@ def test_page_rank_equals_matrix_powers(spark):
 
 
 def test_nearest_communities_across_many_tiles_and_with_an_author_who_is_everywhere(spark):
-    audiences = {f"s{n}": {"bot", *(f"a{CHANCE.randrange(60)}" for _ in range(n % 9))} for n in range(40)} | {"apart": {"z"}}
+    audiences = {
+        f"s{n}": {"bot", *(f"a{CHANCE.randrange(60)}" for _ in range(n % 9))} for n in range(40)
+    } | {"apart": {"z"}}
 
     def nearest(name: str) -> str | None:
         own = audiences[name]
-        ranked = [(-len(own & other) / len(own | other), key) for key, other in audiences.items() if key != name and own & other]
+        ranked = [
+            (-len(own & other) / len(own | other), key)
+            for key, other in audiences.items()
+            if key != name and own & other
+        ]
         return min(ranked)[1] if ranked else None
 
     members = [(name, author) for name, authors in audiences.items() for author in authors]

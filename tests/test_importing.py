@@ -25,7 +25,10 @@ def comments(spark, tmp_path):
 
 def test_a_folder_is_imported_and_its_finished_files_are_not_opened_again(comments, tmp_path):
     folder = write_dumps(tmp_path / "dumps", COMMENT_DUMPS)
-    assert rows(import_dumps(folder, comments), "id", "score", "dump_file") == [("a", 0, "RC_1.zst"), ("b", 0, "RC_2.zst")]
+    assert rows(import_dumps(folder, comments), "id", "score", "dump_file") == [
+        ("a", 0, "RC_1.zst"),
+        ("b", 0, "RC_2.zst"),
+    ]
     (tmp_path / "dumps/RC_1.zst").write_text("no longer readable")
     assert import_dumps(folder, comments).isEmpty()
     assert rows(import_progress(comments)) == PROGRESS
@@ -69,8 +72,11 @@ def test_a_strict_validation_fails(spark, awkward_dir):
 
 def test_posts_from_dumps_and_csv_share_keys_and_arrival_numbers(spark, tmp_path):
     posts = StoredTable(spark, str(tmp_path / "store"), SUBMISSION)
-    import_dumps(dump_lines(spark, {"RS_1.zst": [post_line("z", "u1"), post_line("y", "u1"), post_line("y", "u2")]}), posts)
-    header, rest = "id url domain title created_utc subreddit_id subreddit author".split(), ("", "t" * 200_000, 1, "", "", "")
+    import_dumps(
+        dump_lines(spark, {"RS_1.zst": [post_line("z", "u1"), post_line("y", "u1"), post_line("y", "u2")]}), posts
+    )
+    header = "id url domain title created_utc subreddit_id subreddit author".split()
+    rest = ("", "t" * 200_000, 1, "", "", "")
     write_csv(tmp_path / "csv/links.csv", [header, ("x", "u2", *rest), ("x", "https://u2", *rest)])
     write_csv(tmp_path / "csv/skip.csv", [header, ("w", "u3", *rest)])
     assert rows(import_csv(str(tmp_path / "csv"), posts, exclude="skip"), "source_file", "row_no") == [("links.csv", 2)]

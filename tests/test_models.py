@@ -22,8 +22,19 @@ def area_under_roc(scores) -> float:
 
 
 def test_disputed_and_unknown_domains_have_no_label(spark):
-    labels = [("a", "yes"), ("a", "unknown"), ("b", "no"), ("b", "no"), ("c", "yes"), ("c", "no"), ("d", "Yes"), (None, "no")]
-    labelled = with_label(frame(spark, zip("abcde"), "domain string"), frame(spark, labels, "domain string, misinfo string"))
+    labels = [
+        ("a", "yes"),
+        ("a", "unknown"),
+        ("b", "no"),
+        ("b", "no"),
+        ("c", "yes"),
+        ("c", "no"),
+        ("d", "Yes"),
+        (None, "no"),
+    ]
+    labelled = with_label(
+        frame(spark, zip("abcde"), "domain string"), frame(spark, labels, "domain string, misinfo string")
+    )
     assert rows(labelled) == [("a", 1, "test"), ("b", 0, "train"), *((name, None, "unlabelled") for name in "cde")]
 
 
@@ -31,7 +42,8 @@ def test_articles_of_unseen_flagged_domains_are_recognised_also_by_the_saved_mod
     scores = learning.classify_flagged_articles(spark, large_data_dir, str(tmp_path))
     assert area_under_roc(scores) > 0.7
     assert read_report(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area_under_roc(scores), abs=0.01)
-    later = Tables(spark, large_data_dir).articles.where("length(article_text) >= 100").select("id", "article_title", "article_text")
+    later = Tables(spark, large_data_dir).articles.where("length(article_text) >= 100")
+    later = later.select("id", "article_title", "article_text")
     again = with_probability(later, PipelineModel.load(str(tmp_path / "model")))
     assert rows(again, "id", "probability") == rows(scores, "id", "probability")
 
@@ -49,11 +61,14 @@ def test_unseen_flagged_domains_are_recognised_by_their_company(spark, large_dat
 
 
 def test_comment_volume_of_later_posts_beats_the_mean(spark, large_data_dir, tmp_path):
-    predictions = rows(learning.predict_comment_volume(spark, large_data_dir, output=str(tmp_path)), "actual", "predicted")
+    predictions = rows(
+        learning.predict_comment_volume(spark, large_data_dir, output=str(tmp_path)), "actual", "predicted"
+    )
     earlier = column(Tables(spark, large_data_dir).submissions.where("created_utc < 1640995200"), "num_comments")
     mean = sum(map(math.log1p, earlier)) / len(earlier)
     actual, predicted = zip(*predictions)
-    ratio, report = math.dist(actual, predicted) / math.dist(actual, [mean] * len(actual)), read_report(spark, str(tmp_path))
+    ratio = math.dist(actual, predicted) / math.dist(actual, [mean] * len(actual))
+    report = read_report(spark, str(tmp_path))
     assert ratio < 0.92 and report["rmse"] / report["baseline_rmse"] == pytest.approx(ratio)
     assert PipelineModel.load(str(tmp_path / "model")).stages
 
@@ -68,7 +83,9 @@ def planted_dir(tmp_path_factory):
     articles = [article(n, text=prose(SPORT if n % 2 else HEALTH)) for n in range(60)] + [article(60)]
     comments = [comment(str(n), "p", body=prose([*HEALTH[:3], ("covid", "plague")[n % 2]])) for n in range(60)]
     lists = numbered({"stop_words": ["the"]})
-    return write_data_dir(tmp_path_factory.mktemp("planted"), articles=articles, thread_comments=comments, lookup_lists=lists)
+    return write_data_dir(
+        tmp_path_factory.mktemp("planted"), articles=articles, thread_comments=comments, lookup_lists=lists
+    )
 
 
 def test_planted_themes_are_found(spark, planted_dir):
@@ -81,3 +98,4 @@ def test_planted_themes_are_found(spark, planted_dir):
 def test_a_word_used_like_the_term_comes_first_though_they_never_meet(spark, planted_dir):
     related = learning.related_search_terms(spark, planted_dir, terms=["COVID", "unheardof"], n=1)
     assert rows(related, "term", "word", "rank") == [("COVID", "plagu", 1)]
+    assert column(related, "spelling") == ["plague"]

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_data_dir
 from threadscope.plans import sql
 from threadscope.plans.catalog import all_plans
 
@@ -32,5 +32,10 @@ def test_plan_matches_its_statement(comparisons, name, data):
     comparisons[name, data].result()
 
 
+@pytest.mark.parametrize("name", sorted(set(all_plans()) - set(STATEMENTS)))
+def test_a_plan_without_a_statement_accepts_empty_tables(spark, tmp_path, name):
+    assert all_plans()[name](spark, write_data_dir(tmp_path)).collect() == []
+
+
 def test_every_statement_belongs_to_a_plan():
     assert set(STATEMENTS) <= set(all_plans())

@@ -4,9 +4,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, configured, frame, rows
+from tests.support import column, configured, frame, read_csv, rows
 from threadscope.operators import ranking
 from threadscope.operators.sampling import sample_rows
+from threadscope.sources.csv_files import sink_csv
 
 CHANCE = random.Random(2)
 SCORED = [(key, CHANCE.choice([0, 0, CHANCE.randrange(-50, 10**6)])) for key in range(600)]
@@ -25,6 +26,12 @@ def test_top_rows_also_when_the_cut_falls_among_ties(scored, k):
     assert rows(ranking.top_rows(scored, "score", "id", k), "position", "id") == list(enumerate(BEST_FIRST[:k], 1))
 
 
+def test_ranked_rows_are_written_in_order_by_several_tasks(scored, tmp_path):
+    sink_csv(ranking.top_rows(scored, "score", "id", 500), str(tmp_path / "out"))
+    assert [int(record["id"]) for record in read_csv(tmp_path / "out")] == BEST_FIRST[:500]
+    assert len(list((tmp_path / "out").glob("part-*"))) > 1
+
+
 def test_slices(scored):
     order = [F.desc("score"), "id"]
     assert column(ranking.slice_rows(scored, order, 150, 100), "id") == sorted(BEST_FIRST[150:250])
@@ -32,13 +39,17 @@ def test_slices(scored):
 
 
 def test_pages_cover_every_row_once(scored):
-    assert rows(ranking.paginate(scored, ["id"], 250), "id", "row_offset", "page") == [(n, n, n // 250) for n in range(600)]
+    assert rows(ranking.paginate(scored, ["id"], 250), "id", "row_offset", "page") == [
+        (n, n, n // 250) for n in range(600)
+    ]
 
 
 def test_median_of_groups_that_span_several_ranges(scored):
     grouped = scored.withColumn("group", F.least(F.floor(F.sqrt("id")), F.lit(6)))
     groups = {group: [score for key, score in SCORED if min(int(key**0.5), 6) == group] for group in range(7)}
-    assert rows(ranking.exact_median(grouped, "group", "score")) == [(g, statistics.median(v)) for g, v in groups.items()]
+    assert rows(ranking.exact_median(grouped, "group", "score")) == [
+        (g, statistics.median(v)) for g, v in groups.items()
+    ]
 
 
 def test_samples_are_nested_and_ignore_partitioning(scored):

@@ -6,17 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, configured, final_plan, rows
+from tests.support import NO_BROADCAST, column, configured, final_plan, rows
 from threadscope import workspace
-from threadscope.operators.skew import salted_join
+from threadscope.operators.sizing import spread_out
+from threadscope.operators.skew import salted_inner_join, salted_join
 from threadscope.plans.catalog import all_plans
 from threadscope.sources.tables import Tables
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
+def test_a_salted_join_equals_a_plain_one(spark, join_strategy, how):
     many = spark.range(6_000).selectExpr("id", "case id % 3 when 0 then 7 when 1 then id end as key")
     one = spark.range(3_000).selectExpr("id as key", "-id as partner")
     joined = salted_join(many, one, "key", "id", how)
@@ -31,6 +30,24 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert sum(per_task) == 90_000 and max(per_task) < 1.6 * 90_000 / len(per_task)
 
 
+def test_keys_that_are_hot_on_either_side_or_both_give_every_pair_once_and_are_spread(spark):
+    left = spark.range(3_000).selectExpr("id as left_id", "case id % 3 when 0 then 7 when 1 then -1 else id end as key")
+    right = spark.range(3_000).selectExpr("id as right_id", "if(id % 3 = 0, 8, if(id % 10 = 0, -1, id)) as key")
+    with configured(spark, NO_BROADCAST):
+        pairs = salted_inner_join(left, right, "key", "left_id", "right_id")
+        per_task = column(pairs.groupBy(F.spark_partition_id()).count(), "count")
+        assert pairs.exceptAll(left.join(right, "key")).isEmpty()
+    assert sum(per_task) == left.join(right, "key").count()
+    assert max(per_task) < 3 * sum(per_task) / 8
+
+
+def test_only_a_table_too_small_for_its_scan_to_split_is_spread_by_hand(spark):
+    tiny, small, large = (spark.range(n_rows, numPartitions=1) for n_rows in (10, 10**6, 10**9))
+    assert spread_out(tiny) is tiny and spread_out(large) is large
+    n_tasks = spread_out(small).select(F.spark_partition_id()).distinct().count()
+    assert n_tasks == min(spark.sparkContext.defaultParallelism, 30)
+
+
 @pytest.mark.parametrize("name", ["tag_combination_counts", "topic_score_trend", "tag_spread", "search_any_term"])
 def test_searches_do_not_read_the_pages(spark, data_dir, name):
     assert not re.search(r"\bhtml\b", final_plan(all_plans()[name](spark, data_dir)))

@@ -54,7 +54,8 @@ def test_a_download_is_decoded_and_timed(tmp_path):
 
 def test_nothing_is_downloaded_or_stored_twice(spark, tmp_path, monkeypatch):
     table = sink_core_table(frame(spark, [article(41, "a.example/old")], schemas.ARTICLE), str(tmp_path), ARTICLE)
-    urls, fetcher = url_list(spark, "a.example/skipped", "www.a.example/old/", "a.example/new", "a.example/new"), CountingFetcher()
+    urls = url_list(spark, "a.example/skipped", "www.a.example/old/", "a.example/new", "a.example/new")
+    fetcher = CountingFetcher()
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(StoredTable, "insert")
         scraping.ingest_articles(urls, table, fetcher, start=1)
@@ -84,18 +85,36 @@ def test_ingesting_equals_a_loop_over_the_list(request, spark, folder):
 
 
 def test_backfilling_from_csv_reuses_saved_pages_beyond_the_stub_size(spark, tmp_path):
-    pages = {"a.example/stub": "<p>".ljust(200, "x"), "a.example/kept": "<p>".ljust(201, "x"), "a.example/big": "\n" * 300_000}
+    pages = {
+        "a.example/stub": "<p>".ljust(200, "x"),
+        "a.example/kept": "<p>".ljust(201, "x"),
+        "a.example/big": "\n" * 300_000,
+    }
     saved = write_csv(tmp_path / "saved.csv", [("url", "html"), *pages.items()])
     table, fetcher = StoredTable(spark, str(tmp_path / "store"), ARTICLE), CountingFetcher()
-    assert rows(scraping.backfill_articles(saved, table, fetcher), "row_no", "html_source") == [(1, "fetched"), (2, "saved"), (3, "saved")]
+    assert rows(scraping.backfill_articles(saved, table, fetcher), "row_no", "html_source") == [
+        (1, "fetched"),
+        (2, "saved"),
+        (3, "saved"),
+    ]
     assert column(scraping.backfill_articles(saved, table, fetcher), "outcome") == ["known"] * 3
     assert fetcher.asked == ["https://a.example/stub"]
-    assert rows(table.read(), "id", "article_summary") == [(1, "Comets at https://a.example/stub"), (2, "x" * 198), (3, "")]
+    assert rows(table.read(), "id", "article_summary") == [
+        (1, "Comets at https://a.example/stub"),
+        (2, "x" * 198),
+        (3, ""),
+    ]
 
 
 def test_backfilling_reports_its_outcomes(spark, awkward_dir, tmp_path):
     plans.backfill_articles(spark, awkward_dir, output=str(tmp_path))
-    assert read_report(spark, str(tmp_path)) == {"known": 2, "no_domain": 2, "download_error": 1, "parse_error": 1, "inserted": 2}
+    assert read_report(spark, str(tmp_path)) == {
+        "known": 2,
+        "no_domain": 2,
+        "download_error": 1,
+        "parse_error": 1,
+        "inserted": 2,
+    }
 
 
 def test_a_retried_article_keeps_its_id_and_is_retried_once(spark, awkward_dir, tmp_path):

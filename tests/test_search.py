@@ -28,13 +28,22 @@ def articles(request, spark):
 
 def test_lexemes_keep_positions(spark):
     spaced = lexemes(F.col("value"))
-    found = evaluate(spark, ["The Labs leaked", "--", None, "don't_stop"], spaced, positional_lexemes(spaced), word_count(spaced))
+    found = evaluate(
+        spark, ["The Labs leaked", "--", None, "don't_stop"], spaced, positional_lexemes(spaced), word_count(spaced)
+    )
     assert found == [(" _ lab leak ", "2:lab 3:leak", 3), (" ", "", 0), (" ", "", 0), (" _ _ stop ", "3:stop", 3)]
 
 
 @pytest.mark.parametrize(
     ("terms", "expected"),
-    [(["microchip", "5g"], [1, 3]), (["the"], []), ([], []), (["wills"], [7]), (["İSTANBUL"], [7]), (["') | .* --"], [])],
+    [
+        (["microchip", "5g"], [1, 3]),
+        (["the"], []),
+        ([], []),
+        (["wills"], [7]),
+        (["İSTANBUL"], [7]),
+        (["') | .* --"], []),
+    ],
 )
 def test_any_term(articles, terms, expected):
     assert column(search.search_any(articles, "article_text", terms), "id") == expected
@@ -73,9 +82,12 @@ def test_every_way_of_matching_agrees_with_a_word_by_word_search(spark):
         have = analyze(text, ENGLISH_STOP_WORDS)
         wanted = [(at, item) for at, item in enumerate(analyze(phrase, ENGLISH_STOP_WORDS)) if item != GAP]
         placed = set(enumerate(have))
-        return bool(wanted) and any(all((start + at, item) in placed for at, item in wanted) for start in range(-4, len(have)))
+        return bool(wanted) and any(
+            all((start + at, item) in placed for at, item in wanted) for start in range(-4, len(have))
+        )
 
-    texts, phrases = [prose(chance.randrange(30)) for _ in range(150)], [prose(chance.randrange(1, 5)) for _ in range(40)]
+    texts = [prose(chance.randrange(30)) for _ in range(150)]
+    phrases = [prose(chance.randrange(1, 5)) for _ in range(40)]
     expected = sorted({(phrase, key) for phrase in phrases for key, text in enumerate(texts) if contains(text, phrase)})
     plain = frame(spark, enumerate(texts), "id bigint, article_text string")
     assert rows(search.phrase_hits(plain, phrases), "phrase", "id") == expected

@@ -17,7 +17,7 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def crowd(spark):
-    """Audiences far larger than the sketches: a has authors 0 to 199,999 and b has 100,000 to 299,999, in two months."""
+    """Audiences far larger than the sketches, in two months: a has authors 0 to 199,999, b 100,000 to 299,999."""
     numbers = spark.range(800_000).selectExpr("id % 200000 as n", "id div 200000 as part")
     return numbers.selectExpr(
         "if(part < 2, 'a', 'b') as subreddit",
@@ -29,7 +29,10 @@ def crowd(spark):
 def test_distinct_commenters_of_small_groups(spark, folder):
     statement = """
         SELECT subreddit, period, count(*), count(DISTINCT author)
-        FROM (SELECT *, unnest(['all', strftime(make_timestamp(created_utc * 1000000), '%Y-%m')]) AS period FROM thread_comments)
+        FROM (
+            SELECT *, unnest(['all', strftime(make_timestamp(created_utc * 1000000), '%Y-%m')]) AS period
+            FROM thread_comments
+        )
         WHERE author <> '[deleted]' GROUP BY ALL ORDER BY ALL
     """
     found, (_, exact) = rows(estimates.approx_distinct_commenters(spark, folder)), run_sql(statement, folder)
@@ -55,7 +58,8 @@ def test_score_quantiles_are_scores_of_about_the_right_rank(spark, folder):
 def test_overlap_of_every_two_watched_audiences(spark, folder):
     statement = """
         SELECT subreddit, list(author) FROM thread_comments
-        WHERE author <> '[deleted]' AND subreddit IN (SELECT entry FROM lookup_lists WHERE list_name = 'watched_subreddits')
+        WHERE author <> '[deleted]'
+          AND subreddit IN (SELECT entry FROM lookup_lists WHERE list_name = 'watched_subreddits')
         GROUP BY 1 ORDER BY 1
     """
     pairs = combinations(((name, set(authors)) for name, authors in run_sql(statement, folder)[1]), 2)
@@ -64,7 +68,9 @@ def test_overlap_of_every_two_watched_audiences(spark, folder):
 
 
 def test_overlap_of_large_audiences(crowd):
-    assert rows(sketches.audience_overlap(crowd, crowd.select("subreddit").distinct())) == [("a", "b", pytest.approx(1 / 3, abs=0.015))]
+    assert rows(sketches.audience_overlap(crowd, crowd.select("subreddit").distinct())) == [
+        ("a", "b", pytest.approx(1 / 3, abs=0.015))
+    ]
 
 
 def test_a_saved_url_summary_is_small_misses_nothing_and_seldom_errs(spark, tmp_path):

@@ -27,7 +27,18 @@ from threadscope.sources import csv_files, dumps, json_arrays, json_lines, text_
 from threadscope.sources.blocks import sample_blocks
 from threadscope.sources.remote import scan_remote_table
 
-AWKWARD_TEXTS = ['say "hi", \\', " outer ", "two\nlines", "crlf\r\nend", "lone\rreturn", "", None, "#1", "é🙂", "x" * 300_000]
+AWKWARD_TEXTS = [
+    'say "hi", \\',
+    " outer ",
+    "two\nlines",
+    "crlf\r\nend",
+    "lone\rreturn",
+    "",
+    None,
+    "#1",
+    "é🙂",
+    "x" * 300_000,
+]
 
 
 def test_long_window_dumps_of_several_frames_are_read_line_by_line(spark, tmp_path, monkeypatch):
@@ -35,7 +46,9 @@ def test_long_window_dumps_of_several_frames_are_read_line_by_line(spark, tmp_pa
     lines = ["é" * 200_000, "", "a\rb c", *map(str, range(300)), "no final newline"]
     data = "\n".join(lines).encode()
     (tmp_path / "RC 100%.zst").write_bytes(compress(data[:101]) + compress(data[101:]))
-    assert rows(dumps.scan_zst_dumps(spark, str(tmp_path))) == [("RC 100%.zst", no, line) for no, line in enumerate(lines, 1)]
+    assert rows(dumps.scan_zst_dumps(spark, str(tmp_path))) == [
+        ("RC 100%.zst", no, line) for no, line in enumerate(lines, 1)
+    ]
 
 
 def test_a_cut_off_dump_is_an_error(spark, tmp_path):
@@ -91,9 +104,10 @@ def test_a_cut_off_json_array_is_an_error(spark, tmp_path):
         json_arrays.scan_json_array(spark, str(tmp_path), ["a"]).collect()
 
 
-def test_listed_threads_are_appended_to_their_export(spark, tmp_path):
-    (tmp_path / "raw.json").write_text(json.dumps([{"id": "c", "link_id": "t3_p"}, {"id": "d", "link_id": "t3_q"}, {"id": "e"}]))
-    threads = frame(spark, [("p",), ("p",), ("",)], "thread string")
+def test_listed_threads_are_appended_to_their_export(spark, join_strategy, tmp_path):
+    raw = [{"id": "c", "link_id": "t3_p"}, {"id": "d", "link_id": "t3_q"}, {"id": "e"}, {"id": "f", "link_id": 12345}]
+    (tmp_path / "raw.json").write_text(json.dumps(raw))
+    threads = frame(spark, [("p",), ("p",), ("",), ("45",)], "thread string")
     for _ in range(2):
         extract_listed_threads(str(tmp_path / "raw.json"), threads, str(tmp_path / "export"))
     assert [(record["id"], record["link_id"]) for record in read_csv(tmp_path / "export")] == [("c", "t3_p")] * 2
@@ -142,7 +156,10 @@ def test_text_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "c.txt").write_text("last")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}):
         assert rows(text_files.scan_line_list(spark, str(tmp_path), "url")) == list(enumerate([*lines, "last"], 1))
-        assert rows(text_files.scan_text_dumps(spark, str(tmp_path)))[-2:] == [("a b.txt", 399, ""), ("c.txt", 1, "last")]
+        assert rows(text_files.scan_text_dumps(spark, str(tmp_path)))[-2:] == [
+            ("a b.txt", 399, ""),
+            ("c.txt", 1, "last"),
+        ]
 
 
 def test_a_block_sample_holds_whole_row_groups(spark, tmp_path):
@@ -156,11 +173,21 @@ def test_a_block_sample_holds_whole_row_groups(spark, tmp_path):
     assert rows(sample_blocks(spark, str(tmp_path), schema, percent=4)) == sample
 
 
+def test_a_block_sample_of_a_single_row_group_holds_runs_of_rows(spark, tmp_path):
+    schema = StructType.fromDDL("n bigint")
+    pyarrow.parquet.write_table(arrow_table(zip(range(120_000)), schema), tmp_path / "all.parquet")
+    sample = rows(sample_blocks(spark, str(tmp_path), schema, percent=10))
+    assert len(set(sample)) == 12_000 and len({n // 3_000 for n, _ in sample}) == 4
+    assert sum(weight for _, weight in sample) == 120_000
+
+
 def test_a_remote_table_is_read_in_key_ranges(spark, tmp_path):
     """The database is embedded in Spark's own process, so no server runs."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     written = [(None, "no key"), *((n * n - 50, f"é {n} ") for n in range(40))]
-    frame(spark, written, "id bigint, title string").coalesce(1).write.jdbc("jdbc:derby:memory:remote;create=true", "article")
+    frame(spark, written, "id bigint, title string").coalesce(1).write.jdbc(
+        "jdbc:derby:memory:remote;create=true", "article"
+    )
     remote = scan_remote_table(spark, "jdbc:derby:memory:remote", "article", '"id"', partitions=4)
     assert rows(remote) == written
     assert remote.select(F.spark_partition_id()).distinct().count() == 4

@@ -27,7 +27,8 @@ def deliveries(source: str, folder: Path, streamed: list[str], in_order: bool =
         if name in streamed:
             table = pyarrow.parquet.read_table(f"{source}/{name}.parquet")
             by_line = [("dump_file", "ascending"), ("line_no", "ascending")]
-            tables[name] = table.sort_by(by_line) if in_order else table.take(random.Random(5).sample(range(len(table)), len(table)))
+            at_random = random.Random(5).sample(range(len(table)), len(table))
+            tables[name] = table.sort_by(by_line) if in_order else table.take(at_random)
             (folder / f"{name}.parquet").mkdir()
         else:
             shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
@@ -62,7 +63,9 @@ def stop_once(monkeypatch, run, after_finishing: bool) -> None:
         (streams.stream_first_hour_comments, ["submissions", "thread_comments"]),
     ],
 )
-def test_any_order_of_arrival_and_any_stop_give_the_batch_answer(spark, data_dir, tmp_path, monkeypatch, plan, streamed):
+def test_any_order_of_arrival_and_any_stop_give_the_batch_answer(
+    spark, data_dir, tmp_path, monkeypatch, plan, streamed
+):
     output = str(tmp_path / "out")
     for part, folder in enumerate(deliveries(data_dir, tmp_path / "data", streamed)):
         stop_once(monkeypatch, lambda: plan(spark, folder, output=output), after_finishing=not part)
@@ -95,8 +98,10 @@ def test_a_late_comment_joins_two_bursts_across_a_snapshot(spark, tmp_path, monk
     monkeypatch.setattr(runner, "CHANGES_PER_SNAPSHOT", 2)
     seen = []
     for second in (0, 3_600, 1_800):
-        frame(spark, [comment(str(second), "p", created_utc=second)], schemas.COMMENT).write.parquet(str(tmp_path / "in"), "append")
-        result = track_bursts(spark.readStream.schema(schemas.COMMENT).parquet(str(tmp_path / "in")), str(tmp_path / "out"))
+        arrival = frame(spark, [comment(str(second), "p", created_utc=second)], schemas.COMMENT)
+        arrival.write.parquet(str(tmp_path / "in"), "append")
+        stream = spark.readStream.schema(schemas.COMMENT).parquet(str(tmp_path / "in"))
+        result = track_bursts(stream, str(tmp_path / "out"))
         seen.append(rows(result.read(), "start_utc", "end_utc", "n_comments"))
     assert seen[1:] == [[(0, 0, 1), (3_600, 3_600, 1)], [(0, 3_600, 3)]]
     assert len(result.log.holding("snapshots")) == 1

@@ -9,7 +9,9 @@ from threadscope.sources.tables import Tables
 
 def test_cutting_a_column_refreshes_what_derives_from_it(spark):
     articles = index_text(frame(spark, [article(1, "a.example/long", "labs leaked")], schemas.ARTICLE))
-    assert rows(upkeep.truncate_column(articles, "article_text", 7), "article_text", "text_lexemes") == [("labs le", " lab le ")]
+    assert rows(upkeep.truncate_column(articles, "article_text", 7), "article_text", "text_lexemes") == [
+        ("labs le", " lab le ")
+    ]
     assert column(upkeep.truncate_column(articles, "url_trimmed", 9), "url_hash") == [md5("a.example")]
     assert column(upkeep.truncate_column(articles, "url", 9), "url_hash") == [md5("a.example/long")]
     posts = frame(spark, [post("p", "a.example/long")], schemas.SUBMISSION)

@@ -49,6 +49,7 @@ def test_blocking_spares_subdomains_and_urls_without_a_domain(spark):
 
 def test_urls_can_be_looked_up_by_either_form(spark):
     schema = "url string, url_trimmed string"
-    listed, stored = frame(spark, [("http://a.com", "a.com")], schema), frame(spark, [("https://a.com", "a.com")], schema)
+    listed = frame(spark, [("http://a.com", "a.com")], schema)
+    stored = frame(spark, [("https://a.com", "a.com")], schema)
     assert unseen_urls(listed, stored).isEmpty()
     assert column(unseen_urls(listed, stored, on="url"), "url") == ["http://a.com"]

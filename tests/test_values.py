@@ -35,7 +35,12 @@ def test_numbers_that_json_lacks_are_malformed(spark):
 
 def test_json_types_and_strings(spark):
     value = values.parse_value(F.col("value"))
-    found = evaluate(spark, ["null", "true", "5", "5.5", "1e9", '"5"', "[]", "{}"], values.json_type(value), values.string_value(value))
+    found = evaluate(
+        spark,
+        ["null", "true", "5", "5.5", "1e9", '"5"', "[]", "{}"],
+        values.json_type(value),
+        values.string_value(value),
+    )
     assert [kind for kind, _ in found] == ["null", "boolean", "number", "number", "number", "string", "array", "object"]
     assert [text for _, text in found if text is not None] == ["5"]
 
@@ -58,7 +63,9 @@ def test_fractions_of_seconds_are_dropped_towards_the_past(spark):
 
 
 def test_absurd_epochs_share_two_month_folders(spark):
-    months = evaluate(spark, [-(2**60), 1_672_444_800, 2**60], dates.partition_month(F.col("value")), data_type="bigint")
+    months = evaluate(
+        spark, [-(2**60), 1_672_444_800, 2**60], dates.partition_month(F.col("value")), data_type="bigint"
+    )
     assert months == ["1970-01", "2022-12", "2100-01"]
 
 
@@ -68,6 +75,8 @@ def test_dump_month(spark):
 
 
 def test_ids(spark):
-    assert evaluate(spark, ["t3_abc", "T3_abc", "abc", "t3_"], ids.strip_kind_prefix(F.col("value"), "t3_")) == ["abc", None, None, ""]
+    assert evaluate(
+        spark, ["t3_abc", "T3_abc", "abc", "t3_"], ids.strip_kind_prefix(F.col("value"), "t3_")
+    ) == ["abc", None, None, ""]
     permalinks = ["/r/nocomments/comments/abc/t/c1/", "/user/x/comments/abc/", ""]
     assert evaluate(spark, permalinks, ids.permalink_thread_id(F.col("value"))) == ["abc", None, None]

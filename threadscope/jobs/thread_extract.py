@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.ids import drop_kind
-from threadscope.operators.joins import rows_for_keys
+from threadscope.operators.sizing import fits_broadcast
+from threadscope.operators.skew import salted_join
 from threadscope.schemas import COMMENT
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.files import Paths
@@ -23,6 +24,10 @@ def extract_listed_threads(
     """Append the comments of each listed ``thread`` in JSON array files to a CSV export, as text, and return them."""
     comments = scan_json_array(threads.sparkSession, paths, keys, string_key="link_id")
     comments = comments.withColumn("thread", drop_kind(F.col("link_id")))
-    listed = materialize(rows_for_keys(comments, threads.where("thread != ''"), "thread").drop("thread"))
+    threads = threads.select("thread").where("thread != ''")
+    if not fits_broadcast(threads):
+        # The join then first searches the comments for crowded threads, which must not parse the files again.
+        comments = materialize(comments)
+    listed = materialize(salted_join(comments, threads, "thread", keys, "left_semi").drop("thread"))
     sink_csv(listed, export, append=True)
     return listed

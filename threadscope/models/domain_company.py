@@ -1,10 +1,13 @@
 """Judging a domain by the company it keeps: where and by whom it is posted, and with what response."""
 
+from functools import partial
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.models.labels import fit_classifier, with_label, with_probability
+from threadscope.operators.skew import salted_join
 from threadscope.operators.url_lists import link_posts
 from threadscope.workspace import materialize, materialize_measured, run_together
 
@@ -16,7 +19,7 @@ _CONTEXTS = ("subreddit", "author")
 
 
 def score_domains(submissions: DataFrame, domain_labels: DataFrame, min_links: int = MIN_LINKS) -> DataFrame:
-    """Every domain with enough links, with its ``label``, ``split`` and the ``probability`` that it should be flagged."""
+    """Every domain with enough links, with its ``label``, ``split`` and the ``probability`` of being flagged."""
     links = link_posts(submissions).where(F.col("domain") != "")
     domains = links.groupBy("domain").agg(
         F.count("*").alias("n_links"),
@@ -28,7 +31,7 @@ def score_domains(submissions: DataFrame, domain_labels: DataFrame, min_links: i
     surprises = domains.select("domain", (known_label - (overall["flagged_share"] or 0.0)).alias("surprise"))
 
     rows = domains.where(F.col("n_links") >= min_links)
-    for lean in run_together(links.sparkSession, *(lambda by=by: _lean(links, surprises, by) for by in _CONTEXTS)):
+    for lean in run_together(links.sparkSession, *(partial(_lean, links, surprises, name) for name in _CONTEXTS)):
         rows = rows.join(lean, "domain")
     rows = materialize(rows)
     features = VectorAssembler(inputCols=[*_CONTEXTS, "log_score", "log_comments"], outputCol="features")
@@ -41,8 +44,11 @@ def _lean(links: DataFrame, surprises: DataFrame, context: str) -> DataFrame:
 
     A domain's own links are left out, or its label would leak into its features.
     """
-    counts = links.groupBy("domain", context).agg(F.count("*").alias("n")).join(surprises, "domain")
-    votes = materialize(counts.selectExpr("*", "if(surprise is null, 0, n) as own_n", "coalesce(n * surprise, 0) as own_sum"))
-    totals = materialize(votes.groupBy(context).agg(F.sum("own_n").alias("all_n"), F.sum("own_sum").alias("all_sum")))
+    counts = links.groupBy("domain", context).agg(F.count("*").alias("n"))
+    counts = salted_join(counts, surprises, "domain", context)
+    own_votes = ("if(surprise is null, 0, n) as own_n", "coalesce(n * surprise, 0) as own_sum")
+    votes = materialize(counts.selectExpr("*", *own_votes))
+    polls = materialize(votes.groupBy(context).agg(F.sum("own_n").alias("all_n"), F.sum("own_sum").alias("all_sum")))
     lean = (F.col("all_sum") - F.col("own_sum")) / (F.col("all_n") - F.col("own_n") + _PRIOR_LINKS)
-    return votes.join(totals, context).groupBy("domain").agg((F.sum(F.col("n") * lean) / F.sum("n")).alias(context))
+    domains = salted_join(votes, polls, context, "domain").groupBy("domain")
+    return domains.agg((F.sum(F.col("n") * lean) / F.sum("n")).alias(context))

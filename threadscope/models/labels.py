@@ -40,13 +40,15 @@ def fit_classifier(rows: DataFrame, features: Sequence[Transformer], standardize
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the model's ``probability`` of label 1."""
     scored = model.transform(rows)
-    probability = vector_to_array(F.col("probabilities"))[1] if "probabilities" in scored.columns else F.col("probability")
-    return scored.select(*rows.columns, probability.alias("probability"))
+    if "probabilities" in scored.columns:
+        scored = scored.withColumn("probability", vector_to_array(F.col("probabilities"))[1])
+    return scored.select(*rows.columns, "probability")
 
 
 def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     """The size of the test split and its area under the ROC curve, which needs both classes."""
     test = scored.where(F.col("split") == "test")
     n_rows, n_flagged = test.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(test) if 0 < n_flagged < n_rows else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(test) if 0 < n_flagged < n_rows else None
     return {"n_test": n_rows, "n_test_flagged": n_flagged, "area_under_roc": area}

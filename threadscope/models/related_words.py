@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadscope.functions.text import Phrase, content_stems, lexemes
+from threadscope.functions.text import Phrase, candidate_passages, content_stems, lexemes
 from threadscope.operators.columns import literal_array
 from threadscope.workspace import materialize, materialize_measured
 
@@ -24,20 +24,39 @@ _SMOOTHING = 0.75
 
 
 def related_words(texts: DataFrame, terms: Sequence[str], stop_words: frozenset[str], n: int = 20) -> DataFrame:
-    """For each one-word ``term``, the ``n`` most similar stems in the ``text`` column: ``word``, ``similarity``, ``rank``."""
-    spellings = {stems[0]: term for term in terms if len(stems := Phrase.of(term, stop_words).stems) == 1}
-    weights = _neighbour_weights(texts, stop_words)
-    wanted = weights.where(F.col("word").isin(list(spellings))).toDF("stem", "neighbour", "term_weight")
-    overlaps = weights.join(materialize(wanted), "neighbour").where(F.col("word") != F.col("stem"))
-    products = overlaps.groupBy("stem", "word").agg(F.sum(F.col("weight") * F.col("term_weight")).alias("product"))
-    lengths = weights.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    cosines = products.join(lengths, "word").join(lengths.toDF("stem", "term_length"), "stem")
-
-    term = F.map_from_arrays(literal_array(spellings), literal_array(spellings.values()))[F.col("stem")]
-    similarity = F.col("product") / F.col("length") / F.col("term_length")
-    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("similarity"), "word"))
-    ranked = cosines.select(term.alias("term"), "word", similarity.alias("similarity")).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= n)
+    """For each one-word ``term``, the ``n`` most similar stems in the column ``text``, by ``similarity`` and ``rank``.
+
+    ``word`` is the stem, and ``spelling`` its most frequent form, which can be used as a search term.
+    """
+    analyzed = {term: Phrase.of(term, stop_words).stems for term in terms}
+    term_of_stem = {stems[0]: term for term, stems in analyzed.items() if len(stems) == 1}
+    similar = _similarities(_neighbour_weights(texts, stop_words), list(term_of_stem))
+
+    term = F.map_from_arrays(literal_array(term_of_stem), literal_array(term_of_stem.values()))[F.col("stem")]
+    rank = F.row_number().over(Window.partitionBy("stem").orderBy(F.desc("similarity"), "word"))
+    ranked = similar.select(term.alias("term"), "word", "similarity", rank.alias("rank"))
+    best, found = materialize_measured(ranked.where(F.col("rank") <= n), stems=F.collect_set("word"))
+    spelled = best.join(usual_spellings(texts, found["stems"], stop_words), "word", "left")
+    return spelled.select("term", "word", F.coalesce("spelling", "word").alias("spelling"), "similarity", "rank")
+
+
+def usual_spellings(texts: DataFrame, stems: Sequence[str], stop_words: frozenset[str]) -> DataFrame:
+    """The most frequent lower-case ``spelling`` of each of a few stems (``word``)."""
+    candidates = candidate_passages(F.col("text"), [Phrase((item,)) for item in stems])
+    counts = texts.select(F.explode_outer(candidates).alias("spelling")).groupBy("spelling").count()
+    forms = counts.groupBy(F.trim(lexemes(F.col("spelling"), stop_words)), F.lower("spelling")).sum("count")
+    most_frequent = F.expr("min(struct(-n, spelling)).spelling as spelling")
+    return forms.toDF("word", "spelling", "n").groupBy("word").agg(most_frequent)
+
+
+def _similarities(weights: DataFrame, stems: Sequence[str]) -> DataFrame:
+    """The cosine between the neighbour weights of each given ``stem`` and of every other ``word``."""
+    lengths = weights.groupBy("word").agg(F.expr("sqrt(sum(weight * weight)) as length"))
+    wanted = weights.join(lengths, "word").where(F.col("word").isin(stems))
+    wanted = materialize(wanted.selectExpr("word as stem", "neighbour", "weight / length as unit_weight"))
+    overlaps = weights.join(wanted, "neighbour").where("word != stem")
+    products = overlaps.groupBy("stem", "word").agg(F.expr("sum(weight * unit_weight) as product"))
+    return products.join(lengths, "word").selectExpr("stem", "word", "product / length as similarity")
 
 
 def _neighbour_weights(texts: DataFrame, stop_words: frozenset[str]) -> DataFrame:

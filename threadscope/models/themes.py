@@ -1,5 +1,6 @@
 """Finding the themes of the corpus without any search terms, by latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.text import content_stems, lexemes
 from threadscope.operators.columns import literal_array
+from threadscope.operators.sampling import DEFAULT_SEED
+from threadscope.operators.sizing import spread_out
 from threadscope.workspace import materialize_counted
 
 VOCABULARY_SIZE = 10_000
@@ -17,23 +20,26 @@ WORDS_PER_THEME = 8
 # A word that more than this share of the articles use tells no themes apart.
 _MAX_ARTICLE_SHARE = 0.5
 
-# The online optimiser takes this many steps, each learning from a fresh draw of about this many articles.
-_STEPS, _ARTICLES_PER_STEP = 20, 2_000
+# The online optimiser takes this many steps. Each learns from a fresh draw of at least this many articles, and from
+# so many that the draws add up to the size of the corpus.
+_STEPS, _MIN_ARTICLES_PER_STEP = 20, 2_000
 
 
 def article_stems(articles: DataFrame, stop_words: frozenset[str]) -> tuple[DataFrame, int]:
     """Each article's ``id`` and the ``stems`` of its title and whole text, and the number of articles."""
-    text = F.concat_ws(" ", "article_title", "article_text")
-    corpus, n_articles = materialize_counted(articles.select("id", content_stems(lexemes(text, stop_words)).alias("stems")))
+    stems = content_stems(lexemes(F.concat_ws(" ", "article_title", "article_text"), stop_words))
+    corpus, n_articles = materialize_counted(spread_out(articles).select("id", stems.alias("stems")))
     # Inference costs far more per byte than a scan does, so a corpus too small to be split is spread by hand.
-    cores = articles.sparkSession.sparkContext.defaultParallelism
-    return corpus.repartition(cores, "id") if n_articles < cores * _ARTICLES_PER_STEP else corpus, n_articles
+    n_cores = articles.sparkSession.sparkContext.defaultParallelism
+    if n_articles < n_cores * _MIN_ARTICLES_PER_STEP:
+        corpus = corpus.repartition(n_cores, "id")
+    return corpus, n_articles
 
 
-def fit_themes(corpus: DataFrame, n_articles: int, n_themes: int, seed: int = 123) -> PipelineModel | None:
+def fit_themes(corpus: DataFrame, n_articles: int, n_themes: int, seed: int = DEFAULT_SEED) -> PipelineModel | None:
     """Fit the themes of a table of ``stems``; None if the corpus has no telling words at all."""
-    spread = corpus.select(F.explode(F.array_distinct("stems")).alias("stem")).groupBy("stem").count()
-    telling = spread.where(F.col("count") <= max(_MAX_ARTICLE_SHARE * n_articles, 1))
+    usage = corpus.select(F.explode(F.array_distinct("stems")).alias("stem")).groupBy("stem").count()
+    telling = usage.where(F.col("count") <= max(_MAX_ARTICLE_SHARE * n_articles, 1))
     vocabulary = [row.stem for row in telling.orderBy(F.desc("count"), "stem").take(VOCABULARY_SIZE)]
     if not vocabulary:
         return None
@@ -41,7 +47,7 @@ def fit_themes(corpus: DataFrame, n_articles: int, n_themes: int, seed: int = 12
     lda = LDA(
         k=n_themes,
         maxIter=_STEPS,
-        subsamplingRate=min(_ARTICLES_PER_STEP / n_articles, 1.0),
+        subsamplingRate=min(max(_MIN_ARTICLES_PER_STEP / n_articles, 1 / _STEPS), 1.0),
         learningOffset=1.0,
         seed=seed,
         topicDistributionCol="mix",
@@ -49,15 +55,23 @@ def fit_themes(corpus: DataFrame, n_articles: int, n_themes: int, seed: int = 12
     return PipelineModel([counter, lda.fit(counter.transform(corpus))])
 
 
+def theme_words(model: PipelineModel) -> list[str]:
+    """For each theme, the stems that are both frequent in it and much rarer in the others."""
+    counter, lda = model.stages
+    weights = lda.topicsMatrix().toArray()
+    in_theme = weights / weights.sum(axis=0)
+    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+    best_first = np.argsort(-in_theme * np.log(in_theme / overall), axis=0)
+    vocabulary = np.array(counter.vocabulary, dtype=object)
+    return [" ".join(vocabulary[indices[:WORDS_PER_THEME]]) for indices in best_first.T]
+
+
 def theme_mixes(corpus: DataFrame, model: PipelineModel | None) -> DataFrame:
     """One row per article and ``theme`` with its ``share`` and ``theme_words``. An article's shares sum to 1."""
     if model is None:
         return corpus.selectExpr("id", "0 as theme", "1d as share", "'' as theme_words")
-    counter, lda = model.stages
-    vocabulary = counter.vocabulary
-    themes = sorted(lda.describeTopics(WORDS_PER_THEME).collect())
-    names = literal_array(" ".join(vocabulary[index] for index in theme.termIndices) for theme in themes)
+    words = theme_words(model)
     mixes = model.transform(corpus).select("id", vector_to_array(F.col("mix")).alias("mix"))
-    shares = mixes.select("id", (F.array_max("mix") > 0).alias("has_words"), F.posexplode_outer("mix").alias("theme", "share"))
-    share = F.when(F.col("has_words"), F.col("share")).otherwise(1 / len(themes))
-    return shares.select("id", "theme", share.alias("share"), names[F.col("theme")].alias("theme_words"))
+    shares = mixes.selectExpr("id", "array_max(mix) > 0 as has_words", "posexplode_outer(mix) as (theme, share)")
+    share = F.when(F.col("has_words"), F.col("share")).otherwise(1 / len(words))
+    return shares.select("id", "theme", share.alias("share"), literal_array(words)[F.col("theme")].alias("theme_words"))

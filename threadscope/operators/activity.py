@@ -9,6 +9,7 @@ from threadscope.operators.columns import totals
 from threadscope.sources.json_lines import allow_repeated_keys
 
 BURST_GAP_SECONDS = 1_800
+_SLOTS_PER_STRETCH = 512
 
 
 def daily_score(submissions: DataFrame, *keys: str) -> DataFrame:
@@ -28,28 +29,43 @@ def score_moving_average(submissions: DataFrame, n: int = 7) -> DataFrame:
 
 
 def as_bursts(comments: DataFrame) -> DataFrame:
-    """Each comment as a burst of its own, ready for :func:`merge_bursts`."""
+    """Each comment as a burst of its own, ready for :func:`merge_slots`."""
     return comments.selectExpr(
         "link_id", "created_utc as start_utc", "created_utc as end_utc", "1L as n_comments", "bigint(score) as score"
     )
 
 
-def merge_bursts(bursts: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Merge a thread's bursts wherever at most ``gap`` seconds of silence lie between them.
+def merge_slots(bursts: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Merge a thread's single comments, or earlier results of this, within each slot of ``gap`` seconds.
 
-    Bursts that start in the same slot of ``gap`` seconds always merge, and an aggregate does that before any shuffle.
-    So the window that follows sees at most one row per slot of a thread's life, however many comments the thread has.
+    As a plain aggregate this may be repeated over any mix of its own results, and it shrinks before any shuffle.
     """
+    return _merged(bursts.withColumn("_slot", F.floor(F.col("start_utc") / gap)), "_slot")
 
-    def merged(rows: DataFrame, group: Column) -> DataFrame:
-        spans = F.min("start_utc").alias("start_utc"), F.max("end_utc").alias("end_utc")
-        groups = rows.withColumn("_group", group).groupBy("link_id", "_group")
-        return groups.agg(*spans, *totals("n_comments", "score")).drop("_group")
 
-    in_order = Window.partitionBy("link_id").orderBy("start_utc")
-    silence = F.col("start_utc") - F.max("end_utc").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    slots = merged(bursts, F.floor(F.col("start_utc") / gap)).withColumn("_opens", silence > gap)
-    return merged(slots, F.count_if("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+def merge_bursts(slots: DataFrame, gap: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Merge the results of :func:`merge_slots` wherever at most ``gap`` seconds of silence lie between them.
+
+    A long thread is never handled in one piece. Its slots are first merged within stretches of time, and only the
+    bursts that touch the edge of their stretch then meet those of the other stretches.
+    """
+    span = gap * _SLOTS_PER_STRETCH
+    stretch = F.floor(F.col("start_utc") / span)
+    is_inside = F.floor((F.col("start_utc") - gap) / span) == F.floor((F.col("end_utc") + gap) / span)
+    return _merge_within(_merge_within(slots, stretch, gap), F.when(is_inside, stretch), gap)
+
+
+def _merge_within(bursts: DataFrame, part: Column, gap: int) -> DataFrame:
+    in_order = Window.partitionBy("link_id", "_part").orderBy("start_utc")
+    opens_burst = F.col("start_utc") - F.lag("end_utc").over(in_order) > gap
+    marked = bursts.withColumn("_part", part).withColumn("_opens", opens_burst)
+    number = F.count_if("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return _merged(marked.withColumn("_burst", number), "_part", "_burst")
+
+
+def _merged(bursts: DataFrame, *group: str) -> DataFrame:
+    spans = F.min("start_utc").alias("start_utc"), F.max("end_utc").alias("end_utc")
+    return bursts.groupBy("link_id", *group).agg(*spans, *totals("n_comments", "score")).drop(*group)
 
 
 def award_totals(items: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.ranking import with_position
+from threadscope.operators.skew import salted_join
 from threadscope.operators.trees import find_roots
 from threadscope.schemas import DELETED_AUTHOR
 from threadscope.workspace import materialize
@@ -37,7 +38,9 @@ def nearest_communities(members: DataFrame, block_size: int = BLOCK_SIZE) -> Dat
     places = with_position(sizes, [F.desc("size"), "subreddit"], start=0).selectExpr(
         "subreddit", "size", f"int(position div {block_size:d}) as block", f"int(position % {block_size:d}) as slot"
     )
-    strips = members.join(places, "subreddit").groupBy("author", "block").agg(F.collect_list("slot").alias("slots"))
+    places = materialize(places)
+    placed = salted_join(members, places, "subreddit", "author")
+    strips = placed.groupBy("author", "block").agg(F.collect_list("slot").alias("slots"))
     shared = _shared_authors(materialize(strips), block_size)
 
     rosters = places.groupBy(F.col("block").alias("other_block")).agg(

@@ -16,8 +16,8 @@ from threadscope.workspace import materialize, materialize_counted, release
 # The most contested claims that one task settles one after the other.
 SEQUENTIAL_CLAIMS = 200_000
 
-# How a row stands: none of its keys clashes, one repeats among the incoming rows, or one is stored already.
-_FREE, _CONTESTED, _TAKEN = 0, 1, 2
+# How a key value clashes: it repeats among the incoming rows or, worse, it is stored already.
+_CONTESTED, _TAKEN = 1, 2
 
 
 def dedup_keep_first(df: DataFrame, key: str, order: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -56,20 +56,23 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[st
     clashes, n_clashes = materialize_counted(union_datasets(*(_clashes(existing, incoming, key) for key in keys)))
     if not n_clashes:
         return incoming
-    marked = incoming.withColumn("_standing", F.lit(_FREE))
-    for key in keys:
-        marked = salted_join(marked, clashes.select(key, "_clash"), key, order, "left")
-        marked = marked.withColumn("_standing", F.greatest("_standing", "_clash")).drop("_clash")
+    marked, marks = incoming, {key: f"_{key}_clash" for key in keys}
+    for key, mark in marks.items():
+        marked = salted_join(marked, clashes.select(key, F.col("_clash").alias(mark)), key, order, "left")
+    worst_clash = F.array_max(F.array(*marks.values()))
+    free = marked.where(worst_clash.isNull()).select(incoming.columns)
 
-    free = marked.where(F.col("_standing") == _FREE).drop("_standing")
-    contested = marked.where(F.col("_standing") == _CONTESTED).drop("_standing")
+    # Of the rows that contest exactly the same values only the earliest can win, which disposes of any crowd of copies.
+    columns = claim_columns(keys, order)
+    stakes = F.struct(*(F.when(F.col(mark).isNotNull(), F.col(key)) for key, mark in marks.items()))
+    contested = marked.where(worst_clash == _CONTESTED).select(*incoming.columns, stakes.alias("_stakes"))
+    rivals = dedup_keep_first(contested, "_stakes", columns).drop("_stakes")
     if len(keys) == 1:
-        return free.unionByName(dedup_keep_first(contested, keys[0], order))
+        return free.unionByName(rivals)
 
-    columns = claim_columns(keys, order)
-    contested, n_contested = materialize_counted(contested.dropDuplicates(columns))
-    winners = _settle(contested.select(columns), n_contested, keys)
-    return free.unionByName(winners if contested.columns == columns else contested.join(winners, columns, "left_semi"))
+    rivals, n_rivals = materialize_counted(rivals)
+    winners = _settle(rivals.select(columns), n_rivals, keys)
+    return free.unionByName(winners if rivals.columns == columns else rivals.join(winners, columns, "left_semi"))
 
 
 def winning_claims(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

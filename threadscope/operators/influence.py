@@ -15,7 +15,7 @@ from threadscope.workspace import checkpoint, materialize, materialize_counted,
 # The ranks of up to this many nodes, two numbers each, are sent to every task. Beyond that they are shuffled.
 MAX_BROADCAST_NODES = 1_000_000
 
-_MIN_LINKS_PER_TASK = 100_000
+_MIN_LINKS_PER_TASK = 20_000
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

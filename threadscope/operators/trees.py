@@ -2,8 +2,7 @@
 
 Every node points at an ancestor, and each pass replaces that pointer with the one found there. That multiplies how far
 up the node looks, so a chain of depth d takes about log(d) passes, and only the nodes that are deep enough take part
-in the next one. No tree is ever gathered in one task and no list of all ancestors is built. The joins are plain ones
-between whole shuffles, which adaptive execution splits if one node has very many children.
+in the next one. No tree is ever gathered in one task, and the children of a crowded node are spread over many.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 
 from threadscope.operators.columns import union_datasets
 from threadscope.operators.sizing import fits_broadcast
-from threadscope.workspace import materialize_counted, materialize_measured
+from threadscope.operators.skew import salted_join
+from threadscope.workspace import materialize, materialize_counted, materialize_measured
 
 # Jumps per pass once the pointers are few enough to be broadcast, when a further jump costs no shuffle.
 _BROADCAST_JUMPS = 5
@@ -76,18 +76,25 @@ def _climb(level: DataFrame) -> DataFrame:
     but this pass's output.
     """
     targets = level.toDF("target", "target_up", "target_steps", "target_done")
-    moves = ["not done"] * _jumps_per_pass(level) + ["not done and coalesce(target_done, true)"]
+    n_jumps = _jumps_per_pass(targets)
     nodes = level.where("not done")
-    for move in moves:
-        # A node that is done looks at itself, because all looking at their roots would crowd the large threads.
-        looking = nodes.selectExpr("*", "if(done, id, up) as target").join(targets, "target", "left")
-        nodes = looking.selectExpr(
-            "id",
-            f"if({move}, target_up, up) as up",
-            f"if({move}, steps + target_steps, steps) as steps",
-            "done or coalesce(target_done, true) as done",
-        )
-    return nodes
+    for _ in range(n_jumps):
+        nodes = _jump(nodes, targets, "not done")
+    if n_jumps == 1:
+        # The last jump first searches these nodes for crowded targets, which would otherwise repeat the shuffle.
+        nodes = materialize(nodes)
+    return _jump(nodes, targets, "not done and coalesce(target_done, true)")
+
+
+def _jump(nodes: DataFrame, targets: DataFrame, condition: str) -> DataFrame:
+    # A node that is done looks at itself, because all looking at their roots would crowd the large threads.
+    looking = salted_join(nodes.selectExpr("*", "if(done, id, up) as target"), targets, "target", "id", "left")
+    return looking.selectExpr(
+        "id",
+        f"if({condition}, target_up, up) as up",
+        f"if({condition}, steps + target_steps, steps) as steps",
+        "done or coalesce(target_done, true) as done",
+    )
 
 
 def _hand_up(climbing: DataFrame, reach: int, n_jumps: int) -> DataFrame:
@@ -95,7 +102,7 @@ def _hand_up(climbing: DataFrame, reach: int, n_jumps: int) -> DataFrame:
     nodes = climbing.withColumnRenamed("up", "up_1")
     for n in range(1, n_jumps + 1):
         onward = climbing.selectExpr("id as target", f"up as up_{n + 1}")
-        nodes = nodes.selectExpr("*", f"up_{n} as target").join(onward, "target", "left").drop("target")
+        nodes = salted_join(nodes.selectExpr("*", f"up_{n} as target"), onward, "target", "id", "left").drop("target")
 
     kept = f"id, up_{n_jumps + 1}, score, n_children, n_descendants, descendant_score, height"
     handed = (
@@ -118,7 +125,7 @@ def _on_cycles(pointers: DataFrame, n_nodes: int) -> DataFrame:
     n_before = None
     while n_nodes != n_before:
         targets = pointers.join(pointers.selectExpr("up as id").distinct(), "id", "left_semi").select("id", "up")
-        doubled = targets.join(pointers.selectExpr("id as up", "up as next_up"), "up").selectExpr("id", "next_up as up")
+        doubled = salted_join(targets, pointers.selectExpr("id as up", "up as next_up"), "up", "id")
         n_before = n_nodes
-        pointers, n_nodes = materialize_counted(doubled)
+        pointers, n_nodes = materialize_counted(doubled.selectExpr("id", "next_up as up"))
     return pointers

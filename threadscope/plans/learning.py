@@ -12,6 +12,7 @@ from threadscope.models.domain_company import score_domains
 from threadscope.models.labels import held_out_quality, with_label, with_probability
 from threadscope.models.related_words import related_words
 from threadscope.operators.coverage import USABLE_TEXT_CHARS
+from threadscope.operators.sizing import spread_out
 from threadscope.plans.study import PANDEMIC
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.reports import write_report
@@ -24,7 +25,8 @@ def classify_flagged_articles(spark: SparkSession, data_dir: str, output: str |
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output, "article-classifier")
     usable = tables.articles.where(F.length("article_text") >= USABLE_TEXT_CHARS)
-    articles = with_label(usable.select("id", "domain", "article_title", "article_text"), tables.read("domain_labels"))
+    usable = spread_out(usable).select("id", "domain", "article_title", "article_text")
+    articles = with_label(usable, tables.read("domain_labels"))
     model = fit_article_classifier(articles)
     scores = with_probability(articles, model).select("id", "label", "split", "probability")
     scores, _ = run_together(spark, lambda: materialize(scores), lambda: model.save(f"{output}/model"))
@@ -72,4 +74,4 @@ def related_search_terms(
     """Learn from articles and comments which words are used like the search terms, to widen a topic search."""
     tables = Tables(spark, data_dir)
     texts = tables.articles.select("article_text").union(tables.comments.select("body")).toDF("text")
-    return related_words(texts, terms, tables.stop_words(), n)
+    return related_words(spread_out(texts), terms, tables.stop_words(), n)

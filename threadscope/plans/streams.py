@@ -40,7 +40,9 @@ def stream_daily_score(spark: SparkSession, data_dir: str, output: str | None =
 def stream_flagged_ratio(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each community and month in which flagged domains take too much of the score."""
     tables = Tables(spark, data_dir)
-    arrivals, flagged = tables.stream("submissions", batch_bytes(spark)), tables.lookup_list("flagged_domains", "domain")
+    arrivals, flagged = tables.stream("submissions", batch_bytes(spark)), tables.lookup_list(
+        "flagged_domains", "domain"
+    )
     return posts.track_flagged_ratio(arrivals, flagged, output_folder(spark, output, "flagged-alerts")).read()
 
 

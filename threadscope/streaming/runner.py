@@ -58,15 +58,18 @@ def consume(
 class ResultTable:
     """A stored result that is current after every batch, although a batch writes only its own changes.
 
-    ``merge`` folds any mix of changes and earlier results, each row marked with its ``load``, into the result.
+    ``merge`` folds any mix of changes and earlier results, each row marked with its ``load``, into one row per key.
+    ``finish`` turns those rows into what a reader sees.
     """
 
     log: LoadLog
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self) -> DataFrame:
-        return self.merge(self._unmerged()[0]).select(self.schema.names)
+        rows, _ = self._unmerged()
+        return self.finish(self.merge(rows).select(self.schema.names))
 
     def add(self, changes: DataFrame, load: Load) -> None:
         written = load.write("changes", changes.select(self.schema.names))

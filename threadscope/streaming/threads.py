@@ -4,12 +4,14 @@ There are far too many threads to hold in streaming state for ever. Each batch i
 that can be merged in any order, and those are stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadscope.functions.dates import epoch_to_day
-from threadscope.operators.activity import BURST_GAP_SECONDS, as_bursts, merge_bursts
+from threadscope.operators.activity import BURST_GAP_SECONDS, as_bursts, merge_bursts, merge_slots
 from threadscope.operators.columns import totals, union_datasets
 from threadscope.operators.joins import comments_for_submissions
 from threadscope.operators.sizing import compacted
@@ -32,8 +34,9 @@ def track_bursts(
 ) -> ResultTable:
     """Keep every thread's bursts of comments current in ``folder``. A late comment may join two bursts into one."""
     singles = as_bursts(comments)
-    result = ResultTable(LoadLog(comments.sparkSession, folder), singles.schema, lambda rows: merge_bursts(rows, gap))
-    consume(singles, result.log, lambda batch, load: result.add(merge_bursts(batch, gap), load), every=every)
+    merge, finish = partial(merge_slots, gap=gap), partial(merge_bursts, gap=gap)
+    result = ResultTable(LoadLog(comments.sparkSession, folder), singles.schema, merge, finish)
+    consume(singles, result.log, lambda batch, load: result.add(merge(batch), load), every=every)
     return result
 
 
