@@ -1,7 +1,9 @@
 """The properties on which running at scale depends."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,16 @@ def test_intermediate_tables_go_to_the_shared_folder_and_only_they_can_be_releas
     assert given.count() == 6
 
 
+def test_a_scope_releases_what_was_written_in_it_by_any_thread_and_nothing_else(spark):
+    before = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope():
+        [inside] = workspace.run_together(spark, lambda: workspace.materialize(before))
+        files = [Path(urlparse(location).path) for location in inside.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert before.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

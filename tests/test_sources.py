@@ -51,6 +51,14 @@ def test_long_window_dumps_of_several_frames_are_read_line_by_line(spark, tmp_pa
     ]
 
 
+def test_lines_keep_their_numbers_across_blocks_and_bad_bytes_are_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dumps, "_BLOCK_BYTES", 2)
+    pieces = [b"a\n", b"\n\n", b"b", b"c\nd\xff\n", b"\n"]
+    (tmp_path / "f.zst").write_bytes(b"".join(map(compress, pieces)))
+    expected = list(enumerate(["a", "", "", "bc", "d\N{REPLACEMENT CHARACTER}", ""], 1))
+    assert rows(dumps.scan_zst_dumps(spark, str(tmp_path)), "line_no", "line") == expected
+
+
 def test_a_cut_off_dump_is_an_error(spark, tmp_path):
     (tmp_path / "cut.zst").write_bytes(compress(b"line\n" * 1_000)[:-4])
     with pytest.raises(PySparkException, match="cut.zst ends in the middle"):

@@ -13,6 +13,7 @@ from threadscope.operators.flagged import (
     split_extracts,
     top_subreddits,
 )
+from threadscope.operators.sizing import compacted
 from threadscope.schemas import DOMAIN_LABEL, SUBMISSION_RECORD
 from threadscope.sources.csv_files import scan_csv, scan_csv_by_name, sink_csv
 from threadscope.sources.text_files import sink_line_list
@@ -47,7 +48,7 @@ def discover_flagged_domains(
     extended = extend_domain_labels(labels, candidates)
     run_together(
         spark,
-        lambda: sink_csv(links, f"{output}/links"),
+        lambda: sink_csv(compacted(links), f"{output}/links"),
         lambda: sink_csv(ratios.orderBy(F.desc("misinfo_ratio"), "subreddit"), f"{output}/ratios"),
         lambda: sink_line_list(candidates.orderBy(F.desc("score"), "domain"), "domain", f"{output}/candidates"),
         lambda: sink_csv(extended.select(DOMAIN_LABEL.names), f"{output}/labels"),

@@ -24,7 +24,7 @@ from threadscope.sources.csv_files import scan_numbered_csv
 from threadscope.sources.dumps import scan_dump_range
 from threadscope.sources.loads import Load
 from threadscope.sources.store import StoredTable
-from threadscope.workspace import materialize, release, run_together
+from threadscope.workspace import materialize, release, run_together, scratch_scope
 
 # A stop loses the unfinished load, but every load reads the stored keys once. So a file of this many lines is a load
 # of its own while smaller files share one, and a very long backlog is cut into about this many loads.
@@ -114,7 +114,6 @@ def load_records(
         F.expr("count_if(not is_valid) as n_invalid"),
     )
     load.write("progress", counts)
-    release(records)
 
 
 def _import_files(
@@ -135,7 +134,7 @@ def _import_files(
     pending = {name: n_lines for name, n_lines, is_done in listing if not is_done}
     loads = []
     for files in _in_loads(pending, max(lines_per_load, sum(pending.values()) // LOADS_PER_BACKLOG)):
-        with table.log.load("import") as load:
+        with scratch_scope(), table.log.load("import") as load:
             load_records(clean(spread_out(rows.where(file_name.isin(files)))), origin, table, load, strict, files)
         loads.append(load.name)
     return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, origin)))

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadscope.functions.text import Phrase, candidate_passages, content_stems, lexemes
-from threadscope.operators.columns import literal_array
+from threadscope.functions.text import WORD_CHAR, Phrase, content_stems, lexemes
+from threadscope.operators.columns import literal_array, totals
 from threadscope.workspace import materialize, materialize_measured
 
 # Words at most this far apart, stop words aside, are near each other.
@@ -35,18 +35,17 @@ def related_words(texts: DataFrame, terms: Sequence[str], stop_words: frozenset[
     term = F.map_from_arrays(literal_array(term_of_stem), literal_array(term_of_stem.values()))[F.col("stem")]
     rank = F.row_number().over(Window.partitionBy("stem").orderBy(F.desc("similarity"), "word"))
     ranked = similar.select(term.alias("term"), "word", "similarity", rank.alias("rank"))
-    best, found = materialize_measured(ranked.where(F.col("rank") <= n), stems=F.collect_set("word"))
-    spelled = best.join(usual_spellings(texts, found["stems"], stop_words), "word", "left")
+    spelled = ranked.where(F.col("rank") <= n).join(usual_spellings(texts, stop_words), "word", "left")
     return spelled.select("term", "word", F.coalesce("spelling", "word").alias("spelling"), "similarity", "rank")
 
 
-def usual_spellings(texts: DataFrame, stems: Sequence[str], stop_words: frozenset[str]) -> DataFrame:
-    """The most frequent lower-case ``spelling`` of each of a few stems (``word``)."""
-    candidates = candidate_passages(F.col("text"), [Phrase((item,)) for item in stems])
-    counts = texts.select(F.explode_outer(candidates).alias("spelling")).groupBy("spelling").count()
-    forms = counts.groupBy(F.trim(lexemes(F.col("spelling"), stop_words)), F.lower("spelling")).sum("count")
-    most_frequent = F.expr("min(struct(-n, spelling)).spelling as spelling")
-    return forms.toDF("word", "spelling", "n").groupBy("word").agg(most_frequent)
+def usual_spellings(texts: DataFrame, stop_words: frozenset[str]) -> DataFrame:
+    """The most frequent lower-case ``spelling`` of each stem (``word``). Only the vocabulary is analysed."""
+    pieces = texts.selectExpr("explode_outer(split(text, ' ')) as piece").groupBy("piece").count()
+    words = F.regexp_extract_all(F.lower("piece"), F.lit(f"{WORD_CHAR}+"), 0)
+    forms = pieces.select(F.explode(words).alias("spelling"), "count").groupBy("spelling").agg(*totals("count"))
+    stems = forms.withColumn("word", F.trim(lexemes(F.col("spelling"), stop_words))).groupBy("word")
+    return stems.agg(F.expr("min(struct(-count, spelling)).spelling as spelling"))
 
 
 def _similarities(weights: DataFrame, stems: Sequence[str]) -> DataFrame:
@@ -67,9 +66,9 @@ def _neighbour_weights(texts: DataFrame, stop_words: frozenset[str]) -> DataFram
     pairs = materialize(near.groupBy(F.least("word", "next").alias("a"), F.greatest("word", "next").alias("b")).count())
     both_ways = pairs.selectExpr("stack(2, a, b, b, a) as (word, neighbour)", "count")
 
-    totals = both_ways.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") >= MIN_NEIGHBOURS)
-    totals, overall = materialize_measured(totals, smoothed=F.sum(F.col("n") ** _SMOOTHING))
+    common = both_ways.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") >= MIN_NEIGHBOURS)
+    common, overall = materialize_measured(common, smoothed=F.sum(F.col("n") ** _SMOOTHING))
     chance = F.col("n") * F.col("neighbour_n") ** _SMOOTHING / (overall["smoothed"] or 1.0)
-    counted = both_ways.join(totals, "word").join(totals.toDF("neighbour", "neighbour_n"), "neighbour")
+    counted = both_ways.join(common, "word").join(common.toDF("neighbour", "neighbour_n"), "neighbour")
     weighted = counted.select("word", "neighbour", F.log(F.col("count") / chance).alias("weight"))
     return materialize(weighted.where(F.col("weight") > 0))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threadscope.functions.dates import STORED_MONTH, date_to_epoch, partition_month
 from threadscope.functions.urls import strip_query, strip_trailing_slashes, tidy_path
 from threadscope.operators.skew import salted_inner_join, salted_join
+from threadscope.workspace import materialize
 
 
 def filter_time_period(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -71,7 +72,7 @@ def join_submission_comment(submissions: DataFrame, comments: DataFrame) -> Data
 def join_article_comments(articles: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """The ids of every comment on a stored article, of its post and of the article. Comments are joined last."""
     pairs = join_article_submission(articles, submissions).select(F.col("submission_id").alias("id"), "article_id")
-    return join_submission_comment(pairs, comments).select("comment_id", "submission_id", "article_id")
+    return join_submission_comment(materialize(pairs), comments).select("comment_id", "submission_id", "article_id")
 
 
 def join_on_trimmed_url(submissions: DataFrame, articles: DataFrame, max_length: int | None = None) -> DataFrame:

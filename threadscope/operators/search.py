@@ -113,9 +113,10 @@ def match_phrase_table(
     wanted = materialize(wanted.where(F.col("stem") != GAP))
 
     postings = df.select(*keys, F.posexplode(F.split(_all_lexemes(df, column, stop_words), " ")).alias("at", "stem"))
-    start = (F.col("at") - F.col("offset")).alias("start")
+    # Where a single word stands does not matter, so all its occurrences in a text shrink to one row before the shuffle.
+    start = F.when(F.col("n_wanted") > 1, F.col("at") - F.col("offset")).alias("start")
     agreeing = postings.join(wanted, "stem").groupBy("phrase", "n_wanted", *keys, start).count()
-    return agreeing.where(F.col("count") == F.col("n_wanted")).select("phrase", *keys).distinct()
+    return agreeing.where("count >= n_wanted").select("phrase", *keys).distinct()
 
 
 def rank_by_relevance(

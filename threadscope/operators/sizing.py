@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 # A table below the larger size may well be a single Parquet row group, which no scan can split. A share below the
 # smaller size is not worth a task of its own.
-_UNSPLIT_BYTES = 64 << 20
+_UNSPLIT_BYTES = 32 << 20
 _MIN_TASK_BYTES = 256 << 10
 
+# A scan below this size has so few tasks that a file for each does no harm.
+_FEW_TASKS_BYTES = 4 << 30
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's own estimate, which rests on the sizes of the files read. No job is run."""
@@ -31,4 +34,4 @@ def spread_out(df: DataFrame) -> DataFrame:
 
 def compacted(df: DataFrame) -> DataFrame:
     """Gather the few rows that are left of a large scan, which would otherwise be written as one tiny file per task."""
-    return df.hint("rebalance")
+    return df if estimated_bytes(df) < _FEW_TASKS_BYTES else df.hint("rebalance")

@@ -8,7 +8,7 @@ in the next one. No tree is ever gathered in one task, and the children of a cro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.operators.columns import union_datasets
+from threadscope.operators.columns import totals, union_datasets
 from threadscope.operators.sizing import fits_broadcast
 from threadscope.operators.skew import salted_join
 from threadscope.workspace import materialize, materialize_counted, materialize_measured
@@ -16,6 +16,8 @@ from threadscope.workspace import materialize, materialize_counted, materialize_
 # Jumps per pass once the pointers are few enough to be broadcast, when a further jump costs no shuffle.
 _BROADCAST_JUMPS = 5
 
+_SUMS = ("n_children", "n_descendants", "descendant_score")
+
 
 def find_roots(nodes: DataFrame, keep_lost: bool = False) -> DataFrame:
     """The ``root`` and ``depth`` (1 for a root) of the nodes of (``id``, ``parent``, ``is_root``).
@@ -46,7 +48,7 @@ def subtree_totals(edges: DataFrame) -> DataFrame:
     """
     # A climbing node holds the totals of the nodes fewer than ``reach`` steps below it, and ``up`` is exactly ``reach``
     # steps above it. A node without such an ancestor stops climbing, and whatever it is handed is added up at the end.
-    nothing_yet = ("0L as n_children", "0L as n_descendants", "0L as descendant_score", "0 as height")
+    nothing_yet = [*(f"0L as {name}" for name in _SUMS), "0 as height"]
     climbing = edges.selectExpr("id", "parent as up", "bigint(score) as score", *nothing_yet)
     pieces, reach, n_climbing, n_before = [], 1, None, -1
     while n_climbing not in (0, n_before):
@@ -57,12 +59,12 @@ def subtree_totals(edges: DataFrame) -> DataFrame:
         reach *= n_jumps + 1
         n_climbing, n_before = counts["climbing"], n_climbing
 
-    totals = _added_up(union_datasets(*pieces)).drop("up", "score")
+    result = _added_up(union_datasets(*pieces))
     if not n_climbing:
-        return totals
+        return result
     # The nodes that never ran out of ancestors lie on or beneath cycles. They are totalled again with the cycles cut.
     endless = edges.join(climbing, "id", "left_semi")
-    return totals.unionByName(subtree_totals(endless.join(_on_cycles(climbing, n_climbing), "id", "left_anti")))
+    return result.unionByName(subtree_totals(endless.join(_on_cycles(climbing, n_climbing), "id", "left_anti")))
 
 
 def _jumps_per_pass(pointers: DataFrame) -> int:
@@ -104,20 +106,23 @@ def _hand_up(climbing: DataFrame, reach: int, n_jumps: int) -> DataFrame:
         onward = climbing.selectExpr("id as target", f"up as up_{n + 1}")
         nodes = salted_join(nodes.selectExpr("*", f"up_{n} as target"), onward, "target", "id", "left").drop("target")
 
-    kept = f"id, up_{n_jumps + 1}, score, n_children, n_descendants, descendant_score, height"
-    handed = (
-        f"up_{n}, null, null, {int(n * reach == 1)}L, n_descendants + 1, descendant_score + score, height + {n * reach}"
-        for n in range(1, n_jumps + 1)
+    kept = nodes.selectExpr("id", f"up_{n_jumps + 1} as up", "score", *_SUMS, "height")
+    ancestors = ", ".join(f"up_{n}, {n * reach}" for n in range(1, n_jumps + 1))
+    handed = nodes.selectExpr("*", f"stack({n_jumps}, {ancestors}) as (ancestor, distance)").selectExpr(
+        "ancestor as id",
+        "if(distance = 1, 1L, 0L) as n_children",
+        "n_descendants + 1 as n_descendants",
+        "descendant_score + score as descendant_score",
+        "height + distance as height",
     )
-    parts = nodes.selectExpr(f"stack({n_jumps + 1}, {kept}, {', '.join(handed)})").toDF(*climbing.columns)
-    return _added_up(parts.where("id is not null and (up is not null or n_descendants > 0)"))
+    received = _added_up(handed.where("id is not null")).selectExpr("id", "struct(* except (id)) as more")
+    merged = kept.where("up is not null or n_descendants > 0").join(received, "id", "full")
+    sums = (f"coalesce({name}, 0) + coalesce(more.{name}, 0) as {name}" for name in _SUMS)
+    return merged.selectExpr("id", "up", "score", *sums, "greatest(height, more.height) as height")
 
 
 def _added_up(parts: DataFrame) -> DataFrame:
-    """Of all the parts of a node only its own has ``up`` and ``score``."""
-    own = (F.max(name).alias(name) for name in ("up", "score"))
-    sums = (F.sum(name).alias(name) for name in ("n_children", "n_descendants", "descendant_score"))
-    return parts.groupBy("id").agg(*own, *sums, F.max("height").alias("height"))
+    return parts.groupBy("id").agg(*totals(*_SUMS), F.max("height").alias("height"))
 
 
 def _on_cycles(pointers: DataFrame, n_nodes: int) -> DataFrame:

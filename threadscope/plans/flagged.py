@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadscope.jobs import discovery
 from threadscope.operators import flagged
 from threadscope.operators.ranking import with_position
+from threadscope.operators.sizing import compacted
 from threadscope.operators.url_lists import link_posts
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.tables import Tables
@@ -26,7 +27,7 @@ def top_flagged_subreddits(spark: SparkSession, data_dir: str, n: int = 100, out
     flagged_links, all_links = flagged.split_extracts(Tables(spark, data_dir).read("link_extracts"))
     top = materialize(flagged.top_subreddits(flagged.link_scores(flagged_links), n))
     links = flagged.links_in_subreddits(all_links, top)
-    sink_csv(links, output_folder(spark, output, "top-subreddit-links"))
+    sink_csv(compacted(links), output_folder(spark, output, "top-subreddit-links"))
     counted = top.join(links.groupBy("subreddit").agg(F.count("*").alias("n_links")), "subreddit", "left")
     return counted.fillna(0, ["n_links"]).select("subreddit", "position", "score", "n_links")
 
@@ -34,7 +35,7 @@ def top_flagged_subreddits(spark: SparkSession, data_dir: str, n: int = 100, out
 def links_in_watched_subreddits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the link extracts down to the watched communities and export them."""
     links = _watched_links(Tables(spark, data_dir))
-    sink_csv(links, output_folder(spark, output, "watched-links"))
+    sink_csv(compacted(links), output_folder(spark, output, "watched-links"))
     return links.select("source_file", "row_no", "id", "subreddit", "url", "score")
 
 

@@ -73,5 +73,5 @@ def related_search_terms(
 ) -> DataFrame:
     """Learn from articles and comments which words are used like the search terms, to widen a topic search."""
     tables = Tables(spark, data_dir)
-    texts = tables.articles.select("article_text").union(tables.comments.select("body")).toDF("text")
-    return related_words(spread_out(texts), terms, tables.stop_words(), n)
+    texts = spread_out(tables.articles).select("article_text").union(spread_out(tables.comments).select("body"))
+    return related_words(texts.toDF("text"), terms, tables.stop_words(), n)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.operators import coverage, joins
+from threadscope.operators.sizing import compacted
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.tables import Tables
 from threadscope.workspace import materialize, output_folder, run_together
@@ -37,7 +38,7 @@ def export_article_comments(spark: SparkSession, data_dir: str, output: str | No
     run_together(
         spark,
         lambda: sink_csv(triples, f"{output}/comments"),
-        lambda: sink_csv(posts, f"{output}/submissions"),
+        lambda: sink_csv(compacted(posts), f"{output}/submissions"),
         lambda: sink_csv(articles, f"{output}/articles"),
     )
     return triples

@@ -1,14 +1,14 @@
 """Monthly dump files as a table of numbered lines: ``dump_file``, ``line_no``, ``line``.
 
 Dumps are compressed with zstd windows of up to 2 GiB, beyond what Spark's own codec accepts, and such a file cannot be
-split. So a task streams through its file with bounded memory and does nothing else. Land the lines as a table first
-(:func:`land_dumps`), and all further work is split evenly, however large a single dump is.
+split. So one task streams through each file, but does no more than decompress it into blocks of whole lines. The blocks
+are shuffled, and all work on the lines themselves is spread evenly, however large a single dump is.
 """
 
+import io
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,10 @@ from threadscope.schemas import DUMP_LINE
 from threadscope.sources.files import Paths, list_files, literal_path, open_in_task, paths_in
 
 MAX_WINDOW_BYTES = 2**31
-_READ_BYTES = 1 << 18
+_BLOCK_BYTES = 1 << 20
+
+# The decompressor is fed this little at a time, because repetitive text can grow thirty-thousandfold.
+_READ_BYTES = 1 << 12
 
 
 def scan_zst_dumps(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -70,18 +73,19 @@ def land_dumps(lines: DataFrame, path: str) -> DataFrame:
 
 
 def _lines_of(files: DataFrame) -> DataFrame:
-    return files.select("path").mapInArrow(_read_dumps, DUMP_LINE)
+    blocks = files.select("path").mapInArrow(_read_blocks, "dump_file string, first_no bigint, text binary")
+    spread = blocks.repartition("dump_file", "first_no")
+    lines = spread.selectExpr("dump_file", "first_no", r"posexplode(split(string(text), '\n')) as (index, line)")
+    return lines.selectExpr("dump_file", "first_no + index as line_no", "line")
 
 
-def _read_dumps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in paths_in(batches):
-        name, next_no = path.rsplit("/", 1)[-1], 1
-        with open_in_task(path) as source:
-            for lines in _split_lines(_decompress(source, name)):
-                numbers = np.arange(next_no, next_no + len(lines), dtype=np.int64)
-                columns = [pa.repeat(name, len(lines)), numbers, pa.array(lines, pa.string())]
-                yield pa.record_batch(columns, names=DUMP_LINE.names)
-                next_no += len(lines)
+        name, first_no = path.rsplit("/", 1)[-1], 1
+        with io.BufferedReader(open_in_task(path), 8 * _BLOCK_BYTES) as source:
+            for block in _in_blocks(_decompress(source, name)):
+                yield pa.record_batch({"dump_file": [name], "first_no": [first_no], "text": [block]})
+                first_no += block.count(b"\n") + 1
 
 
 def _decompress(source: BinaryIO, name: str) -> Iterator[bytes]:
@@ -96,13 +100,13 @@ def _decompress(source: BinaryIO, name: str) -> Iterator[bytes]:
         raise EOFError(f"{name} ends in the middle of a compressed frame.")
 
 
-def _split_lines(chunks: Iterator[bytes]) -> Iterator[list[str]]:
-    unfinished: list[bytes] = []
+def _in_blocks(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Regroup text into blocks of whole lines, each without its last newline."""
+    pending = bytearray()
     for chunk in chunks:
-        head, newline, tail = chunk.rpartition(b"\n")
-        if newline:
-            yield b"".join([*unfinished, head]).decode(errors="replace").split("\n")
-            unfinished.clear()
-        unfinished.append(tail)
-    if any(unfinished):
-        yield [b"".join(unfinished).decode(errors="replace")]
+        pending += chunk
+        if len(pending) >= _BLOCK_BYTES and b"\n" in chunk:
+            block, _, pending = pending.rpartition(b"\n")
+            yield bytes(block)
+    if pending:
+        yield bytes(pending.removesuffix(b"\n"))

@@ -22,7 +22,7 @@ from threadscope.operators.search import index_text
 from threadscope.schemas import LONG, STORED_ORIGIN, optional, required
 from threadscope.sources.files import read_note, write_note
 from threadscope.sources.loads import Load, LoadLog, label_of
-from threadscope.workspace import run_together
+from threadscope.workspace import run_together, scratch_scope
 
 _DEFINITION = "table.json"
 _UPDATE = "update"
@@ -115,7 +115,7 @@ class StoredTable:
         rows become visible when that load finishes.
         """
         if load is None:
-            with self.log.load("insert") as load:
+            with scratch_scope(), self.log.load("insert") as load:
                 return self.insert(rows, order, load)
         existing, rows, serial = self.read(), self._checked(rows), self.kind.serial
         if serial is None or serial in rows.columns:

@@ -9,7 +9,6 @@ from threadscope.sources.dumps import stream_zst_dumps
 from threadscope.sources.loads import Load
 from threadscope.sources.store import StoredTable
 from threadscope.streaming.runner import batch_bytes, consume
-from threadscope.workspace import materialize, release
 
 
 def ingest_incremental(
@@ -21,13 +20,11 @@ def ingest_incremental(
     table itself rather than against streaming state, so they are unique over all history, batch imports included.
     After a restart only unfinished files are read.
     """
-    is_compressed = isinstance(source, str)
+    clean = CLEANERS[table.kind.name]
 
     def write_batch(lines: DataFrame, load: Load) -> None:
-        # A compressed file is read by one task; landing its lines lets many tasks parse them.
-        lines = materialize(lines) if is_compressed else lines
-        load_records(CLEANERS[table.kind.name](spread_out(lines)), DUMP_ORIGIN, table, load)
-        release(lines)
+        load_records(clean(spread_out(lines)), DUMP_ORIGIN, table, load)
 
-    stream = stream_zst_dumps(table.spark, source, batch_bytes(table.spark)) if is_compressed else source
-    consume(stream, table.log, write_batch, checkpoint, every=every)
+    if isinstance(source, str):
+        source = stream_zst_dumps(table.spark, source, batch_bytes(table.spark))
+    consume(source, table.log, write_batch, checkpoint, every=every)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadscope.sources.loads import Load, LoadLog
+from threadscope.workspace import scratch_scope
 
 # A backlog is worked off in batches that are small enough for a stop to lose little, yet keep every core busy.
 _MIN_BATCH_BYTES = 64 << 30
@@ -46,7 +47,7 @@ def consume(
             # Spark saves a batch's state only once all its rows have been read.
             batch.write.format("noop").mode("append").save()
             return
-        with log.load(label) as load:
+        with scratch_scope(), log.load(label) as load:
             write_batch(batch, load)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)

@@ -21,7 +21,7 @@ from threadscope.sources.csv_files import scan_csv, sink_csv
 from threadscope.sources.files import literal_path
 from threadscope.sources.loads import Load, LoadLog
 from threadscope.streaming.runner import ResultTable, consume
-from threadscope.workspace import materialize, release, run_together
+from threadscope.workspace import materialize, run_together
 
 FIRST_HOUR_SECONDS = 3_600
 
@@ -47,7 +47,7 @@ def track_discussion(comments: DataFrame, submissions: DataFrame, folder: str, e
     threads = materialize(compacted(submissions.select("id")))
 
     def write_batch(batch: DataFrame, load: Load) -> None:
-        batch = materialize(comments_for_submissions(batch, threads))
+        batch = materialize(compacted(comments_for_submissions(batch, threads)))
         day = epoch_to_day(F.col("created_utc")).alias("day")
         singles = batch.select(F.col("link_id").alias("submission_id"), day, F.lit(1).alias("n_comments"), "score")
         run_together(
@@ -55,7 +55,6 @@ def track_discussion(comments: DataFrame, submissions: DataFrame, folder: str, e
             lambda: sink_csv(batch, load.folder("comments")),
             lambda: result.add(result.merge(singles), load),
         )
-        release(batch)
 
     consume(comments.select(COMMENT_EXPORT.names), result.log, write_batch, every=every)
     return result
@@ -89,7 +88,6 @@ def track_early_comments(
         answered = log.read("waiting", waiting.schema).drop("load").join(new_posts, "submission_id")
         early = arrivals.unionByName(answered).where(delay.between(0, within))
         result.add(_sum_early(early.withColumns({"n_comments": F.lit(1), "first_delay": delay})), load)
-        release(arrivals)
 
     events = union_datasets(
         submissions.selectExpr("id", "id as submission_id", "created_utc", "true as is_post"),

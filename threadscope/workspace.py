@@ -9,8 +9,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 _lock = threading.RLock()
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _written_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +64,7 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     table = df.sparkSession.read.schema(df.schema).parquet(literal_path(folder))
     _written_tables[table] = folder
+    _tables_in_scope.get([]).append(table)
     return table
 
 
@@ -85,6 +89,18 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table materialized within the block when it ends, so that a long run does not pile them up."""
+    tables: list[DataFrame] = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        release(*tables)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keeping its partitions and the order of its rows, which :func:`materialize` does not."""
     context = df.sparkSession.sparkContext
@@ -104,7 +120,7 @@ def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
