@@ -1,10 +1,12 @@
 """All dumps here, the broken lines included, are made up for the tests."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import column, comment_line, dump_lines, post_line, rows, write_csv, write_dumps
 from threadscope.jobs.importing import import_csv, import_dumps, import_progress, rejected_records
 from threadscope.operators.cleaning import InvalidRecordError
+from threadscope.plans.dumps import strict_dump_scan
 from threadscope.plans.imports import dump_quarantine
 from threadscope.sources.loads import Load
 from threadscope.sources.store import COMMENT, SUBMISSION, StoredTable
@@ -70,6 +72,11 @@ def test_a_strict_validation_fails(spark, awkward_dir):
         dump_quarantine(spark, awkward_dir, strict=True)
 
 
+def test_a_strict_scan_names_the_file_and_the_line(spark, awkward_dir):
+    with pytest.raises(PySparkException, match=r"Line \d+ of RS_2023-02.zst"):
+        strict_dump_scan(spark, awkward_dir, strict=True)
+
+
 def test_posts_from_dumps_and_csv_share_keys_and_arrival_numbers(spark, tmp_path):
     posts = StoredTable(spark, str(tmp_path / "store"), SUBMISSION)
     import_dumps(

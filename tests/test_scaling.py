@@ -75,6 +75,14 @@ def test_intermediate_tables_go_to_the_shared_folder_and_only_they_can_be_releas
     assert given.count() == 6
 
 
+def test_a_checkpoint_lies_in_the_shared_folder_and_depends_on_no_executor(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*/part-*"))
+    saved = workspace.checkpoint(spark.range(10, numPartitions=2))
+    assert len(set(shared.glob("*/rdd-*/part-*")) - before) == 2
+    assert column(saved, "id") == list(range(10))
+
+
 def test_a_scope_releases_what_was_written_in_it_by_any_thread_and_nothing_else(spark):
     before = workspace.materialize(spark.range(3))
     with workspace.scratch_scope():

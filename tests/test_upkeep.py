@@ -43,3 +43,8 @@ def test_cleaning_leaves_the_other_columns_alone(spark, awkward_dir, tmp_path):
     written, changed = spark.read.parquet(str(tmp_path / "out")), ("date_published", "article_text")
     assert rows(written.drop(*changed)) == rows(Tables(spark, awkward_dir).articles.drop(*changed))
     assert rows(written, "id", *changed) == rows(shown, "id", *changed)
+
+
+def test_a_slice_of_the_pages(spark, awkward_dir):
+    part = plans.paginate_articles(spark, awkward_dir, page_size=2, offset=1, limit=2)
+    assert rows(part, "id", "row_offset", "page") == [(2, 1, 0), (3, 2, 1)]

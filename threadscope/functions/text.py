@@ -13,7 +13,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -38,7 +40,7 @@ WORD = re.compile(r"[^\W_]+")
 # The same notion of a word for Spark's regular expressions.
 WORD_CHAR, SEPARATOR = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
 
-# Text repeats its vocabulary, so each task remembers the lexemes of this many space-delimited pieces.
+# Only a batch's distinct space-delimited pieces are analysed, and a task remembers this many from batch to batch.
 _REMEMBERED_PIECES = 1 << 18
 
 
@@ -61,15 +63,22 @@ def passage_lexemes(passages: Column, stop_words: frozenset[str] = ENGLISH_STOP_
         def of_piece(piece: str) -> str:
             return "".join(f"{lexeme} " for lexeme in analyze(piece, stop_words))
 
-        def of_row(texts: list[str | None] | None) -> str:
-            return "".join([" " + "".join(map(of_piece, text.split())) for text in texts or () if text]) or " "
-
         for batch in batches:
-            yield pa.array(map(of_row, batch.to_pylist()), pa.string())
+            pieces = pc.ascii_split_whitespace(batch.flatten())
+            coded = pieces.flatten().dictionary_encode()
+            vocabulary = pa.array(map(of_piece, coded.dictionary.to_pylist()), pa.string())
+            texts = _joined_like(pieces, vocabulary.take(coded.indices))
+            yield _joined_like(batch, pc.binary_join_element_wise(" ", texts, ""))
 
     return stem_passages(passages)
 
 
+def _joined_like(lists: pa.ListArray, texts: pa.Array) -> pa.Array:
+    """Given one text for each item of the lists, join those of each list. A null list gives empty text."""
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(np.insert(ends, 0, 0), texts), "")
+
+
 def lexeme_array(spaced: Column) -> Column:
     """Lexemes as an array in word order, gaps included."""
     return F.array_remove(F.split(spaced, " "), "")

@@ -6,13 +6,14 @@ the largest threads over many tasks, and joins that only count them count first.
 
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import STORED_MONTH, date_to_epoch, partition_month
 from threadscope.functions.urls import strip_query, strip_trailing_slashes, tidy_path
 from threadscope.operators.skew import salted_inner_join, salted_join
-from threadscope.workspace import materialize
+from threadscope.session import MAX_PUSHED_KEYS
+from threadscope.workspace import materialize, materialize_measured
 
 
 def filter_time_period(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -34,6 +35,18 @@ def rows_for_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return df.join(keys.select(on), on, "left_semi").select(df.columns)
 
 
+def materialize_with_filter(rows: DataFrame, key: str, foreign_key: str) -> tuple[DataFrame, Column]:
+    """Write rows out, and give a condition on another table's ``foreign_key`` that all their partners meet.
+
+    A join alone reads all of that table. With the condition, its scan skips the row groups and pages that hold none of
+    the keys. A few keys are listed one by one; of many only the range is given.
+    """
+    table, keys = materialize_measured(rows, count=F.count("*"), lowest=F.min(key), highest=F.max(key))
+    if keys["count"] > MAX_PUSHED_KEYS:
+        return table, F.col(foreign_key).between(keys["lowest"], keys["highest"])
+    return table, F.col(foreign_key).isin([value for (value,) in table.select(key).dropna().collect()])
+
+
 def submissions_for_articles(
     submissions: DataFrame, articles: DataFrame, start: str | None = None, end: str | None = None
 ) -> DataFrame:

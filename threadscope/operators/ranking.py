@@ -54,12 +54,13 @@ def top_rows(df: DataFrame, measure: str, tie_break: str, k: int) -> DataFrame:
     return with_position(df, [value.desc(), tie_break]).where(F.col("position") <= k)
 
 
+def in_slice(row_offset: Column, offset: int, limit: int | None) -> Column:
+    return row_offset >= offset if limit is None else row_offset.between(offset, offset + limit - 1)
+
+
 def slice_rows(df: DataFrame, order: Order, offset: int, limit: int | None = None) -> DataFrame:
     """Skip ``offset`` rows of the given order and keep the next ``limit``, or all the rest."""
-    numbered = with_position(df, order, "_offset", start=-offset).where(F.col("_offset") >= 0)
-    if limit is not None:
-        numbered = numbered.where(F.col("_offset") < limit)
-    return numbered.drop("_offset")
+    return with_position(df, order, "_offset", start=0).where(in_slice(F.col("_offset"), offset, limit)).drop("_offset")
 
 
 def paginate(df: DataFrame, order: Order, page_size: int) -> DataFrame:

@@ -16,8 +16,6 @@ from threadscope.workspace import materialize, materialize_counted, materialize_
 # Jumps per pass once the pointers are few enough to be broadcast, when a further jump costs no shuffle.
 _BROADCAST_JUMPS = 5
 
-_SUMS = ("n_children", "n_descendants", "descendant_score")
-
 
 def find_roots(nodes: DataFrame, keep_lost: bool = False) -> DataFrame:
     """The ``root`` and ``depth`` (1 for a root) of the nodes of (``id``, ``parent``, ``is_root``).
@@ -46,25 +44,24 @@ def subtree_totals(edges: DataFrame) -> DataFrame:
     Returns ``id``, ``n_children``, ``n_descendants``, ``descendant_score`` and ``height``. A node that lies on a cycle
     of parents counts as having none.
     """
-    # A climbing node holds the totals of the nodes fewer than ``reach`` steps below it, and ``up`` is exactly ``reach``
-    # steps above it. A node without such an ancestor stops climbing, and whatever it is handed is added up at the end.
-    nothing_yet = [*(f"0L as {name}" for name in _SUMS), "0 as height"]
-    climbing = edges.selectExpr("id", "parent as up", "bigint(score) as score", *nothing_yet)
-    pieces, reach, n_climbing, n_before = [], 1, None, -1
+    # A climbing node carries the totals of itself and of the nodes fewer than ``reach`` steps below it, and ``up`` is
+    # exactly ``reach`` steps above it. Handed up in multiples of ``reach``, each node arrives at each ancestor once.
+    climbing = materialize(edges.selectExpr("id", "parent as up", "1L as size", "bigint(score) as score", "0 as span"))
+    arrivals, reach, n_climbing, n_before = [], 1, None, -1
     while n_climbing not in (0, n_before):
         n_jumps = _jumps_per_pass(climbing.select("id", "up"))
-        level, counts = materialize_measured(_hand_up(climbing, reach, n_jumps), climbing=F.count("up"))
-        pieces.append(level.where("up is null"))
-        climbing = level.where("up is not null")
-        reach *= n_jumps + 1
-        n_climbing, n_before = counts["climbing"], n_climbing
+        arrived, still_climbing = _hand_up(climbing, reach, n_jumps)
+        arrivals.append(arrived)
+        reach, n_before = reach * (n_jumps + 1), n_climbing
+        climbing, n_climbing = materialize_counted(still_climbing)
 
-    result = _added_up(union_datasets(*pieces))
+    result = union_datasets(*arrivals).groupBy("id")
+    result = result.agg(*totals("n_children", "n_descendants", "descendant_score"), F.max("height").alias("height"))
     if not n_climbing:
         return result
     # The nodes that never ran out of ancestors lie on or beneath cycles. They are totalled again with the cycles cut.
-    endless = edges.join(climbing, "id", "left_semi")
-    return result.unionByName(subtree_totals(endless.join(_on_cycles(climbing, n_climbing), "id", "left_anti")))
+    beneath_cycles = edges.join(climbing, "id", "left_semi").join(_on_cycles(climbing, n_climbing), "id", "left_anti")
+    return result.join(climbing, "id", "left_anti").unionByName(subtree_totals(beneath_cycles))
 
 
 def _jumps_per_pass(pointers: DataFrame) -> int:
@@ -99,30 +96,36 @@ def _jump(nodes: DataFrame, targets: DataFrame, condition: str) -> DataFrame:
     )
 
 
-def _hand_up(climbing: DataFrame, reach: int, n_jumps: int) -> DataFrame:
-    """Hand each node's totals to its ancestors at the first multiples of ``reach``, and point it at the next one."""
-    nodes = climbing.withColumnRenamed("up", "up_1")
-    for n in range(1, n_jumps + 1):
-        onward = climbing.selectExpr("id as target", f"up as up_{n + 1}")
-        nodes = salted_join(nodes.selectExpr("*", f"up_{n} as target"), onward, "target", "id", "left").drop("target")
-
-    kept = nodes.selectExpr("id", f"up_{n_jumps + 1} as up", "score", *_SUMS, "height")
-    ancestors = ", ".join(f"up_{n}, {n * reach}" for n in range(1, n_jumps + 1))
-    handed = nodes.selectExpr("*", f"stack({n_jumps}, {ancestors}) as (ancestor, distance)").selectExpr(
-        "ancestor as id",
-        "if(distance = 1, 1L, 0L) as n_children",
-        "n_descendants + 1 as n_descendants",
-        "descendant_score + score as descendant_score",
-        "height + distance as height",
-    )
-    received = _added_up(handed.where("id is not null")).selectExpr("id", "struct(* except (id)) as more")
-    merged = kept.where("up is not null or n_descendants > 0").join(received, "id", "full")
-    sums = (f"coalesce({name}, 0) + coalesce(more.{name}, 0) as {name}" for name in _SUMS)
-    return merged.selectExpr("id", "up", "score", *sums, "greatest(height, more.height) as height")
-
+def _hand_up(climbing: DataFrame, reach: int, n_jumps: int) -> tuple[DataFrame, DataFrame]:
+    """Hand each node's totals to its ancestors at the first ``n_jumps`` multiples of ``reach``.
 
-def _added_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("id").agg(*totals(*_SUMS), F.max("height").alias("height"))
+    Returns what arrived at each ancestor, and the nodes that have an ancestor at the next multiple as well.
+    """
+    onward = climbing.selectExpr("id as up", "up as next_up")
+    nodes = climbing.withColumn("ancestors", F.array("up"))
+    for _ in range(n_jumps - 1):
+        nodes = nodes.join(onward, "up", "left").selectExpr(
+            "id", "next_up as up", "size", "score", "span", "array_append(ancestors, next_up) as ancestors"
+        )
+
+    handed = nodes.selectExpr("*", "posexplode(ancestors) as (jump, ancestor)").where("ancestor is not null")
+    handed = handed.selectExpr("ancestor as id", "size", "score", "span", f"(jump + 1) * {reach} as distance")
+    arrived = materialize(
+        handed.groupBy("id").agg(
+            F.expr("count_if(distance = 1) as n_children"),
+            F.expr("sum(size) as n_descendants"),
+            F.expr("sum(score) as descendant_score"),
+            F.expr("max(span + distance) as height"),
+        )
+    )
+    still_climbing = salted_join(nodes, onward, "up", "id").join(arrived, "id", "left")
+    return arrived, still_climbing.selectExpr(
+        "id",
+        "next_up as up",
+        "size + coalesce(n_descendants, 0) as size",
+        "score + coalesce(descendant_score, 0) as score",
+        "greatest(span, height) as span",
+    )
 
 
 def _on_cycles(pointers: DataFrame, n_nodes: int) -> DataFrame:

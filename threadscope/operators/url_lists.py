@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.urls import ensure_scheme, has_extension, normalize_article_url, url_domain
 from threadscope.operators.columns import mark_listed, totals, with_costly_column
-from threadscope.operators.dedup import dedup_keep_first
+from threadscope.operators.joins import materialize_with_filter
 from threadscope.operators.ranking import with_position
+from threadscope.operators.sampling import DEFAULT_SEED
 from threadscope.sources.fetchers import TIME_LIMIT_SECONDS, took_longer_than
+from threadscope.workspace import materialize
 
 _SPOT_CHECK_HTML_CHARS = 500
 
@@ -78,17 +80,18 @@ def scrape_queue(submissions: DataFrame, blocked: DataFrame, articles: DataFrame
 
 
 def spot_check_articles(
-    urls: DataFrame, articles: DataFrame, n: int = 100, pool: int = 50_000, seed: int = 123
+    urls: DataFrame, articles: DataFrame, n: int = 100, pool: int = 50_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable sample of ``n`` of the list's first ``pool`` entries, each with the start of its stored page."""
-    draw = F.md5(F.concat(F.lit(str(seed)), "url"))
-    sample = with_request_keys(urls.orderBy("line_no").limit(pool).orderBy(draw, "line_no").limit(n))
-    stored = articles.join(F.broadcast(sample), "url_trimmed", "left_semi").select(
-        "url_trimmed",
+    lot = F.md5(F.concat(F.lit(str(seed)), "url"))
+    sample = materialize(with_request_keys(urls.orderBy("line_no").limit(pool).orderBy(lot, "line_no").limit(n)))
+    # The articles are found by their keys first, so that hardly any other page has to be read.
+    matches = articles.join(sample, "url_trimmed").groupBy("line_no").agg(F.min("id").alias("article_id"))
+    checked, is_checked = materialize_with_filter(sample.join(matches, "line_no", "left"), "article_id", "id")
+    stored = articles.where(is_checked).select(
         F.col("id").alias("article_id"),
         "article_title",
         "article_summary",
         F.substring("html", 1, _SPOT_CHECK_HTML_CHARS).alias("html_start"),
     )
-    checked = sample.join(dedup_keep_first(stored, "url_trimmed", ["article_id"]), "url_trimmed", "left")
-    return checked.select("line_no", *stored.columns)
+    return checked.join(stored, "article_id", "left").select("line_no", "url_trimmed", *stored.columns)

@@ -9,25 +9,33 @@ from threadscope.operators.columns import union_labelled
 from threadscope.operators.sizing import compacted, spread_out
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.dumps import select_dumps
-from threadscope.sources.json_lines import DEFAULT_SHARD_BYTES, sink_json_shards
+from threadscope.sources.json_lines import DEFAULT_SHARD_BYTES, scan_ndjson, sink_json_shards
 from threadscope.sources.store import COMMENT, SUBMISSION
 from threadscope.sources.tables import Tables
 from threadscope.workspace import materialize, output_folder
 
 
 def select_pending_dumps(spark: SparkSession, data_dir: str, since: str = "2021-01-01") -> DataFrame:
-    """List the dumps from a start month on that are not done yet. They are chosen by name; no line is read."""
+    """List the dumps from a start month on that are not done yet. They are chosen by name; no line is read.
+
+    :func:`threadscope.sources.dumps.scan_dump_range` makes the same choice among the files of a folder.
+    """
     tables = Tables(spark, data_dir)
     lines = union_labelled("kind", submission=tables.dump(SUBMISSION), comment=tables.dump(COMMENT))
-    # The names are written out first, or Spark would push the test of each name down to every one of its lines.
-    files = materialize(lines.groupBy("kind", "dump_file").agg(F.count("*").alias("n_lines")))
-    pending = select_dumps(files, since=since, done=tables.lookup_list("done_dumps", "dump_file"))
-    return pending.select("kind", "dump_file", dump_month(F.col("dump_file")).alias("month"), "n_lines")
+    pending = select_dumps(lines, since=since, done=tables.lookup_list("done_dumps", "dump_file"))
+    files = pending.groupBy("kind", "dump_file").agg(F.count("*").alias("n_lines"))
+    return files.select("kind", "dump_file", dump_month(F.col("dump_file")).alias("month"), "n_lines")
+
 
+def strict_dump_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Report for each post dump the malformed line at which a strict read would stop.
 
-def strict_dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each post dump the malformed line at which a strict read would stop."""
-    return dump_audits.first_malformed_lines(Tables(spark, data_dir).dump(SUBMISSION))
+    With ``strict`` the read is really made, and fails with the name of the file and the number of the line.
+    """
+    lines = Tables(spark, data_dir).dump(SUBMISSION)
+    if strict:
+        scan_ndjson(lines).count()
+    return dump_audits.first_malformed_lines(lines)
 
 
 def shard_dumps_to_json(

@@ -14,11 +14,20 @@ from threadscope.sources.text_files import sink_line_list
 from threadscope.workspace import materialize, output_folder
 
 
-def discover_flagged_domains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find the communities that favour flagged domains, and add the other domains they share to the labels."""
+def discover_flagged_domains(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv_folder: str | None = None,
+    label_file: str | None = None,
+) -> DataFrame:
+    """Find the communities that favour flagged domains, and add the other domains they share to the labels.
+
+    The extracts may come from a folder of CSV files instead, and the labels from a CSV file without a header.
+    """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output, "discovery")
-    extracts, labels = tables.read("link_extracts"), tables.read("domain_labels")
+    extracts, labels = csv_folder or tables.read("link_extracts"), label_file or tables.read("domain_labels")
     return discovery.discover_flagged_domains(spark, extracts, labels, _flagged_domains(tables), output)
 
 

@@ -1,7 +1,8 @@
 """Filling the store from dumps and extracts.
 
 The import plans open their store on top of the data folder's tables. Those count as stored and stay untouched, and the
-added rows go to the folder ``store``. Running a plan again on the same store adds nothing.
+added rows go to the folder ``store``. Running a plan again on the same store adds nothing. Where a plan is given a
+``dump_folder`` of compressed dumps or a ``csv_folder``, it reads those files instead of the data folder's table.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import epoch_to_day, month_label
-from threadscope.jobs.importing import import_csv, import_dumps, import_progress
+from threadscope.jobs.importing import LINES_PER_LOAD, import_csv, import_dumps, import_progress
 from threadscope.jobs.topic_update import export_topic_update
 from threadscope.operators.cleaning import clean_comments, clean_submissions, require_valid, validate_rows
 from threadscope.operators.columns import union_datasets, union_labelled
@@ -44,28 +45,41 @@ def create_core_tables(spark: SparkSession, data_dir: str, store: str | None = N
 
 
 def import_submission_dumps(
-    spark: SparkSession, data_dir: str, store: str | None = None, first_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    first_file: str | None = None,
+    dump_folder: str | None = None,
 ) -> DataFrame:
     """Import the post dumps and return the added posts: those whose id and URL are both new."""
     tables = Tables(spark, data_dir)
     table = tables.stored(SUBMISSION, output_folder(spark, store, "store"))
-    return import_dumps(tables.dump(SUBMISSION), table, first_file).select(*_ADDED_SUBMISSION, *DUMP_ORIGIN)
+    added = import_dumps(dump_folder or tables.dump(SUBMISSION), table, first_file)
+    return added.select(*_ADDED_SUBMISSION, *DUMP_ORIGIN)
 
 
 def import_comment_dumps(
-    spark: SparkSession, data_dir: str, store: str | None = None, first_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    first_file: str | None = None,
+    dump_folder: str | None = None,
 ) -> DataFrame:
     """Import the comment dumps and return the added comments: the first record of each new id."""
     tables = Tables(spark, data_dir)
     table = tables.stored(COMMENT, output_folder(spark, store, "store"))
-    return import_dumps(tables.dump(COMMENT), table, first_file).select(*COMMENT.schema.names, *DUMP_ORIGIN)
+    added = import_dumps(dump_folder or tables.dump(COMMENT), table, first_file)
+    return added.select(*COMMENT.schema.names, *DUMP_ORIGIN)
 
 
-def import_submission_csv(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def import_submission_csv(
+    spark: SparkSession, data_dir: str, store: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Import the old CSV extracts of all links and return the added posts."""
     tables = Tables(spark, data_dir)
     table = tables.stored(SUBMISSION, output_folder(spark, store, "store"))
-    return import_csv(tables.read("link_extracts"), table, FLAGGED_FILE_MARK).select(*_ADDED_SUBMISSION, *CSV_ORIGIN)
+    added = import_csv(csv_folder or tables.read("link_extracts"), table, exclude=FLAGGED_FILE_MARK)
+    return added.select(*_ADDED_SUBMISSION, *CSV_ORIGIN)
 
 
 def resume_dump_import(
@@ -74,14 +88,18 @@ def resume_dump_import(
     store: str | None = None,
     first_submission_file: str = "RS_2023-02.zst",
     first_comment_file: str = "RC_2023-06.zst",
+    lines_per_load: int = LINES_PER_LOAD,
 ) -> DataFrame:
-    """Continue both imports from a named file on, and account for every line of each file from there."""
+    """Continue both imports from a named file on, and account for every line of each file from there.
+
+    A file's progress is recorded together with its rows. Small files are finished ``lines_per_load`` lines at a time.
+    """
     tables = Tables(spark, data_dir)
     store = output_folder(spark, store, "store")
 
     def resume(kind: TableKind, first_file: str) -> DataFrame:
         table = tables.stored(kind, store)
-        import_dumps(tables.dump(kind), table, first_file)
+        import_dumps(tables.dump(kind), table, first_file, lines_per_load=lines_per_load)
         files = import_progress(table).withColumnRenamed("origin_file", "dump_file")
         return files.where(F.col("dump_file") >= first_file)
 

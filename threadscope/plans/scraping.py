@@ -126,12 +126,18 @@ def summarize_articles(spark: SparkSession, data_dir: str, n: int = extraction.S
 
 
 def ingest_articles(
-    spark: SparkSession, data_dir: str, store: str | None = None, start: int = 0, fetcher: Fetcher | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    start: int = 0,
+    fetcher: Fetcher | None = None,
+    url_file: str | None = None,
 ) -> DataFrame:
-    """Turn the URL list into stored articles, and return those that were added."""
+    """Turn the URL list, or a text file of URLs, into stored articles, and return those that were added."""
     tables = Tables(spark, data_dir)
     table = tables.stored(ARTICLE, output_folder(spark, store, "store"))
-    added = scraping.ingest_articles(_listed(tables), table, fetcher or _recorded(tables), start, tables.stop_words())
+    listed = scan_line_list(spark, url_file, "url") if url_file else _listed(tables)
+    added = scraping.ingest_articles(listed, table, fetcher or _recorded(tables), start, tables.stop_words())
     keys = ("url_trimmed", "line_no", "url", "url_hash", "domain")
     return added.select(*keys, "html", "article_title", "article_text", "article_summary", "date_published")
 
@@ -142,13 +148,14 @@ def backfill_articles(
     store: str | None = None,
     fetcher: Fetcher | None = None,
     output: str | None = None,
+    saved_csv: str | None = None,
 ) -> DataFrame:
-    """Store the missing articles among the pages saved earlier, and report what became of each URL."""
+    """Store the missing articles among the saved pages, or those of a CSV file, and report what became of each URL."""
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output, "backfill")
     table = tables.stored(ARTICLE, store or f"{output}/store")
     fetcher = fetcher or _recorded(tables)
-    outcomes = scraping.backfill_articles(tables.read("saved_pages"), table, fetcher, tables.stop_words())
+    outcomes = scraping.backfill_articles(saved_csv or tables.read("saved_pages"), table, fetcher, tables.stop_words())
     write_report(spark, output, **dict(outcomes.groupBy("outcome").count().collect()))
     return outcomes
 

@@ -12,6 +12,7 @@ alone AS (
     FROM requests LEFT JOIN answers USING (url)
 )
 SELECT row_no, url, url_trimmed,
-    if(row_no > min(row_no) FILTER (own_outcome = 'inserted') OVER (PARTITION BY url_trimmed), 'known', own_outcome) AS outcome,
+    if(row_no > min(row_no) FILTER (own_outcome = 'inserted') OVER (PARTITION BY url_trimmed), 'known',
+        own_outcome) AS outcome,
     CASE WHEN outcome = 'inserted' THEN if(saved_html IS NULL, 'fetched', 'saved') END AS html_source
 FROM alone

@@ -3,7 +3,8 @@ WITH RECURSIVE cells AS (
     FROM link_extracts WHERE NOT contains(source_file, 'misinfo')
 ),
 filled AS (
-    SELECT source_file, row_no, id, url, domain, title, permalink, url_overridden_by_dest, subreddit_id, subreddit, author,
+    SELECT source_file, row_no, id, url, domain, title, permalink, url_overridden_by_dest, subreddit_id, subreddit,
+        author,
         nullif(COLUMNS('created_utc$|^media$|^gildings$|^all_awardings$'), ''),
         coalesce(nullif(COLUMNS('^(upvote_ratio|score|gilded|num_comments|num_crossposts)$'), ''), '0'),
         coalesce(nullif(lower(COLUMNS('^(pinned|stickied|over_18|is_.*)$')), ''), 'false')
@@ -16,7 +17,8 @@ typed AS (
     FROM filled
 ),
 valid_posts AS MATERIALIZED (
-    SELECT row_number() OVER (ORDER BY source_file, row_no) AS n, id, url, md5(url) AS url_hash, domain, title, permalink,
+    SELECT row_number() OVER (ORDER BY source_file, row_no) AS n, id, url, md5(url) AS url_hash, domain, title,
+        permalink,
         created_utc, url_overridden_by_dest, subreddit_id, subreddit, author, author_created_utc, upvote_ratio,
         COLUMNS('^(score|gilded|num_.*)$')::INTEGER, COLUMNS('^(pinned|stickied|over_18|is_.*)$') = 'true',
         if(json_valid(media), media, to_json(media)::VARCHAR) AS media,

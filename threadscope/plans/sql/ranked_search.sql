@@ -8,5 +8,6 @@ lengths AS (
     FROM tokens GROUP BY doc
 )
 SELECT doc AS id, count(*)::INTEGER AS n_terms,
-    sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * share_of_words * n_all))) AS relevance
+    sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * share_of_words * n_all)))
+        AS relevance
 FROM hits JOIN lengths USING (doc) GROUP BY doc

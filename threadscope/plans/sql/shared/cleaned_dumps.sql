@@ -31,7 +31,8 @@ cells AS (
         WHEN falsy AND role IN ('counter', 'ratio') THEN '0'
         WHEN role = 'ratio' THEN try_cast(raw AS DECIMAL(9, 6))::VARCHAR
         WHEN role = 'counter' THEN try_cast(regexp_extract(raw, '^(-?\d+)(\.0)?$', 1) AS INTEGER)::VARCHAR
-        WHEN role LIKE 'epoch%' THEN if(falsy, NULL, try_cast(regexp_extract(raw, '^(-?\d+)(\.0)?$', 1) AS BIGINT)::VARCHAR)
+        WHEN role LIKE 'epoch%'
+            THEN if(falsy, NULL, try_cast(regexp_extract(raw, '^(-?\d+)(\.0)?$', 1) AS BIGINT)::VARCHAR)
         WHEN type <> 'VARCHAR' THEN NULL
         WHEN name = 'url' THEN rtrim(regexp_replace(raw, '^(http://)?(https://)?(www\.)?', ''), '/')
         WHEN name = 'link_id' THEN if(starts_with(raw, 't3_'), raw[4:], NULL)

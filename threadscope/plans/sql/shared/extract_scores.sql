@@ -8,12 +8,14 @@ scored AS (
 links AS (SELECT * FROM scored WHERE NOT in_flagged_file),
 ratios AS (
     SELECT subreddit,
-        sum(if(domain IN (SELECT entry FROM lookup_lists WHERE list_name = 'flagged_domains'), score, 0))::BIGINT AS misinfo_score,
+        sum(if(domain IN (SELECT entry FROM lookup_lists WHERE list_name = 'flagged_domains'), score, 0))::BIGINT
+            AS misinfo_score,
         sum(score)::BIGINT AS total_score
     FROM links GROUP BY subreddit
 ),
 suspects AS (SELECT subreddit FROM ratios WHERE misinfo_score / nullif(total_score, 0) > 0.3),
 top_flagged AS (
-    SELECT subreddit, (row_number() OVER (ORDER BY sum(score) DESC, subreddit))::INTEGER AS position, sum(score)::BIGINT AS score
+    SELECT subreddit, (row_number() OVER (ORDER BY sum(score) DESC, subreddit))::INTEGER AS position,
+        sum(score)::BIGINT AS score
     FROM scored WHERE in_flagged_file GROUP BY subreddit QUALIFY position <= 100
 )

@@ -9,7 +9,8 @@ marked AS (
     SELECT word, regexp_replace(word, '(^|[aeiouy])y', '\1Y', 'g') AS w FROM (SELECT DISTINCT word FROM words)
 ),
 first_region AS (
-    SELECT *, coalesce(nullif(length(regexp_extract(w, '^(gener|commun|arsen|.*?[aeiouy][^aeiouy])')), 0), length(w)) AS r1
+    SELECT *, coalesce(nullif(length(regexp_extract(w, '^(gener|commun|arsen|.*?[aeiouy][^aeiouy])')), 0),
+        length(w)) AS r1
     FROM marked
 ),
 step_0 AS MATERIALIZED (
@@ -62,7 +63,8 @@ step_3 AS MATERIALIZED (
 step_4 AS MATERIALIZED (
     SELECT word, r1, r2, singular, if(length(base) >= r2 AND w NOT SIMILAR TO '.*[^st]ion', base, w) AS w
     FROM (
-        SELECT *, regexp_replace(w, '(al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|ion)$', '') AS base
+        SELECT *, regexp_replace(w, '(al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|ion)$',
+            '') AS base
         FROM step_3
     )
 ),
@@ -72,7 +74,8 @@ stems AS (
         'gently': 'gentl', 'ugly': 'ugli', 'early': 'earli', 'only': 'onli', 'singly': 'singl'
     }[word], CASE
         WHEN length(word) <= 2 OR word IN ('sky', 'news', 'howe', 'atlas', 'cosmos', 'bias', 'andes') THEN word
-        WHEN singular IN ('inning', 'outing', 'canning', 'herring', 'earring', 'proceed', 'exceed', 'succeed') THEN singular
+        WHEN singular IN ('inning', 'outing', 'canning', 'herring', 'earring', 'proceed', 'exceed', 'succeed')
+            THEN singular
         WHEN w SIMILAR TO '.*(e|ll)' AND length(w) > r2 THEN lower(w[:-2])
         WHEN w LIKE '%e' AND length(w) > r1 AND w NOT SIMILAR TO '(.*[^aeiouy][aeiouy][^aeiouywxY]|[aeiouy][^aeiouy])e'
             THEN lower(w[:-2])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadscope.jobs.topic_search import Topic
 from threadscope.operators.joins import submissions_for_articles
 from threadscope.operators.search import search_any
+from threadscope.operators.sizing import spread_out
 from threadscope.plans.study import PANDEMIC
 from threadscope.schemas import DUMP_ORIGIN, STORED_ORIGIN
 from threadscope.sources.store import COMMENT, SUBMISSION, TableKind
@@ -19,15 +20,19 @@ from threadscope.streaming.runner import batch_bytes
 from threadscope.workspace import output_folder
 
 
-def stream_submission_import(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_submission_import(
+    spark: SparkSession, data_dir: str, store: str | None = None, dump_folder: str | None = None
+) -> DataFrame:
     """Import post dumps as they arrive, and return all posts added so far."""
-    added = _import_arrivals(Tables(spark, data_dir), SUBMISSION, output_folder(spark, store, "store"))
+    added = _import_arrivals(Tables(spark, data_dir), SUBMISSION, output_folder(spark, store, "store"), dump_folder)
     return added.select("id", "url", "url_hash", "subreddit", "created_utc", "score", *DUMP_ORIGIN)
 
 
-def stream_comment_import(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_comment_import(
+    spark: SparkSession, data_dir: str, store: str | None = None, dump_folder: str | None = None
+) -> DataFrame:
     """Import comment dumps as they arrive, and return all comments added so far."""
-    added = _import_arrivals(Tables(spark, data_dir), COMMENT, output_folder(spark, store, "store"))
+    added = _import_arrivals(Tables(spark, data_dir), COMMENT, output_folder(spark, store, "store"), dump_folder)
     return added.select("id", "link_id", "subreddit_id", "author", "created_utc", "score", *DUMP_ORIGIN)
 
 
@@ -51,7 +56,7 @@ def stream_topic_comments(
 ) -> DataFrame:
     """Follow the discussion of a topic's articles as comments arrive, per thread and day."""
     tables = Tables(spark, data_dir)
-    hits = search_any(tables.articles, "article_text", topic.terms)
+    hits = search_any(spread_out(tables.articles), "article_text", topic.terms)
     followed = submissions_for_articles(tables.submissions, hits, topic.start, topic.end)
     arrivals = tables.stream("thread_comments", batch_bytes(spark))
     return threads.track_discussion(arrivals, followed, output_folder(spark, output, "topic-discussion")).read()
@@ -70,8 +75,11 @@ def stream_first_hour_comments(spark: SparkSession, data_dir: str, output: str |
     return threads.track_early_comments(*arrivals, output_folder(spark, output, "first-hour")).read()
 
 
-def _import_arrivals(tables: Tables, kind: TableKind, store: str) -> DataFrame:
-    """All waiting files form one batch, because the files of a table say nothing about the order of its lines."""
+def _import_arrivals(tables: Tables, kind: TableKind, store: str, dump_folder: str | None) -> DataFrame:
+    """Watch a folder of compressed dumps, or else the table of their lines.
+
+    All waiting files of that table form one batch, because its files say nothing about the order of its lines.
+    """
     table = tables.stored(kind, store)
-    ingest_incremental(tables.stream(f"{kind.name}_dump"), table)
+    ingest_incremental(dump_folder or tables.stream(f"{kind.name}_dump"), table)
     return table.rows_of(table.log.holding("rows")).withColumnsRenamed(dict(zip(STORED_ORIGIN, DUMP_ORIGIN)))

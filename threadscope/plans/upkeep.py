@@ -7,7 +7,7 @@ from threadscope.functions.dates import is_plausible
 from threadscope.jobs import upkeep
 from threadscope.operators import coverage
 from threadscope.operators.joins import rows_for_keys
-from threadscope.operators.ranking import paginate
+from threadscope.operators.ranking import in_slice, paginate
 from threadscope.sources.reports import write_report
 from threadscope.sources.tables import Tables, write_table
 from threadscope.workspace import materialize_measured, output_folder
@@ -56,6 +56,9 @@ def dedup_legacy_articles(spark: SparkSession, data_dir: str, output: str | None
     return outcomes
 
 
-def paginate_articles(spark: SparkSession, data_dir: str, page_size: int = 10_000) -> DataFrame:
-    """Cut the article table into stable pages, so that work can resume from any offset."""
-    return paginate(Tables(spark, data_dir).articles.select("id", "url_trimmed"), ["id"], page_size)
+def paginate_articles(
+    spark: SparkSession, data_dir: str, page_size: int = 10_000, offset: int = 0, limit: int | None = None
+) -> DataFrame:
+    """Cut the article table into stable pages, so that work can resume from any ``offset`` for ``limit`` rows."""
+    pages = paginate(Tables(spark, data_dir).articles.select("id", "url_trimmed"), ["id"], page_size)
+    return pages.where(in_slice(F.col("row_offset"), offset, limit))

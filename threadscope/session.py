@@ -4,14 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The most key values that a Parquet scan is asked to look for one by one.
+MAX_PUSHED_KEYS = 300
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs a further shuffle: one thread can hold a third of all comments.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
     # Without this a stream that runs for months would keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Aggregates observed during a write arrive through this queue, which drops events when many tasks end at once.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -74,7 +74,8 @@ def land_dumps(lines: DataFrame, path: str) -> DataFrame:
 
 def _lines_of(files: DataFrame) -> DataFrame:
     blocks = files.select("path").mapInArrow(_read_blocks, "dump_file string, first_no bigint, text binary")
-    spread = blocks.repartition("dump_file", "first_no")
+    # Sorting keeps each dump's lines together, so that a reader of a landed table can skip the other dumps.
+    spread = blocks.repartition("dump_file", "first_no").sortWithinPartitions("dump_file", "first_no")
     lines = spread.selectExpr("dump_file", "first_no", r"posexplode(split(string(text), '\n')) as (index, line)")
     return lines.selectExpr("dump_file", "first_no + index as line_no", "line")
 

@@ -81,11 +81,12 @@ def track_early_comments(
     def write_batch(batch: DataFrame, load: Load) -> None:
         new_posts = load.write("posts", batch.where("is_post").selectExpr("submission_id", "created_utc as posted_utc"))
         posts = new_posts.unionByName(log.read("posts", new_posts.schema).drop("load"))
-        arrivals = salted_join(batch.where("not is_post"), posts, "submission_id", "id", "left").drop("id", "is_post")
+        arrivals = salted_join(batch.where("not is_post"), posts, "submission_id", "id", "left").drop("is_post")
         arrivals = materialize(arrivals.where(delay.isNull() | delay.between(0, within)))
 
         waiting = load.write("waiting", arrivals.where(delay.isNull()).drop("posted_utc"))
-        answered = log.read("waiting", waiting.schema).drop("load").join(new_posts, "submission_id")
+        waited = log.read("waiting", waiting.schema).drop("load")
+        answered = salted_join(waited, new_posts, "submission_id", "id")
         early = arrivals.unionByName(answered).where(delay.between(0, within))
         result.add(_sum_early(early.withColumns({"n_comments": F.lit(1), "first_delay": delay})), load)
 
