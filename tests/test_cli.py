@@ -86,3 +86,9 @@ def test_filtering_a_url_file(run, tmp_path):
 def test_running_a_plan_by_name(run, spark, awkward_dir, tmp_path):
     run(f"run link_domain_counts {awkward_dir} --output @counts --result @result")
     assert len(read_csv(tmp_path / "counts")) == spark.read.parquet(str(tmp_path / "result")).count() == 2
+
+
+def test_a_misspelt_store_is_an_error_and_is_not_created(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no store"):
+        run("search @stoer @found --terms comet")
+    assert list(tmp_path.iterdir()) == []

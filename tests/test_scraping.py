@@ -11,7 +11,7 @@ from threadscope.functions.pages import read_page
 from threadscope.jobs import scraping
 from threadscope.operators.search import search_any
 from threadscope.plans import scraping as plans
-from threadscope.sources.fetchers import HttpFetcher, http_get
+from threadscope.sources.fetchers import HttpFetcher, ascii_url, http_get
 from threadscope.sources.reports import read_report
 from threadscope.sources.store import ARTICLE, StoredTable, sink_core_table
 from threadscope.sources.tables import Tables
@@ -52,6 +52,10 @@ def test_a_download_is_decoded_and_timed(tmp_path):
         http_get((tmp_path / "page.html").as_uri(), 1e-9)
 
 
+def test_a_url_is_requested_in_ascii():
+    assert ascii_url("https://münchen.example/é %20?q=a&b#c") == "https://xn--mnchen-3ya.example/%C3%A9%20%20?q=a&b#c"
+
+
 def test_nothing_is_downloaded_or_stored_twice(spark, tmp_path, monkeypatch):
     table = sink_core_table(frame(spark, [article(41, "a.example/old")], schemas.ARTICLE), str(tmp_path), ARTICLE)
     urls = url_list(spark, "a.example/skipped", "www.a.example/old/", "a.example/new", "a.example/new")

@@ -7,9 +7,19 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
-from tests.support import assert_matches_sql, column, comment, comment_line, frame, rows, write_dumps
+from tests.support import (
+    assert_matches_sql,
+    column,
+    comment,
+    comment_line,
+    configured,
+    dump_lines,
+    frame,
+    rows,
+    write_dumps,
+)
 from threadscope import schemas
-from threadscope.jobs.importing import import_progress, rejected_records
+from threadscope.jobs.importing import import_dumps, import_progress, rejected_records
 from threadscope.plans import sql, streams
 from threadscope.sources import loads
 from threadscope.sources.store import COMMENT, StoredTable
@@ -94,6 +104,22 @@ def test_arriving_dumps_are_imported_once(spark, tmp_path, monkeypatch):
     assert column(rejected_records(table), "line") == ["{cut off"]
 
 
+def test_a_watcher_does_not_open_what_a_batch_import_finished(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "store"), COMMENT)
+    import_dumps(dump_lines(spark, {"RC_1.zst": [comment_line("a")]}), table)
+    folder = write_dumps(tmp_path / "dumps", {"RC_2.zst": [comment_line("b")]})
+    (tmp_path / "dumps/RC_1.zst").write_text("not readable")
+    ingest_incremental(folder, table)
+    assert rows(import_progress(table)) == [("RC_1.zst", 1, 1, 0, 0), ("RC_2.zst", 1, 1, 0, 0)]
+
+
+def test_a_watched_dump_is_never_loaded_whole(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "store"), COMMENT)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        ingest_incremental(write_dumps(tmp_path / "dumps", {"RC_1.zst": [comment_line("a")]}), table)
+    assert column(table.read(), "id") == ["a"]
+
+
 def test_a_late_comment_joins_two_bursts_across_a_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "CHANGES_PER_SNAPSHOT", 2)
     seen = []

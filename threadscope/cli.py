@@ -21,7 +21,7 @@ from threadscope.plans.catalog import all_plans
 from threadscope.session import build_session
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.fetchers import Fetcher, HttpFetcher, RecordedFetcher
-from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable
+from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable, TableKind
 from threadscope.sources.text_files import scan_line_list, sink_line_list
 from threadscope.streaming.imports import ingest_incremental
 
@@ -98,7 +98,7 @@ def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("queue", _STORE, _BLOCKED, _OUTPUT)
 def _queue(spark: SparkSession, args: Namespace) -> None:
     """List the links still to be downloaded, the most-commented first."""
-    posts, articles = (StoredTable(spark, args.store, kind).read() for kind in (SUBMISSION, ARTICLE))
+    posts, articles = _read_store(spark, args.store, SUBMISSION, ARTICLE)
     queue = scrape_queue(posts, scan_line_list(spark, args.blocked, "domain"), articles)
     sink_line_list(queue, "request_url", args.output)
 
@@ -148,7 +148,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 )
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the articles on a topic, the posts that shared them in a period, and those threads' comments."""
-    tables = (StoredTable(spark, args.store, kind).read() for kind in (ARTICLE, SUBMISSION, COMMENT))
+    tables = _read_store(spark, args.store, ARTICLE, SUBMISSION, COMMENT)
     result = topic_search(*tables, Topic(args.terms, args.phrases, args.start_date, args.end_date))
     result.export(args.output)
     return result.threads()
@@ -220,6 +220,13 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _read_store(spark: SparkSession, store: str, *kinds: TableKind) -> list[DataFrame]:
+    """A misspelt folder must not pass for a store in which nothing is found."""
+    if not any(StoredTable.exists(spark, store, kind) for kind in kinds):
+        raise FileNotFoundError(f"There is no store in {store}.")
+    return [StoredTable(spark, store, kind).read() for kind in kinds]
+
+
 def _fetcher(spark: SparkSession, args: Namespace) -> Fetcher:
     return RecordedFetcher(spark.read.parquet(args.crawl)) if args.crawl else HttpFetcher()
 

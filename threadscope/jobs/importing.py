@@ -44,19 +44,19 @@ def import_dumps(
     table: StoredTable,
     first_file: str | None = None,
     strict: bool = False,
-    lines_per_load: int = LINES_PER_LOAD,
+    lines_per_load: int | None = None,
 ) -> DataFrame:
     """Import a folder of compressed dumps, or their numbered lines, and return the rows that this run added.
 
     Files are taken in name order, from ``first_file`` on, which must exist. Finished files are not read again.
-    With ``strict``, an invalid record fails the run instead of being kept aside.
+    With ``strict``, an invalid record fails the run instead of being kept aside. A ``lines_per_load`` of 1 finishes
+    even the smallest files one at a time.
     """
     clean = CLEANERS[table.kind.name]
     if not isinstance(source, str):
         return _import_files(source, DUMP_ORIGIN, clean, table, first_file, strict, lines_per_load)
 
-    done = import_progress(table).select(F.col(_FILE).alias("dump_file"))
-    lines = materialize(scan_dump_range(table.spark, source, first_file, done=done))
+    lines = materialize(scan_dump_range(table.spark, source, first_file, done=finished_dumps(table)))
     added = _import_files(lines, DUMP_ORIGIN, clean, table, None, strict, lines_per_load)
     release(lines)
     return added
@@ -70,7 +70,7 @@ def import_csv(
         source = scan_numbered_csv(table.spark, source, SUBMISSION_RECORD.names, exclude=exclude)
     elif exclude is not None:
         source = source.where(~F.col("source_file").contains(exclude))
-    return _import_files(source, CSV_ORIGIN, clean_csv_submissions, table, None, strict, LINES_PER_LOAD)
+    return _import_files(source, CSV_ORIGIN, clean_csv_submissions, table, None, strict, None)
 
 
 def import_progress(table: StoredTable) -> DataFrame:
@@ -78,6 +78,11 @@ def import_progress(table: StoredTable) -> DataFrame:
     return table.log.read("progress", _PROGRESS).groupBy(_FILE).agg(*totals(*_COUNTS))
 
 
+def finished_dumps(table: StoredTable) -> DataFrame:
+    """The name of every ``dump_file`` that has been imported."""
+    return table.log.read("progress", _PROGRESS).select(F.col(_FILE).alias("dump_file"))
+
+
 def rejected_records(table: StoredTable) -> DataFrame:
     """Every record that an import could not store, verbatim and with the reason."""
     return table.log.read("rejected", _REJECTED).drop("load")
@@ -123,7 +128,7 @@ def _import_files(
     table: StoredTable,
     first_file: str | None,
     strict: bool,
-    lines_per_load: int,
+    lines_per_load: int | None,
 ) -> DataFrame:
     file_name = F.col(origin[0])
     sizes = rows.where(file_name >= (first_file or "")).groupBy(file_name.alias(_FILE)).count()
@@ -132,8 +137,9 @@ def _import_files(
         raise FileNotFoundError(f"There is no dump named {first_file}.")
 
     pending = {name: n_lines for name, n_lines, is_done in listing if not is_done}
+    lines_per_load = lines_per_load or max(LINES_PER_LOAD, sum(pending.values()) // LOADS_PER_BACKLOG)
     loads = []
-    for files in _in_loads(pending, max(lines_per_load, sum(pending.values()) // LOADS_PER_BACKLOG)):
+    for files in _in_loads(pending, lines_per_load):
         with scratch_scope(), table.log.load("import") as load:
             load_records(clean(spread_out(rows.where(file_name.isin(files)))), origin, table, load, strict, files)
         loads.append(load.name)

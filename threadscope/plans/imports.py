@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.dates import epoch_to_day, month_label
-from threadscope.jobs.importing import LINES_PER_LOAD, import_csv, import_dumps, import_progress
+from threadscope.jobs.importing import import_csv, import_dumps, import_progress
 from threadscope.jobs.topic_update import export_topic_update
 from threadscope.operators.cleaning import clean_comments, clean_submissions, require_valid, validate_rows
 from threadscope.operators.columns import union_datasets, union_labelled
@@ -88,7 +88,7 @@ def resume_dump_import(
     store: str | None = None,
     first_submission_file: str = "RS_2023-02.zst",
     first_comment_file: str = "RC_2023-06.zst",
-    lines_per_load: int = LINES_PER_LOAD,
+    lines_per_load: int | None = None,
 ) -> DataFrame:
     """Continue both imports from a named file on, and account for every line of each file from there.
 

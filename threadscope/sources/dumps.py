@@ -27,16 +27,24 @@ _READ_BYTES = 1 << 12
 
 def scan_zst_dumps(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every line of every file, blank and malformed ones included, numbered from 1. A cut-off file is an error."""
-    return _lines_of(list_files(spark, paths))
+    files = list_files(spark, paths).select("path")
+    blocks = files.mapInArrow(_read_blocks, "dump_file string, first_no bigint, text binary")
+    # Sorting keeps each dump's lines together, so that a reader of a landed table can skip the other dumps.
+    spread = blocks.repartition("dump_file", "first_no").sortWithinPartitions("dump_file", "first_no")
+    lines = spread.selectExpr("dump_file", "first_no", r"posexplode(split(string(text), '\n')) as (index, line)")
+    return lines.selectExpr("dump_file", "first_no + index as line_no", "line")
+
+
+def scan_listed_dumps(files: DataFrame) -> DataFrame:
+    """As :func:`scan_zst_dumps`, for a table with the ``path`` of each file."""
+    return scan_zst_dumps(files.sparkSession, [literal_path(file.path) for file in files.select("path").collect()])
 
 
-def stream_zst_dumps(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The lines of the dumps in a folder as a stream. Move each file in whole; a batch never holds part of one."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zst")
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+def stream_dump_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
+    """The ``path`` and name (``dump_file``) of each dump in a folder, as a stream. Move each file in whole."""
+    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="*.zst", maxBytesPerTrigger=max_batch_bytes)
     files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    return _lines_of(files)
+    return files.select("path", F.substring_index("path", "/", -1).alias("dump_file"))
 
 
 def select_dumps(
@@ -62,8 +70,7 @@ def scan_dump_range(
     # A misspelt starting point would silently skip or repeat months, so it has to exist.
     if first_file is not None and files.where(F.col("dump_file") == first_file).isEmpty():
         raise FileNotFoundError(f"There is no dump named {first_file}.")
-    chosen = select_dumps(files, first_file, since, done).select("path").collect()
-    return scan_zst_dumps(spark, [literal_path(file.path) for file in chosen])
+    return scan_listed_dumps(select_dumps(files, first_file, since, done))
 
 
 def land_dumps(lines: DataFrame, path: str) -> DataFrame:
@@ -72,14 +79,6 @@ def land_dumps(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.schema(DUMP_LINE).parquet(literal_path(path))
 
 
-def _lines_of(files: DataFrame) -> DataFrame:
-    blocks = files.select("path").mapInArrow(_read_blocks, "dump_file string, first_no bigint, text binary")
-    # Sorting keeps each dump's lines together, so that a reader of a landed table can skip the other dumps.
-    spread = blocks.repartition("dump_file", "first_no").sortWithinPartitions("dump_file", "first_no")
-    lines = spread.selectExpr("dump_file", "first_no", r"posexplode(split(string(text), '\n')) as (index, line)")
-    return lines.selectExpr("dump_file", "first_no + index as line_no", "line")
-
-
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in paths_in(batches):
         name, first_no = path.rsplit("/", 1)[-1], 1

@@ -1,16 +1,19 @@
 """Ways to download a table of URLs."""
 
+import string
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadscope.functions.urls import url_domain
 from threadscope.workspace import materialize
 
 # A download that takes longer is given up.
@@ -49,10 +52,16 @@ class RecordedFetcher:
         return answers.select("url", took_longer_than(time_limit).alias("timed_out"), "html")
 
 
+def ascii_url(url: str) -> str:
+    """The form in which a URL with accents or spaces has to be requested. What is escaped already stays."""
+    parts = urlsplit(url)
+    return quote(parts._replace(netloc=parts.netloc.encode("idna").decode()).geturl(), safe=string.punctuation)
+
+
 def http_get(url: str, time_limit: float | None) -> str:
     """Download one page as text, raising TimeoutError once the limit has passed."""
     started, chunks = time.monotonic(), []
-    request = urllib.request.Request(url, headers={"User-Agent": "threadscope"})
+    request = urllib.request.Request(ascii_url(url), headers={"User-Agent": "threadscope"})
     with urllib.request.urlopen(request, timeout=time_limit or _SILENCE_SECONDS) as response:
         while chunk := response.read1(_READ_BYTES):
             chunks.append(chunk)
@@ -63,9 +72,13 @@ def http_get(url: str, time_limit: float | None) -> str:
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Downloads from the executors. At most ``tasks * threads`` requests are open at a time."""
+    """Downloads from the executors. At most ``tasks * threads`` requests are open at a time.
+
+    The URLs of one domain are spread over ``tasks_per_domain`` tasks and no more, so that no site is flooded.
+    """
 
     tasks: int = 64
+    tasks_per_domain: int = 8
     threads: int = 8
     get: Callable[[str, float | None], str] = http_get
 
@@ -87,5 +100,6 @@ class HttpFetcher:
                         answers = pool.map(attempt, batch["url"].slice(start, 16 * threads).to_pylist())
                         yield pa.RecordBatch.from_pylist(list(answers), _ANSWER)
 
-        answer = "url string, timed_out boolean, html string"
-        return urls.select("url").repartition(self.tasks, "url").mapInArrow(download, answer)
+        lane = F.pmod(F.hash("url"), F.lit(self.tasks_per_domain))
+        shares = urls.select("url").repartition(self.tasks, url_domain(F.col("url")), lane)
+        return shares.mapInArrow(download, "url string, timed_out boolean, html string")

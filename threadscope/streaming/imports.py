@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from threadscope.jobs.importing import CLEANERS, load_records
+from threadscope.jobs.importing import CLEANERS, finished_dumps, load_records
 from threadscope.operators.sizing import spread_out
 from threadscope.schemas import DUMP_ORIGIN
-from threadscope.sources.dumps import stream_zst_dumps
+from threadscope.sources.dumps import scan_listed_dumps, select_dumps, stream_dump_files
 from threadscope.sources.loads import Load
 from threadscope.sources.store import StoredTable
 from threadscope.streaming.runner import batch_bytes, consume
@@ -22,9 +22,15 @@ def ingest_incremental(
     """
     clean = CLEANERS[table.kind.name]
 
-    def write_batch(lines: DataFrame, load: Load) -> None:
+    def import_lines(lines: DataFrame, load: Load) -> None:
         load_records(clean(spread_out(lines)), DUMP_ORIGIN, table, load)
 
+    def import_files(files: DataFrame, load: Load) -> None:
+        lines = scan_listed_dumps(select_dumps(files, done=finished_dumps(table)))
+        load_records(clean(lines), DUMP_ORIGIN, table, load)
+
     if isinstance(source, str):
-        source = stream_zst_dumps(table.spark, source, batch_bytes(table.spark))
-    consume(source, table.log, write_batch, checkpoint, every=every)
+        arrivals = stream_dump_files(table.spark, source, batch_bytes(table.spark))
+        consume(arrivals, table.log, import_files, checkpoint, every=every)
+    else:
+        consume(source, table.log, import_lines, checkpoint, every=every)
