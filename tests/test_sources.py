@@ -1,6 +1,7 @@
 """All file contents here, the corrupted ones included, are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet
@@ -23,9 +24,12 @@ from tests.support import (
     write_dumps,
 )
 from threadscope.jobs.thread_extract import extract_listed_threads
+from threadscope.plans.dumps import shard_dumps_to_json
+from threadscope.plans.estimates import block_sample_submissions
 from threadscope.sources import csv_files, dumps, json_arrays, json_lines, text_files
 from threadscope.sources.blocks import sample_blocks
 from threadscope.sources.remote import scan_remote_table
+from threadscope.sources.tables import Tables
 
 AWKWARD_TEXTS = [
     'say "hi", \\',
@@ -97,6 +101,20 @@ def test_shards_are_bounded_and_hold_every_record(spark, tmp_path):
     assert read_lines(tmp_path / "out/output=faulty/dump_file=2021") == [" {bad "]
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_sharded_dumps_hold_what_a_strict_parser_accepts(request, spark, folder):
+    tables, expected = Tables(spark, request.getfixturevalue(folder)), {}
+    for name, line in rows(tables.read("comment_dump"), "dump_file", "line"):
+        counts = expected.setdefault(name, Counter())
+        try:
+            json.loads(line)
+            counts["records"] += 1
+        except ValueError:
+            counts["faulty"] += bool(line.strip(" \t"))
+    found = rows(shard_dumps_to_json(spark, tables.folder), "dump_file", "n_records", "n_faulty")
+    assert found == [(name, counts["records"], counts["faulty"]) for name, counts in expected.items()]
+
+
 def test_json_arrays_are_read_across_buffer_ends(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(json_arrays, "_READ_CHARS", 3)
     items = [{"a": "x], {", "b": 0}, 12345, {"a": {"z": [1, "é"], "y": 12.0}, "b": True}, {}]
@@ -189,6 +207,12 @@ def test_a_block_sample_of_a_single_row_group_holds_runs_of_rows(spark, tmp_path
     assert sum(weight for _, weight in sample) == 120_000
 
 
+def test_a_block_sample_of_the_posts_is_one_percent_of_them_unchanged(spark, large_data_dir):
+    sample = rows(block_sample_submissions(spark, large_data_dir).drop("sample_weight"))
+    posts = set(rows(Tables(spark, large_data_dir).submissions))
+    assert set(sample) <= posts and len(set(sample)) == len(sample) == pytest.approx(len(posts) / 100, rel=0.1)
+
+
 def test_a_remote_table_is_read_in_key_ranges(spark, tmp_path):
     """The database is embedded in Spark's own process, so no server runs."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

@@ -47,7 +47,8 @@ def partition_month(epoch: Column) -> Column:
 
 def dump_month(name: Column) -> Column:
     """The first ``YYYY-MM`` in a file name, as the first day of that month; null if absent or impossible."""
-    return F.concat(F.regexp_extract(name, r"[0-9]{4}-[0-9]{2}", 0), F.lit("-01")).try_cast("date")
+    month = F.regexp_extract(name, r"[0-9]{4}-[0-9]{2}", 0)
+    return F.when(F.substring(month, 6, 2).between("01", "12"), F.concat(month, F.lit("-01")).cast("date"))
 
 
 def is_plausible(moment: Column) -> Column:

@@ -28,7 +28,7 @@ _STEPS, _MIN_ARTICLES_PER_STEP = 20, 2_000
 def article_stems(articles: DataFrame, stop_words: frozenset[str]) -> tuple[DataFrame, int]:
     """Each article's ``id`` and the ``stems`` of its title and whole text, and the number of articles."""
     stems = content_stems(lexemes(F.concat_ws(" ", "article_title", "article_text"), stop_words))
-    corpus, n_articles = materialize_counted(spread_out(articles).select("id", stems.alias("stems")))
+    corpus, n_articles = materialize_counted(spread_out(articles, heavy=True).select("id", stems.alias("stems")))
     # Inference costs far more per byte than a scan does, so a corpus too small to be split is spread by hand.
     n_cores = articles.sparkSession.sparkContext.defaultParallelism
     if n_articles < n_cores * _MIN_ARTICLES_PER_STEP:

@@ -49,25 +49,40 @@ class _Notation:
     readers: Mapping[DataType, str]
 
 
-def _number_readers(text: str) -> dict[DataType, str]:
-    integer = rf"if({text} rlike r'^-?\d+(\.0)?\z', substring_index({text}, '.', 1), null)"
-    decimal = rf"if({text} rlike r'^-?(\d+\.?\d*|\.\d+)([eE][-+]?\d{{1,3}})?\z', {text}, null)"
-    shapes = {COUNTER: integer, LONG: integer, RATIO: decimal}
-    return {data_type: f"try_cast({shape} as {data_type.simpleString()})" for data_type, shape in shapes.items()}
+def _number_readers(integer_text: str, decimal_text: str) -> dict[DataType, str]:
+    texts = {COUNTER: integer_text, LONG: integer_text, RATIO: decimal_text}
+    return {data_type: f"try_cast({text} as {data_type.simpleString()})" for data_type, text in texts.items()}
 
 
+_INTEGER = r"-?\d+(\.0)?"
+_DECIMAL = r"-?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,3})?"
+
 _CSV = _Notation(
     is_empty="coalesce(v, '') = ''",
-    readers={**_number_readers("v"), FLAG: r"if(v rlike r'^(?i:true|false)\z', boolean(v), null)", TEXT: "v"},
+    readers={
+        **_number_readers(
+            rf"if(v rlike r'^{_INTEGER}\z', substring_index(v, '.', 1), null)",
+            rf"if(v rlike r'^{_DECIMAL}\z', v, null)",
+        ),
+        FLAG: "case lower(v) when 'false' then false when 'true' then true end",
+        TEXT: "v",
+    },
 )
 
 # In JSON a number may be quoted, and Spark prints a large whole one with an exponent. A flag must be a real boolean.
-_JSON_NUMBER = """if(
-    contains(v, 'E') and try_cast(v as double) % 1 = 0, string(try_cast(double(v) as bigint)), replace(v, '"')
-)"""
 _JSON = _Notation(
-    is_empty="""coalesce(v, 'null') in ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')""",
-    readers={**_number_readers(_JSON_NUMBER), FLAG: "if(v = 'true', true, null)", TEXT: "v"},
+    is_empty="""coalesce(v, 'null') in ('false', '0', 'null', '[]', '{}', '""', '0.0', '-0.0')""",
+    readers={
+        **_number_readers(
+            rf"""case
+                when v rlike r'^"?{_INTEGER}"?\z' then substring_index(replace(v, '"'), '.', 1)
+                when contains(v, 'E') and try_cast(v as double) % 1 = 0 then string(try_cast(double(v) as bigint))
+            end""",
+            rf"""if(v rlike r'^"?{_DECIMAL}"?\z', replace(v, '"'), null)""",
+        ),
+        FLAG: "if(v = 'true', true, null)",
+        TEXT: "v",
+    },
 )
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-# A table below the larger size may well be a single Parquet row group, which no scan can split. A share below the
-# smaller size is not worth a task of its own.
-_UNSPLIT_BYTES = 32 << 20
+# A small table may be only one or two Parquet row groups, which no scan can split. Up to these sizes a shuffle costs
+# less than leaving cores idle: for native parsing and matching, and for work that is many times heavier.
+_SPREAD_BYTES, _HEAVY_SPREAD_BYTES = 24 << 20, 128 << 20
 _MIN_TASK_BYTES = 256 << 10
 
 # A scan below this size has so few tasks that a file for each does no harm.
@@ -25,11 +25,12 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_out(df: DataFrame) -> DataFrame:
+def spread_out(df: DataFrame, heavy: bool = False) -> DataFrame:
     """Share a small table among the cores ahead of costly per-row work. A large one is split by its scan anyway."""
     n_bytes = estimated_bytes(df)
     n_tasks = min(n_bytes // _MIN_TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < _UNSPLIT_BYTES else df
+    is_small = n_bytes < (_HEAVY_SPREAD_BYTES if heavy else _SPREAD_BYTES)
+    return df.repartition(n_tasks) if is_small and n_tasks > 1 else df
 
 
 def compacted(df: DataFrame) -> DataFrame:

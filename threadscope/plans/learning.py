@@ -25,7 +25,7 @@ def classify_flagged_articles(spark: SparkSession, data_dir: str, output: str |
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output, "article-classifier")
     usable = tables.articles.where(F.length("article_text") >= USABLE_TEXT_CHARS)
-    usable = spread_out(usable).select("id", "domain", "article_title", "article_text")
+    usable = spread_out(usable, heavy=True).select("id", "domain", "article_title", "article_text")
     articles = with_label(usable, tables.read("domain_labels"))
     model = fit_article_classifier(articles)
     scores = with_probability(articles, model).select("id", "label", "split", "probability")
@@ -73,5 +73,6 @@ def related_search_terms(
 ) -> DataFrame:
     """Learn from articles and comments which words are used like the search terms, to widen a topic search."""
     tables = Tables(spark, data_dir)
-    texts = spread_out(tables.articles).select("article_text").union(spread_out(tables.comments).select("body"))
-    return related_words(texts.toDF("text"), terms, tables.stop_words(), n)
+    articles, comments = spread_out(tables.articles, heavy=True), spread_out(tables.comments)
+    texts = articles.select("article_text").union(comments.select("body")).toDF("text")
+    return related_words(texts, terms, tables.stop_words(), n)

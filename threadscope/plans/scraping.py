@@ -115,13 +115,13 @@ def download_health_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the title, main text and publish date of every downloaded page."""
     pages = Tables(spark, data_dir).read("fetched_pages").where("html is not null")
-    return extraction.extract_articles(spread_out(pages)).select("fetch_id", *_CONTENT)
+    return extraction.extract_articles(spread_out(pages, heavy=True)).select("fetch_id", *_CONTENT)
 
 
 def summarize_articles(spark: SparkSession, data_dir: str, n: int = extraction.SUMMARY_SENTENCES) -> DataFrame:
     """Give every article a summary made of its best sentences."""
     tables = Tables(spark, data_dir)
-    summarized = extraction.summarize_articles(spread_out(tables.articles), n, tables.stop_words())
+    summarized = extraction.summarize_articles(spread_out(tables.articles, heavy=True), n, tables.stop_words())
     return summarized.select("id", "n_sentences", "n_chosen", "summary")
 
 
