@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from tests.support import JUNE_2021, article, column, comment, final_plan, frame, post, rows, write_data_dir
 from threadscope import schemas
 from threadscope.operators.joins import filter_time_period
+from threadscope.plans.scraping import top_commented_submissions
 from threadscope.sources.loads import LoadLog
 from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable, sink_core_table
 from threadscope.sources.tables import Tables
@@ -55,6 +56,11 @@ def test_a_period_reads_only_its_month_folders_and_ends_at_midnight(spark, tmp_p
     assert ">= 2021-06" in final_plan(period).split("PartitionFilters")[1]
 
 
+def test_a_plan_gives_the_same_rows_on_a_store_as_on_the_tables_it_was_filled_from(spark, awkward_dir, tmp_path):
+    sink_core_table(Tables(spark, awkward_dir).submissions, str(tmp_path), SUBMISSION)
+    assert rows(top_commented_submissions(spark, str(tmp_path))) == rows(top_commented_submissions(spark, awkward_dir))
+
+
 def test_of_two_writers_at_once_the_slower_one_fails(spark, tmp_path):
     log = LoadLog(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Another job"), log.load("slow") as slow:

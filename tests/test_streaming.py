@@ -131,3 +131,8 @@ def test_a_late_comment_joins_two_bursts_across_a_snapshot(spark, tmp_path, monk
         seen.append(rows(result.read(), "start_utc", "end_utc", "n_comments"))
     assert seen[1:] == [[(0, 0, 1), (3_600, 3_600, 1)], [(0, 3_600, 3)]]
     assert len(result.log.holding("snapshots")) == 1
+
+
+def test_watching_a_table_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="submissions.parquet"):
+        streams.stream_daily_score(spark, str(tmp_path))

@@ -90,15 +90,16 @@ def label_audit(labels: DataFrame, flagged: DataFrame, links: DataFrame) -> Data
 
 def flagged_sharers(links: DataFrame, flagged: DataFrame) -> DataFrame:
     """Each named ``author`` who posted a flagged link: how often, from how many domains, where and to what effect."""
-    named = links.where(F.col("author") != DELETED_AUTHOR)
-    habits = named.groupBy("author", "subreddit", "domain").agg(F.count("*").alias("n_links"), *totals("score"))
+    named = mark_listed(links.where(F.col("author") != DELETED_AUTHOR), flagged, "domain", "is_flagged")
     is_flagged = F.col("is_flagged")
-    authors = mark_listed(habits, flagged, "domain", "is_flagged").groupBy("author")
-    authors = authors.agg(
+    # All of an author's other links shrink to one row before anything is counted distinctly.
+    places = (F.when(is_flagged, F.col(name)).alias(name) for name in ("subreddit", "domain"))
+    habits = named.groupBy("author", is_flagged, *places).agg(F.count("*").alias("n_links"), *totals("score"))
+    authors = habits.groupBy("author").agg(
         *totals("n_links"),
         total("n_links", is_flagged).alias("n_flagged"),
-        F.count_distinct(F.when(is_flagged, F.col("domain"))).alias("n_flagged_domains"),
-        F.count_distinct(F.when(is_flagged, F.col("subreddit"))).alias("n_subreddits"),
+        F.count_distinct("domain").alias("n_flagged_domains"),
+        F.count_distinct("subreddit").alias("n_subreddits"),
         total("score", is_flagged).alias("flagged_score"),
     )
     return authors.where("n_flagged > 0")

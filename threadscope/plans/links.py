@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadscope.operators import coverage, joins
 from threadscope.operators.sizing import compacted
+from threadscope.schemas import ARTICLE, SUBMISSION
 from threadscope.sources.csv_files import sink_csv
 from threadscope.sources.tables import Tables
 from threadscope.workspace import materialize, output_folder, run_together
@@ -38,8 +39,8 @@ def export_article_comments(spark: SparkSession, data_dir: str, output: str | No
     run_together(
         spark,
         lambda: sink_csv(triples, f"{output}/comments"),
-        lambda: sink_csv(compacted(posts), f"{output}/submissions"),
-        lambda: sink_csv(articles, f"{output}/articles"),
+        lambda: sink_csv(compacted(posts.select(SUBMISSION.names)), f"{output}/submissions"),
+        lambda: sink_csv(articles.select(ARTICLE.names), f"{output}/articles"),
     )
     return triples
 

@@ -6,6 +6,7 @@ Downloads are answered from the data folder's ``fetched_pages`` unless a plan is
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope import schemas
 from threadscope.functions import urls
 from threadscope.jobs import scraping
 from threadscope.operators import extraction, url_lists
@@ -37,7 +38,7 @@ def top_commented_submissions(
     spark: SparkSession, data_dir: str, k: int = 500_000, output: str | None = None
 ) -> DataFrame:
     """Export the whole rows of the most-commented posts, text posts included."""
-    top = top_rows(Tables(spark, data_dir).submissions, "num_comments", "id", k)
+    top = top_rows(Tables(spark, data_dir).submissions.select(schemas.SUBMISSION.names), "num_comments", "id", k)
     sink_csv(top, output_folder(spark, output, "top-submissions"))
     return top
 

@@ -20,7 +20,7 @@ from threadscope.operators.dedup import claim_columns, insert_if_absent, winning
 from threadscope.operators.ranking import with_position
 from threadscope.operators.search import index_text
 from threadscope.schemas import LONG, STORED_ORIGIN, optional, required
-from threadscope.sources.files import read_note, write_note
+from threadscope.sources.files import path_exists, read_note, write_note
 from threadscope.sources.loads import Load, LoadLog, label_of
 from threadscope.workspace import run_together, scratch_scope
 
@@ -88,7 +88,7 @@ class StoredTable:
 
     @staticmethod
     def exists(spark: SparkSession, store: str, kind: TableKind) -> bool:
-        return read_note(spark, f"{store}/{kind.name}/{_DEFINITION}") is not None
+        return path_exists(spark, f"{store}/{kind.name}/{_DEFINITION}")
 
     def read(self) -> DataFrame:
         """The current rows, with their month folder and, unless a base lacks them, their search lexemes."""

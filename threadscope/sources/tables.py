@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope import schemas
-from threadscope.sources.files import literal_path
+from threadscope.sources.files import literal_path, path_exists
 from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable, TableKind
 
 SCHEMAS = {
@@ -46,6 +46,8 @@ class Tables:
 
     def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future."""
+        if not path_exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"There is no table {self.path(name)} to watch.")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
