@@ -79,3 +79,12 @@ def exact_median(df: DataFrame, group: str, value: str, spread_by: Sequence[str]
     ends = ranked.groupBy(group).agg((F.min("position") + F.max("position")).alias("ends"))
     middles = ends.selectExpr("explode(array(ends div 2, (ends + 1) div 2)) as position")
     return ranked.join(middles, "position", "left_semi").groupBy(group).agg(F.avg(value).alias("median"))
+
+
+def range_number(value: Column, ends: Sequence[int]) -> Column:
+    """How many of the ascending ``ends`` lie below a whole number, by binary search. It is 0 for null."""
+    bounds = literal_array(ends, "bigint")
+    strides = F.lit([1 << level for level in reversed(range(max(len(ends), 1).bit_length()))])
+    return F.aggregate(
+        strides, F.lit(0), lambda n, stride: F.when(F.get(bounds, n + stride - 1) < value, n + stride).otherwise(n)
+    )

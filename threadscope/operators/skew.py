@@ -1,10 +1,13 @@
 """Joins in which a few keys hold a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 from threadscope.operators.sizing import fits_broadcast, shuffle_partitions
 
@@ -15,23 +18,35 @@ _MIN_HOT_SHARE, _MAX_HOT_SHARE = 0.001, 0.02
 # The share of rows inspected to find hot keys. It steers only where rows are joined, never which.
 _INSPECTED_SHARE = 0.02
 
+# A key seen less often than this among the inspected rows is never hot, whatever its share of them.
+_MIN_SIGHTINGS = 4
+
+# Parts are hashed to partitions, and even out only if each partition gets several.
+_PARTS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Salt:
-    """A second join column that splits each hot key of one table into ``ways`` parts. It is 0 for all other keys."""
+    """A second join column that splits each hot key of one table into its number of ``parts``. It is 0 for the rest."""
 
-    key: str
-    hot_keys: Sequence
-    ways: int
+    key: StructField
+    parts: Mapping[Any, int]
     name: str
 
     @classmethod
     def of(cls, df: DataFrame, key: str, name: str = "_salt") -> "Salt":
-        """Find the hot keys, and possibly a few others, in one scan of the key column."""
+        """Count the keys of a sample, and give each hot one parts in proportion to its share."""
         n_partitions = shuffle_partitions(df)
         hot_share = min(max(1 / n_partitions, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
-        inspected = df.select(key).dropna().sample(_INSPECTED_SHARE, seed=0)
-        return cls(key, inspected.freqItems([key], hot_share).first()[0], 4 * n_partitions, name)
+        counts = df.select(key).dropna().sample(_INSPECTED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("_seen"))
+        sightings = dict(counts.where(F.col("_seen") >= _MIN_SIGHTINGS).sort(F.desc("_seen")).take(int(1 / hot_share) + 1))
+        n_inspected = sightings.pop(None, 0)
+        parts = {
+            value: math.ceil(min(_PARTS_PER_PARTITION * n_partitions / n_inspected, 1 / _INSPECTED_SHARE) * n_seen)
+            for value, n_seen in sightings.items()
+            if n_seen >= hot_share * n_inspected
+        }
+        return cls(df.schema[key], parts, name)
 
     def spread(self, df: DataFrame, by: str | Sequence[str]) -> DataFrame:
         """Put each row into one part, chosen by columns whose values vary within a key."""
@@ -43,7 +58,11 @@ class Salt:
         return df.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._n_parts() - 1)))
 
     def _n_parts(self) -> Column:
-        return F.when(F.col(self.key).isin(list(self.hot_keys)), self.ways).otherwise(1)
+        if not self.parts:
+            return F.lit(1)
+        key, hot_keys = F.col(self.key.name), list(self.parts)
+        parts = F.map_from_arrays(F.lit(hot_keys).cast(ArrayType(self.key.dataType)), F.lit(list(self.parts.values())))
+        return F.when(key.isin(hot_keys), parts[key]).otherwise(1)
 
 
 def salted_join(
@@ -54,19 +73,22 @@ def salted_join(
     ``how`` may be any join type that keeps no unmatched rows of ``one``. If ``one`` is small enough for Spark to
     broadcast, nothing is shuffled and hot keys are not even looked for.
     """
-    if fits_broadcast(one):
+    if fits_broadcast(one) or not (salt := Salt.of(many, key)).parts:
         joined = many.join(one, key, how)
     else:
-        salt = Salt.of(many, key)
         joined = salt.spread(many, spread_by).join(salt.copy(one), [key, salt.name], how).drop(salt.name)
     return joined.select(*many.columns, *joined.columns[len(many.columns) :])
 
 
 def salted_inner_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
     """An inner join whose keys may be hot on either side or on both. The ids name a unique column of each side."""
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, key)
     left_salt, right_salt = Salt.of(left, key, "_left_salt"), Salt.of(right, key, "_right_salt")
+    if not left_salt.parts and not right_salt.parts:
+        return left.join(right, key)
+    columns = [key, left_salt.name, right_salt.name]
     left = right_salt.copy(left_salt.spread(left, left_id))
     right = left_salt.copy(right_salt.spread(right, right_id))
-    return left.join(right, [key, left_salt.name, right_salt.name]).drop(left_salt.name, right_salt.name)
+    # A broadcast would leave the pairs of a key that is hot on both sides to the few tasks that scan it.
+    if left_salt.parts.keys() & right_salt.parts.keys():
+        left = left.hint("merge")
+    return left.join(right, columns).drop(*columns[1:])
