@@ -1,9 +1,18 @@
 """Each operator applied to the ``documents`` table of a data folder, with the settings of a production run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope.llm.decontamination import find_contamination
+from threadscope.llm.language import identify_languages, train_language_model
+from threadscope.llm.license_texts import GENERIC_PHRASES, TEMPLATES
+from threadscope.llm.licenses import scan_licenses
 from threadscope.llm.packing import Capacity, cut_pieces, pack_pieces
+from threadscope.llm.personal_data import find_personal_data
+from threadscope.llm.personal_patterns import PATTERN_KINDS
+from threadscope.llm.secret_scan import GENERIC_RULES, scan_secrets
+from threadscope.llm.sharding import assign_shards
+from threadscope.llm.simhash import simhash_classes
 from threadscope.llm.token_files import read_token_files, write_token_files
 from threadscope.llm.tokenizing import tokenizer_file
 from threadscope.workspace import output_folder
@@ -15,6 +24,46 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it states, and locate the generic phrases among them."""
+    scanned = scan_licenses(documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "licenses.*")
+    generic = [TEMPLATES.index(phrase) for phrase in GENERIC_PHRASES]
+    return scanned.withColumn("base", F.filter("spans", lambda span: span["template"].isin(generic))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("spans.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("spans.coverage"), F.lit(0.0)).alias("score"),
+        _listed(F.col("spans"), "label").alias("spans"),
+    )
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of what the patterns found."""
+    found = find_personal_data(documents(spark, data_dir).select("doc_id", "text"))
+    spans = F.col("personal_data")
+    return _span_report(found, spans, F.filter(spans, lambda span: span["by_pattern"]), PATTERN_KINDS)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in every document, with counts and a digest of what the generic rules found."""
+    spans, kinds = F.col("secrets"), tuple(rule.kind for rule in GENERIC_RULES)
+    generic = F.filter(spans, lambda span: span["kind"].isin(*kinds))
+    return _span_report(scan_secrets(documents(spark, data_dir)), spans, generic, kinds)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair every document with the benchmark items of which it holds at least 80% of the five-word shingles."""
+    return find_contamination(documents(spark, data_dir), benchmark(spark, data_dir))
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -24,6 +73,32 @@ def token_file_index(
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model learned from three quarters of them; the rest is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return identify_languages(docs.drop("lang"), train_language_model(docs.where("not held_out"))).select(
+        "doc_id",
+        "held_out",
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        _listed(F.col("language.spans"), "lang").alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash of three-word shingles, and its class at three differing bits or fewer."""
+    classes = simhash_classes(documents(spark, data_dir))
+    return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
+    """Divide the corpus by language, source and length into shards of near-equal bytes."""
+    dimensions = ["lang", "source", F.log1p(F.octet_length("text"))]
+    assignment = assign_shards(documents(spark, data_dir), dimensions, n_shards=n_shards)
+    return assignment.selectExpr("doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and list where each piece of each document goes."""
     return packing_plan(documents(spark, data_dir), tokenizer_dir)
@@ -33,3 +108,15 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, capacity: Ca
     """The place of every piece of the given documents. A checksum stands for its ids, which are thus never shuffled."""
     pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_ID, capacity.tokens)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def _span_report(docs: DataFrame, spans: Column, base: Column, kinds: tuple[str, ...]) -> DataFrame:
+    def n_spans(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(_listed(base), 256)
+    return docs.select("doc_id", *map(n_spans, kinds), digest.alias("base_sha256"), _listed(spans).alias("spans"))
+
+
+def _listed(spans: Column, name: str = "kind") -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")
