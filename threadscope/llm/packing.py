@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from threadscope.llm.batches import bytes_of, from_bytes, offsets_of, ranges, text_or_empty
-from threadscope.llm.tokenizing import Encoder, ship_tokenizer
+from threadscope.llm.tokenizing import row_encoder
 from threadscope.operators.sizing import spread_out
 from threadscope.workspace import materialize_counted
 
@@ -45,10 +45,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
     The first piece takes the remainder and all others are full. A null or empty text is the end id alone. Each row is
     a document of its own, whatever its id. Other columns are ignored.
     """
-    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    encode_rows = row_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in Encoder(tokenizer.value, end_id).encode_rows(batches):
+        for rows in encode_rows(batches):
             data, offsets = bytes_of(rows["ids"])
             n_full, rest = np.divmod(np.diff(offsets) // 4 - 1, max_tokens)
             owner = np.repeat(np.arange(len(rows)), n_full + 1)

@@ -31,7 +31,7 @@ _FLOOR, _FULL_RANGE = 1 << _FLOOR_BITS, 1 << (_FLOOR_BITS + _DIGIT_BITS)
 _COUNT_SCALE, _MAX_WEIGHT = 1 << 13, 1 << 18
 
 _PAIR_SLOTS = 8192
-_UPDATE_STEPS = frozenset({1, 2, 4, 8, 16, 32, 64, 128, 256, 512, 768})
+_UPDATE_STEPS = (1, 4, 12, 32, 80, 200, 512)
 
 
 class CorruptBlockError(ValueError):
@@ -86,10 +86,10 @@ class _Mixture:
         start += self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
         width = self._widths.take(index) + self._weight1 * right1 + self._weight2 * right2
 
-        np.add.at(self._counts, index, 1)
-        np.add.at(self._tallies, self._situation + (2 * right2 + right1), 1)
-        self._after_one.put(self._previous, symbol)
-        self._after_two.put(self._pair, symbol)
+        if self._step < _UPDATE_STEPS[-1]:
+            np.add.at(self._counts, index, 1)
+            np.add.at(self._tallies, self._situation + (2 * right2 + right1), 1)
+        self._after_one[self._previous] = self._after_two[self._pair] = symbol
         rank = symbol - self._first
         self._pair = self._pair_base + ((self._scrambled + rank) & (_PAIR_SLOTS - 1))
         self._previous, self._scrambled, self._was_right = index, rank * 5063, right2

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from threadscope.llm.batches import bytes_of, chunks, from_bytes, gathered, list_array, offsets_of, text_or_empty
 from threadscope.llm.range_coder import BLOCK_IDS, IDS_PER_CALL, decode_blocks, encode_blocks
-from threadscope.llm.tokenizing import Encoder, ship_tokenizer
+from threadscope.llm.tokenizing import row_encoder
 from threadscope.operators.columns import literal_array
+from threadscope.operators.ranking import range_number
 from threadscope.operators.sizing import estimated_bytes, shuffle_partitions
 from threadscope.sources.files import literal_path
 
 FRAME = "shard int, start long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
 _FRAME_IDS = 4 * BLOCK_IDS
-_SHARD_INPUT_BYTES = 96 << 20
+_LEAST_SHARD_BYTES = 1 << 20
 
 # Frames are large and already compressed. Small row groups keep a reader's batches small.
 _FILE_OPTIONS = {
@@ -37,28 +38,29 @@ _FILE_OPTIONS = {
 }
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, n_shards: int | None = None) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, n_shards: int | None = None
+) -> None:
     """Tokenize every whole text, append ``end_id`` to each, and write the ids to the new folder ``path``.
 
     A null or empty text is the end id alone, and a very long one spans many blocks. Every row is written: null ids
     come first, and rows that share an id are ordered by text. Other columns are ignored. An empty table gives a folder
     without frames.
     """
-    spark = docs.sparkSession
-    tokenizer = ship_tokenizer(spark, tokenizer_path)
+    encode_rows = row_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = Encoder(tokenizer.value, end_id).encode_rows(batches)
         start = 0
-        for rows in gathered(encoded, _n_ids, IDS_PER_CALL):
+        for rows in gathered(encode_rows(batches), _n_ids, IDS_PER_CALL):
             yield _to_frames(rows, start)
             start += _n_ids(rows)
 
-    if n_shards is None:
-        wanted = max(estimated_bytes(docs) // _SHARD_INPUT_BYTES, spark.sparkContext.defaultParallelism)
-        n_shards = min(wanted, shuffle_partitions(docs))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    n_shards = n_shards or min(estimated_bytes(docs) // _LEAST_SHARD_BYTES + 1, shuffle_partitions(docs))
+    # A range partitioning would read all texts once more to choose its bounds. These come from the ids alone.
+    quantiles = F.percentile_approx("doc_id", [shard / n_shards for shard in range(1, n_shards + 1)], 20 * n_shards)
+    ends = (texts.agg(quantiles).first()[0] or [])[:-1]
+    ordered = texts.repartitionById(n_shards, range_number(F.col("doc_id"), ends)).sortWithinPartitions(texts.columns)
     framed = ordered.mapInArrow(frames, FRAME.removeprefix("shard int, "))
     framed.select(F.spark_partition_id().alias("shard"), "*").write.options(**_FILE_OPTIONS).parquet(path)
 

@@ -5,21 +5,22 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from threadscope.llm.batches import Vocabulary, bytes_of, from_bytes, offsets_of, ranges, text_chunks
 
+Batches = Iterable[pa.RecordBatch]
+
 MAX_TOKENIZER_BYTES = 64 << 20
 
 # A task forgets its words when their ids take about this much memory.
-_REMEMBERED_BYTES, _BYTES_PER_WORD = 48 << 20, 12
+_REMEMBERED_BYTES, _BYTES_PER_WORD = 96 << 20, 12
 
 # Steps of a tokenizer's definition that never look across the end of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -40,11 +41,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's definition to the executors, which therefore need no copy of the file."""
+def row_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[Batches], Batches]:
+    """:meth:`Encoder.encode_rows` for use in tasks. The tokenizer is broadcast, so executors need no copy of the file."""
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer.")
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
+    shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
+
+    def encode_rows(batches: Batches) -> Batches:
+        # A Python worker keeps a broadcast value from task to task, and with it the words that its encoder has met.
+        kept = shipped.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"], end_id)
+        return kept["encoder"].encode_rows(batches)
+
+    return encode_rows
 
 
 class Encoder:
@@ -65,7 +75,7 @@ class Encoder:
         self._end_id = end_id
         self._forget()
 
-    def encode_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_rows(self, batches: Batches) -> Batches:
         """Turn rows of ``doc_id`` and ``text`` into ``doc_id`` and ``ids``, as little-endian 32-bit integers."""
         for batch in batches:
             for rows in text_chunks(batch["text"]):
