@@ -46,13 +46,10 @@ class EditEmbedding:
         return map_texts(text, self._embed, pa.binary(), _CHUNK_BYTES)
 
     def likeness(self, one: Column, other: Column) -> Column:
-        """The share of equal samples in the walk on which two fingerprints agree best, from 0 to 1."""
-
-        def n_equal(walk: Column) -> Column:
-            places = F.sequence(walk * self.samples + 1, (walk + 1) * self.samples)
-            return F.size(F.filter(places, lambda at: F.substring(one, at, 1) == F.substring(other, at, 1)))
-
-        return F.array_max(F.transform(F.lit(list(range(self.walks))), n_equal)) / self.samples
+        """The share of equal samples in two fingerprints, from 0 to 1: one less their Hamming distance."""
+        places = F.sequence(F.lit(1), F.lit(self.walks * self.samples))
+        equal = F.filter(places, lambda at: F.substring(one, at, 1) == F.substring(other, at, 1))
+        return F.size(equal) / F.size(places)
 
     def bands(self, fingerprint: Column) -> Column:
         """One hash for each band of a fingerprint."""

@@ -99,10 +99,13 @@ def identify_languages(
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language. Letters
     of a script that no language uses add nothing to the score. All rows and columns stay, but for one named ``column``.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(model))
     chunk_bytes = min(_CHUNK_BYTES, _LATTICE_CELLS // max(len(model.languages), 1))
-    result = map_texts("text", lambda texts: _identify(texts, shipped.value, switch_penalty), _RESULT, chunk_bytes)
-    return with_costly_column(spread_out(docs), column, result)
+
+    def identify(texts: pa.Array) -> pa.Array:
+        return _identify(texts, LanguageModel(**shipped.value), switch_penalty)
+
+    return with_costly_column(spread_out(docs), column, map_texts("text", identify, _RESULT, chunk_bytes))
 
 
 def best_paths(scores: np.ndarray, first: np.ndarray, switch_penalty: float) -> np.ndarray:

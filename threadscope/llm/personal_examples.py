@@ -34,6 +34,8 @@ _PERSONAL = (
     "{title} [name|{S}] {w} {w}. {W} {w} [name|{S}] {w}.",
     "{W} {w} {title}. [name|{W} {S}] {w}. [name|{S}] {w} {w} [name|{S}].",
     "{W} {title}. [name|{S}] {w} {W} {w}.",
+    "[name|{S}] {w} {w}. {W} {w} {title}. [name|{S}] {w}.",
+    "{W} {w} [name|{S}] {w} {w} {w} [name|{G} {S}].",
     "{greeting} [name|{W} {S}], {w} {w}.",
     "{greeting} [name|{S}],\n{W} {w} {w}.",
     "{W} {w} [name|{G} {S}] {w} {w}, {w} [name|{S}] {speech}.",
@@ -49,6 +51,8 @@ _PERSONAL = (
     "{phone} {w} [phone|###########] {w}.",
     "{W} {w} [phone|(###) ###-####] {w}.",
     "{W} {w} [phone|+1 ### {N}] {w} {w} [phone|{N}].",
+    "{W} [phone|{N}] {w} {w} [phone|+49 ## {N}].",
+    "{W} [id|{N}] {w} {identity} [id|{N}].",
     "{W} {card} [card|#### #### #### ####] {w}.",
     "{card} {w} {w} [card|################].",
     "{W} [card|{C}] ################ {w}.",
@@ -78,7 +82,7 @@ _ORDINARY = (
 )
 
 
-def made_up_examples(n_texts: int = 480, seed: int = 0) -> list[str]:
+def made_up_examples(n_texts: int = 560, seed: int = 0) -> list[str]:
     """Texts of one sentence with personal data among three without."""
     draws = Random(seed)
 

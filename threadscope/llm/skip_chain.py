@@ -38,7 +38,9 @@ class SkipChain:
         return _softmax(self._propagate(graph)[0])
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, n_steps: int = 80, penalty: float = 0.02) -> "SkipChain":
+    def fit(
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_steps: int = 80, penalty: float = 0.02
+    ) -> "SkipChain":
         """Climb the penalised likelihood with steps scaled by recent gradients.
 
         Only disagreement along an edge is given a weight. A reward for agreement would let a word that is repeated often
