@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from threadscope.operators.skew import salted_join
 from threadscope.workspace import materialize, materialize_counted, release
 
+_EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that the two columns of ``edges`` name. It is called after one of its nodes.
@@ -15,24 +17,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours of a node, and the joins on a hub are spread.
     """
     edges, n_edges = materialize_counted(edges.toDF("node", "other"))
-    labels = edges.toDF("node", "component").limit(0)
     renamings = []
     while n_edges:
-        around = edges.selectExpr("explode(array(node, other)) as node", "array(node, other) as ends")
-        around = around.select("node", F.explode("ends").alias("name"))
-        names = materialize(around.groupBy("node").agg(F.min_by("name", F.xxhash64("name", F.lit(len(renamings)))).alias("name")))
-        renamings.append(names)
-        turned = salted_join(edges, names, "node", "other").selectExpr("other as node", "name as other")
-        renamed = salted_join(turned, names, "node", "other").where("name != other")
-        merged, n_edges = materialize_counted(
-            renamed.selectExpr("least(name, other) as node", "greatest(name, other) as other").distinct()
-        )
+        # The tasks shrink with the graph, or each late pass would write one tiny file per shuffle partition.
+        n_tasks = max(n_edges // _EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
+        renamings.append(materialize(_lowest_around(edges, seed=len(renamings)).coalesce(n_tasks)))
+        merged, n_edges = materialize_counted(_renamed(edges, renamings[-1]).coalesce(n_tasks))
         release(edges)
         edges = merged
-    if renamings:
-        labels = renamings.pop().toDF("node", "component")
+
+    labels = renamings.pop() if renamings else edges
     for names in reversed(renamings):
         onward = salted_join(names, labels.toDF("name", "component"), "name", "node", "left")
-        labels = materialize(onward.select("node", F.coalesce("component", "name").alias("component")))
-        release(names)
-    return labels
+        resolved = materialize(onward.select("node", F.coalesce("component", "name").alias("component")))
+        release(names, labels)
+        labels = resolved
+    return labels.toDF("node", "component")
+
+
+def _lowest_around(edges: DataFrame, seed: int) -> DataFrame:
+    around = edges.selectExpr("stack(4, node, node, node, other, other, node, other, other) as (node, name)")
+    return around.groupBy("node").agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
+
+
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    turned = salted_join(edges, names, "node", "other").selectExpr("other as node", "name as other", "node as was")
+    renamed = salted_join(turned, names, "node", "was").where("name != other")
+    return renamed.selectExpr("least(name, other) as node", "greatest(name, other) as other").distinct()
