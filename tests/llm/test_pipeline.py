@@ -23,7 +23,8 @@ OTHER_PLANS = [
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     item, long = prose(30, 1), prose(3_000, 2)
-    texts = [long, "λόγος", None, f"{long} more", f"{prose(90, 3)} {item}", f"{prose(9, 4)} x@host.example", prose(5, 5)]
+    texts = [long, "λόγος", None, f"{long} more", f"{prose(90, 3)} {item}"]
+    texts += [f"{prose(9, 4)} x@host.example", prose(5, 5)]
     docs = [(key, text, None if key == 1 else "xx", "web", len(text or "")) for key, text in enumerate(texts)]
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, [item]), str(tmp_path / "out"))
     kept = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]

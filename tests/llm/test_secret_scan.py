@@ -52,7 +52,7 @@ def plain_report(key: int | None, text: str | None) -> tuple:
 
 @pytest.mark.parametrize(
     "pattern",
-    ["ab(cd|e+f)?gh", "(abc){2,}d*ef", "a[b-d]e[^x]fgh", "(ab|cde|)fgé.hij", "x{4}y{2}(zzz)*", "(abc.|de)fg", "a{0}bcd"],
+    "ab(cd|e+f)?gh (abc){2,}d*ef a[b-d]e[^x]fgh (ab|cde|)fgé.hij x{4}y{2}(zzz)* (abc.|de)fg a{0}bcd".split(),
 )
 @given(data=st.data())
 def test_every_match_satisfies_the_query_of_its_pattern(pattern, data):

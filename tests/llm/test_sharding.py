@@ -10,7 +10,9 @@ from threadscope.llm.sharding import assign_shards, write_shards
 
 
 def test_a_grid_is_cut_into_boxes_along_the_widest_dimension(spark):
-    grid = spark.range(256).selectExpr("id as doc_id", "lpad(id, 4, '0') as text", "id % 16 as x", "id div 16 * 1000 as y")
+    grid = spark.range(256).selectExpr(
+        "id as doc_id", "lpad(id, 4, '0') as text", "id % 16 as x", "id div 16 * 1000 as y"
+    )
     shards = assign_shards(grid, ["x", "y"], target_bytes=16 * 20)
     assert shards.selectExpr("shard", "doc_id % 16 div 4", "doc_id div 64").distinct().count() == 16
     assert rows(shards, "shard", "slot") == [(shard, slot) for shard in range(16) for slot in range(16)]

@@ -139,8 +139,8 @@ class Words:
 class Vocabulary:
     """Numbers for the words that a task has met, so that costly work is done about once for each.
 
-    This is a cache with one place per word, which holds the word's bytes and its number. A word that has lost its place,
-    or is too long for one, is simply new again. Unlike a dictionary, it answers a whole array of words at once.
+    This is a cache with one place per word, which holds the word's bytes and its number. A word that has lost its
+    place, or is too long for one, is simply new again. Unlike a dictionary, it answers a whole array of words at once.
     """
 
     _PLACE_BITS, _WORD_BYTES = 21, 24

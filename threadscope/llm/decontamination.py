@@ -12,7 +12,7 @@ A pair is a candidate unless more of the signature is absent than the threshold
 Candidates are verified on the shingles themselves. Everything runs as DataFrame functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.llm.batches import row_key, text_or_empty
@@ -32,9 +32,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, shingle_words: int = 5
     """The pairs of ``doc_id`` and ``item_id`` where the document has at least ``threshold`` of the item's shingles.
 
     Also returns the item's distinct ``n_shingles``, the ``n_shared`` and their ratio ``containment``. Words are runs of
-    letters and digits in lower case. An item with fewer than ``shingle_words`` words must occur whole, so leave out items
-    too short to mean anything. Null and empty texts match nothing, and long ones are read whole. Repeated rows count
-    once, null ids are ids like any other, other columns are ignored, and an empty table on either side gives no rows.
+    letters and digits in lower case. An item with fewer than ``shingle_words`` words must occur whole, so leave out
+    items too short to mean anything. Null and empty texts match nothing, and long ones are read whole. Repeated rows
+    count once, null ids are ids like any other, other columns are ignored, and an empty table on either side gives no
+    rows.
     """
     return _contained(docs, items, shingle_words, threshold).drop("row")
 
@@ -62,7 +63,8 @@ def _contained(docs: DataFrame, items: DataFrame, shingle_words: int, threshold:
             if not any(other[0] == width and other[2] < needed and other[3] >= ceiling for other in partitions)
         )
     )
-    signatures = items.selectExpr("item", "size(signature) - n_shingles + needed as fewest", "explode(signature) as value")
+    fewest = "size(signature) - n_shingles + needed as fewest"
+    signatures = items.selectExpr("item", fewest, "explode(signature) as value")
     shared = salted_join(sketches.select("row", "value"), materialize(signatures), "value", "row")
     votes = shared.groupBy("row", "item", "fewest").agg(F.count_distinct("value").alias("votes"))
     candidates = materialize(votes.where("votes >= fewest").select("row", "item"))
@@ -74,7 +76,7 @@ def _signed_items(items: DataFrame, shingle_words: int, threshold: float) -> Dat
     worded = _with_words(items.select("item_id", "text").distinct()).where("size(words) > 0")
     worded = worded.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     shingles = F.expr("array_distinct(transform(sequence(1, size(words) - width + 1), at -> slice(words, at, width)))")
-    sized = with_costly_column(worded, "shingles", shingles).withColumn("n_shingles", F.size("shingles"))
+    sized = with_costly_column(worded, "shingles", shingles).withColumn("n_shingles", F.size("shingles").cast("long"))
 
     partition = F.ceil(F.log2("n_shingles"))
     length = F.floor(F.pow(2, partition) * (1 - threshold) + _TOLERANCE).cast("int") + 1 + _SPARE_VALUES
@@ -99,9 +101,10 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, widths:
     if fits_broadcast(known):
         present = present.join(known, F.hash("shingle") == known["value"], "left_semi")
 
-    shared = wanted.join(present.distinct(), ["row", "shingle"]).groupBy("doc_id", *pair).agg(F.count("*").alias("n_shared"))
-    return shared.where("n_shared >= needed").selectExpr(
-        "row", "doc_id", "item_id", "bigint(n_shingles) as n_shingles", "n_shared", "n_shared / n_shingles as containment"
+    shared = wanted.join(present.distinct(), ["row", "shingle"])
+    counted = shared.groupBy("doc_id", *pair).agg(F.count("*").alias("n_shared"))
+    return counted.where("n_shared >= needed").selectExpr(
+        "row", "doc_id", "item_id", "n_shingles", "n_shared", "n_shared / n_shingles as containment"
     )
 
 

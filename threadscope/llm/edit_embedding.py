@@ -30,7 +30,7 @@ _MAX_STEPS = 1 << 33
 
 @dataclass(frozen=True)
 class EditEmbedding:
-    """``samples`` one-byte samples of each of the ``walks``, in bands of ``band_samples``. Only equal settings compare."""
+    """One-byte ``samples`` of each of the ``walks``, in bands of ``band_samples``. Only equal settings compare."""
 
     walks: int = 6
     samples: int = 24
@@ -54,7 +54,7 @@ class EditEmbedding:
     def bands(self, fingerprint: Column) -> Column:
         """One hash for each band of a fingerprint."""
         starts = range(1, self.walks * self.samples + 1, self.band_samples)
-        return F.array(*(F.xxhash64(F.lit(start), F.substring(fingerprint, start, self.band_samples)) for start in starts))
+        return F.array(*(F.xxhash64(F.lit(at), F.substring(fingerprint, at, self.band_samples)) for at in starts))
 
     def verified_distance(self, texts: tuple[Column, Column], prints: tuple[Column, Column], max_edits: int) -> Column:
         """The edit distance of two texts whose fingerprints share a band; null for others and beyond ``max_edits``."""
@@ -110,14 +110,14 @@ def search_edited_copies(
     """The ``query_id``, ``doc_id`` and ``distance`` of the documents found within ``max_edits`` edits of each query.
 
     Both tables have ``doc_id`` and ``text``. Equal texts of a table are one entry under their smallest id, so repeated
-    rows and crowds of copies multiply nothing. Null texts are empty. Every reported distance is exact, and an equal text
-    is always found; others are found if they share a band, which is the likelier the fewer edits there are per character.
-    Other columns are ignored, and an empty table on either side gives no rows.
+    rows and crowds of copies multiply nothing. Null texts are empty. Every reported distance is exact, and an equal
+    text is always found; others are found if they share a band, which is the likelier the fewer edits there are per
+    character. Other columns are ignored, and an empty table on either side gives no rows.
     """
 
     def entries(table: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         distinct = table.groupBy(text_or_empty().alias("text")).agg(F.min("doc_id").alias(f"{name}_id"))
-        printed = spread_out(distinct).select("*", F.md5("text").alias(name), embedding.fingerprint("text").alias("print"))
+        printed = spread_out(distinct).withColumns({name: F.md5("text"), "print": embedding.fingerprint("text")})
         printed = materialize(printed.withColumnRenamed("text", f"{name}_text"))
         return printed.drop("print"), printed.select(name, F.explode(embedding.bands(F.col("print"))).alias("band"))
 
@@ -129,7 +129,7 @@ def search_edited_copies(
 
 
 def edit_distance(one: Column, other: Column, max_edits: int) -> Column:
-    """The Levenshtein distance in code points; null beyond ``max_edits`` or for a null text. Time is linear in length."""
+    """The Levenshtein distance in code points, in linear time; null beyond ``max_edits`` or for a null text."""
 
     def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = ((first.as_py(), second.as_py()) for first, second in zip(ones, others))

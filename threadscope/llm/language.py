@@ -14,7 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import GOLDEN_RATIO, Words, code_points, list_array, map_texts, offsets_of, ranges, text_chunks
+from threadscope.llm.batches import (
+    GOLDEN_RATIO,
+    Words,
+    code_points,
+    list_array,
+    map_texts,
+    offsets_of,
+    ranges,
+    text_chunks,
+)
 from threadscope.operators.columns import with_costly_column
 from threadscope.operators.sizing import spread_out
 
@@ -69,7 +78,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the hashed character n-grams and the scripts of every row that has a ``lang`` and a ``text`` with letters."""
+    """Count the hashed character n-grams and the scripts of all rows with a ``lang`` and letters in their ``text``."""
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
@@ -84,7 +93,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     # Every character is in n-grams of all orders, which would otherwise count its evidence that many times.
     gram_scores = (np.log(grams / grams.sum(axis=0) + _UNSEEN_GRAM) / _ORDERS).astype(np.float32)
     sizes = letters.sum(axis=0)
-    return LanguageModel(tuple(languages), np.log(sizes / sizes.sum()), gram_scores, letters >= _MIN_SCRIPT_SHARE * sizes)
+    candidates = letters >= _MIN_SCRIPT_SHARE * sizes
+    return LanguageModel(tuple(languages), np.log(sizes / sizes.sum()), gram_scores, candidates)
 
 
 def identify_languages(
@@ -118,7 +128,10 @@ def best_paths(scores: np.ndarray, first: np.ndarray, switch_penalty: float) ->
     texts = np.argsort(-lengths, kind="stable")[ranges(np.zeros_like(n_running), n_running)]
     layout = first[texts] + np.arange(len(n_running)).repeat(n_running)
     starts = offsets_of(n_running).tolist()
-    steps = [(slice(before, before + stop - start), slice(start, stop)) for before, (start, stop) in zip(starts, pairwise(starts[1:]))]
+    steps = [
+        (slice(before, before + stop - start), slice(start, stop))
+        for before, (start, stop) in zip(starts, pairwise(starts[1:]))
+    ]
 
     lattice = np.ascontiguousarray(scores.take(layout, axis=0).T)
     for previous, current in steps:
@@ -175,7 +188,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for word, gram in spellings.grams():
                     np.add.at(counts, gram, weights.astype(float).take(word))
             features = counts.nonzero()[0].astype(np.int32)
-            yield pa.record_batch({"lang": pa.repeat(language, len(features)), "feature": features, "n": counts[features]})
+            names = pa.repeat(language, len(features))
+            yield pa.record_batch({"lang": names, "feature": features, "n": counts[features]})
 
 
 def _word_scores(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

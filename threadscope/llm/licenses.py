@@ -22,8 +22,8 @@ from threadscope.operators.sizing import spread_out
 # The automaton travels with the tasks, and has fewer than two states per word.
 MAX_TEMPLATE_WORDS = 200_000
 
-_PLACES = ("first_word", "last_word", "start", "end")
-_SPAN = pa.struct({"label": pa.string(), "template": pa.int64(), **dict.fromkeys(_PLACES, pa.int64()), "coverage": pa.float64()})
+_PLACES = dict.fromkeys(("first_word", "last_word", "start", "end"), pa.int64())
+_SPAN = pa.struct({"label": pa.string(), "template": pa.int64(), **_PLACES, "coverage": pa.float64()})
 _RESULT = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
@@ -50,7 +50,7 @@ def scan_licenses(
 
 
 class SuffixAutomaton:
-    """Recognises every stretch of some token sequences. ``ends`` lists where in which of them a state's stretches end."""
+    """Recognises every stretch of some token sequences. ``ends`` lists where in them a state's stretches end."""
 
     def __init__(self, sequences: Sequence[Sequence[int]]) -> None:
         self.moves: list[dict[int, int]] = [{}]
@@ -161,7 +161,7 @@ class _Scanner:
         return tokens[:-1] * len(self._vocabulary) + tokens[1:]
 
     def _worth_reading(self, tokens: np.ndarray) -> np.ndarray:
-        """The places of the words that can be part of a long enough match. The others would only reset the automaton."""
+        """The places of the words that can be part of a long enough match. Others would only reset the automaton."""
         known = np.flatnonzero(tokens >= 0)
         if min(self._shortest) < 2:
             return known
@@ -183,7 +183,8 @@ class _Scanner:
             else:
                 needed = self._min_coverage * self._sizes[template]
                 notices += [chain for chain in self._chained(found.values()) if chain.covered >= needed]
-        for chain in sorted(notices, key=lambda chain: (-chain.covered**2 / self._sizes[chain.template], chain.template)):
+        notices.sort(key=lambda chain: (-(chain.covered**2) / self._sizes[chain.template], chain.template))
+        for chain in notices:
             if taken.isdisjoint(extent := range(chain.first, chain.last + 1)):
                 taken.update(extent)
                 spans.append(chain)

@@ -84,10 +84,12 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
         pool = pool.sort_by([("length", "descending"), ("offset", "ascending")])
         sequences, offsets = best_fit(pool["length"].fill_null(0).to_numpy(), capacity)
         sequences += pool["sequence_id"][0].as_py() << 32
-        return pool.drop_columns(_PLACEMENT).append_column("sequence_id", [sequences]).append_column("offset", [offsets])
+        carried = pool.drop_columns(_PLACEMENT)
+        return carried.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
     draw = F.xxhash64("*")
-    dealt = pieces.select("*", F.pmod(draw, F.lit(n_pieces // pool_size + 1)).alias("sequence_id"), draw.alias("offset"))
+    n_pools = n_pieces // pool_size + 1
+    dealt = pieces.select("*", F.pmod(draw, F.lit(n_pools)).alias("sequence_id"), draw.alias("offset"))
     schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
     return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 

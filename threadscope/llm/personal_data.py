@@ -1,9 +1,9 @@
 """Finding and masking personal data with a skip-chain conditional random field.
 
-Patterns find what has a fixed form, and the field takes those labels as given. It decides on the other capitalised words
-and long numbers from their shape and the words around them. Skip edges tie every mention to the first of its kind, so
-"Dr. Okafor" in one paragraph exposes "Okafor" in another, and "+1 555 0100 123" exposes "0100123". All other words are
-never personal data, which leaves them out of the graph.
+Patterns find what has a fixed form, and the field takes those labels as given. It decides on the other capitalised
+words and long numbers from their shape and the words around them. Skip edges tie every mention to the first of its
+kind, so "Dr. Okafor" in one paragraph exposes "Okafor" in another, and "+1 555 0100 123" exposes "0100123". All other
+words are never personal data, which leaves them out of the graph.
 """
 
 import re
@@ -95,8 +95,9 @@ def built_in_tagger() -> Tagger:
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, column: str = "personal_data") -> DataFrame:
     """Add ``column``: the ``kind``, ``start`` and exclusive ``end`` in code points of each span in the whole ``text``.
 
-    ``by_pattern`` tells the pattern matches, which always stay, from what the field adds beside them. Spans are ordered by
-    start, then as in ``LABELS``. Null and empty texts have none. All rows and columns stay, but for one named ``column``.
+    ``by_pattern`` tells the pattern matches, which always stay, from what the field adds beside them. Spans are ordered
+    by start, then as in ``LABELS``. Null and empty texts have none. All rows and columns stay, but for one named
+    ``column``.
     """
     tagger = tagger or built_in_tagger()
     result = pa.list_(_SPAN)
@@ -116,7 +117,8 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
         texts = texts.to_pylist()
         return pa.array([_masked(*pair) if pair[1] else None for pair in zip(texts, tagger.find(texts))], pa.string())
 
-    return with_costly_column(spread_out(docs), "text", F.coalesce(map_texts("text", changed_texts, pa.string()), "text"))
+    masked = F.coalesce(map_texts("text", changed_texts, pa.string()), "text")
+    return with_costly_column(spread_out(docs), "text", masked)
 
 
 def _masked(text: str, spans: Iterable[tuple]) -> str:

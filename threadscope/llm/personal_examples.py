@@ -23,10 +23,13 @@ CUE_WORDS = {
 }
 
 # Common given names that are not also ordinary words.
-GIVEN_NAMES = """ahmed alejandro alice andrew barbara carlos carmen catherine charles christopher daniel david elizabeth
-emily fatima françois george hans isabel jacques james javier jennifer jessica john jorge josé joseph juan julia jürgen
-karen klaus laura linda lisa luis margaret maria marie mary matthew michael miguel mohammed nancy nicolas olivia patricia
-paul pedro peter philippe richard robert sarah sophie stefan susan thomas ursula william wolfgang""".split()
+GIVEN_NAMES = """
+    ahmed alejandro alice andrew barbara carlos carmen catherine charles christopher daniel david elizabeth emily
+    fatima françois george hans isabel jacques james javier jennifer jessica john jorge josé joseph juan julia
+    jürgen karen klaus laura linda lisa luis margaret maria marie mary matthew michael miguel mohammed nancy
+    nicolas olivia patricia paul pedro peter philippe richard robert sarah sophie stefan susan thomas ursula
+    william wolfgang
+""".split()
 
 # W is any capitalised word, U one in capitals, G a given name, S the text's surname, w a plain word, # a digit, N the
 # text's seven digits and C a valid card number.

@@ -1,4 +1,4 @@
-"""Personal data that its form alone gives away: e-mail and IP addresses, card numbers and international phone numbers."""
+"""Personal data that its form gives away: e-mail and IP addresses, card numbers and international phone numbers."""
 
 import re
 from typing import NamedTuple

@@ -96,7 +96,9 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 40) ->
     """Divide the corpus by language, source and length into shards of near-equal bytes."""
     dimensions = ["lang", "source", F.log1p(F.octet_length("text"))]
     assignment = assign_shards(documents(spark, data_dir), dimensions, n_shards=n_shards)
-    return assignment.selectExpr("doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard")
+    return assignment.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
+    )
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

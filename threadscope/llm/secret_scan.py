@@ -29,7 +29,12 @@ class Rule:
 
 # Assignments to a secret's name, cloud access keys and long hexadecimal strings.
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -75,7 +80,7 @@ def scan_secrets(
         if rule.kind in queries:
             matches = F.coalesce(F.array_contains("names", rule.kind), F.lit(False)) & matches
         found.append(F.when(matches, _matches(rule, rank)).otherwise(F.array()))
-    secrets = F.transform(F.sort_array(F.concat(*found)), lambda match: F.struct(*(match[name].alias(name) for name in ("kind", "start", "end"))))
+    secrets = F.transform(F.sort_array(F.concat(*found)), lambda match: match["span"])
     return with_costly_column(docs, "secrets", secrets).select("doc_id", "secrets")
 
 
@@ -86,18 +91,15 @@ def _matches(rule: Rule, rank: int) -> Column:
         return F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), group), lambda match: F.length(match))
 
     steps = F.zip_with(F.split("text", rule.pattern), lengths(0), lambda gap, length: F.length(gap) + length)
-    measured = F.arrays_zip(
-        _running_sums(F.array_compact(steps)).alias("end"), lengths(0).alias("length"), lengths(rule.group).alias("counted")
-    )
-    return F.transform(
-        F.filter(measured, lambda match: match["counted"] >= rule.min_length),
-        lambda match: F.struct(
-            (match["end"] - match["length"]).alias("start"),
-            F.lit(rank).alias("rank"),
-            F.lit(rule.kind).alias("kind"),
-            match["end"].alias("end"),
-        ),
-    )
+    ends = _running_sums(F.array_compact(steps))
+    measured = F.arrays_zip(ends.alias("end"), lengths(0).alias("length"), lengths(rule.group).alias("counted"))
+
+    def sortable(match: Column) -> Column:
+        start = (match["end"] - match["length"]).alias("start")
+        span = F.struct(F.lit(rule.kind).alias("kind"), start, match["end"].alias("end"))
+        return F.struct(start, F.lit(rank).alias("rank"), span.alias("span"))
+
+    return F.transform(F.filter(measured, lambda match: match["counted"] >= rule.min_length), sortable)
 
 
 def _running_sums(values: Column) -> Column:

@@ -36,15 +36,17 @@ def assign_shards(
     the median by bytes, or the nearby quantile that an odd number of leaves calls for. Numeric dimensions are scaled to
     their range. Any other is a set of categories in hashed order.
 
-    Equal texts share a shard unless together they exceed half of one. Cuts pass through ties, so one source may hold any
-    share of the rows. A null text is empty, and a null or infinite coordinate is the lowest. Repeated rows get a slot
-    each. Texts larger than a shard leave other shards short or empty. Other columns are ignored; no rows give no rows.
+    Equal texts share a shard unless together they exceed half of one. Cuts pass through ties, so one source may hold
+    any share of the rows. A null text is empty, and a null or infinite coordinate is the lowest. Repeated rows get a
+    slot each. Texts larger than a shard leave other shards short or empty. Other columns are ignored; no rows give no
+    rows.
     """
     if (target_bytes is None) == (n_shards is None) or not dimensions:
         raise ValueError("Give at least one dimension, and either target_bytes or n_shards.")
     axes = [f"axis{number}" for number in range(len(dimensions))]
     extents = {axis: F.array(F.min(axis), F.max(axis)) for axis in axes}
-    rows, measures = materialize_measured(_describe(docs, dict(zip(axes, dimensions))), n_bytes=total("size"), **extents)
+    described = _describe(docs, dict(zip(axes, dimensions)))
+    rows, measures = materialize_measured(described, n_bytes=total("size"), **extents)
     if n_shards is None:
         n_shards = max(-(-measures["n_bytes"] // target_bytes), 1)
     if not 0 < n_shards <= MAX_SHARDS:
@@ -61,7 +63,7 @@ def assign_shards(
         divided = materialize(_split(points, axes, leaves))
         release(points)
         points = divided
-        leaves = {first: count for node, n in leaves.items() for first, count in ((node, n // 2), (node + n // 2, n - n // 2))}
+        leaves = dict(half for node, n in leaves.items() for half in ((node, n // 2), (node + n // 2, n - n // 2)))
 
     placed = points.drop(*axes)
     placed = with_position(placed, ["shard", "doc_id", "size", "text_crc32"], "slot")
@@ -76,7 +78,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """
     identity = F.struct("doc_id", *_measures()).alias("identity")
     rows = docs.drop("shard").select(identity, F.struct("*").alias("doc"))
-    shards = assignment.groupBy(F.struct("doc_id", "size", "text_crc32").alias("identity")).agg(F.min("shard").alias("shard"))
+    identities = assignment.groupBy(F.struct("doc_id", "size", "text_crc32").alias("identity"))
+    shards = identities.agg(F.min("shard").alias("shard"))
     placed = rows.join(shards, "identity").repartition("shard").sortWithinPartitions("shard", "identity")
     placed.select("doc.*", "shard").write.partitionBy("shard").parquet(path)
 
@@ -94,12 +97,14 @@ def _describe(docs: DataFrame, dimensions: Mapping[str, Column | str]) -> DataFr
             value = F.when(value.isNotNull(), F.xxhash64(value))
         value = value.cast("double")
         coordinates.append(F.when(F.abs(value) < float("inf"), value).alias(axis))
-    return docs.select("doc_id", *_measures(), *coordinates, row_key().alias("row"), F.xxhash64(text_or_empty()).alias("content"))
+    hashes = row_key().alias("row"), F.xxhash64(text_or_empty()).alias("content")
+    return docs.select("doc_id", *_measures(), *coordinates, *hashes)
 
 
 def _with_copies_together(rows: DataFrame, axes: Sequence[str], max_bytes: int) -> DataFrame:
     """Move equal texts onto one point with one ``tie`` value, which no cut can divide."""
-    groups = rows.groupBy("content").agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"), *(F.min_by(axis, "row").alias(f"common_{axis}") for axis in axes))
+    common = (F.min_by(axis, "row").alias(f"common_{axis}") for axis in axes)
+    groups = rows.groupBy("content").agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"), *common)
     groups = materialize(groups.where((F.col("n_rows") > 1) & (F.col("n_bytes") <= max_bytes)))
     grouped = F.col("n_rows").isNotNull()
     moved = {axis: F.when(grouped, F.col(f"common_{axis}")).otherwise(F.col(axis)) for axis in axes}

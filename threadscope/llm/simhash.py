@@ -40,8 +40,8 @@ def simhash_classes(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that a chain of links reaches.
 
     Fingerprints link if at most ``radius`` bits differ, and no link is missed. Null and empty texts link like any other
-    fingerprint of 0; long texts are read whole. Repeated rows each get a result. Null ids take part but name a class only
-    if it has no other. Other columns are ignored, and an empty table gives no rows.
+    fingerprint of 0; long texts are read whole. Repeated rows each get a result. Null ids take part but name a class
+    only if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, radius)
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -100,7 +100,8 @@ def near_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = 8192)
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """The ``doc_id``, ``row`` key, ``fingerprint`` and ``component`` of every row."""
     texts = spread_out(docs.select("doc_id", "text"))
-    prints = materialize(texts.select("doc_id", row_key().alias("row"), simhash("text", shingle_words).alias("fingerprint")))
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    prints = materialize(texts.select("doc_id", row_key().alias("row"), fingerprint))
     components = connected_components(near_links(prints.select("fingerprint"), radius))
     members = salted_join(prints, components.toDF("fingerprint", "component"), "fingerprint", "row", "left")
     return materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
@@ -113,7 +114,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     width = min(shingle_words, len(words))
     n_shingles, votes = len(words) - width + 1, np.zeros(64, np.int64)
     for start in range(0, n_shingles, _SHINGLES_PER_STEP):
-        shingles = map(b" ".join, zip(*(words[first : first + _SHINGLES_PER_STEP] for first in range(start, start + width))))
+        columns = (words[first : first + _SHINGLES_PER_STEP] for first in range(start, start + width))
+        shingles = map(b" ".join, zip(*columns))
         hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED))), np.uint8)
         votes += np.unpackbits(hashes).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
@@ -157,7 +159,8 @@ def _linked_roots(buckets: np.ndarray, values: np.ndarray, radius: int) -> np.nd
     for part in chunks(n_blocks, _BLOCKS_PER_STEP):
         asker, block = askers[part].repeat(n_blocks[part]), ranges(first_block[part], n_blocks[part])
         before, beyond = np.maximum([asker + 1 - 64 * block, 64 * (block + 1) - ends[asker]], 0).astype(np.uint64)
-        hits, lanes = _within_radius(planes, values[asker], block, (_ALL_LANES << before) & (_ALL_LANES >> beyond), radius)
+        in_bucket = (_ALL_LANES << before) & (_ALL_LANES >> beyond)
+        hits, lanes = _within_radius(planes, values[asker], block, in_bucket, radius)
         hit, lane = np.unpackbits(lanes.view(np.uint8), bitorder="little").reshape(-1, 64).nonzero()
         roots = _merged(roots, asker[hits[hit]], 64 * block[hits[hit]] + lane)
     return roots
@@ -184,7 +187,8 @@ def _within_radius(
         lanes = lanes & ~carry
         if plane % 8 == 6:
             left = lanes.nonzero()[0]
-            running, asked, blocks, lanes, *counters = (part[left] for part in (running, asked, blocks, lanes, *counters))
+            running, asked, blocks, lanes = running[left], asked[left], blocks[left], lanes[left]
+            counters = [counter[left] for counter in counters]
     return running, lanes
 
 

@@ -43,8 +43,8 @@ class SkipChain:
     ) -> "SkipChain":
         """Climb the penalised likelihood with steps scaled by recent gradients.
 
-        Only disagreement along an edge is given a weight. A reward for agreement would let a word that is repeated often
-        enough become an entity without any evidence.
+        Only disagreement along an edge is given a weight. A reward for agreement would let a word that is repeated
+        often enough become an entity without any evidence.
         """
         n_features = graph.features.max() + 1
         model = cls(np.zeros((n_labels, n_features), np.float32), np.zeros((2, n_labels, n_labels), np.float32))

@@ -42,7 +42,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def row_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[Batches], Batches]:
-    """:meth:`Encoder.encode_rows` for use in tasks. The tokenizer is broadcast, so executors need no copy of the file."""
+    """:meth:`Encoder.encode_rows` for use in tasks. The tokenizer is broadcast, so executors need no copy of it."""
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer.")
     shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
