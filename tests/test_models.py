@@ -96,6 +96,24 @@ def test_planted_themes_are_found(spark, planted_dir):
 
 
 def test_a_word_used_like_the_term_comes_first_though_they_never_meet(spark, planted_dir):
-    related = learning.related_search_terms(spark, planted_dir, terms=["COVID", "unheardof"], n=1)
+    related = learning.related_search_terms(spark, planted_dir, terms=["COVID"], n=1)
     assert rows(related, "term", "word", "rank") == [("COVID", "plagu", 1)]
     assert column(related, "spelling") == ["plague"]
+
+
+def test_every_term_is_answered_or_refused(spark, tmp_path):
+    texts = ["secret lab leak theory", "secret plot theory", "new vaccine trial", "new jab trial"]
+    folder = write_data_dir(tmp_path, articles=[article(n, text=text) for n, text in enumerate(texts)])
+    related = learning.related_search_terms(spark, folder, ["lab leak", "unheardof", "vaccine", "vaccines"], n=1)
+    expected = [("lab leak", "plot"), ("unheardof", None), ("vaccine", "jab"), ("vaccines", "jab")]
+    assert rows(related, "term", "word") == expected
+    with pytest.raises(ValueError, match="no word"):
+        learning.related_search_terms(spark, folder, ["covid", "?!"])
+
+
+def test_a_theme_of_words_rarer_than_twelve_thousand_others_is_found(spark, tmp_path):
+    common = [" ".join(f"w{half}x{n}" for n in range(6_000)) for half in range(2)]
+    texts = [*common * 4, *[" ".join(SPORT * 500)] * 3]
+    folder = write_data_dir(tmp_path, articles=[article(n, text=text) for n, text in enumerate(texts)])
+    mixes = learning.article_topic_model(spark, folder, n_themes=3)
+    assert column(mixes.where("share > 0.9 and theme_words like '%goal%'"), "id") == [8, 9, 10]

@@ -34,7 +34,9 @@ def test_plan_matches_its_statement(comparisons, name, data):
 
 @pytest.mark.parametrize("name", sorted(set(all_plans()) - set(STATEMENTS)))
 def test_a_plan_without_a_statement_accepts_empty_tables(spark, tmp_path, name):
-    assert all_plans()[name](spark, write_data_dir(tmp_path)).collect() == []
+    result = all_plans()[name](spark, write_data_dir(tmp_path))
+    # A requested term is answered even if nothing is known about it.
+    assert (result.drop("term").dropna("all") if "term" in result.columns else result).collect() == []
 
 
 def test_every_statement_belongs_to_a_plan():

@@ -9,33 +9,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadscope.functions.text import WORD_CHAR, Phrase, content_stems, lexemes
-from threadscope.operators.columns import literal_array, totals
+from threadscope.functions.text import GAP, WORD_CHAR, analyze, content_stems, lexemes
+from threadscope.operators.columns import literal_array, literal_column, totals
+from threadscope.operators.skew import salted_join
 from threadscope.workspace import materialize, materialize_measured
 
 # Words at most this far apart, stop words aside, are near each other.
 REACH = 2
 
-# Rarer words have too few neighbours to be compared.
-MIN_NEIGHBOURS = 20
+# A rare word's few neighbours can resemble a term's by chance. With this many, its similarity counts for half.
+_HALF_TRUST = 20
 
 # Raising neighbours' frequencies to this power keeps rare neighbours from looking more telling than they are.
 _SMOOTHING = 0.75
 
 
 def related_words(texts: DataFrame, terms: Sequence[str], stop_words: frozenset[str], n: int = 20) -> DataFrame:
-    """For each one-word ``term``, the ``n`` most similar stems in the column ``text``, by ``similarity`` and ``rank``.
+    """For each ``term``, the ``n`` most similar stems in the column ``text``, by ``similarity`` and ``rank``.
 
-    ``word`` is the stem, and ``spelling`` its most frequent form, which can be used as a search term.
+    ``word`` is the stem, and ``spelling`` its most frequent form, which can be used as a search term. A term of several
+    words is described by all of them together. A term to which nothing is similar, as when the texts lack it, gets one
+    row of nulls. A term of stop words alone is refused.
     """
-    analyzed = {term: Phrase.of(term, stop_words).stems for term in terms}
-    term_of_stem = {stems[0]: term for term, stems in analyzed.items() if len(stems) == 1}
-    similar = _similarities(_neighbour_weights(texts, stop_words), list(term_of_stem))
-
-    term = F.map_from_arrays(literal_array(term_of_stem), literal_array(term_of_stem.values()))[F.col("stem")]
-    rank = F.row_number().over(Window.partitionBy("stem").orderBy(F.desc("similarity"), "word"))
-    ranked = similar.select(term.alias("term"), "word", "similarity", rank.alias("rank"))
-    spelled = ranked.where(F.col("rank") <= n).join(usual_spellings(texts, stop_words), "word", "left")
+    stems = {term: sorted(set(analyze(term, stop_words)) - {GAP}) for term in terms}
+    if empty := [term for term, own in stems.items() if not own]:
+        raise ValueError(f"There is no word to compare in {empty}.")
+    listed = literal_column(texts.sparkSession, stems, "term")
+    stems_of = F.map_from_arrays(literal_array(stems), literal_array(stems.values(), "array<string>"))
+    similar = _similarities(_neighbour_weights(texts, stop_words), listed.withColumn("own", stems_of[F.col("term")]))
+
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("similarity"), "word"))
+    best = similar.withColumn("rank", rank).where(F.col("rank") <= n)
+    spelled = listed.join(best, "term", "left").join(usual_spellings(texts, stop_words), "word", "left")
     return spelled.select("term", "word", F.coalesce("spelling", "word").alias("spelling"), "similarity", "rank")
 
 
@@ -48,14 +53,16 @@ def usual_spellings(texts: DataFrame, stop_words: frozenset[str]) -> DataFrame:
     return stems.agg(F.expr("min(struct(-count, spelling)).spelling as spelling"))
 
 
-def _similarities(weights: DataFrame, stems: Sequence[str]) -> DataFrame:
-    """The cosine between the neighbour weights of each given ``stem`` and of every other ``word``."""
-    lengths = weights.groupBy("word").agg(F.expr("sqrt(sum(weight * weight)) as length"))
-    wanted = weights.join(lengths, "word").where(F.col("word").isin(stems))
-    wanted = materialize(wanted.selectExpr("word as stem", "neighbour", "weight / length as unit_weight"))
-    overlaps = weights.join(wanted, "neighbour").where("word != stem")
-    products = overlaps.groupBy("stem", "word").agg(F.expr("sum(weight * unit_weight) as product"))
-    return products.join(lengths, "word").selectExpr("stem", "word", "product / length as similarity")
+def _similarities(weights: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each ``term`` and other ``word``, its mean cosine with the term's ``own`` stems, lowered if it is rare."""
+    lengths = materialize(weights.groupBy("word", "n").agg(F.expr("sqrt(sum(weight * weight)) as length")))
+    parts = materialize(terms.withColumn("word", F.explode("own")).join(lengths.drop("n"), "word"))
+    wanted = salted_join(weights, parts, "word", "neighbour")
+    wanted = materialize(wanted.selectExpr("term", "own", "neighbour", "weight / length / size(own) as unit_weight"))
+    overlaps = salted_join(weights, wanted, "neighbour", "word").where("not array_contains(own, word)")
+    products = overlaps.groupBy("term", "word").agg(F.expr("sum(weight * unit_weight) as product"))
+    similarity = f"product / length * n / (n + {_HALF_TRUST}) as similarity"
+    return products.join(lengths, "word").selectExpr("term", "word", similarity)
 
 
 def _neighbour_weights(texts: DataFrame, stop_words: frozenset[str]) -> DataFrame:
@@ -66,9 +73,11 @@ def _neighbour_weights(texts: DataFrame, stop_words: frozenset[str]) -> DataFram
     pairs = materialize(near.groupBy(F.least("word", "next").alias("a"), F.greatest("word", "next").alias("b")).count())
     both_ways = pairs.selectExpr("stack(2, a, b, b, a) as (word, neighbour)", "count")
 
-    common = both_ways.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") >= MIN_NEIGHBOURS)
-    common, overall = materialize_measured(common, smoothed=F.sum(F.col("n") ** _SMOOTHING))
+    words = both_ways.groupBy("word").agg(F.sum("count").alias("n"))
+    words, overall = materialize_measured(words, smoothed=F.sum(F.col("n") ** _SMOOTHING))
     chance = F.col("n") * F.col("neighbour_n") ** _SMOOTHING / (overall["smoothed"] or 1.0)
-    counted = both_ways.join(common, "word").join(common.toDF("neighbour", "neighbour_n"), "neighbour")
-    weighted = counted.select("word", "neighbour", F.log(F.col("count") / chance).alias("weight"))
-    return materialize(weighted.where(F.col("weight") > 0))
+    counted = materialize(salted_join(both_ways, words, "word", "neighbour"))
+    counted = salted_join(counted, words.toDF("neighbour", "neighbour_n"), "neighbour", "word")
+    # A pair that was seen once or twice is weak evidence, however far above chance that is.
+    weight = F.log(F.col("count") / chance) * F.col("count") / (F.col("count") + 1)
+    return materialize(counted.select("word", "n", "neighbour", weight.alias("weight")).where("weight > 0"))

@@ -3,8 +3,9 @@
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,65 +13,64 @@ from threadscope.functions.text import content_stems, lexemes
 from threadscope.operators.columns import literal_array
 from threadscope.operators.sampling import DEFAULT_SEED
 from threadscope.operators.sizing import spread_out
-from threadscope.workspace import materialize_counted
+from threadscope.workspace import materialize
 
-VOCABULARY_SIZE = 10_000
 WORDS_PER_THEME = 8
 
-# A word that more than this share of the articles use tells no themes apart.
-_MAX_ARTICLE_SHARE = 0.5
+# Every stem is hashed into one of these buckets, so the model's size does not depend on the vocabulary's.
+_BUCKETS = 1 << 16
 
-# The online optimiser takes this many steps. Each learns from a fresh draw of at least this many articles, and from
-# so many that the draws add up to the size of the corpus.
-_STEPS, _MIN_ARTICLES_PER_STEP = 20, 2_000
+# Each pass of the optimiser learns from the whole corpus.
+_PASSES = 20
 
 
-def article_stems(articles: DataFrame, stop_words: frozenset[str]) -> tuple[DataFrame, int]:
-    """Each article's ``id`` and the ``stems`` of its title and whole text, and the number of articles."""
+def article_stems(articles: DataFrame, stop_words: frozenset[str]) -> DataFrame:
+    """Each article's ``id`` and the ``stems`` of its title and whole text."""
     stems = content_stems(lexemes(F.concat_ws(" ", "article_title", "article_text"), stop_words))
-    corpus, n_articles = materialize_counted(spread_out(articles, heavy=True).select("id", stems.alias("stems")))
-    # Inference costs far more per byte than a scan does, so a corpus too small to be split is spread by hand.
-    n_cores = articles.sparkSession.sparkContext.defaultParallelism
-    if n_articles < n_cores * _MIN_ARTICLES_PER_STEP:
-        corpus = corpus.repartition(n_cores, "id")
-    return corpus, n_articles
-
-
-def fit_themes(corpus: DataFrame, n_articles: int, n_themes: int, seed: int = DEFAULT_SEED) -> PipelineModel | None:
-    """Fit the themes of a table of ``stems``; None if the corpus has no telling words at all."""
-    usage = corpus.select(F.explode(F.array_distinct("stems")).alias("stem")).groupBy("stem").count()
-    telling = usage.where(F.col("count") <= max(_MAX_ARTICLE_SHARE * n_articles, 1))
-    vocabulary = [row.stem for row in telling.orderBy(F.desc("count"), "stem").take(VOCABULARY_SIZE)]
-    if not vocabulary:
+    return spread_out(materialize(spread_out(articles, heavy=True).select("id", stems.alias("stems"))), heavy=True)
+
+
+def fit_themes(corpus: DataFrame, n_themes: int, seed: int = DEFAULT_SEED) -> PipelineModel | None:
+    """Fit themes to all stems of all rows; None if there is no stem at all.
+
+    A word counts for the share of the articles that lack it, since one that all of them use tells no themes apart.
+    """
+    if corpus.where("size(stems) > 0").isEmpty():
         return None
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stems", outputCol="features")
+    hasher = HashingTF(numFeatures=_BUCKETS, inputCol="stems", outputCol="counts")
+    rarity = IDF(inputCol="counts").fit(hasher.transform(corpus))
+    lacking = 1 - np.exp(-rarity.idf.toArray()) + 1 / (rarity.numDocs + 1)
+    weigher = ElementwiseProduct(scalingVec=Vectors.dense(lacking), inputCol="counts", outputCol="features")
     lda = LDA(
-        k=n_themes,
-        maxIter=_STEPS,
-        subsamplingRate=min(max(_MIN_ARTICLES_PER_STEP / n_articles, 1 / _STEPS), 1.0),
-        learningOffset=1.0,
-        seed=seed,
-        topicDistributionCol="mix",
+        k=n_themes, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed, topicDistributionCol="mix"
     )
-    return PipelineModel([counter, lda.fit(counter.transform(corpus))])
+    return PipelineModel([hasher, weigher, lda.fit(weigher.transform(hasher.transform(corpus)))])
 
 
-def theme_words(model: PipelineModel) -> list[str]:
-    """For each theme, the stems that are both frequent in it and much rarer in the others."""
-    counter, lda = model.stages
+def theme_words(corpus: DataFrame, model: PipelineModel) -> list[str]:
+    """For each theme, the stems that are both frequent in it and much rarer in the others.
+
+    A bucket is named after the most frequent stem of the corpus that falls into it.
+    """
+    hasher, _, lda = model.stages
     weights = lda.topicsMatrix().toArray()
     in_theme = weights / weights.sum(axis=0)
     overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    best_first = np.argsort(-in_theme * np.log(in_theme / overall), axis=0)
-    vocabulary = np.array(counter.vocabulary, dtype=object)
-    return [" ".join(vocabulary[indices[:WORDS_PER_THEME]]) for indices in best_first.T]
+    best = np.argsort(-in_theme * np.log(in_theme / overall), axis=0)[:WORDS_PER_THEME].T
+
+    vocabulary = corpus.select(F.explode("stems").alias("stem")).groupBy("stem").count()
+    hashed = hasher.transform(vocabulary.withColumn("stems", F.array("stem")))
+    buckets = hashed.withColumn("bucket", F.unwrap_udt("counts")["indices"][0])
+    named = buckets.where(F.col("bucket").isin(best.ravel().tolist())).groupBy("bucket")
+    names = dict(named.agg(F.expr("min(struct(-count, stem)).stem")).collect())
+    return [" ".join(names[bucket] for bucket in theme if bucket in names) for theme in best.tolist()]
 
 
 def theme_mixes(corpus: DataFrame, model: PipelineModel | None) -> DataFrame:
     """One row per article and ``theme`` with its ``share`` and ``theme_words``. An article's shares sum to 1."""
     if model is None:
         return corpus.selectExpr("id", "0 as theme", "1d as share", "'' as theme_words")
-    words = theme_words(model)
+    words = theme_words(corpus, model)
     mixes = model.transform(corpus).select("id", vector_to_array(F.col("mix")).alias("mix"))
     shares = mixes.selectExpr("id", "array_max(mix) > 0 as has_words", "posexplode_outer(mix) as (theme, share)")
     share = F.when(F.col("has_words"), F.col("share")).otherwise(1 / len(words))

@@ -62,8 +62,8 @@ def predict_comment_volume(
 def article_topic_model(spark: SparkSession, data_dir: str, n_themes: int = 10, output: str | None = None) -> DataFrame:
     """Discover the themes of the corpus without search terms, and give each article its mix of them."""
     tables = Tables(spark, data_dir)
-    corpus, n_articles = themes.article_stems(tables.articles, tables.stop_words())
-    if model := themes.fit_themes(corpus, n_articles, n_themes):
+    corpus = themes.article_stems(tables.articles, tables.stop_words())
+    if model := themes.fit_themes(corpus, n_themes):
         model.save(output_folder(spark, output, "themes"))
     return themes.theme_mixes(corpus, model)
 
