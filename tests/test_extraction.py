@@ -33,6 +33,7 @@ DATES = {
     "2021-03-04T05:06": datetime(2021, 3, 4, 5, 6),
     "0001-01-01T00:00:00+05:00": None,
     "2021-02-30": None,
+    "2021-03-04x05:06": None,
     "yesterday": None,
 }
 
@@ -102,3 +103,8 @@ def test_sentence_breaks_and_the_pull_of_the_title(spark):
     )
     assert rows(summarize_articles(table, n=9), "summary")[2] == ("\n".join(sentences_of(ragged)),)
     assert rows(summarize_articles(table, n=1), "summary")[2] == ("The comet struck the harbour.",)
+
+
+def test_a_slash_that_ends_an_unquoted_value_closes_no_tag():
+    assert read_page("<nav data-u=/a/><p>menu</p></nav><p>text")[1] == "text"
+    assert read_page('<nav data-u="/a/"/><nav hidden/><nav a=b /><p>text')[1] == "text"

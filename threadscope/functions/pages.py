@@ -36,6 +36,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Python's parser accepts any character between the date and the time.
+_ISO_SHAPE = re.compile(r"\d{4}-?(?:\d\d-?\d\d|W\d\d-?\d)(?:[Tt ]\d[\d:.,]*(?:Z|[+-][\d:]+)?)?", re.ASCII)
+
 
 def page_content(page: Column) -> Column:
     """A struct of ``article_title``, ``article_text`` and ``date_published``. What a page lacks is '' or null."""
@@ -83,7 +86,7 @@ class _PageReader:
             self.add(" ")
         elif name == "meta" and is_content and self.published is None and _PUBLISHED in attributes:
             self.published = _published_time(attributes)
-        elif name not in _VOID and not attributes.endswith("/"):
+        elif name not in _VOID and not _closes_itself(attributes):
             if is_content and name in _FURNITURE:
                 self._furniture_at = len(self._stack)
             elif is_content and name == "title" and self.title is None:
@@ -128,6 +131,11 @@ def _plain(pieces: list[str]) -> str:
     return " ".join(filter(None, text.split(" "))) if "  " in text else text
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A final slash closes a tag unless it is the end of an unquoted value."""
+    return attributes.endswith("/") and all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
+
+
 def _published_time(attributes: str) -> str | None:
     """Of a repeated attribute the first counts."""
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
@@ -135,6 +143,8 @@ def _published_time(attributes: str) -> str | None:
 
 
 def _in_utc(text: str) -> datetime | None:
+    if not _ISO_SHAPE.fullmatch(text.strip()):
+        return None
     try:
         moment = datetime.fromisoformat(text.strip())
         return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

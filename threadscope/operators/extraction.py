@@ -1,15 +1,14 @@
 """From downloaded pages to article rows. Every step works within a row, so none needs a shuffle."""
 
-from collections import Counter
-from itertools import chain
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from threadscope.functions.pages import page_content
-from threadscope.functions.text import ENGLISH_STOP_WORDS, WORD
+from threadscope.functions.text import ENGLISH_STOP_WORDS, SEPARATOR
 from threadscope.functions.urls import normalize_article_url, url_domain, url_hash
 from threadscope.functions.values import REPLACEMENT_CHAR, scrub_nul
 
@@ -18,6 +17,7 @@ SUMMARY_SENTENCES = 5
 # A newline, or the spaces after a closing mark, together with any spaces around it.
 _SENTENCE_BREAK = r"(?=[ \n])(?:(?:(?<! ) ++)?\n *|(?<=[.?!]) +)"
 
+_ARTICLES_PER_STEP = 500
 _IDEAL_SENTENCE_WORDS = 20
 _TITLE_WEIGHT, _KEYWORD_WEIGHT, _LENGTH_WEIGHT, _POSITION_WEIGHT = 0.35, 0.35, 0.15, 0.15
 
@@ -63,31 +63,59 @@ def refresh_content(articles: DataFrame, stop_words: frozenset[str] = ENGLISH_ST
 def _best_sentences(title: Column, sentences: Column, n: int, stop_words: frozenset[str]) -> Column:
     @F.arrow_udf(StringType())
     def choose_sentences(titles: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = zip(titles.to_pylist(), texts.to_pylist())
-        summaries = [None if text is None else _choose(heading or "", text, n, stop_words) for heading, text in rows]
-        return pa.array(summaries, pa.string())
-
-    return choose_sentences(title, sentences)
-
-
-def _choose(title: str, sentences: list[str], n: int, stop_words: frozenset[str]) -> str:
-    """Each of a sentence's four merits runs from 0 to 1. Of two equal sentences the earlier one wins."""
-    title_words = set(WORD.findall(title.lower())) - stop_words
-    worded = [WORD.findall(sentence.lower()) for sentence in sentences]
-    frequency = Counter(chain.from_iterable(worded))
-    keywords = [set(words) - stop_words for words in worded]
-    weights = [
-        sum(map(frequency.get, held)) / max(len(words), _IDEAL_SENTENCE_WORDS) for held, words in zip(keywords, worded)
-    ]
-    heaviest = max(weights) or 1
-
-    def merit(index: int) -> float:
-        return (
-            _TITLE_WEIGHT * len(keywords[index] & title_words) / (len(title_words) or 1)
-            + _KEYWORD_WEIGHT * weights[index] / heaviest
-            + _LENGTH_WEIGHT * max(1 - abs(len(worded[index]) / _IDEAL_SENTENCE_WORDS - 1), 0)
-            + _POSITION_WEIGHT * (1 - index / len(sentences))
-        )
-
-    chosen = sorted(range(len(sentences)), key=merit, reverse=True)[:n]
-    return "\n".join(sentences[index] for index in sorted(chosen))
+        parts = [slice(start, start + _ARTICLES_PER_STEP) for start in range(0, len(texts), _ARTICLES_PER_STEP)]
+        summaries = pa.concat_arrays([_choose(titles[part], texts[part], n, stop_words) for part in parts])
+        return pc.if_else(texts.is_valid(), summaries, None)
+
+    return choose_sentences(F.coalesce(title, F.lit("")), sentences)
+
+
+def _choose(titles: pa.Array, texts: pa.ListArray, n: int, stop_words: frozenset[str]) -> pa.Array:
+    """Score all sentences of some articles at once. Each of four merits runs from 0 to 1; on a tie the earlier wins."""
+    sentences, n_sentences = texts.flatten(), texts.value_lengths().fill_null(0).to_numpy()
+    article = np.arange(len(texts)).repeat(n_sentences)
+    position = np.arange(len(sentences)) - (n_sentences.cumsum() - n_sentences)[article]
+    owner, word, is_keyword = _numbered_words(pa.concat_arrays([titles, sentences]), stop_words)
+    n_words = np.bincount(owner, minlength=len(titles) + len(sentences))[len(titles) :]
+
+    # Sorting by word and owner lines up an article's uses of a keyword, sentence by sentence.
+    n_owners = len(titles) + len(sentences)
+    uses, times = np.unique((word * n_owners + owner)[is_keyword[word]], return_counts=True)
+    word, owner = np.divmod(uses, n_owners)
+    in_title = owner < len(titles)
+    keyword = word * len(titles) + np.concatenate([np.arange(len(titles)), article])[owner]
+    sentence, title_keywords, keyword = owner[~in_title] - len(titles), keyword[in_title], keyword[~in_title]
+    run = np.diff(keyword, prepend=-1).astype(bool).cumsum()
+    frequency = np.bincount(run, times[~in_title])[run]
+
+    weight = np.bincount(sentence, frequency, len(sentences)) / np.maximum(n_words, _IDEAL_SENTENCE_WORDS)
+    heaviest = np.zeros(len(titles))
+    np.maximum.at(heaviest, article, weight)
+    from_title = np.bincount(sentence[np.isin(keyword, title_keywords, kind="table")], minlength=len(sentences))
+    title_size = np.bincount(owner[in_title], minlength=len(titles))
+    merit = (
+        _TITLE_WEIGHT * from_title / np.maximum(title_size, 1)[article]
+        + _KEYWORD_WEIGHT * weight / np.where(heaviest > 0, heaviest, 1)[article]
+        + _LENGTH_WEIGHT * np.maximum(1 - np.abs(n_words / _IDEAL_SENTENCE_WORDS - 1), 0)
+        + _POSITION_WEIGHT * (1 - position / n_sentences[article])
+    )
+    chosen = np.sort(np.lexsort((-merit, article))[position < n])
+    ends = np.insert(np.minimum(n_sentences, n).cumsum(), 0, 0)
+    return pc.binary_join(pa.ListArray.from_arrays(ends, sentences.take(chosen)), "\n")
+
+
+def _numbered_words(texts: pa.Array, stop_words: frozenset[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts, its text and its number. For each number, whether it is not that of a stop word.
+
+    Only the distinct space-delimited pieces are cut into words.
+    """
+    pieces = pc.ascii_split_whitespace(texts)
+    coded = pieces.flatten().dictionary_encode()
+    parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), f"{SEPARATOR}+")
+    words = parts.flatten().dictionary_encode()
+    numbers = pa.ListArray.from_arrays(parts.offsets, words.indices).take(coded.indices)
+    owner = pc.list_parent_indices(pieces).to_numpy().repeat(numbers.value_lengths())
+    word = numbers.flatten().to_numpy()
+    is_word = pc.binary_length(words.dictionary).to_numpy().take(word) > 0
+    is_stop_word = pc.is_in(words.dictionary, pa.array(stop_words, pa.string())).to_numpy(zero_copy_only=False)
+    return owner[is_word], word[is_word].astype(np.int64), ~is_stop_word
