@@ -2,9 +2,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import configured, frame, rows
 from threadscope.operators.audiences import nearest_communities
+from threadscope.operators.components import connected_components
 from threadscope.operators.influence import page_rank
 from threadscope.operators.trees import find_roots, subtree_totals
 
@@ -76,5 +78,12 @@ def test_nearest_communities_across_many_tiles_and_with_an_author_who_is_everywh
 
     members = [(name, author) for name, authors in audiences.items() for author in authors]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = rows(nearest_communities(frame(spark, members, "subreddit string, author string"), block_size=7))
+        members = frame(spark, members, "subreddit string, author string")
+        found = rows(nearest_communities(members, block_size=7, max_paired=3))
     assert found == [(name, nearest(name)) for name in sorted(audiences)]
+
+
+def test_components_of_a_path_a_hub_and_a_loop(spark, join_strategy):
+    edges = [*((n, n + 1) for n in range(40)), *((100, n) for n in range(101, 2_000)), (50, 50), (1, 0)]
+    found = connected_components(frame(spark, edges, "one bigint, other bigint")).groupBy("component")
+    assert rows(found.agg(F.min("node"), F.count("*")).drop("component")) == [(0, 41), (50, 1), (100, 1_900)]

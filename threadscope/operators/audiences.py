@@ -1,18 +1,18 @@
 """Grouping communities by the commenters they share.
 
-The shared commenters of all communities are the product of the membership matrix with itself. Listing the pairs of each
-author's communities would explode on a bot that comments everywhere. Instead the communities are cut into blocks, and
-tasks multiply out one tile of the product at a time: dense, of fixed size, and exact.
+The shared commenters of all communities are the product of the membership matrix with itself. An ordinary author's few
+communities are simply paired. That would explode on a bot that comments everywhere, so for such authors the communities
+are cut into blocks, and tasks multiply out one tile of the product at a time. Both ways are exact.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadscope.operators.columns import totals
 from threadscope.operators.ranking import with_position
 from threadscope.operators.skew import salted_join
 from threadscope.operators.trees import find_roots
@@ -21,6 +21,9 @@ from threadscope.workspace import materialize
 
 BLOCK_SIZE = 512
 
+# The most communities of one author that are paired one by one.
+MAX_PAIRED = 32
+
 # The most authors that are multiplied out at once, whatever the size of Arrow's batches.
 _AUTHORS_PER_PRODUCT = 10_000
 
@@ -30,31 +33,25 @@ def memberships(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("author") != DELETED_AUTHOR).select("subreddit", "author").distinct()
 
 
-def nearest_communities(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest_communities(members: DataFrame, block_size: int = BLOCK_SIZE, max_paired: int = MAX_PAIRED) -> DataFrame:
     """Each community's ``nearest`` other one by Jaccard similarity of audiences; ties go to the smallest name."""
     members = materialize(members)
     # Numbering by size puts most memberships in the first blocks, so most authors touch only a few tiles.
     sizes = members.groupBy("subreddit").agg(F.count("*").alias("size"))
-    places = with_position(sizes, [F.desc("size"), "subreddit"], start=0).selectExpr(
-        "subreddit", "size", f"int(position div {block_size:d}) as block", f"int(position % {block_size:d}) as slot"
-    )
-    places = materialize(places)
-    placed = salted_join(members, places, "subreddit", "author")
-    strips = placed.groupBy("author", "block").agg(F.collect_list("slot").alias("slots"))
-    shared = _shared_authors(materialize(strips), block_size)
-
-    rosters = places.groupBy(F.col("block").alias("other_block")).agg(
-        F.sort_array(F.collect_list(F.struct("slot", "subreddit", "size"))).alias("others")
-    )
-    best_in_block = F.expr(
-        """array_min(zip_with(counts, others, (n, other) -> if(
-            n > 0 and other.subreddit != subreddit,
-            struct(-n / (size + other.size - n) as distance, other.subreddit as name),
-            null
-        )))"""
-    )
-    rows = shared.join(places, ["block", "slot"]).join(rosters, "other_block")
-    return rows.groupBy("subreddit").agg(F.min(best_in_block)["name"].alias("nearest"))
+    places = materialize(with_position(sizes, [F.desc("size"), "subreddit"], "place", start=0))
+    prolific = materialize(members.groupBy("author").count().where(F.col("count") > max_paired))
+    placed = salted_join(members, places, "subreddit", "author").select("author", "place")
+    placed = materialize(salted_join(placed, prolific, "author", "place", "left"))
+
+    lists = placed.where("count is null").groupBy("author").agg(F.collect_list("place").alias("places"))
+    paired = lists.withColumn("place", F.explode("places")).selectExpr("place", "explode(places) as other", "1L as n")
+    shared = paired.union(_shared_in_tiles(placed.where("count is not null"), block_size))
+    shared = materialize(shared.where("place != other").groupBy("place", "other").agg(*totals("n")))
+
+    others = places.selectExpr("place as other", "subreddit as name", "size as other_size")
+    pairs = salted_join(salted_join(shared, others, "other", "place"), places, "place", "other")
+    best = pairs.groupBy("subreddit").agg(F.expr("min(struct(-n / (size + other_size - n), name)).name as nearest"))
+    return places.join(best, "subreddit", "left").select("subreddit", "nearest")
 
 
 def cluster_communities(comments: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -62,49 +59,46 @@ def cluster_communities(comments: DataFrame, block_size: int = BLOCK_SIZE) -> Da
     nearest = materialize(nearest_communities(memberships(comments), block_size))
     # Similarity is symmetric, so following "nearest" always ends at two communities that name each other, or at one
     # that names none. Making the smaller of the two a root turns every cluster into a tree.
-    onward = nearest.join(nearest.selectExpr("subreddit as nearest", "nearest as back"), "nearest", "left")
+    onward = salted_join(nearest, nearest.toDF("nearest", "back"), "nearest", "subreddit", "left")
     is_root = "nearest is null or (back = subreddit and subreddit < nearest) as is_root"
     rooted = find_roots(materialize(onward.selectExpr("subreddit as id", "nearest as parent", is_root)))
     clusters = rooted.groupBy("root").agg(F.min("id").alias("cluster_name"), F.count("*").alias("cluster_size"))
-    named = rooted.join(clusters, "root").withColumnRenamed("id", "subreddit")
+    named = salted_join(rooted, materialize(clusters), "root", "id").withColumnRenamed("id", "subreddit")
     return nearest.join(named, "subreddit").select("subreddit", "nearest", "cluster_name", "cluster_size")
 
 
-def _shared_authors(strips: DataFrame, block_size: int) -> DataFrame:
-    """For each community (``block``, ``slot``) and ``other_block``, the ``counts`` of authors shared with its slots."""
+def _shared_in_tiles(placed: DataFrame, block_size: int) -> DataFrame:
+    """Partial counts ``n`` of the authors that the communities ``place`` and ``other`` share. Zeros are left out."""
+    block = F.expr(f"place div {block_size:d} as block")
+    strips = materialize(placed.groupBy("author", block).agg(F.collect_list("place").alias("places")))
     tile = ["block", "other_block"]
-    factors = strips.join(strips.toDF("author", "other_block", "other_slots"), "author")
+    factors = strips.join(strips.toDF("author", "other_block", "others"), "author")
     # Ranges keep small tiles whole and spread the authors of a crowded tile over many tasks.
     factors = factors.repartitionByRange(*tile, "author").sortWithinPartitions(tile).drop("author")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (block, other_block), runs in groupby(_runs_by_tile(batches), key=lambda run: run[0]):
-            counts = np.zeros((block_size, block_size), np.int64)
-            for _, run in runs:
-                counts += (_dense(run["slots"], block_size).T @ _dense(run["other_slots"], block_size)).astype(np.int64)
-            slots = np.flatnonzero(counts.any(axis=1)).astype(np.int32)
-            columns = [np.full_like(slots, block), slots, np.full_like(slots, other_block), list(counts[slots])]
-            yield pa.record_batch(columns, names=["block", "slot", "other_block", "counts"])
-
-    partial = factors.mapInArrow(multiply, "block int, slot int, other_block int, counts array<bigint>")
-    # A group holds at most one row of counts for each task that worked on its tile.
-    zeros = f"array_repeat(0L, {block_size:d})"
-    summed = f"aggregate(collect_list(counts), {zeros}, (a, b) -> zip_with(a, b, (x, y) -> x + y))"
-    return partial.groupBy("block", "slot", "other_block").agg(F.expr(summed).alias("counts"))
-
-
-def _runs_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        for run in _runs_by_tile(batches):
+            (places, left), (others, right) = _dense(run["places"]), _dense(run["others"])
+            counts = (left.T @ right).astype(np.int64)
+            rows, columns = counts.nonzero()
+            yield pa.record_batch({"place": places[rows], "other": others[columns], "n": counts[rows, columns]})
+
+    return factors.mapInArrow(multiply, "place bigint, other bigint, n bigint")
+
+
+def _runs_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiles = np.column_stack([batch["block"], batch["other_block"]])
         is_start = np.diff(tiles, axis=0, prepend=-1).any(axis=1)
         is_start[::_AUTHORS_PER_PRODUCT] = True
         starts = np.flatnonzero(is_start)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield tuple(tiles[start]), batch.slice(start, end - start)
+            yield batch.slice(start, end - start)
 
 
-def _dense(slots: pa.ListArray, block_size: int) -> np.ndarray:
-    """One row of zeros and ones per author. Single precision is exact for the counts of so few authors."""
-    matrix = np.zeros((len(slots), block_size), np.float32)
-    matrix[np.repeat(np.arange(len(slots)), slots.value_lengths()), slots.flatten()] = 1
-    return matrix
+def _dense(places: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that occur, and a row of zeros and ones per author. Single precision is exact for so few authors."""
+    occurring, columns = np.unique(places.flatten(), return_inverse=True)
+    matrix = np.zeros((len(places), len(occurring)), np.float32)
+    matrix[np.repeat(np.arange(len(places)), places.value_lengths()), columns] = 1
+    return occurring, matrix
