@@ -1,7 +1,7 @@
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.support import frame, rows
+from tests.support import column, frame, rows
 from threadscope.operators import dedup
 
 SCHEMA = "arrival int, id int, url int"
@@ -48,6 +48,20 @@ def test_a_chain_too_long_for_one_task_is_settled_in_slices(spark, monkeypatch):
     assert inserted(spark, [], chain + hot_url, ["id", "url"]) == insert_one_by_one([], chain + hot_url, [1, 2])
 
 
+def test_separate_chains_are_settled_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "SEQUENTIAL_CLAIMS", 70)
+    in_sequence, group_sizes = dedup._in_sequence, []
+
+    def watched(claims, keys):
+        group_sizes.extend(column(claims.groupBy("_group").count(), "count"))
+        return in_sequence(claims, keys)
+
+    monkeypatch.setattr(dedup, "_in_sequence", watched)
+    chains = [(30 * n + at, 100 * at + (n + 1) // 2, 100 * at + n // 2) for at in range(30) for n in range(9)]
+    assert inserted(spark, [], chains, ["id", "url"]) == insert_one_by_one([], chains, [1, 2])
+    assert group_sizes == [7] * 30
+
+
 def test_whole_rows_survive_a_crowd_of_reposts_whose_first_is_turned_away(spark, join_strategy):
     incoming = [(0, 0, 5, "other"), *((n, n - 1, -1, f"repost {n}") for n in range(1, 2_000))]
     table = frame(spark, incoming, f"{SCHEMA}, title string")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.columns import union_datasets
+from threadscope.operators.components import connected_components
 from threadscope.operators.skew import salted_join
 from threadscope.workspace import materialize, materialize_counted, release
 
@@ -99,18 +100,34 @@ def _settle(claims: DataFrame, n_claims: int, keys: Sequence[str]) -> DataFrame:
     """The winners among distinct claims on several keys.
 
     A claim that comes first on all its keys wins, and whatever shares a key with a winner loses. One such pass settles
-    everything but chains, in which each claim's fate hangs on the one before it. Passes repeat while they make good
-    headway. Otherwise the earliest claims, a bounded number at a time, are settled in sequence.
+    everything but chains, in which each claim's fate hangs on the one before it. Claims that no chain connects cannot
+    affect each other, so the connected groups are settled side by side, each in sequence. Only a single group that is
+    too long for one task is worked off from its start, a bounded number of claims at a time.
     """
-    winners, in_parallel = [], True
+    if not n_claims:
+        return claims
+    winners = []
     while n_claims > SEQUENTIAL_CLAIMS:
-        decide = _first_on_every_key if in_parallel else _earliest_in_sequence
-        winners.append(materialize(decide(claims, keys)))
-        rest, n_rest = materialize_counted(_unclaimed(claims, winners[-1], keys))
-        release(claims)
-        in_parallel = n_claims - n_rest >= SEQUENTIAL_CLAIMS
-        claims, n_claims = rest, n_rest
-    return union_datasets(*winners, materialize(_earliest_in_sequence(claims, keys)) if n_claims else claims)
+        winners.append(materialize(_first_on_every_key(claims, keys)))
+        grouped = _with_groups(materialize(_unclaimed(claims, winners[-1], keys)), keys)
+        winners.append(materialize(_in_sequence(grouped.where("_is_long is null").drop("_is_long"), keys)))
+        long_chains = grouped.where("_is_long").select(claims.columns)
+        earliest = long_chains.orderBy(claims.columns).limit(SEQUENTIAL_CLAIMS)
+        winners.append(materialize(_in_sequence(earliest.withColumn("_group", F.lit(0)), keys)))
+        rest, n_claims = materialize_counted(_unclaimed(long_chains, winners[-1], keys))
+        release(claims, grouped)
+        claims = rest
+    return union_datasets(*winners, materialize(_in_sequence(claims.withColumn("_group", F.lit(0)), keys)))
+
+
+def _with_groups(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each claim's connected ``_group``, and whether that ``_is_long``. Colliding hashes only merge groups."""
+    first, *others = (F.xxhash64(F.lit(key), key) for key in keys)
+    groups = connected_components(claims.select(first, F.explode(F.array(*others)))).toDF("_node", "_group")
+    grouped = materialize(salted_join(claims.withColumn("_node", first), groups, "_node", claims.columns).drop("_node"))
+    long = grouped.groupBy("_group").count().where(F.col("count") > SEQUENTIAL_CLAIMS)
+    long = materialize(long.select("_group", F.lit(True).alias("_is_long")))
+    return materialize(salted_join(grouped, long, "_group", claims.columns, "left"))
 
 
 def _unclaimed(claims: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,17 +143,21 @@ def _first_on_every_key(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     return firsts.groupBy(claims.columns).count().where(F.col("count") == len(keys)).select(claims.columns)
 
 
-def _earliest_in_sequence(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_sequence(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winners when the claims of each ``_group`` are taken one after the other."""
+
     def keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
+        current, taken = None, set()
         for batch in batches:
             wins = []
-            for values in zip(*(batch[key].to_pylist() for key in keys)):
+            for group, *values in zip(*(batch[name].to_pylist() for name in ("_group", *keys))):
+                if group != current:
+                    current, taken = group, set()
                 wanted = set(zip(keys, values))
                 wins.append(taken.isdisjoint(wanted))
                 if wins[-1]:
                     taken |= wanted
             yield batch.filter(pa.array(wins, pa.bool_()))
 
-    earliest = claims.orderBy(claims.columns).limit(SEQUENTIAL_CLAIMS)
-    return earliest.coalesce(1).sortWithinPartitions(claims.columns).mapInArrow(keep_winners, claims.schema)
+    lined_up = claims.repartition("_group").sortWithinPartitions("_group", *claims.columns)
+    return lined_up.mapInArrow(keep_winners, claims.schema).drop("_group")
