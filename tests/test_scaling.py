@@ -1,6 +1,7 @@
 """The properties on which running at scale depends."""
 
 import re
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import NO_BROADCAST, column, configured, final_plan, rows
 from threadscope import workspace
 from threadscope.operators.sizing import spread_out
-from threadscope.operators.skew import salted_inner_join, salted_join
+from threadscope.operators.skew import Salt, salted_inner_join, salted_join
 from threadscope.plans.catalog import all_plans
 from threadscope.sources.tables import Tables
 
@@ -32,6 +33,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert sum(per_task) == 90_000 and max(per_task) < 1.6 * 90_000 / len(per_task)
 
 
+def test_only_keys_that_are_counted_as_hot_get_copies_and_in_proportion(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert Salt.of(spark.range(1_000_000), "id").parts == {}
+    skewed = spark.range(1_000_000).selectExpr("if(id % 2 = 0, -1, if(id % 8 = 1, -2, id)) as key")
+    assert Salt.of(skewed, "key").parts == pytest.approx({-1: 32, -2: 8}, abs=1)
+
+
 def test_keys_that_are_hot_on_either_side_or_both_give_every_pair_once_and_are_spread(spark):
     left = spark.range(3_000).selectExpr("id as left_id", "case id % 3 when 0 then 7 when 1 then -1 else id end as key")
     right = spark.range(3_000).selectExpr("id as right_id", "if(id % 3 = 0, 8, if(id % 10 = 0, -1, id)) as key")
@@ -97,3 +105,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_default_outputs_lie_outside_the_scratch_folder_that_goes_at_exit():
+    for checkpoints in (None, f"file:{tempfile.gettempdir()}/threadscope-scratch-1/checkpoints-2/3"):
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: checkpoints)
+        folder = workspace.output_folder(SimpleNamespace(sparkContext=context, conf={}), None, "store")
+        assert folder.startswith(f"file:{tempfile.gettempdir()}/threadscope-output/store-")

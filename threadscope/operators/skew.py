@@ -39,7 +39,8 @@ class Salt:
         n_partitions = shuffle_partitions(df)
         hot_share = min(max(1 / n_partitions, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
         counts = df.select(key).dropna().sample(_INSPECTED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("_seen"))
-        sightings = dict(counts.where(F.col("_seen") >= _MIN_SIGHTINGS).sort(F.desc("_seen")).take(int(1 / hot_share) + 1))
+        commonest = counts.where(F.col("_seen") >= _MIN_SIGHTINGS).orderBy(F.desc("_seen"))
+        sightings = dict(commonest.take(int(1 / hot_share) + 1))
         n_inspected = sightings.pop(None, 0)
         parts = {
             value: math.ceil(min(_PARTS_PER_PARTITION * n_partitions / n_inspected, 1 / _INSPECTED_SHARE) * n_seen)

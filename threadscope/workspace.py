@@ -24,6 +24,8 @@ from threadscope.sources.files import literal_path, locate
 
 log = logging.getLogger(__name__)
 
+_SCRATCH_PREFIX = "threadscope-scratch-"
+
 _lock = threading.RLock()
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _written_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -33,14 +35,13 @@ _tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
-    with _lock:
-        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if configured:
-            return configured.rstrip("/")
-        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(_make_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
-        return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        # :func:`checkpoint` may have chosen a scratch folder, where outputs would not outlive the application.
+        return configured.split(f"/{_SCRATCH_PREFIX}")[0].rstrip("/")
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -126,7 +127,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def _make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder of our own that goes away when the application ends."""
-    file_system, location = locate(spark, f"{parent}/threadscope-scratch-{uuid.uuid4().hex}")
+    file_system, location = locate(spark, f"{parent}/{_SCRATCH_PREFIX}{uuid.uuid4().hex}")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return file_system.makeQualified(location).toString()
