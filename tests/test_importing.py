@@ -1,10 +1,12 @@
 """All dumps here, the broken lines included, are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import column, comment_line, dump_lines, post_line, rows, write_csv, write_dumps
-from threadscope.jobs.importing import import_csv, import_dumps, import_progress, rejected_records
+from tests.support import JUNE_2021, column, comment_line, dump_lines, post_line, rows, write_csv, write_dumps
+from threadscope.jobs.importing import build_store, import_csv, import_dumps, import_progress, rejected_records
 from threadscope.operators.cleaning import InvalidRecordError
 from threadscope.plans.dumps import strict_dump_scan
 from threadscope.plans.imports import dump_quarantine
@@ -48,7 +50,7 @@ def test_a_run_stopped_inside_a_file_ends_like_an_unbroken_one(spark, comments,
     lines = dump_lines(spark, COMMENT_DUMPS)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Load, "write", stop_in_second_file)
-        import_dumps(lines, comments, lines_per_load=1)
+        import_dumps(lines, comments)
     assert column(comments.read(), "id") == ["a"] and rows(import_progress(comments)) == PROGRESS[:1]
 
     import_dumps(lines, comments)
@@ -56,6 +58,37 @@ def test_a_run_stopped_inside_a_file_ends_like_an_unbroken_one(spark, comments,
     assert rows(import_progress(comments)) == PROGRESS and rows(rejected_records(comments)) == REJECTED
 
 
+def test_a_dump_is_finished_and_its_scratch_space_freed_before_the_next_is_opened(spark, comments, tmp_path):
+    folder = write_dumps(tmp_path / "dumps", COMMENT_DUMPS)
+    (tmp_path / "dumps/RC_2.zst").write_text("not readable yet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/table-*/part-*"))
+    with pytest.raises(Exception, match="zstd"):
+        import_dumps(folder, comments)
+    assert rows(import_progress(comments)) == PROGRESS[:1] and set(shared.glob("*/table-*/part-*")) <= before
+
+    write_dumps(tmp_path / "dumps", COMMENT_DUMPS)
+    posts = {"RS_1.zst": [post_line("a", created_utc=5), post_line("b", created_utc=9)], "RS_2.zst": [post_line("a")]}
+    assert rows(build_store(spark, write_dumps(tmp_path / "posts", posts), folder, str(tmp_path / "store"))) == [
+        ("comment", "RC_1.zst", 1, JUNE_2021, JUNE_2021, 1),
+        ("comment", "RC_2.zst", 1, JUNE_2021, JUNE_2021, 2),
+        ("comment", "RC_3.zst", 0, None, None, 2),
+        ("submission", "RS_1.zst", 2, 5, 9, 2),
+        ("submission", "RS_2.zst", 0, None, None, 2),
+    ]
+
+
+def test_files_of_the_same_name_are_refused(spark, tmp_path):
+    for part in "ab":
+        write_dumps(tmp_path / part, {"RS_2021-01.zst": [post_line("p")]})
+        write_csv(tmp_path / f"csv-{part}/links.csv", [["id"], ["p"]])
+    posts = StoredTable(spark, str(tmp_path / "store"), SUBMISSION)
+    with pytest.raises(ValueError, match="named RS_2021-01.zst"):
+        import_dumps(str(tmp_path / "[ab]"), posts)
+    with pytest.raises(ValueError, match="named links.csv"):
+        import_csv(str(tmp_path / "csv-*"), posts)
+
+
 def test_the_first_file_must_exist(spark, comments):
     with pytest.raises(FileNotFoundError, match="RC_15.zst"):
         import_dumps(dump_lines(spark, COMMENT_DUMPS), comments, first_file="RC_15.zst")

@@ -1,11 +1,12 @@
 """All sites and pages here are made up for the tests, and nothing touches the network."""
 
 import re
+from itertools import count
 from urllib.error import URLError
 
 import pytest
 
-from tests.support import article, column, frame, md5, read_csv, read_lines, rows, write_csv
+from tests.support import article, column, frame, md5, post, read_csv, read_lines, rows, write_csv
 from threadscope import schemas
 from threadscope.functions.pages import read_page
 from threadscope.jobs import scraping
@@ -18,13 +19,16 @@ from threadscope.sources.tables import Tables
 
 
 class CountingFetcher:
-    """Answers every URL with a page that names it, and remembers what was asked."""
+    """Answers every URL but those of www.down with a page that names it, and remembers what was asked."""
 
-    def __init__(self):
-        self.asked = []
+    def __init__(self, stop_at_call=None):
+        self.asked, self.calls, self.stop_at_call = [], count(1), stop_at_call
 
     def __call__(self, urls, time_limit):
+        if next(self.calls) == self.stop_at_call:
+            raise InterruptedError
         self.asked += column(urls, "url")
+        urls = urls.where("url not like '%www.down%'")
         return urls.selectExpr("url", "false as timed_out", "concat('<p>Comets at ', url) as html")
 
 
@@ -88,6 +92,50 @@ def test_ingesting_equals_a_loop_over_the_list(request, spark, folder):
     assert rows(plans.ingest_articles(spark, tables.folder).drop("article_summary")) == sorted(expected)
 
 
+def test_a_stopped_download_requests_no_finished_part_again(spark, tmp_path):
+    urls, fetcher = url_list(spark, *(f"a.example/{n}" for n in range(30))), CountingFetcher(stop_at_call=3)
+    with pytest.raises(InterruptedError):
+        scraping.attach_pages(urls, fetcher, str(tmp_path), urls_per_part=10)
+    assert 0 < len(fetcher.asked) < 30
+    assert column(scraping.attach_pages(urls, fetcher, str(tmp_path)), "status") == ["ok"] * 30
+    assert sorted(fetcher.asked) == column(urls, "url")
+
+
+def test_a_stopped_scrape_of_the_posts_continues_and_accounts_for_every_link(spark, tmp_path, caplog):
+    urls = ["www.down.example/story", "down.example/story", "down.example/./story", "nowhere", "b.example/story"]
+    posts = frame(spark, [post(str(n), url, num_comments=9 - n) for n, url in enumerate(urls)], schemas.SUBMISSION)
+    table, fetcher = StoredTable(spark, str(tmp_path), ARTICLE), CountingFetcher(stop_at_call=2)
+    arguments = (posts, frame(spark, [], "domain string"), table, fetcher)
+    with caplog.at_level("INFO", "threadscope"), pytest.raises(InterruptedError):
+        scraping.scrape_posted_links(*arguments, urls_per_part=2)
+    assert "2 of 5 queued links" in caplog.text and table.read().count() == 1
+    assert rows(scraping.scrape_posted_links(*arguments), "position", "outcome", "article_text") == [
+        (1, "error", None),
+        (2, "stored", f"Comets at https://{urls[1]}"),
+        (3, "known", None),
+        (4, "no_domain", None),
+        (5, "stored", f"Comets at https://{urls[4]}"),
+    ]
+    assert len(fetcher.asked) == 3 and column(table.read(), "id") == [1, 2]
+
+
+def test_scraping_the_posts_equals_a_loop_over_the_queue(spark, data_dir):
+    attempts = rows(Tables(spark, data_dir).read("fetched_pages"), "fetch_id", "url", "elapsed_ms", "html")
+    answers = {url: schemas.TIMEOUT_HTML if (took or 0) > 10_000 else page for _, url, took, page in reversed(attempts)}
+    stored, expected = set(), []
+    for position, key, url in rows(plans.scrape_queue(spark, data_dir), "position", "id", "request_url"):
+        trimmed = re.sub(r"^(http://)?(https://)?(www\.)?", "", url).replace("/./", "/").strip("/: ")
+        page = answers.get(url)
+        reasons = {"known": trimmed in stored, "no_domain": not re.match(r"[\w-]+\.\w", trimmed), "error": page is None}
+        if any(reasons.values()):
+            expected.append((key, position, trimmed, max(reasons, key=reasons.get), None, None))
+        else:
+            stored.add(trimmed)
+            outcome = "timeout" if page == schemas.TIMEOUT_HTML else "stored"
+            expected.append((key, position, trimmed, outcome, *read_page(page)[:2]))
+    assert rows(plans.scrape_posted_links(spark, data_dir)) == sorted(expected)
+
+
 def test_backfilling_from_csv_reuses_saved_pages_beyond_the_stub_size(spark, tmp_path):
     pages = {
         "a.example/stub": "<p>".ljust(200, "x"),

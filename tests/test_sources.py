@@ -25,7 +25,7 @@ from tests.support import (
 )
 from threadscope.jobs.thread_extract import extract_listed_threads
 from threadscope.plans.dumps import shard_dumps_to_json
-from threadscope.plans.estimates import block_sample_submissions
+from threadscope.plans.estimates import block_sample_store, block_sample_submissions
 from threadscope.sources import csv_files, dumps, json_arrays, json_lines, text_files
 from threadscope.sources.blocks import sample_blocks
 from threadscope.sources.remote import scan_remote_table
@@ -101,6 +101,13 @@ def test_shards_are_bounded_and_hold_every_record(spark, tmp_path):
     assert read_lines(tmp_path / "out/output=faulty/dump_file=2021") == [" {bad "]
 
 
+def test_shards_stay_bounded_where_long_lines_cluster(spark, tmp_path):
+    records = [json.dumps("x" * 4_997)] * 100 + ["1"] * 10_000
+    json_lines.sink_json_shards(dump_lines(spark, {"a": records, "b": records}), str(tmp_path / "out"), 20_000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("out/*/*/part-*")]
+    assert max(sizes) < 25_000 and sum(sizes) == 2 * 520_000 and len(sizes) == 52
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_sharded_dumps_hold_what_a_strict_parser_accepts(request, spark, folder):
     tables, expected = Tables(spark, request.getfixturevalue(folder)), {}
@@ -199,18 +206,28 @@ def test_a_block_sample_holds_whole_row_groups(spark, tmp_path):
     assert rows(sample_blocks(spark, str(tmp_path), schema, percent=4)) == sample
 
 
-def test_a_block_sample_of_a_single_row_group_holds_runs_of_rows(spark, tmp_path):
-    schema = StructType.fromDDL("n bigint")
-    pyarrow.parquet.write_table(arrow_table(zip(range(120_000)), schema), tmp_path / "all.parquet")
-    sample = rows(sample_blocks(spark, str(tmp_path), schema, percent=10))
-    assert len(set(sample)) == 12_000 and len({n // 3_000 for n, _ in sample}) == 4
-    assert sum(weight for _, weight in sample) == 120_000
-
-
-def test_a_block_sample_of_the_posts_is_one_percent_of_them_unchanged(spark, large_data_dir):
-    sample = rows(block_sample_submissions(spark, large_data_dir).drop("sample_weight"))
-    posts = set(rows(Tables(spark, large_data_dir).submissions))
-    assert set(sample) <= posts and len(set(sample)) == len(sample) == pytest.approx(len(posts) / 100, rel=0.1)
+def test_a_block_sample_takes_at_least_one_row_group_and_opens_no_other(spark, tmp_path):
+    schema, path = StructType.fromDDL("n bigint"), tmp_path / "all.parquet"
+    pyarrow.parquet.write_table(arrow_table(zip(range(3_000)), schema), path, row_group_size=1_000)
+    sample = rows(sample_blocks(spark, str(tmp_path), schema, percent=1))
+    assert sample == [(sample[0][0] + n, 3) for n in range(1_000)]
+
+    data, footer = bytearray(path.read_bytes()), pyarrow.parquet.read_metadata(path)
+    for group in {0, 1, 2} - {sample[0][0] // 1_000}:
+        chunk = footer.row_group(group).column(0)
+        start, size = chunk.dictionary_page_offset, chunk.total_compressed_size
+        data[start : start + size] = bytes(size)
+    path.write_bytes(data)
+    assert rows(sample_blocks(spark, str(tmp_path), schema, percent=1)) == sample
+
+
+def test_a_block_sample_of_a_store_covers_imported_posts_and_no_unfinished_load(spark, awkward_dir, tmp_path):
+    sample = rows(block_sample_store(spark, awkward_dir, store=str(tmp_path)).drop("sample_weight"))
+    given, stored = Tables(spark, awkward_dir).submissions, Tables(spark, str(tmp_path)).submissions
+    given.write.parquet(str(tmp_path / "submission/rows/load=unfinished"))
+    everything = rows(block_sample_submissions(spark, str(tmp_path), percent=100).drop("sample_weight"))
+    assert everything == rows(stored, *given.columns) and len(everything) > given.count()
+    assert set() < set(sample) < set(everything)
 
 
 def test_a_remote_table_is_read_in_key_ranges(spark, tmp_path):

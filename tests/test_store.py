@@ -1,10 +1,26 @@
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import JUNE_2021, article, column, comment, final_plan, frame, post, rows, write_data_dir
+from tests.support import (
+    JUNE_2021,
+    article,
+    column,
+    comment,
+    final_plan,
+    frame,
+    md5,
+    numbered,
+    post,
+    rows,
+    write_data_dir,
+)
 from threadscope import schemas
 from threadscope.operators.joins import filter_time_period
+from threadscope.operators.search import search_phrase
+from threadscope.plans import search
 from threadscope.plans.scraping import top_commented_submissions
 from threadscope.sources.loads import LoadLog
 from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable, sink_core_table
@@ -68,3 +84,32 @@ def test_of_two_writers_at_once_the_slower_one_fails(spark, tmp_path):
         with log.load("fast") as fast:
             fast.write("numbers", spark.range(5, 6))
     assert column(log.read("numbers", spark.range(0).schema), "id") == [5]
+
+
+def test_a_store_is_searched_by_its_index_and_agrees_with_a_plain_table_under_any_stop_list(spark, tmp_path):
+    articles = [article(1, text="The state of play"), article(2, text="state funded play", article_title="covid")]
+    data = Tables(spark, write_data_dir(tmp_path, articles=articles, lookup_lists=numbered({"stop_words": ["the"]})))
+    own = sink_core_table(data.articles, str(tmp_path / "own"), ARTICLE, data.stop_words())
+    usual = sink_core_table(data.articles, str(tmp_path / "usual"), ARTICLE)
+    for table in (data.articles, own.read(), usual.read(), data.stored(ARTICLE, str(tmp_path / "based")).read()):
+        assert column(search_phrase(table, "article_text", "state of play", data.stop_words()), "id") == [1]
+        assert column(search_phrase(table, "article_text", "state of play"), "id") == [1, 2]
+    for plan in (search.search_phrase, search.search_any_term):
+        found = plan(spark, str(tmp_path / "own"))
+        assert rows(found) == rows(plan(spark, data.folder)) != [] and "Python" not in final_plan(found)
+
+
+def test_a_growing_store_answers_saved_searches_without_reading_a_text(spark, tmp_path):
+    folder = write_data_dir(
+        tmp_path,
+        articles=[article(1, "a.example/1", "Labs leak, labs LEAK"), article(2, "a.example/2", "the rest")],
+        work_lists=numbered({"scrape_urls": ["a.example/1", "a.example/3"]}),
+        fetched_pages=[{"fetch_id": 1, "url": "https://a.example/3", "html": "<p>The lab of mine"}],
+        lookup_lists=numbered({"stop_words": ["the"], "saved_searches": ["leaked the lab labs", "the", "of", "of"]}),
+    )
+    hits = search.search_growing_store(spark, folder)
+    old, new = md5("a.example/1"), md5("a.example/3")
+    assert rows(hits) == sorted(
+        [("leaked the lab labs", old, 2, False), ("leaked the lab labs", new, 1, True), ("of", new, 1, True)]
+    )
+    assert not re.search("Python|article_text|html", final_plan(hits))

@@ -1,7 +1,9 @@
 """Streams get their rows shuffled, in several runs, with a replayed batch, and must still equal the batch answer."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet
@@ -15,6 +17,7 @@ from tests.support import (
     configured,
     dump_lines,
     frame,
+    post,
     rows,
     write_dumps,
 )
@@ -26,11 +29,18 @@ from threadscope.sources.store import COMMENT, StoredTable
 from threadscope.sources.tables import SCHEMAS
 from threadscope.streaming import runner
 from threadscope.streaming.imports import ingest_incremental
-from threadscope.streaming.threads import exported_discussion, track_bursts
+from threadscope.streaming.threads import exported_discussion, track_bursts, track_early_comments, waiting_comments
+
+
+def back_date(path: Path, years: int) -> None:
+    os.utime(path, (time.time() - years * 365 * 86_400,) * 2)
 
 
 def deliveries(source: str, folder: Path, streamed: list[str], in_order: bool = False, n_parts: int = 2):
-    """Set up a data folder, and add one more part of each streamed table before every yield."""
+    """Set up a data folder, and add one more part of each streamed table before every yield.
+
+    Each part is dated a year before the last, as a file is that was written long ago and moved in only now.
+    """
     folder.mkdir()
     tables = {}
     for name in SCHEMAS:
@@ -46,6 +56,7 @@ def deliveries(source: str, folder: Path, streamed: list[str], in_order: bool =
         for name, table in tables.items():
             size = len(table) // n_parts + 1
             pyarrow.parquet.write_table(table.slice(part * size, size), folder / f"{name}.parquet/{part}.parquet")
+            back_date(folder / f"{name}.parquet/{part}.parquet", years=part)
         yield str(folder)
 
 
@@ -98,12 +109,42 @@ def test_arriving_dumps_are_imported_once(spark, tmp_path, monkeypatch):
     folder = write_dumps(tmp_path / "dumps", {"RC_2.zst": [comment_line("a"), "{cut off"]})
     stop_once(monkeypatch, lambda: ingest_incremental(folder, table), after_finishing=True)
     write_dumps(tmp_path / "dumps", {"RC_1.zst": [comment_line("a", score=9), comment_line("b")]})
+    back_date(tmp_path / "dumps/RC_1.zst", years=1)
     ingest_incremental(folder, table)
     assert rows(table.read(), "id", "score") == [("a", 0), ("b", 0)]
     assert rows(import_progress(table)) == [("RC_1.zst", 2, 1, 1, 0), ("RC_2.zst", 2, 1, 0, 1)]
     assert column(rejected_records(table), "line") == ["{cut off"]
 
 
+def test_waiting_dumps_are_imported_by_name_whatever_their_ages_and_sizes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_MIN_BATCH_BYTES", 1)
+    monkeypatch.setattr(runner, "_BATCH_BYTES_PER_CORE", 0)
+    folder = write_dumps(tmp_path / "dumps", {f"RC_{n}.zst": [comment_line("a", score=n)] for n in (1, 2)})
+    back_date(tmp_path / "dumps/RC_2.zst", years=1)
+    table = StoredTable(spark, str(tmp_path / "store"), COMMENT)
+    ingest_incremental(folder, table)
+    assert column(table.read(), "score") == [1] and len(table.log.holding("progress")) == 2
+
+
+def test_a_comment_waits_only_until_its_post_arrives(spark, tmp_path):
+    def at(second: int, thread: str) -> dict:
+        return comment(f"{thread}{second}", thread, created_utc=second, score=second)
+
+    arrivals = [
+        ([], [at(10, "p"), at(9_000, "p"), at(20, "q")], ["p10", "p9000", "q20"]),
+        ([post("p", created_utc=0)], [], ["q20"]),
+        ([post("q", created_utc=20)], [at(50_000, "p")], []),
+    ]
+    for posts, comments, waiting in arrivals:
+        sources = []
+        for name, arrived, schema in (("posts", posts, schemas.SUBMISSION), ("comments", comments, schemas.COMMENT)):
+            frame(spark, arrived, schema).write.parquet(str(tmp_path / name), "append")
+            sources.append(spark.readStream.schema(schema).parquet(str(tmp_path / name)))
+        result = track_early_comments(*sources, str(tmp_path / "out"))
+        assert column(waiting_comments(result.log), "id") == waiting
+    assert rows(result.read()) == [("p", 1, 10, 10), ("q", 1, 20, 0)]
+
+
 def test_a_watcher_does_not_open_what_a_batch_import_finished(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "store"), COMMENT)
     import_dumps(dump_lines(spark, {"RC_1.zst": [comment_line("a")]}), table)

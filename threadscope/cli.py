@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadscope.jobs import scraping, upkeep
 from threadscope.jobs.discovery import discover_flagged_domains
-from threadscope.jobs.importing import import_csv, import_dumps, import_progress
+from threadscope.jobs.importing import build_store, import_csv, import_dumps, import_progress
 from threadscope.jobs.thread_extract import extract_listed_threads
 from threadscope.jobs.topic_search import Topic, TopicResult, sink_by_top_tags, tag_subset, topic_search
 from threadscope.operators.activity import score_moving_average
+from threadscope.operators.search import search_any
 from threadscope.operators.url_lists import scrape_queue, url_frontier
 from threadscope.plans.catalog import all_plans
 from threadscope.session import build_session
@@ -79,6 +80,14 @@ def _import_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     return import_progress(table).orderBy("origin_file")
 
 
+@command(
+    "build-store", argument("posts", "folder of post dumps"), argument("comments", "folder of comment dumps"), _STORE
+)
+def _build_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fill the post and comment tables from their dumps, one file at a time."""
+    return build_store(spark, args.posts, args.comments, args.store)
+
+
 @command("watch-dumps", _KIND, _DUMPS, _STORE, argument("--every", "keep watching at an interval such as '10 minutes'"))
 def _watch_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import compressed dumps as they are moved into a folder."""
@@ -118,6 +127,21 @@ def _scrape(spark: SparkSession, args: Namespace) -> DataFrame:
     return added.select("id", "url", "article_title")
 
 
+@command(
+    "scrape-posts",
+    _STORE,
+    _BLOCKED,
+    argument("--name", "the scrape to continue; a new name starts a new one", default="posted-links"),
+    _CRAWL,
+)
+def _scrape_posts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Download the links of all stored posts and store them as articles, keeping finished work across stops."""
+    [posts] = _read_store(spark, args.store, SUBMISSION)
+    blocked, table = scan_line_list(spark, args.blocked, "domain"), StoredTable(spark, args.store, ARTICLE)
+    outcomes = scraping.scrape_posted_links(posts, blocked, table, _fetcher(spark, args), args.name)
+    return outcomes.groupBy("outcome").count()
+
+
 @command("backfill", argument("saved", "CSV file with the columns url and html"), _STORE, _CRAWL)
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the missing articles of a CSV file of saved pages."""
@@ -137,6 +161,23 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     upkeep.repair_articles(spark.read.parquet(args.articles), args.output)
 
 
+@command(
+    "find",
+    _STORE,
+    argument("field", "the part of the articles to search", choices=["title", "text", "summary"]),
+    argument("terms", "an article must contain one of these", nargs="+"),
+    argument("--output", "new folder for all hits as CSV"),
+)
+def _find(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the articles that mention any of some terms, from the stored index alone."""
+    [articles] = _read_store(spark, args.store, ARTICLE)
+    hits = search_any(articles, f"article_{args.field}", args.terms, StoredTable(spark, args.store, ARTICLE).stop_words)
+    hits = hits.select("id", "url_hash", "url")
+    if args.output:
+        sink_csv(hits, args.output)
+    return hits
+
+
 @command(
     "search",
     _STORE,

@@ -1,12 +1,13 @@
 """Importing dumps and CSV extracts into the store.
 
-An import cleans every record, keeps the rejects aside and appends the rows whose keys are free. Rows, rejects and each
-file's progress are one load, so an import that is stopped and started again ends exactly as an unbroken one does.
+An import takes the files in name order. It cleans a file's records, keeps the rejects aside and appends the rows whose
+keys are free. The rows, rejects and progress of a file are one load, which is finished before the next file begins. An
+import that is stopped and started again therefore ends exactly as an unbroken one does.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,19 +18,15 @@ from threadscope.operators.cleaning import (
     require_valid,
     validate_rows,
 )
-from threadscope.operators.columns import literal_column, mark_listed, totals, union_datasets
+from threadscope.operators.columns import literal_column, mark_listed, totals, union_datasets, union_labelled
 from threadscope.operators.sizing import compacted, spread_out
 from threadscope.schemas import CSV_ORIGIN, DUMP_ORIGIN, LONG, STORED_ORIGIN, SUBMISSION_RECORD, required
 from threadscope.sources.csv_files import scan_numbered_csv
-from threadscope.sources.dumps import scan_dump_range
+from threadscope.sources.dumps import list_dumps, scan_zst_dumps
+from threadscope.sources.files import Paths
 from threadscope.sources.loads import Load
-from threadscope.sources.store import StoredTable
-from threadscope.workspace import materialize, release, run_together, scratch_scope
-
-# A stop loses the unfinished load, but every load reads the stored keys once. So a file of this many lines is a load
-# of its own while smaller files share one, and a very long backlog is cut into about this many loads.
-LINES_PER_LOAD = 20_000_000
-LOADS_PER_BACKLOG = 32
+from threadscope.sources.store import COMMENT, SUBMISSION, StoredTable
+from threadscope.workspace import materialize, run_together, scratch_scope
 
 CLEANERS = {"submission": clean_submissions, "comment": clean_comments}
 
@@ -40,26 +37,21 @@ _REJECTED = StructType([required(_FILE), required(_LINE, LONG), required("reason
 
 
 def import_dumps(
-    source: str | DataFrame,
-    table: StoredTable,
-    first_file: str | None = None,
-    strict: bool = False,
-    lines_per_load: int | None = None,
+    source: Paths | DataFrame, table: StoredTable, first_file: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Import a folder of compressed dumps, or their numbered lines, and return the rows that this run added.
+    """Import compressed dumps, or a table of their numbered lines, and return the rows that this run added.
 
-    Files are taken in name order, from ``first_file`` on, which must exist. Finished files are not read again.
-    With ``strict``, an invalid record fails the run instead of being kept aside. A ``lines_per_load`` of 1 finishes
-    even the smallest files one at a time.
+    Files are taken from ``first_file`` on, which must exist. Finished files are not read again, and only one at a time
+    is decompressed. With ``strict``, an invalid record fails the run instead of being kept aside.
     """
     clean = CLEANERS[table.kind.name]
-    if not isinstance(source, str):
-        return _import_files(source, DUMP_ORIGIN, clean, table, first_file, strict, lines_per_load)
-
-    lines = materialize(scan_dump_range(table.spark, source, first_file, done=finished_dumps(table)))
-    added = _import_files(lines, DUMP_ORIGIN, clean, table, None, strict, lines_per_load)
-    release(lines)
-    return added
+    if isinstance(source, DataFrame):
+        return _import_table(source, DUMP_ORIGIN, clean, table, first_file, strict)
+    loads = [
+        _import_file(name, clean(scan_zst_dumps(table.spark, path)), DUMP_ORIGIN, table, strict)
+        for name, path in list_dumps(table.spark, source, first_file, done=finished_dumps(table)).items()
+    ]
+    return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, DUMP_ORIGIN)))
 
 
 def import_csv(
@@ -70,7 +62,7 @@ def import_csv(
         source = scan_numbered_csv(table.spark, source, SUBMISSION_RECORD.names, exclude=exclude)
     elif exclude is not None:
         source = source.where(~F.col("source_file").contains(exclude))
-    return _import_files(source, CSV_ORIGIN, clean_csv_submissions, table, None, strict, None)
+    return _import_table(source, CSV_ORIGIN, clean_csv_submissions, table, None, strict)
 
 
 def import_progress(table: StoredTable) -> DataFrame:
@@ -78,6 +70,28 @@ def import_progress(table: StoredTable) -> DataFrame:
     return table.log.read("progress", _PROGRESS).groupBy(_FILE).agg(*totals(*_COUNTS))
 
 
+def table_growth(table: StoredTable) -> DataFrame:
+    """For each finished file, from the stored rows: how many it added, from when to when, and the total up to it."""
+    rows = table.rows_of(table.log.holding("rows")).select(F.col(_FILE).alias("dump_file"), "created_utc")
+    files = union_datasets(rows, finished_dumps(table)).groupBy("dump_file")
+    added = files.agg(
+        F.count("created_utc").alias("n_added"),
+        F.min("created_utc").alias("first_utc"),
+        F.max("created_utc").alias("last_utc"),
+    )
+    return added.selectExpr("*", "sum(n_added) over (order by dump_file) as n_stored")
+
+
+def build_store(spark: SparkSession, submission_dumps: str, comment_dumps: str, store: str) -> DataFrame:
+    """Fill a store's posts and comments from two folders of dumps, and return the :func:`table_growth` of both."""
+    growth = {}
+    for kind, folder in ((SUBMISSION, submission_dumps), (COMMENT, comment_dumps)):
+        table = StoredTable(spark, store, kind)
+        import_dumps(folder, table)
+        growth[kind.name] = table_growth(table)
+    return union_labelled("kind", **growth)
+
+
 def finished_dumps(table: StoredTable) -> DataFrame:
     """The name of every ``dump_file`` that has been imported."""
     return table.log.read("progress", _PROGRESS).select(F.col(_FILE).alias("dump_file"))
@@ -95,6 +109,7 @@ def load_records(
     load: Load,
     strict: bool = False,
     files: Sequence[str] = (),
+    verdicts: DataFrame | None = None,
 ) -> None:
     """Write cleaned records into one load. Those of ``files`` that hold no record are marked as finished too."""
     records = materialize(cleaned.withColumnsRenamed(dict(zip(origin, STORED_ORIGIN))))
@@ -103,7 +118,7 @@ def load_records(
         require_valid(rejected, STORED_ORIGIN)
     added, _ = run_together(
         table.spark,
-        lambda: table.insert(valid, load=load),
+        lambda: table.insert(valid, load=load, verdicts=verdicts),
         lambda: load.write("rejected", compacted(rejected)),
     )
 
@@ -121,38 +136,41 @@ def load_records(
     load.write("progress", counts)
 
 
-def _import_files(
+def _import_table(
     rows: DataFrame,
     origin: Sequence[str],
     clean: Callable[[DataFrame], DataFrame],
     table: StoredTable,
     first_file: str | None,
     strict: bool,
-    lines_per_load: int | None,
 ) -> DataFrame:
+    """A table, unlike a dump, can be read twice. So the keys of all its files are judged first, in one go."""
     file_name = F.col(origin[0])
-    sizes = rows.where(file_name >= (first_file or "")).groupBy(file_name.alias(_FILE)).count()
-    listing = sorted(mark_listed(sizes, import_progress(table), _FILE, "is_done").collect())
-    if first_file is not None and first_file not in (name for name, _, _ in listing):
+    names = rows.where(file_name >= (first_file or "")).select(file_name.alias(_FILE)).distinct()
+    listing = dict(mark_listed(names, import_progress(table), _FILE, "is_done").collect())
+    if first_file is not None and first_file not in listing:
         raise FileNotFoundError(f"There is no dump named {first_file}.")
 
-    pending = {name: n_lines for name, n_lines, is_done in listing if not is_done}
-    lines_per_load = lines_per_load or max(LINES_PER_LOAD, sum(pending.values()) // LOADS_PER_BACKLOG)
     loads = []
-    for files in _in_loads(pending, lines_per_load):
-        with scratch_scope(), table.log.load("import") as load:
-            load_records(clean(spread_out(rows.where(file_name.isin(files)))), origin, table, load, strict, files)
-        loads.append(load.name)
+    if pending := sorted(name for name, is_done in listing.items() if not is_done):
+        records = clean(spread_out(rows)).withColumnsRenamed(dict(zip(origin, STORED_ORIGIN)))
+        with scratch_scope():
+            verdicts = table.judge(validate_rows(records.where(F.col(_FILE).isin(pending)), STORED_ORIGIN)[0])
+            for name in pending:
+                own_records, own_verdicts = (part.where(F.col(_FILE) == name) for part in (records, verdicts))
+                loads.append(_import_file(name, own_records, STORED_ORIGIN, table, strict, own_verdicts))
     return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, origin)))
 
 
-def _in_loads(lines_per_file: Mapping[str, int], lines_per_load: int) -> Iterator[list[str]]:
-    names, n_lines = [], 0
-    for name, size in lines_per_file.items():
-        if names and n_lines + size > lines_per_load:
-            yield names
-            names, n_lines = [], 0
-        names.append(name)
-        n_lines += size
-    if names:
-        yield names
+def _import_file(
+    name: str,
+    cleaned: DataFrame,
+    origin: Sequence[str],
+    table: StoredTable,
+    strict: bool,
+    verdicts: DataFrame | None = None,
+) -> str:
+    """Finish one file as one load, free its scratch space, and return the load's name."""
+    with scratch_scope(), table.log.load("import") as load:
+        load_records(cleaned, origin, table, load, strict, [name], verdicts)
+    return load.name

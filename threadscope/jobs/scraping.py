@@ -1,5 +1,6 @@
 """Turning URLs into stored articles."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,41 +12,58 @@ from threadscope.functions.urls import url_domain
 from threadscope.operators.columns import mark_listed
 from threadscope.operators.dedup import dedup_keep_first
 from threadscope.operators.extraction import build_article_rows, refresh_content
+from threadscope.operators.joins import rows_for_keys
 from threadscope.operators.ranking import slice_rows, with_position
 from threadscope.operators.sizing import compacted
 from threadscope.operators.skew import salted_join
-from threadscope.operators.url_lists import unseen_urls, with_request_keys
-from threadscope.schemas import CSV_ORIGIN, STORED_ORIGIN, TIMEOUT_HTML, required
+from threadscope.operators.url_lists import scrape_queue, unseen_urls, with_request_keys
+from threadscope.schemas import CSV_ORIGIN, LONG, STORED_ORIGIN, TIMEOUT_HTML, required
 from threadscope.sources.csv_files import scan_numbered_csv
 from threadscope.sources.fetchers import TIME_LIMIT_SECONDS, Fetcher, took_longer_than
 from threadscope.sources.loads import LoadLog
 from threadscope.sources.store import StoredTable
-from threadscope.workspace import materialize
+from threadscope.workspace import materialize, materialize_counted, release, scratch_scope
+
+logger = logging.getLogger(__name__)
+
+# A stop loses the downloads of one part at most.
+URLS_PER_PART = 100_000
 
 # Saved HTML of this many characters or fewer is an error message or a stub, and is downloaded again.
 STUB_HTML_CHARS = 200
 
 _PAGE = StructType([required("url"), required("status"), required("html")])
+_QUEUED = StructType([required("id"), required("position", LONG), required("url"), required("part", LONG)])
+_OUTCOME = StructType([*_QUEUED[:-1], required("url_trimmed"), required("outcome")])
 _FILE, _LINE = STORED_ORIGIN
+_URL_LIST = "url list"
 
 
 def attach_pages(
-    urls: DataFrame, fetcher: Fetcher, page_folder: str, time_limit: float | None = TIME_LIMIT_SECONDS
+    urls: DataFrame,
+    fetcher: Fetcher,
+    page_folder: str,
+    time_limit: float | None = TIME_LIMIT_SECONDS,
+    urls_per_part: int = URLS_PER_PART,
 ) -> DataFrame:
     """Add ``status`` (ok, timeout or error) and ``html`` to every row, downloading each distinct ``url`` once.
 
-    Pages are written to ``page_folder`` before anything else uses them, so neither a later step nor a restarted job
-    downloads them again. Errors are not kept, and are tried again by the next run.
+    URLs are hashed into parts, and each part's pages are committed to ``page_folder`` before the next is requested. So
+    neither a later step nor a restarted job downloads them again. Errors are not kept; the next run tries them again.
     """
     log = LoadLog(urls.sparkSession, page_folder)
     missing = urls.select("url").distinct().join(log.read("pages", _PAGE), "url", "left_anti")
-    pages = fetcher(missing, time_limit).select(
-        "url",
-        F.when(F.col("timed_out"), "timeout").otherwise("ok").alias("status"),
-        F.when(F.col("timed_out"), TIMEOUT_HTML).otherwise(F.col("html")).alias("html"),
-    )
-    with log.load("download") as load:
-        load.write("pages", pages.where("html is not null"))
+    missing, n_missing = materialize_counted(missing)
+    n_parts = -(-n_missing // urls_per_part)
+    for part in range(n_parts):
+        with scratch_scope(), log.load("download") as load:
+            pages = fetcher(missing.where(F.pmod(F.xxhash64("url"), F.lit(n_parts)) == part), time_limit).select(
+                "url",
+                F.when(F.col("timed_out"), "timeout").otherwise("ok").alias("status"),
+                F.when(F.col("timed_out"), TIMEOUT_HTML).otherwise(F.col("html")).alias("html"),
+            )
+            load.write("pages", pages.where("html is not null"))
+    release(missing)
     attached = salted_join(urls, log.read("pages", _PAGE), "url", urls.columns, "left")
     return attached.select(*urls.columns, F.coalesce("status", F.lit("error")).alias("status"), "html")
 
@@ -56,6 +74,7 @@ def ingest_articles(
     fetcher: Fetcher,
     start: int = 0,
     stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
+    list_name: str = _URL_LIST,
 ) -> DataFrame:
     """Download and store the articles of a list (``line_no``, ``url``), skipping its first ``start`` entries.
 
@@ -67,7 +86,47 @@ def ingest_articles(
     requests = with_request_keys(urls).groupBy("url", "url_trimmed").agg(F.min("line_no").alias("line_no"))
     wanted = unseen_urls(requests.where(url_domain(F.col("url_trimmed")).isNotNull()), table.read())
     pages = attach_pages(materialize(wanted), fetcher, f"{table.log.root}/downloads")
-    return _store_pages(pages.where("html is not null"), "url list", "line_no", table, stop_words)
+    return _store_pages(pages.where("html is not null"), list_name, "line_no", table, stop_words)
+
+
+def scraped_articles(table: StoredTable, list_name: str = _URL_LIST) -> DataFrame:
+    """The articles that any run of :func:`ingest_articles` added from the named list, with their ``line_no``."""
+    return table.rows_of(table.log.holding("rows")).where(F.col(_FILE) == list_name).withColumnRenamed(_LINE, "line_no")
+
+
+def scrape_posted_links(
+    submissions: DataFrame,
+    blocked: DataFrame,
+    table: StoredTable,
+    fetcher: Fetcher,
+    name: str = "posted-links",
+    urls_per_part: int = URLS_PER_PART,
+) -> DataFrame:
+    """Scrape the queue of the posts' links, most-commented first, and return the ``outcome`` of each queued post.
+
+    The queue is saved under ``name`` and worked off in parts, each stored with its outcomes before the next begins.
+    The same name continues a stopped scrape, or reports on a finished one. A new name queues what is missing now.
+    """
+    log = LoadLog(table.spark, f"{table.log.root}/scrapes/{name}")
+    if not log.has("queue"):
+        with log.load("queue") as load:
+            queue = scrape_queue(submissions, blocked, table.read()).withColumnRenamed("request_url", "url")
+            load.write("queue", queue.selectExpr("*", f"(position - 1) div {urls_per_part:d} as part"))
+    queue = with_request_keys(log.read("queue", _QUEUED).drop("load"))
+    ends = dict(queue.groupBy("part").agg(F.max("position")).collect())
+    for part, end in sorted(ends.items()):
+        if not log.has(f"part{part}"):
+            links = queue.where(F.col("part") == part)
+            with scratch_scope(), log.load(f"part{part}") as load:
+                untried = links.join(log.read("outcomes", _OUTCOME), "url", "left_anti")
+                untried = untried.selectExpr("position as line_no", "url")
+                ingest_articles(untried, table, fetcher, stop_words=table.stop_words, list_name=name)
+                load.write("outcomes", _link_outcomes(links, scraped_articles(table, name), table.read()))
+        logger.info("%d of %d queued links are done.", end, max(ends.values()))
+
+    content = scraped_articles(table, name).selectExpr("line_no as position", "article_title", "article_text")
+    outcomes = log.read("outcomes", _OUTCOME).join(content, "position", "left")
+    return outcomes.select("id", "position", "url_trimmed", "outcome", "article_title", "article_text")
 
 
 def backfill_articles(
@@ -106,6 +165,22 @@ def retry_timed_out(
     return updated.select("id", F.col(_LINE).alias("fetch_id"))
 
 
+def _link_outcomes(links: DataFrame, scraped: DataFrame, articles: DataFrame) -> DataFrame:
+    """Links are judged as if handled one by one, so a link that failed before another added its page is an error."""
+    first, last = links.agg(F.min("position"), F.max("position")).first()
+    added = scraped.where(F.col("line_no").between(first, last))
+    added = added.select("url_trimmed", "line_no", (F.col("html") == TIMEOUT_HTML).alias("timed_out"))
+    outcome = (
+        F.when(F.col("position") == F.col("line_no"), F.when(F.col("timed_out"), "timeout").otherwise("stored"))
+        .when(F.col("position") < F.col("line_no"), "error")
+        .when(F.col("is_stored"), "known")
+        .when(url_domain(F.col("url_trimmed")).isNull(), "no_domain")
+        .otherwise("error")
+    )
+    judged = mark_listed(links, rows_for_keys(articles, links, "url_trimmed"), "url_trimmed", "is_stored")
+    return judged.join(added, "url_trimmed", "left").withColumn("outcome", outcome).select(_OUTCOME.names)
+
+
 def _saved_urls(saved: DataFrame, articles: DataFrame) -> DataFrame:
     """The first row of each URL, without its page, and whether it ``is_saved``, ``is_stored`` and ``has_domain``."""
     is_saved = F.coalesce(F.length("html") > STUB_HTML_CHARS, F.lit(False))
@@ -117,9 +192,10 @@ def _saved_urls(saved: DataFrame, articles: DataFrame) -> DataFrame:
 
 def _outcomes(rows: DataFrame, downloads: DataFrame) -> DataFrame:
     """Rows are judged as if handled in order: once a spelling of a URL is inserted, the later ones are known."""
-    rows = rows.join(downloads.selectExpr("row_no", "html != '' as is_filled"), "row_no", "left")
+    rows = materialize(rows.join(downloads.selectExpr("row_no", "html != '' as is_filled"), "row_no", "left"))
     usable = rows.where("has_domain and not is_stored and (is_saved or is_filled)")
-    rows = rows.join(usable.groupBy("url_trimmed").agg(F.min("row_no").alias("inserted_no")), "url_trimmed", "left")
+    inserted = usable.groupBy("url_trimmed").agg(F.min("row_no").alias("inserted_no"))
+    rows = salted_join(rows, materialize(inserted), "url_trimmed", "row_no", "left")
     outcome = """case
         when is_stored or row_no > inserted_no then 'known'
         when not has_domain then 'no_domain'

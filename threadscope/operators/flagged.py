@@ -7,7 +7,8 @@ from threadscope.functions.urls import url_domain
 from threadscope.functions.values import parse_integer
 from threadscope.operators.columns import mark_listed, total, totals, union_datasets
 from threadscope.operators.joins import rows_for_keys
-from threadscope.operators.ranking import first_few
+from threadscope.operators.ranking import exact_median, first_few
+from threadscope.operators.skew import salted_join
 from threadscope.schemas import DELETED_AUTHOR
 from threadscope.workspace import materialize, materialize_counted, release
 
@@ -17,6 +18,9 @@ SUSPECT_SHARE = 0.3
 # Extracts with this in their file name hold only links to flagged domains.
 FLAGGED_FILE_MARK = "misinfo"
 
+# What is left of a comment that the moderators took down.
+_REMOVED_BODY = "[removed]"
+
 
 def split_extracts(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the files of flagged links, and the rows of the files of all links."""
@@ -134,3 +138,20 @@ def _extended(marked: DataFrame, partners: DataFrame, pairs: DataFrame, threshol
     items = union_datasets(exposures, marked).groupBy(kind).agg(F.min("marked_round").alias("since"), share)
     reached = items.where(F.col("since").isNotNull() | (F.col("share") > threshold))
     return reached.selectExpr(kind, f"coalesce(since, {number:d}) as marked_round")
+
+
+def discussion_by_flag(links: DataFrame, comments: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per community, the discussion under its links to flagged domains and that under its other links."""
+    marked = mark_listed(links.select("id", "subreddit", "domain"), flagged, "domain", "flagged")
+    threads = materialize(marked.select(F.col("id").alias("link_id"), F.struct("subreddit", "flagged").alias("side")))
+    facts = comments.select("id", "link_id", "author", "score", (F.col("body") == _REMOVED_BODY).alias("is_removed"))
+    discussion = materialize(salted_join(facts, threads, "link_id", "id"))
+
+    counts = discussion.groupBy("side").agg(
+        F.count("*").alias("n_comments"),
+        F.count_distinct(F.nullif("author", F.lit(DELETED_AUTHOR))).alias("n_commenters"),
+        F.count_if("is_removed").alias("n_removed"),
+    )
+    medians = exact_median(discussion, "side", "score", ["id"]).withColumnRenamed("median", "median_score")
+    sides = threads.groupBy("side").agg(F.count("*").alias("n_links")).join(counts, "side", "left").fillna(0)
+    return sides.join(medians, "side", "left").select("side.*", "*").drop("side")

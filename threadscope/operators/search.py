@@ -1,8 +1,8 @@
 """Full-text search. Terms and phrases are plain text, never query syntax.
 
-Every search uses a table's stored lexemes if it has them (see :func:`index_text`), and then runs no Python at all;
-pass the stop words that the index was built with. Without an index the text is scanned for candidate passages, and
-only those are stemmed.
+Every search uses a table's stored lexemes if it has them (see :func:`index_text`), and then runs no Python at all.
+Without an index, or with one that left out a wanted word as a stop word, the text is scanned for candidate passages,
+and only those are stemmed. The rows found are the same either way.
 """
 
 import math
@@ -11,18 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadscope.functions.stemming import stem
 from threadscope.functions.text import (
     ENGLISH_STOP_WORDS,
     GAP,
     Phrase,
     analyze,
     candidate_passages,
+    content_stems,
     lexeme_array,
     lexemes,
     passage_lexemes,
     word_count,
 )
 from threadscope.operators.columns import all_of, any_of, with_costly_column
+from threadscope.operators.skew import salted_join
 from threadscope.schemas import LEXEME_COLUMNS
 from threadscope.workspace import materialize, materialize_measured
 
@@ -36,7 +39,15 @@ def index_text(
     articles: DataFrame, columns: Sequence[str] = tuple(LEXEME_COLUMNS), stop_words: frozenset[str] = ENGLISH_STOP_WORDS
 ) -> DataFrame:
     """Add or refresh the lexemes of the given columns. Stored with the table, they are its search index."""
-    return articles.withColumns({LEXEME_COLUMNS[name]: lexemes(F.col(name), stop_words) for name in columns})
+    index = {LEXEME_COLUMNS[name]: lexemes(F.col(name), stop_words) for name in columns}
+    return with_index_settings(articles.withColumns(index), list(index), stop_words)
+
+
+def with_index_settings(articles: DataFrame, lexeme_columns: Sequence[str], stop_words: frozenset[str]) -> DataFrame:
+    """Note in the metadata of lexeme columns which stop words they were made with."""
+    for name in lexeme_columns:
+        articles = articles.withMetadata(name, {"stop_words": sorted(stop_words)})
+    return articles
 
 
 def search_any(
@@ -115,10 +126,30 @@ def match_phrase_table(
     postings = df.select(*keys, F.posexplode(F.split(_all_lexemes(df, column, stop_words), " ")).alias("at", "stem"))
     # Where a single word stands does not matter, so all its occurrences in a text shrink to one row before the shuffle.
     start = F.when(F.col("n_wanted") > 1, F.col("at") - F.col("offset")).alias("start")
-    agreeing = postings.join(wanted, "stem").groupBy("phrase", "n_wanted", *keys, start).count()
+    agreeing = salted_join(postings, wanted, "stem", keys).groupBy("phrase", "n_wanted", *keys, start).count()
     return agreeing.where("count >= n_wanted").select("phrase", *keys).distinct()
 
 
+def match_any_term_table(
+    df: DataFrame,
+    key: str,
+    searches: DataFrame,
+    column: str = "article_text",
+    stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
+) -> DataFrame:
+    """For a whole table of ``search`` values, the rows that have any of a search's stems, and how many: ``n_terms``."""
+
+    def distinct_stems(spaced: Column) -> Column:
+        return F.explode(F.array_distinct(content_stems(spaced))).alias("stem")
+
+    searches = searches.select("search").distinct()
+    analyzed = with_costly_column(searches, "_lexemes", lexemes(F.col("search"), stop_words))
+    terms = materialize(analyzed.select("search", distinct_stems(F.col("_lexemes"))))
+    postings = df.select(key, distinct_stems(_all_lexemes(df, column, stop_words)))
+    hits = salted_join(postings, terms, "stem", key)
+    return hits.groupBy("search", key).agg(F.count("*").cast("int").alias("n_terms"))
+
+
 def rank_by_relevance(
     df: DataFrame,
     key: str,
@@ -129,7 +160,7 @@ def rank_by_relevance(
     """The BM25 ``relevance`` and ``n_terms`` of every row that has a term. Stop words count towards a text's length."""
     phrases = list(dict.fromkeys(Phrase.of(term, stop_words) for term in terms))
     counts = {f"count_{index}": phrase.count_in(F.col("_lexemes")) for index, phrase in enumerate(phrases)}
-    texts = with_costly_column(df, "_lexemes", _all_lexemes(df, column, stop_words))
+    texts = with_costly_column(df, "_lexemes", _all_lexemes(df, column, stop_words, phrases))
     texts, corpus = materialize_measured(
         texts.withColumns({"n_words": word_count(F.col("_lexemes")), **counts}).select(key, "n_words", *counts),
         n_texts=F.count("*"),
@@ -149,19 +180,29 @@ def _found(phrases: dict[str, Phrase]) -> list[Column]:
     return [F.when(phrase.found_in(F.col("_lexemes")), text) for text, phrase in phrases.items()]
 
 
-def _is_indexed(df: DataFrame, column: str) -> bool:
-    return LEXEME_COLUMNS.get(column) in df.columns
+def _is_indexed(
+    df: DataFrame, column: str, stop_words: frozenset[str], phrases: Sequence[Phrase] | None = None
+) -> bool:
+    """Whether there are lexemes that serve these stop words, or at least for the words of the given phrases."""
+    if LEXEME_COLUMNS.get(column) not in df.columns:
+        return False
+    settings = df.schema[LEXEME_COLUMNS[column]].metadata
+    disputed = {stem(word) for word in stop_words.symmetric_difference(settings.get("stop_words", stop_words))}
+    return not disputed or phrases is not None and all(disputed.isdisjoint(phrase.stems) for phrase in phrases)
 
 
-def _all_lexemes(df: DataFrame, column: str, stop_words: frozenset[str]) -> Column:
-    return F.col(LEXEME_COLUMNS[column]) if _is_indexed(df, column) else lexemes(F.col(column), stop_words)
+def _all_lexemes(
+    df: DataFrame, column: str, stop_words: frozenset[str], phrases: Sequence[Phrase] | None = None
+) -> Column:
+    is_indexed = _is_indexed(df, column, stop_words, phrases)
+    return F.col(LEXEME_COLUMNS[column]) if is_indexed else lexemes(F.col(column), stop_words)
 
 
 def _with_lexemes(
     df: DataFrame, column: str, phrases: Sequence[Phrase], stop_words: frozenset[str], keep_hopeless: bool
 ) -> DataFrame:
     """Add ``_lexemes``, which hold each of the phrases exactly if the column's full lexemes do."""
-    if _is_indexed(df, column):
+    if _is_indexed(df, column, stop_words, phrases):
         return df.withColumn("_lexemes", F.col(LEXEME_COLUMNS[column]))
     rows = with_costly_column(df, "_passages", candidate_passages(F.col(column), phrases))
     if not keep_hopeless:

@@ -1,6 +1,6 @@
 """Deciding which URLs are worth downloading."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.functions.urls import ensure_scheme, has_extension, normalize_article_url, url_domain
@@ -13,6 +13,9 @@ from threadscope.workspace import materialize
 
 _SPOT_CHECK_HTML_CHARS = 500
 
+# A URL in running text ends at white space, a double quote or a bracket.
+_CITATION = r'https?://[^\s"()\[\]<>]*'
+
 
 def link_posts(submissions: DataFrame) -> DataFrame:
     """The posts that link to a page, as opposed to text posts."""
@@ -53,6 +56,23 @@ def domain_counts(urls: DataFrame, blocked: DataFrame) -> DataFrame:
     return counts.join(blocked.select("domain"), "domain", "left_anti")
 
 
+def cited_urls(comments: DataFrame) -> DataFrame:
+    """Each ``url_trimmed`` with a ``domain`` that comments cite, and in how many comments and threads.
+
+    The punctuation that ends a sentence is no part of a citation.
+    """
+
+    def trimmed(citation: Column) -> Column:
+        return normalize_article_url(F.rtrim(citation, F.lit(".,;:!?")))
+
+    citations = F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(_CITATION), 0), trimmed))
+    cited = comments.where(F.col("body").contains("://")).select("link_id", F.explode(citations).alias("url_trimmed"))
+    counts = F.count("*").alias("n_comments"), F.count_distinct("link_id").alias("n_threads")
+    urls = cited.groupBy("url_trimmed").agg(*counts)
+    urls = with_costly_column(urls, "domain", url_domain(F.col("url_trimmed"))).where("domain is not null")
+    return urls.select("url_trimmed", "domain", "n_comments", "n_threads")
+
+
 def download_health(attempts: DataFrame, blocked: DataFrame) -> DataFrame:
     """Per domain: how its download attempts ended, and the share of its URLs that never gave a page in time."""
     is_late = took_longer_than(TIME_LIMIT_SECONDS)

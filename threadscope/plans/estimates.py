@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope.jobs.importing import import_dumps
 from threadscope.operators import sketches
 from threadscope.operators.columns import mark_listed, union_datasets
 from threadscope.operators.joins import rows_for_keys
 from threadscope.operators.sampling import DEFAULT_SEED, nested_samples
 from threadscope.operators.sizing import compacted
 from threadscope.operators.url_lists import with_request_keys
-from threadscope.schemas import SUBMISSION
 from threadscope.sources.blocks import sample_blocks
+from threadscope.sources.files import literal_path
+from threadscope.sources.store import SUBMISSION, sink_core_table
 from threadscope.sources.tables import Tables
 from threadscope.workspace import materialize, output_folder
 
@@ -44,7 +46,17 @@ def block_sample_submissions(
     spark: SparkSession, data_dir: str, percent: float = 1.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw a quick sample of the posts by whole storage blocks, without reading the rest."""
-    return sample_blocks(spark, Tables(spark, data_dir).path("submissions"), SUBMISSION, percent, seed)
+    paths = Tables(spark, data_dir).core_paths(SUBMISSION)
+    return sample_blocks(spark, [literal_path(path) for path in paths], SUBMISSION.schema, percent, seed)
+
+
+def block_sample_store(
+    spark: SparkSession, data_dir: str, percent: float = 1.0, seed: int = DEFAULT_SEED, store: str | None = None
+) -> DataFrame:
+    """Load the posts and their dumps into a store, and draw a block sample of that live table."""
+    tables, store = Tables(spark, data_dir), output_folder(spark, store, "store")
+    import_dumps(tables.dump(SUBMISSION), sink_core_table(tables.submissions, store, SUBMISSION))
+    return block_sample_submissions(spark, store, percent, seed)
 
 
 def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:

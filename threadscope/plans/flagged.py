@@ -82,6 +82,13 @@ def audit_domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.label_audit(tables.read("domain_labels"), _flagged_domains(tables), link_posts(tables.submissions))
 
 
+def flagged_link_discussion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare within each community the discussion under links to flagged domains with that under its other links."""
+    tables = Tables(spark, data_dir)
+    domains = tables.lookup_list("flagged_domains", "domain")
+    return flagged.discussion_by_flag(link_posts(tables.submissions), tables.comments, domains)
+
+
 def flagged_link_sharers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether flagged links come from a few busy accounts or from many, by totalling them per author."""
     tables = Tables(spark, data_dir)

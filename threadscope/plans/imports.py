@@ -34,7 +34,7 @@ def create_core_tables(spark: SparkSession, data_dir: str, store: str | None = N
     store = output_folder(spark, store, "store")
 
     def load(kind: TableKind) -> DataFrame:
-        stored = sink_core_table(tables.core(kind), store, kind).read()
+        stored = sink_core_table(tables.core(kind), store, kind, tables.index_stop_words(kind)).read()
         day = F.col("date_entered").cast("date") if kind is ARTICLE else epoch_to_day(F.col("created_utc"))
         months = stored.groupBy(F.trunc(day, "month").alias("month"))
         months = months.agg(F.count("*").alias("n_rows"), F.count_distinct(kind.sorted_by).alias("n_keys"))
@@ -88,18 +88,14 @@ def resume_dump_import(
     store: str | None = None,
     first_submission_file: str = "RS_2023-02.zst",
     first_comment_file: str = "RC_2023-06.zst",
-    lines_per_load: int | None = None,
 ) -> DataFrame:
-    """Continue both imports from a named file on, and account for every line of each file from there.
-
-    A file's progress is recorded together with its rows. Small files are finished ``lines_per_load`` lines at a time.
-    """
+    """Continue both imports from a named file on, and account for every line of each file from there."""
     tables = Tables(spark, data_dir)
     store = output_folder(spark, store, "store")
 
     def resume(kind: TableKind, first_file: str) -> DataFrame:
         table = tables.stored(kind, store)
-        import_dumps(tables.dump(kind), table, first_file, lines_per_load=lines_per_load)
+        import_dumps(tables.dump(kind), table, first_file)
         files = import_progress(table).withColumnRenamed("origin_file", "dump_file")
         return files.where(F.col("dump_file") >= first_file)
 

@@ -10,6 +10,7 @@ from threadscope import schemas
 from threadscope.functions import urls
 from threadscope.jobs import scraping
 from threadscope.operators import extraction, url_lists
+from threadscope.operators.columns import mark_listed
 from threadscope.operators.dedup import dedup_keep_first
 from threadscope.operators.ranking import top_rows
 from threadscope.operators.sizing import spread_out
@@ -143,6 +144,30 @@ def ingest_articles(
     return added.select(*keys, "html", "article_title", "article_text", "article_summary", "date_published")
 
 
+def scrape_posted_links(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    fetcher: Fetcher | None = None,
+    urls_per_part: int = scraping.URLS_PER_PART,
+) -> DataFrame:
+    """Scrape the links of all stored posts part by part, keeping finished work across stops, and account for each."""
+    tables = Tables(spark, data_dir)
+    table, fetcher = tables.stored(ARTICLE, output_folder(spark, store, "store")), fetcher or _recorded(tables)
+    posts, blocked = tables.submissions, _blocked(tables)
+    return scraping.scrape_posted_links(posts, blocked, table, fetcher, urls_per_part=urls_per_part)
+
+
+def comment_cited_urls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Collect the URLs that commenters cite, mark the flagged and the stored ones, and list the others for scraping."""
+    tables = Tables(spark, data_dir)
+    cited = url_lists.cited_urls(tables.comments)
+    cited = mark_listed(cited, tables.lookup_list("flagged_domains", "domain"), "domain", "flagged")
+    cited = materialize(mark_listed(cited, tables.articles, "url_trimmed", "has_article"))
+    sink_line_list(cited.where("not has_article"), "url_trimmed", output_folder(spark, output, "cited-urls"))
+    return cited
+
+
 def backfill_articles(
     spark: SparkSession,
     data_dir: str,

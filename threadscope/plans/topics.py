@@ -1,7 +1,6 @@
 """Topic searches and what their tags reveal."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +10,13 @@ from threadscope.jobs.topic_search import Topic, TopicResult
 from threadscope.operators import reach
 from threadscope.operators.activity import score_moving_average
 from threadscope.operators.columns import union_datasets
-from threadscope.operators.joins import filter_time_period, rows_for_keys, submissions_for_articles
+from threadscope.operators.joins import filter_time_period, submissions_for_articles
 from threadscope.operators.search import filter_by_tags, phrase_hits, search_any
-from threadscope.operators.sizing import compacted, spread_out
+from threadscope.operators.sizing import spread_out
 from threadscope.operators.url_lists import link_posts
 from threadscope.plans.study import ORIGIN_TAGS, PANDEMIC, WATCHED_PHRASES
 from threadscope.sources.tables import Tables
-from threadscope.workspace import materialize, output_folder
+from threadscope.workspace import output_folder
 
 MONKEYPOX_MONTH = Topic(terms=("monkeypox",), start="2022-12-01", end="2022-12-31")
 
@@ -33,12 +32,7 @@ def topic_search_comments(
     spark: SparkSession, data_dir: str, topic: Topic = MONKEYPOX_MONTH, output: str | None = None
 ) -> DataFrame:
     """Export a narrow topic and return the discussion that it drew."""
-    tables = Tables(spark, data_dir)
-    result = search.topic_search(tables.articles, tables.submissions, tables.comments, topic)
-    # The comments are both exported and returned, which must not cost two scans of the largest table.
-    result = replace(result, comments=materialize(compacted(result.comments)))
-    result.export(output_folder(spark, output, "topic-search"))
-    return result.comments
+    return _exported_search(Tables(spark, data_dir), topic, output_folder(spark, output, "topic-search")).comments
 
 
 def tag_subset_export(
@@ -124,8 +118,7 @@ def _exported_search(tables: Tables, topic: Topic, folder: str) -> TopicResult:
 
 def _shared_articles(tables: Tables, topic: Topic) -> DataFrame:
     """The topic's articles that have a tag and were posted within its period."""
-    tagged = search.tagged_hits(tables.articles, topic).where(F.col("tags").isNotNull())
-    return rows_for_keys(tagged, filter_time_period(tables.submissions, topic.start, topic.end), "url_hash")
+    return search.shared_hits(tables.articles, tables.submissions, topic).where(F.col("tags").isNotNull())
 
 
 def _hits(tables: Tables, phrases: Sequence[str]) -> DataFrame:

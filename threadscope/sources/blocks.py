@@ -12,38 +12,27 @@ from pyspark.sql.types import StructType
 
 from threadscope.operators.ranking import slice_rows
 from threadscope.operators.sampling import DEFAULT_SEED, draw
-from threadscope.sources.files import list_files, open_in_task, paths_in
+from threadscope.sources.files import Paths, list_files, open_in_task, paths_in
 from threadscope.workspace import materialize_counted
 
-_ROW_GROUPS = "path string, row_group bigint, n_rows bigint"
+_ROW_GROUPS = "path string, row_group bigint"
 _ROWS_PER_BATCH = 10_000
 
-# A sample of fewer blocks than this says too little about the table.
-_MIN_SAMPLED_BLOCKS = 4
-
 
 def sample_blocks(
-    spark: SparkSession, path: str, schema: StructType, percent: float, seed: int = DEFAULT_SEED
+    spark: SparkSession, paths: Paths, schema: StructType, percent: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The rows of a repeatable choice of ``percent`` of the table's blocks. Of the rest only file footers are read.
+    """The rows of a repeatable ``percent`` of the row groups, at least one. Of the rest only footers are read.
 
-    A block is a row group. Only in a table with too few of them for such a sample is each cut into equal runs of rows.
-    ``sample_weight`` says how many blocks each chosen one stands for, so weighted sums estimate the whole table. Rows
-    stored together are alike, which makes this coarser than a row sample.
+    ``sample_weight`` says how many row groups each chosen one stands for, so weighted sums estimate the whole table.
+    Rows stored together are alike, which makes this coarser than a row sample.
     """
     if not 0 < percent <= 100:
         raise ValueError("The sample must be above 0 and at most 100 percent.")
-    files = list_files(spark, path).select("path")
-    row_groups, n_row_groups = materialize_counted(files.mapInArrow(_list_row_groups, _ROW_GROUPS))
-    n_runs = math.ceil(_MIN_SAMPLED_BLOCKS * 100 / percent / max(n_row_groups, 1))
-    runs = row_groups.selectExpr("*", f"explode(sequence(0, {n_runs - 1})) as run").selectExpr(
-        "path", "row_group", f"n_rows * run div {n_runs} as start", f"n_rows * (run + 1) div {n_runs} as stop"
-    )
-    blocks = runs.where("start < stop")
-
-    n_blocks = blocks.count()
+    files = list_files(spark, paths).select("path")
+    blocks, n_blocks = materialize_counted(files.mapInArrow(_list_row_groups, _ROW_GROUPS))
     n_chosen = max(math.ceil(n_blocks * percent / 100), 1)
-    lot = draw(F.concat_ws("#", F.substring_index("path", "/", -2), "row_group", "start"), seed)
+    lot = draw(F.concat_ws("#", F.substring_index("path", "/", -2), "row_group"), seed)
     chosen = slice_rows(blocks, [lot, *blocks.columns], 0, n_chosen)
     arrow_schema = to_arrow_schema(schema)
 
@@ -60,15 +49,11 @@ def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for path in paths_in(batches):
         with open_in_task(path) as source:
             footer = pyarrow.parquet.read_metadata(source)
-        sizes = [footer.row_group(index).num_rows for index in range(footer.num_row_groups)]
-        if sizes:
-            yield pa.record_batch({"path": [path] * len(sizes), "row_group": range(len(sizes)), "n_rows": sizes})
+        if filled := [index for index in range(footer.num_row_groups) if footer.row_group(index).num_rows]:
+            yield pa.record_batch({"path": [path] * len(filled), "row_group": filled})
 
 
-def _read_block(schema: pa.Schema, path: str, row_group: int, start: int, stop: int) -> Iterator[pa.RecordBatch]:
+def _read_block(schema: pa.Schema, path: str, row_group: int) -> Iterator[pa.RecordBatch]:
     with open_in_task(path) as source:
         for rows in pyarrow.parquet.ParquetFile(source).iter_batches(_ROWS_PER_BATCH, [row_group], schema.names):
-            yield rows[max(start, 0) : stop].cast(schema)
-            start, stop = start - len(rows), stop - len(rows)
-            if stop <= 0:
-                return
+            yield rows.cast(schema)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from threadscope.operators.columns import empty_table, union_datasets
 from threadscope.schemas import LONG, optional
-from threadscope.sources.files import Paths, list_files, literal_path, open_text_in_task, paths_in, unescaped
+from threadscope.sources.files import Paths, by_name, list_files, literal_path, open_text_in_task, paths_in, unescaped
 from threadscope.workspace import materialize
 
 _DIALECT = {
@@ -64,6 +64,7 @@ def _scan_cells(
     layouts: dict[tuple[str, ...], list[str]] = {}
     for path, header in files.select("path").mapInArrow(_read_headers, "path string, header array<string>").collect():
         layouts.setdefault(tuple(header), []).append(literal_path(path))
+    by_name(path for same_layout in layouts.values() for path in same_layout)
 
     scans = [empty_table(spark, StructType([optional(name) for name in ("source_file", *columns)]))]
     for header, same_layout in layouts.items():

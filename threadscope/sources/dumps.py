@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadscope.functions.dates import dump_month
 from threadscope.schemas import DUMP_LINE
-from threadscope.sources.files import Paths, list_files, literal_path, open_in_task, paths_in
+from threadscope.sources.files import ANY_AGE, Paths, by_name, list_files, literal_path, open_in_task, paths_in
 
 MAX_WINDOW_BYTES = 2**31
 _BLOCK_BYTES = 1 << 20
@@ -28,6 +28,7 @@ _READ_BYTES = 1 << 12
 def scan_zst_dumps(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every line of every file, blank and malformed ones included, numbered from 1. A cut-off file is an error."""
     files = list_files(spark, paths).select("path")
+    by_name(files.inputFiles())
     blocks = files.mapInArrow(_read_blocks, "dump_file string, first_no bigint, text binary")
     # Sorting keeps each dump's lines together, so that a reader of a landed table can skip the other dumps.
     spread = blocks.repartition("dump_file", "first_no").sortWithinPartitions("dump_file", "first_no")
@@ -35,16 +36,11 @@ def scan_zst_dumps(spark: SparkSession, paths: Paths) -> DataFrame:
     return lines.selectExpr("dump_file", "first_no + index as line_no", "line")
 
 
-def scan_listed_dumps(files: DataFrame) -> DataFrame:
-    """As :func:`scan_zst_dumps`, for a table with the ``path`` of each file."""
-    return scan_zst_dumps(files.sparkSession, [literal_path(file.path) for file in files.select("path").collect()])
-
-
-def stream_dump_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
-    """The ``path`` and name (``dump_file``) of each dump in a folder, as a stream. Move each file in whole."""
-    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="*.zst", maxBytesPerTrigger=max_batch_bytes)
+def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each dump in a folder, as a stream in which a batch holds all new files. Move each in whole."""
+    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="*.zst", **ANY_AGE)
     files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    return files.select("path", F.substring_index("path", "/", -1).alias("dump_file"))
+    return files.select("path")
 
 
 def select_dumps(
@@ -58,6 +54,23 @@ def select_dumps(
     return rows if done is None else rows.join(done.select("dump_file"), "dump_file", "left_anti")
 
 
+def list_dumps(
+    spark: SparkSession,
+    paths: Paths,
+    first_file: str | None = None,
+    since: str | None = None,
+    done: DataFrame | None = None,
+) -> dict[str, str]:
+    """The dumps that :func:`select_dumps` keeps, in name order, each with the path by which to scan it."""
+    files = list_files(spark, paths).withColumnRenamed("name", "dump_file")
+    everything = by_name(file.path for file in files.collect())
+    # A misspelt starting point would silently skip or repeat months, so it has to exist.
+    if first_file is not None and first_file not in everything:
+        raise FileNotFoundError(f"There is no dump named {first_file}.")
+    kept = {file.dump_file for file in select_dumps(files, first_file, since, done).collect()}
+    return {name: literal_path(path) for name, path in everything.items() if name in kept}
+
+
 def scan_dump_range(
     spark: SparkSession,
     folder: str,
@@ -66,11 +79,7 @@ def scan_dump_range(
     done: DataFrame | None = None,
 ) -> DataFrame:
     """The lines of the dumps that :func:`select_dumps` keeps. The other files are never opened."""
-    files = list_files(spark, folder).withColumnRenamed("name", "dump_file")
-    # A misspelt starting point would silently skip or repeat months, so it has to exist.
-    if first_file is not None and files.where(F.col("dump_file") == first_file).isEmpty():
-        raise FileNotFoundError(f"There is no dump named {first_file}.")
-    return scan_listed_dumps(select_dumps(files, first_file, since, done))
+    return scan_zst_dumps(spark, list(list_dumps(spark, folder, first_file, since, done).values()))
 
 
 def land_dumps(lines: DataFrame, path: str) -> DataFrame:

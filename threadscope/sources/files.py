@@ -2,7 +2,7 @@
 
 import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 Paths = str | Sequence[str]
 
+# By default a stream skips a file that is a week older than the newest it has seen, and moving a file keeps its age.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -73,6 +76,16 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     return files.select("path", F.substring_index("path", "/", -1).alias("name"))
 
 
+def by_name(paths: Iterable[str]) -> dict[str, str]:
+    """The paths under their file names, in name order. A row's origin is that name alone, so none may repeat."""
+    named: dict[str, str] = {}
+    for name, path in sorted((path.rsplit("/", 1)[-1], path) for path in paths):
+        if name in named:
+            raise ValueError(f"Two files are named {name}: {named[name]} and {path}.")
+        named[name] = path
+    return named
+
+
 def paths_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     """The paths in a task's share of a file listing."""
     for batch in batches:

@@ -1,17 +1,21 @@
 """JSON lines: strict and lenient parsing of numbered lines, and writing them out in shards."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.values import is_blank, is_json, parse_object, parse_value, string_value
-from threadscope.operators.columns import total, with_costly_column
+from threadscope.operators.columns import literal_array, total, totals, with_costly_column
+from threadscope.operators.sizing import shuffle_partitions
 from threadscope.sources.files import literal_path
-from threadscope.workspace import materialize_measured
+from threadscope.workspace import materialize
 
 DEFAULT_SHARD_BYTES = 2_000_000_000
 
+_LINES_PER_STRETCH = 4096
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """An object that repeats a key is valid JSON and its last value counts; by default Spark would refuse it."""
@@ -56,18 +60,28 @@ def sink_json_shards(lines: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD
     """Split every dump into JSON-lines files of about ``max_bytes`` at most, and count what was written per dump.
 
     Shards go to ``output=records/dump_file=NAME`` and unparseable lines, verbatim, to ``output=faulty/dump_file=NAME``.
-    Nothing is shuffled: each task writes its own shards, so a large dump is written by many tasks.
+    A shard ends with the line that reaches the bound. Lines are totalled within stretches, so that many tasks share a
+    large dump.
     """
-    line_bytes = F.when(~is_blank(F.col("line")), F.octet_length("line") + 1)
-    dumps = lines.groupBy("dump_file").agg(F.avg(line_bytes).alias("mean_bytes"))
-    dumps, longest = materialize_measured(dumps, mean_bytes=F.max("mean_bytes"))
-    lines_per_shard = max(int(max_bytes / (longest["mean_bytes"] or 1)), 1)
+    stretch = F.pmod(F.hash(F.expr(f"line_no div {_LINES_PER_STRETCH}")), F.lit(shuffle_partitions(lines)))
+    line_bytes = F.when(~is_blank(F.col("line")), F.octet_length("line") + 1).otherwise(0)
+    sized = lines.withColumns({"stretch": stretch, "n_bytes": line_bytes})
+    stretches = sized.groupBy("dump_file", "stretch").agg(*totals("n_bytes"))
+    stretches = materialize(stretches.withColumn("start", _bytes_before(["dump_file"], "stretch")))
+    dumps = stretches.groupBy("dump_file").agg(*totals("n_bytes"))
+    n_shards = {name: -(-n_bytes // max_bytes) for name, n_bytes in sorted(dumps.collect())}
+    if not any(n_shards.values()):
+        return dumps.selectExpr("dump_file", "0L as n_records", "0L as n_faulty", "0L as n_shards")
+
+    firsts = literal_array(accumulate(n_shards.values(), initial=0), "bigint")
+    first_shard = firsts[F.array_position(literal_array(n_shards), F.col("dump_file")) - 1].alias("first_shard")
+    placed = sized.where("n_bytes > 0").withColumn("before", _bytes_before(["dump_file", "stretch"], "line_no"))
+    placed = placed.join(stretches.select("dump_file", "stretch", "start", first_shard), ["dump_file", "stretch"])
+    shard = F.expr(f"int(first_shard + (start + before) div {max_bytes:d})")
     output = F.when(is_json(F.col("line")), "records").otherwise("faulty")
-    writer = filled_lines(lines).select("line", output.alias("output"), "dump_file").write
-    writer.partitionBy("output", "dump_file").option("maxRecordsPerFile", lines_per_shard).text(path)
+    sharded = placed.repartitionById(sum(n_shards.values()), shard).select("line", output.alias("output"), "dump_file")
+    sharded.write.partitionBy("output", "dump_file").text(path)
 
-    if longest["mean_bytes"] is None:
-        return dumps.selectExpr("dump_file", "0L as n_records", "0L as n_faulty", "0L as n_shards")
     reader = lines.sparkSession.read.schema("value string, output string, dump_file string")
     files = reader.text(literal_path(path), lineSep="\n").groupBy("dump_file", "output", "_metadata.file_name").count()
     is_shard = F.col("output") == "records"
@@ -80,3 +94,8 @@ def sink_json_shards(lines: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD
             F.count_if(is_shard).alias("n_shards"),
         )
     )
+
+
+def _bytes_before(group: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("n_bytes").over(so_far) - F.col("n_bytes")

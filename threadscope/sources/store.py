@@ -14,15 +14,16 @@ from pyspark.sql.types import StructType
 
 from threadscope import schemas
 from threadscope.functions.dates import STORED_MONTH, month_label, partition_month
+from threadscope.functions.text import ENGLISH_STOP_WORDS
 from threadscope.functions.urls import url_hash
 from threadscope.operators.columns import conform
 from threadscope.operators.dedup import claim_columns, insert_if_absent, winning_claims, without_ties
 from threadscope.operators.ranking import with_position
-from threadscope.operators.search import index_text
+from threadscope.operators.search import index_text, with_index_settings
 from threadscope.schemas import LONG, STORED_ORIGIN, optional, required
 from threadscope.sources.files import path_exists, read_note, write_note
 from threadscope.sources.loads import Load, LoadLog, label_of
-from threadscope.workspace import run_together, scratch_scope
+from threadscope.workspace import materialize, run_together, scratch_scope
 
 _DEFINITION = "table.json"
 _UPDATE = "update"
@@ -46,6 +47,10 @@ class TableKind:
     hashed_url: str | None = None
     lexeme_columns: tuple[str, ...] = ()
 
+    @property
+    def natural_keys(self) -> list[str]:
+        return [key for key in self.keys if key != self.serial]
+
     @property
     def stored_schema(self) -> StructType:
         file, line = STORED_ORIGIN
@@ -74,74 +79,111 @@ ARTICLE = TableKind(
 class StoredTable:
     """One core table of a store. Any number of jobs may read it while one writes."""
 
-    def __init__(self, spark: SparkSession, store: str, kind: TableKind, base: str | None = None):
-        """Open the table in the folder ``store``, creating it if it is absent. A table remembers its base."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        kind: TableKind,
+        base: str | None = None,
+        stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
+    ):
+        """Open the table in the folder ``store``, creating it if it is absent.
+
+        A table remembers its base, and keeps for its search index the stop words that it was created with.
+        """
         self.spark, self.kind = spark, kind
         self.log = LoadLog(spark, f"{store}/{kind.name}")
         definition = f"{self.log.root}/{_DEFINITION}"
         if not self.exists(spark, store, kind):
-            write_note(spark, definition, json.dumps({"schema": kind.schema.simpleString(), "base": base}))
+            index = {"stop_words": sorted(stop_words)} if kind.lexeme_columns else {}
+            write_note(spark, definition, json.dumps({"schema": kind.schema.simpleString(), "base": base, **index}))
         found = json.loads(read_note(spark, definition))
         if found["schema"] != kind.schema.simpleString() or base not in (None, found["base"]):
             raise ValueError(f"{self.log.root} was created with another schema or base.")
-        self.base = found["base"]
+        self.base, self.stop_words = found["base"], frozenset(found.get("stop_words", ENGLISH_STOP_WORDS))
 
     @staticmethod
     def exists(spark: SparkSession, store: str, kind: TableKind) -> bool:
         return path_exists(spark, f"{store}/{kind.name}/{_DEFINITION}")
 
     def read(self) -> DataFrame:
-        """The current rows, with their month folder and, unless a base lacks them, their search lexemes."""
+        """The current rows with their month folder and search lexemes. A base's are derived when they are used."""
         names = self.log.holding("rows")
         rows = self.rows_of(names)
         if self.base:
             base = self.spark.read.schema(self.kind.schema).parquet(self.base)
             base = base.withColumns({STORED_MONTH: self.kind.month(), "load": F.lit("")})
-            rows = base.unionByName(rows.select(base.columns))
+            rows = self._indexed(base).unionByName(rows.drop(*STORED_ORIGIN))
         if updates := [name for name in names if label_of(name) == _UPDATE]:
             latest = self.rows_of(updates).groupBy("id").agg(F.max("load").alias("latest"))
             rows = rows.join(latest, "id", "left").where("latest is null or load = latest").drop("latest")
-        return rows.drop("load", *STORED_ORIGIN)
+        return with_index_settings(rows.drop("load", *STORED_ORIGIN), self.kind.lexeme_columns, self.stop_words)
+
+    def paths(self) -> list[str]:
+        """The base and the folders of all finished loads, which also hold the earlier versions of updated rows."""
+        loads = [Load(self.log, name).folder("rows") for name in self.log.holding("rows")]
+        return [self.base, *loads] if self.base else loads
 
     def rows_of(self, loads: Sequence[str]) -> DataFrame:
         """The rows that the named loads wrote, with their origin."""
         return self.log.read("rows", self.kind.stored_schema, loads)
 
-    def insert(self, rows: DataFrame, order: Sequence[str] = STORED_ORIGIN, load: Load | None = None) -> DataFrame:
+    def insert(
+        self,
+        rows: DataFrame,
+        order: Sequence[str] = STORED_ORIGIN,
+        load: Load | None = None,
+        verdicts: DataFrame | None = None,
+    ) -> DataFrame:
         """Append the rows whose keys are all free, taking them in the given order, and return them as stored.
 
         No two rows may have the same origin. A missing hash is derived, and rows without the serial column are
         numbered on from the highest stored number. A null in a never-null column fails the insert. With ``load``, the
-        rows become visible when that load finishes.
+        rows become visible when that load finishes. With the ``verdicts`` of :meth:`judge`, no stored key is read.
         """
         if load is None:
             with scratch_scope(), self.log.load("insert") as load:
-                return self.insert(rows, order, load)
-        existing, rows, serial = self.read(), self._checked(rows), self.kind.serial
-        if serial is None or serial in rows.columns:
-            return self._write(insert_if_absent(existing, rows, self.kind.keys, order), load)
-
-        keys = [key for key in self.kind.keys if key != serial]
-        columns = claim_columns(keys, order)
-        if order != STORED_ORIGIN:
-            rows = without_ties(rows, columns)
-        claims, highest = run_together(
+                return self.insert(rows, order, load, verdicts)
+        rows, serial = self._checked(rows), self.kind.serial
+        if verdicts is None:
+            if serial is None or serial in rows.columns:
+                return self._write(insert_if_absent(self.read(), rows, self.kind.keys, order), load)
+            if order != STORED_ORIGIN:
+                rows = without_ties(rows, claim_columns(self.kind.natural_keys, order))
+            verdicts = self.judge(rows, order)
+        judged = rows.join(verdicts, claim_columns(self.kind.natural_keys, order), "inner" if serial else "left_anti")
+        return self._write(judged, load)
+
+    def judge(self, rows: DataFrame, order: Sequence[str] = STORED_ORIGIN) -> DataFrame:
+        """Decide with one reading of the stored keys on rows that are then inserted part by part, in their order.
+
+        A table with a serial column lists the order and keys of the winners with their numbers. Any other lists the
+        losers, which are usually so few that the rows need no shuffle to be rid of them.
+        """
+        existing, keys, serial = self.read(), self.kind.natural_keys, self.kind.serial
+        claims = materialize(self._checked(rows, keys).select(claim_columns(keys, order)))
+        if serial is None:
+            return materialize(claims.join(winning_claims(existing, claims, keys, order), claims.columns, "left_anti"))
+        winners, highest = run_together(
             self.spark,
-            lambda: with_position(winning_claims(existing, rows, keys, order), columns, serial),
+            lambda: with_position(winning_claims(existing, claims, keys, order), claims.columns, serial),
             lambda: existing.agg(F.max(serial)).first()[0] or 0,
         )
-        return self._write(rows.join(claims, columns).withColumn(serial, F.col(serial) + highest), load)
+        return materialize(winners.withColumn(serial, F.col(serial) + highest))
 
     def update(self, rows: DataFrame) -> DataFrame:
         """Store new versions of rows, which keep their keys, and return them as stored. No other row is rewritten."""
         with self.log.load(_UPDATE) as load:
             return self._write(self._checked(rows), load)
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
+    def _indexed(self, rows: DataFrame) -> DataFrame:
+        return index_text(rows, stop_words=self.stop_words) if self.kind.lexeme_columns else rows
+
+    def _checked(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         if self.kind.hashed_url:
             given = [F.col("url_hash")] if "url_hash" in rows.columns else []
             rows = rows.withColumn("url_hash", F.coalesce(*given, url_hash(F.col(self.kind.hashed_url))))
-        never_null = [field.name for field in self.kind.schema if not field.nullable]
+        never_null = columns or [field.name for field in self.kind.schema if not field.nullable]
         if self.kind.serial not in rows.columns:
             never_null = [name for name in never_null if name != self.kind.serial]
         complaint = "coalesce({0}, raise_error('{1}.{0} must not be null.'))"
@@ -152,14 +194,14 @@ class StoredTable:
         rows = rows.withColumns({STORED_MONTH: self.kind.month(), "_range": self.kind.key_range()})
         rows = rows.hint("rebalance", STORED_MONTH, "_range")
         rows = rows.sortWithinPartitions(STORED_MONTH, self.kind.sorted_by)
-        if self.kind.lexeme_columns:
-            rows = index_text(rows)
-        return load.write("rows", conform(rows, self.kind.stored_schema), [STORED_MONTH])
+        return load.write("rows", conform(self._indexed(rows), self.kind.stored_schema), [STORED_MONTH])
 
 
-def sink_core_table(df: DataFrame, store: str, kind: TableKind) -> StoredTable:
+def sink_core_table(
+    df: DataFrame, store: str, kind: TableKind, stop_words: frozenset[str] = ENGLISH_STOP_WORDS
+) -> StoredTable:
     """Create a core table if it is absent and add those of the rows that it lacks, in order of their serial number."""
-    table = StoredTable(df.sparkSession, store, kind)
+    table = StoredTable(df.sparkSession, store, kind, stop_words=stop_words)
     order = next(name for name in (kind.serial, "id", kind.hashed_url) if name in df.columns)
     table.insert(df, [order])
     return table

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope import schemas
-from threadscope.sources.files import literal_path, path_exists
+from threadscope.functions.text import ENGLISH_STOP_WORDS
+from threadscope.sources.files import ANY_AGE, literal_path, path_exists
 from threadscope.sources.store import ARTICLE, COMMENT, SUBMISSION, StoredTable, TableKind
 
 SCHEMAS = {
@@ -48,7 +49,7 @@ class Tables:
         """The table as a stream of its files, present and future."""
         if not path_exists(self.spark, self.path(name)):
             raise FileNotFoundError(f"There is no table {self.path(name)} to watch.")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**ANY_AGE)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # A stream takes a folder or a pattern, and a pattern also matches a table that is a single file.
@@ -79,7 +80,13 @@ class Tables:
         """A core table that can be changed: it starts as this folder's table and keeps its changes in ``store``."""
         if store == self.folder and StoredTable.exists(self.spark, store, kind):
             return StoredTable(self.spark, store, kind)
-        return StoredTable(self.spark, store, kind, base=self.path(_CORE_TABLES[kind.name]))
+        return StoredTable(self.spark, store, kind, self.path(_CORE_TABLES[kind.name]), self.index_stop_words(kind))
+
+    def core_paths(self, kind: TableKind) -> list[str]:
+        """The Parquet files and folders that hold a core table."""
+        if StoredTable.exists(self.spark, self.folder, kind):
+            return StoredTable(self.spark, self.folder, kind).paths()
+        return [self.path(_CORE_TABLES[kind.name])]
 
     def work_list(self, list_name: str, column: str) -> DataFrame:
         """A list of work items, as ``line_no`` and ``column``."""
@@ -90,7 +97,15 @@ class Tables:
         """A hand-kept list as one column. Entries may repeat."""
         return self.read("lookup_lists").where(F.col("list_name") == list_name).select(F.col("entry").alias(column))
 
+    def index_stop_words(self, kind: TableKind) -> frozenset[str]:
+        """The stop words for a new stored table: none unless it has a search index."""
+        return self.stop_words() if kind.lexeme_columns else frozenset()
+
     def stop_words(self) -> frozenset[str]:
+        """The folder's own list. Without one, that of its stored articles or else the usual English one."""
+        if not path_exists(self.spark, self.path("lookup_lists")):
+            is_store = StoredTable.exists(self.spark, self.folder, ARTICLE)
+            return StoredTable(self.spark, self.folder, ARTICLE).stop_words if is_store else ENGLISH_STOP_WORDS
         words = self.lookup_list("stop_words", "word").take(MAX_STOP_WORDS + 1)
         if len(words) > MAX_STOP_WORDS:
             raise ValueError(f"The stop word list has more than {MAX_STOP_WORDS} entries.")

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from threadscope.jobs.importing import CLEANERS, finished_dumps, load_records
+from threadscope.jobs.importing import CLEANERS, import_dumps, load_records
 from threadscope.operators.sizing import spread_out
 from threadscope.schemas import DUMP_ORIGIN
-from threadscope.sources.dumps import scan_listed_dumps, select_dumps, stream_dump_files
-from threadscope.sources.loads import Load
+from threadscope.sources.dumps import stream_dump_files
+from threadscope.sources.files import literal_path
+from threadscope.sources.loads import Load, LoadLog
 from threadscope.sources.store import StoredTable
-from threadscope.streaming.runner import batch_bytes, consume
+from threadscope.streaming.runner import consume
 
 
 def ingest_incremental(
@@ -16,21 +17,21 @@ def ingest_incremental(
 ) -> None:
     """Import a folder into which compressed dumps are moved, or a stream of their numbered lines.
 
-    Within a batch the earliest line wins a key, and across batches the row stored first. Keys are checked against the
-    table itself rather than against streaming state, so they are unique over all history, batch imports included.
-    After a restart only unfinished files are read.
+    Whatever has arrived is imported in name order, a folder's dumps one at a time, whatever their sizes and ages. Keys
+    are checked against the table itself rather than against streaming state, so they are unique over all history, batch
+    imports included. After a restart only unfinished files are read.
     """
-    clean = CLEANERS[table.kind.name]
 
     def import_lines(lines: DataFrame, load: Load) -> None:
-        load_records(clean(spread_out(lines)), DUMP_ORIGIN, table, load)
+        load_records(CLEANERS[table.kind.name](spread_out(lines)), DUMP_ORIGIN, table, load)
 
-    def import_files(files: DataFrame, load: Load) -> None:
-        lines = scan_listed_dumps(select_dumps(files, done=finished_dumps(table)))
-        load_records(clean(lines), DUMP_ORIGIN, table, load)
+    def import_files(files: DataFrame, _: Load) -> None:
+        if paths := [literal_path(file.path) for file in files.collect()]:
+            import_dumps(paths, table)
 
+    checkpoint = checkpoint or f"{table.log.root}/checkpoint"
     if isinstance(source, str):
-        arrivals = stream_dump_files(table.spark, source, batch_bytes(table.spark))
-        consume(arrivals, table.log, import_files, checkpoint, every=every)
+        batches = LoadLog(table.spark, f"{table.log.root}/arrivals")
+        consume(stream_dump_files(table.spark, source), batches, import_files, checkpoint, every=every)
     else:
         consume(source, table.log, import_lines, checkpoint, every=every)

@@ -4,9 +4,10 @@ There are far too many threads to hold in streaming state for ever. Each batch i
 that can be merged in any order, and those are stored.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,17 +17,20 @@ from threadscope.operators.columns import totals, union_datasets
 from threadscope.operators.joins import comments_for_submissions
 from threadscope.operators.sizing import compacted
 from threadscope.operators.skew import salted_join
-from threadscope.schemas import COMMENT_EXPORT
+from threadscope.schemas import COMMENT_EXPORT, COUNTER, LONG, required
 from threadscope.sources.csv_files import scan_csv, sink_csv
 from threadscope.sources.files import literal_path
 from threadscope.sources.loads import Load, LoadLog
 from threadscope.streaming.runner import ResultTable, consume
-from threadscope.workspace import materialize, run_together
+from threadscope.workspace import materialize, materialize_measured, run_together
 
 FIRST_HOUR_SECONDS = 3_600
 
 _THREAD_DAYS = "submission_id string, day date, n_comments bigint, score bigint"
 _EARLY_TOTALS = "submission_id string, n_comments bigint, score bigint, first_delay bigint"
+_WAITING = StructType(
+    [required("id"), required("submission_id"), required("created_utc", LONG), required("score", COUNTER)]
+)
 
 
 def track_bursts(
@@ -72,22 +76,33 @@ def track_early_comments(
     """Keep current the comments that each post drew in its first ``within`` seconds, whichever arrives first.
 
     A stream-to-stream join without a watermark would hold every comment for ever, a whole thread in one task. Here only
-    the posts' times and the comments still waiting for their post are kept, as tables. Post ids must be unique.
+    the posts' times and the comments still waiting for their post are kept, as tables. Both are searched by time, which
+    lets their scans skip the past. A stored batch of waiting comments is retired once a post answers one of them, and
+    its unanswered ones move on. Post ids must be unique.
     """
     log = LoadLog(comments.sparkSession, folder)
     result = ResultTable(log, StructType.fromDDL(_EARLY_TOTALS), _sum_early)
     delay = F.col("created_utc") - F.col("posted_utc")
 
     def write_batch(batch: DataFrame, load: Load) -> None:
+        batch, times = materialize_measured(batch, posts=_period("is_post"), comments=_period("not is_post"))
         new_posts = load.write("posts", batch.where("is_post").selectExpr("submission_id", "created_utc as posted_utc"))
         posts = new_posts.unionByName(log.read("posts", new_posts.schema).drop("load"))
-        arrivals = salted_join(batch.where("not is_post"), posts, "submission_id", "id", "left").drop("is_post")
+        is_recent = _in_period("posted_utc", times["comments"], before=within)
+        arrivals = salted_join(batch.where("not is_post"), posts.where(is_recent), "submission_id", "id", "left")
         arrivals = materialize(arrivals.where(delay.isNull() | delay.between(0, within)))
-
-        waiting = load.write("waiting", arrivals.where(delay.isNull()).drop("posted_utc"))
-        waited = log.read("waiting", waiting.schema).drop("load")
-        answered = salted_join(waited, new_posts, "submission_id", "id")
-        early = arrivals.unionByName(answered).where(delay.between(0, within))
+        unmatched = arrivals.where(delay.isNull()).select(_WAITING.names)
+        sought = unmatched.select("submission_id").distinct()
+        too_old = materialize(posts.where(~is_recent).join(sought, "submission_id"))
+        unmatched = salted_join(unmatched, too_old, "submission_id", "id", "left_anti")
+
+        waited = waiting_comments(log).where(_in_period("created_utc", times["posts"], after=within))
+        answered = materialize(salted_join(waited, new_posts, "submission_id", "id"))
+        retired = load.write("retired", answered.select(F.col("load").alias("name")).distinct())
+        moved = log.read("waiting", _WAITING, [row.name for row in retired.collect()]).drop("load")
+        load.write("waiting", unmatched.union(salted_join(moved, posts, "submission_id", "id", "left_anti")))
+
+        early = union_datasets(arrivals, answered).where(delay.between(0, within))
         result.add(_sum_early(early.withColumns({"n_comments": F.lit(1), "first_delay": delay})), load)
 
     events = union_datasets(
@@ -98,6 +113,22 @@ def track_early_comments(
     return result
 
 
+def waiting_comments(log: LoadLog) -> DataFrame:
+    """The comments for whose post :func:`track_early_comments` still waits, with the ``load`` that holds them."""
+    retired = {row.name for row in log.read("retired", StructType([required("name")])).collect()}
+    return log.read("waiting", _WAITING, [name for name in log.holding("waiting") if name not in retired])
+
+
+def _period(condition: str) -> Column:
+    time = F.when(F.expr(condition), F.col("created_utc"))
+    return F.array(F.min(time), F.max(time))
+
+
+def _in_period(column: str, period: Sequence[int | None], before: int = 0, after: int = 0) -> Column:
+    first, last = period
+    return F.lit(False) if first is None else F.col(column).between(first - before, last + after)
+
+
 def _sum_thread_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("submission_id", "day").agg(*totals("n_comments", "score"))
 
