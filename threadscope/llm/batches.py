@@ -7,10 +7,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from threadscope.operators.sizing import spread_out
+
+BATCH_BYTES = 8 << 20
+
 # The work arrays of a chunk are some twenty times its text, and are quickest while they fit the processor's cache.
 CHUNK_BYTES = 512 << 10
 
@@ -18,6 +22,18 @@ CHUNK_BYTES = 512 << 10
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
+def for_python(docs: DataFrame) -> DataFrame:
+    """Ready documents for work in Python: spread a small table over the cores, and keep the batches small.
+
+    A batch of texts is held several times outside the JVM's heap. So this lowers the session's bound on Arrow batches
+    if it is above ``BATCH_BYTES``, which changes no result.
+    """
+    spark = docs.sparkSession
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return spread_out(docs)
+
+
 def map_texts(
     text: Column | str, analyse: Callable[[pa.Array], pa.Array], result: pa.DataType, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

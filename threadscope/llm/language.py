@@ -18,6 +18,7 @@ from threadscope.llm.batches import (
     GOLDEN_RATIO,
     Words,
     code_points,
+    for_python,
     list_array,
     map_texts,
     offsets_of,
@@ -25,7 +26,6 @@ from threadscope.llm.batches import (
     text_chunks,
 )
 from threadscope.operators.columns import with_costly_column
-from threadscope.operators.sizing import spread_out
 
 UNDETERMINED = "und"
 
@@ -82,7 +82,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    partial = spread_out(labelled).mapInArrow(_count_features, "lang string, feature int, n double")
+    partial = for_python(labelled).mapInArrow(_count_features, "lang string, feature int, n double")
     totals = partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
 
     languages = sorted(totals["lang"].unique().to_pylist())
@@ -115,7 +115,7 @@ def identify_languages(
     def identify(texts: pa.Array) -> pa.Array:
         return _identify(texts, LanguageModel(**shipped.value), switch_penalty)
 
-    return with_costly_column(spread_out(docs), column, map_texts("text", identify, _RESULT, chunk_bytes))
+    return with_costly_column(for_python(docs), column, map_texts("text", identify, _RESULT, chunk_bytes))
 
 
 def best_paths(scores: np.ndarray, first: np.ndarray, switch_penalty: float) -> np.ndarray:

@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from threadscope.llm.batches import Words, list_array, map_texts
+from threadscope.llm.batches import Words, for_python, list_array, map_texts
 from threadscope.llm.license_texts import TEMPLATES, Template
 from threadscope.operators.columns import with_costly_column
-from threadscope.operators.sizing import spread_out
 
 # The automaton travels with the tasks, and has fewer than two states per word.
 MAX_TEMPLATE_WORDS = 200_000
@@ -46,7 +45,7 @@ def scan_licenses(
     Null and empty texts have no words and no spans. All rows and columns stay, but for one named ``column``.
     """
     scanner = _Scanner(templates, min_match, max_gap, min_coverage)
-    return with_costly_column(spread_out(docs), column, map_texts("text", scanner.scan, _RESULT))
+    return with_costly_column(for_python(docs), column, map_texts("text", scanner.scan, _RESULT))
 
 
 class SuffixAutomaton:

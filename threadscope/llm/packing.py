@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from threadscope.llm.batches import bytes_of, from_bytes, offsets_of, ranges, text_or_empty
+from threadscope.llm.batches import bytes_of, for_python, from_bytes, offsets_of, ranges, text_or_empty
 from threadscope.llm.tokenizing import row_encoder
-from threadscope.operators.sizing import spread_out
 from threadscope.workspace import materialize_counted
 
 _PLACEMENT = ("sequence_id", "offset")
@@ -64,7 +63,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
                 }
             )
 
-    texts = spread_out(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    texts = for_python(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import map_texts
+from threadscope.llm.batches import for_python, map_texts
 from threadscope.llm.personal_examples import CUE_WORDS, GIVEN_NAMES, made_up_examples
 from threadscope.llm.personal_patterns import PATTERN_KINDS, Span, digits_of, has_digit, is_card, pattern_spans
 from threadscope.llm.skip_chain import CHAIN, SKIP, Graph, SkipChain
 from threadscope.operators.columns import with_costly_column
-from threadscope.operators.sizing import spread_out
 
 LABELS = ("none", *PATTERN_KINDS, "name", "id")
 
@@ -102,7 +101,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, column: st
     tagger = tagger or built_in_tagger()
     result = pa.list_(_SPAN)
     spans = map_texts("text", lambda texts: pa.array(tagger.find(texts.to_pylist()), result), result)
-    return with_costly_column(spread_out(docs), column, spans)
+    return with_costly_column(for_python(docs), column, spans)
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -118,7 +117,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
         return pa.array([_masked(*pair) if pair[1] else None for pair in zip(texts, tagger.find(texts))], pa.string())
 
     masked = F.coalesce(map_texts("text", changed_texts, pa.string()), "text")
-    return with_costly_column(spread_out(docs), "text", masked)
+    return with_costly_column(for_python(docs), "text", masked)
 
 
 def _masked(text: str, spans: Iterable[tuple]) -> str:

@@ -9,11 +9,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import chunks, map_texts, ranges, row_key
+from threadscope.llm.batches import chunks, for_python, map_texts, ranges, row_key
 from threadscope.operators.columns import union_datasets
 from threadscope.operators.components import connected_components
 from threadscope.operators.dedup import dedup_keep_first
-from threadscope.operators.sizing import spread_out
 from threadscope.operators.skew import salted_join
 from threadscope.workspace import materialize, materialize_counted
 
@@ -99,7 +98,7 @@ def near_links(fingerprints: DataFrame, radius: int = 3, max_bucket: int = 8192)
 
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """The ``doc_id``, ``row`` key, ``fingerprint`` and ``component`` of every row."""
-    texts = spread_out(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(texts.select("doc_id", row_key().alias("row"), fingerprint))
     components = connected_components(near_links(prints.select("fingerprint"), radius))

@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import bytes_of, chunks, from_bytes, gathered, list_array, offsets_of, text_or_empty
+from threadscope.llm.batches import (
+    bytes_of,
+    chunks,
+    for_python,
+    from_bytes,
+    gathered,
+    list_array,
+    offsets_of,
+    text_or_empty,
+)
 from threadscope.llm.range_coder import BLOCK_IDS, IDS_PER_CALL, decode_blocks, encode_blocks
 from threadscope.llm.tokenizing import row_encoder
 from threadscope.operators.columns import literal_array
@@ -60,8 +69,8 @@ def write_token_files(
     # A range partitioning would read all texts once more to choose its bounds. These come from the ids alone.
     quantiles = F.percentile_approx("doc_id", [shard / n_shards for shard in range(1, n_shards + 1)], 20 * n_shards)
     ends = (texts.agg(quantiles).first()[0] or [])[:-1]
-    ordered = texts.repartitionById(n_shards, range_number(F.col("doc_id"), ends)).sortWithinPartitions(texts.columns)
-    framed = ordered.mapInArrow(frames, FRAME.removeprefix("shard int, "))
+    shards = for_python(texts).repartitionById(n_shards, range_number(F.col("doc_id"), ends))
+    framed = shards.sortWithinPartitions(texts.columns).mapInArrow(frames, FRAME.removeprefix("shard int, "))
     framed.select(F.spark_partition_id().alias("shard"), "*").write.options(**_FILE_OPTIONS).parquet(path)
 
 
