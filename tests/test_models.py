@@ -102,7 +102,8 @@ def test_a_word_used_like_the_term_comes_first_though_they_never_meet(spark, pla
 
 
 def test_every_term_is_answered_or_refused(spark, tmp_path):
-    texts = ["secret lab leak theory", "secret plot theory", "new vaccine trial", "new jab trial"]
+    company = {"lab leak": "a", "plot": "a", "vaccine": "b", "jab": "b"}
+    texts = [f"{around}{n} {word} {n}{around}" for word, around in company.items() for n in range(3)]
     folder = write_data_dir(tmp_path, articles=[article(n, text=text) for n, text in enumerate(texts)])
     related = learning.related_search_terms(spark, folder, ["lab leak", "unheardof", "vaccine", "vaccines"], n=1)
     expected = [("lab leak", "plot"), ("unheardof", None), ("vaccine", "jab"), ("vaccines", "jab")]
@@ -115,5 +116,5 @@ def test_a_theme_of_words_rarer_than_twelve_thousand_others_is_found(spark, tmp_
     common = [" ".join(f"w{half}x{n}" for n in range(6_000)) for half in range(2)]
     texts = [*common * 4, *[" ".join(SPORT * 500)] * 3]
     folder = write_data_dir(tmp_path, articles=[article(n, text=text) for n, text in enumerate(texts)])
-    mixes = learning.article_topic_model(spark, folder, n_themes=3)
+    mixes = learning.article_topic_model(spark, folder)
     assert column(mixes.where("share > 0.9 and theme_words like '%goal%'"), "id") == [8, 9, 10]
