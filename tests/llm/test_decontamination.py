@@ -1,6 +1,7 @@
 import random
 import re
 
+import duckdb
 import pytest
 
 from tests.llm.corpus import CLASHING, given_documents, ordered, prose, table, with_odd_rows
@@ -28,7 +29,9 @@ def plain_pairs(docs, items, percent: int = 80) -> list[tuple]:
 
 
 @pytest.mark.parametrize("percent", [80, 50])
-def test_items_of_every_size_are_found_exactly_from_the_threshold_on(spark, join_strategy, percent):
+def test_items_of_every_size_are_found_exactly_from_the_threshold_on(spark, join_strategy, percent, monkeypatch):
+    if join_strategy == "shuffled":
+        monkeypatch.setattr("threadscope.llm.decontamination.MAX_BROADCAST_VALUES", 0)
     chance = random.Random(3)
     items = [prose(size, 1_000 + size) for size in (2, 4, 5, 6, 9, 12, 13, 19, 20, 21, 37, 68, 150)]
     texts = [f"{prose(30_000, 1)} {items[-1].upper()}!", f"({items[0]})"]
@@ -52,3 +55,7 @@ def test_only_the_rows_with_an_item_go(spark):
 def test_the_leaks_of_the_corpus(spark, data_dir):
     expected = plain_pairs(given_documents(data_dir), given_documents(data_dir, "benchmark"))
     assert rows(plans.benchmark_leaks(spark, data_dir)) == expected != []
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        assert sorted(connection.execute(plans.CONTAINED_ITEMS_SQL).fetchall()) == expected

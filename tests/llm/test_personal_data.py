@@ -76,6 +76,11 @@ def test_a_number_is_exposed_by_a_similar_one():
     assert found_in("0100123 and 0100999 or +1 555 010-0123") == [("phone", "0100123"), ("phone", "+1 555 010-0123")]
 
 
+def test_numbers_that_run_together_and_so_fail_their_patterns_are_told_apart():
+    phone, card = "+1 (555) 010-0123", "4111111111111111"
+    assert found_in(f"at {phone} {card}") == [("phone", phone), ("card", card)]
+
+
 def test_repetition_alone_makes_no_name():
     assert found_in("Green Valley.\n" * 2_000 + "The Board said order 1234567890 left on 2021-03-04.") == []
 

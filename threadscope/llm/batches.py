@@ -52,10 +52,15 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def row_key() -> Column:
-    """A join key for a document that is never null, and tells apart different texts under a repeated id."""
+    """A compact join key for a document that is never null, and tells apart different texts under a repeated id."""
     return F.xxhash64("doc_id", text_or_empty())
 
 
+def row_identity(key: Column) -> Column:
+    """Among billions of rows a few keys collide. So a join that removes documents compares their ids as well."""
+    return F.struct("doc_id", key.alias("key"))
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Even an empty text counts for a few bytes, so that the rows of a chunk are bounded too."""
     return chunks(pc.binary_length(texts).to_numpy() + 64, chunk_bytes)

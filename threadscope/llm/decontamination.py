@@ -15,11 +15,14 @@ Candidates are verified on the shingles themselves. Everything runs as DataFrame
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import row_key, text_or_empty
+from threadscope.llm.batches import row_identity, row_key, text_or_empty
 from threadscope.operators.columns import any_of, with_costly_column
-from threadscope.operators.sizing import fits_broadcast, spread_out
+from threadscope.operators.sizing import spread_out
 from threadscope.operators.skew import salted_join
-from threadscope.workspace import materialize
+from threadscope.workspace import materialize, materialize_counted
+
+# Up to this many hashes of the items are sent to the documents. Beyond that, the documents' shingles are shuffled.
+MAX_BROADCAST_VALUES = 2_000_000
 
 # Signature values beyond the least that is safe. They keep one chance shingle from making a candidate.
 _SPARE_VALUES = 2
@@ -42,8 +45,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, shingle_words: int = 5
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    leaked = materialize(_contained(docs, items, shingle_words, threshold).select("row").distinct())
-    return docs.join(leaked, row_key() == leaked["row"], "left_anti")
+    pairs = _contained(docs, items, shingle_words, threshold)
+    leaked = materialize(pairs.select(row_identity(F.col("row")).alias("row")).distinct())
+    return docs.join(leaked, row_identity(row_key()) == leaked["row"], "left_anti")
 
 
 def _contained(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -65,7 +69,11 @@ def _contained(docs: DataFrame, items: DataFrame, shingle_words: int, threshold:
     )
     fewest = "size(signature) - n_shingles + needed as fewest"
     signatures = items.selectExpr("item", fewest, "explode(signature) as value")
-    shared = salted_join(sketches.select("row", "value"), materialize(signatures), "value", "row")
+    signatures, n_values = materialize_counted(signatures)
+    if n_values <= MAX_BROADCAST_VALUES:
+        shared = sketches.join(F.broadcast(signatures), "value")
+    else:
+        shared = salted_join(sketches, signatures, "value", "row")
     votes = shared.groupBy("row", "item", "fewest").agg(F.count_distinct("value").alias("votes"))
     candidates = materialize(votes.where("votes >= fewest").select("row", "item"))
     return _verified(candidates, texts, items, widths)
@@ -97,9 +105,10 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, widths:
     pair = ["row", "item", "item_id", "n_shingles", "needed"]
     wanted = salted_join(candidates, items, "item", "row").select(*pair, F.explode("shingles").alias("shingle"))
     present = _shingles(texts.join(candidates, "row", "left_semi"), widths).select("row", "doc_id", "shingle")
-    known = materialize(items.selectExpr("explode(transform(shingles, shingle -> hash(shingle))) as value"))
-    if fits_broadcast(known):
-        present = present.join(known, F.hash("shingle") == known["value"], "left_semi")
+    known = items.selectExpr("explode(transform(shingles, shingle -> xxhash64(shingle))) as value")
+    known, n_values = materialize_counted(known)
+    if n_values <= MAX_BROADCAST_VALUES:
+        present = present.join(F.broadcast(known), F.xxhash64("shingle") == known["value"], "left_semi")
 
     shared = wanted.join(present.distinct(), ["row", "shingle"])
     counted = shared.groupBy("doc_id", *pair).agg(F.count("*").alias("n_shared"))

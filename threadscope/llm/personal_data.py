@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from threadscope.llm.batches import for_python, map_texts
 from threadscope.llm.personal_examples import CUE_WORDS, GIVEN_NAMES, made_up_examples
-from threadscope.llm.personal_patterns import PATTERN_KINDS, Span, digits_of, has_digit, is_card, pattern_spans
+from threadscope.llm.personal_patterns import (
+    PATTERN_KINDS,
+    Span,
+    digits_of,
+    has_digit,
+    is_card,
+    is_phone,
+    pattern_spans,
+)
 from threadscope.llm.skip_chain import CHAIN, SKIP, Graph, SkipChain
 from threadscope.operators.columns import with_costly_column
 
@@ -139,18 +147,19 @@ def _parse_example(example: str) -> tuple[str, list[Span]]:
 
 
 def _tokens(text: str, certain: Sequence[Span]) -> list[_Token]:
-    tokens = [(*match.span(), _WORD_LABELS, match[0].lower()) for match in _WORD.finditer(text)]
-    if has_digit(text):
-        keyed = ((match, digits_of(match[0])[-_KEY_DIGITS:]) for match in _NUMBER.finditer(text))
-        tokens += [(*match.span(), _NUMBER_LABELS, key) for match, key in keyed if len(key) == _KEY_DIGITS]
+    """What the patterns found, and the words and numbers in the rest of the text."""
+    tokens = []
     if certain:
-        taken = bytearray(len(text))
-        for _, start, end in certain:
-            taken[start:end] = b"\1" * (end - start)
-        tokens = [token for token in tokens if taken.find(1, token[0], token[1]) < 0]
+        rest = list(text)
         for kind, start, end in certain:
             key = digits_of(text[start:end])[-_KEY_DIGITS:] if _BIT[kind] & _NUMBER_LABELS else text[start:end]
             tokens.append((start, end, _BIT[kind], key))
+            rest[start:end] = "*" * (end - start)
+        text = "".join(rest)
+    tokens += [(*match.span(), _WORD_LABELS, match[0].lower()) for match in _WORD.finditer(text)]
+    if has_digit(text):
+        keyed = ((match, digits_of(match[0])[-_KEY_DIGITS:]) for match in _NUMBER.finditer(text))
+        tokens += [(*match.span(), _NUMBER_LABELS, key) for match, key in keyed if len(key) == _KEY_DIGITS]
     return sorted(tokens)
 
 
@@ -184,7 +193,8 @@ def _form(token: str, key: str, labels: int) -> tuple[str, str, str]:
     if labels == _WORD_LABELS:
         return "word", "capitals" if token.isupper() else "", f"is {_CUES[key]}" if key in _CUES else ""
     length = "luhn" if is_card(token) else "long" if len(digits_of(token)) > 12 else "short"
-    return "number", length, re.sub("[0-9]", "#", token) if not token.isdigit() else ""
+    layout = "" if token.isdigit() else re.sub("[0-9]", "#", token)
+    return "number", "international" if token[0] == "+" and is_phone(token) else length, layout
 
 
 def _context(text: str, start: int, end: int, labels: int) -> tuple[str, str, str]:

@@ -59,6 +59,8 @@ _PERSONAL = (
     "{W} {card} [card|#### #### #### ####] {w}.",
     "{card} {w} {w} [card|################].",
     "{W} [card|{C}] ################ {w}.",
+    "{W} {w} [phone|+## (###) ###-####] [card|{C}].",
+    "{W} [card|{C}] [card|{C}] {w} [phone|+# ### ### ####] [card|{C}].",
     "{W} {identity} {w} [id|##{N}] {w}. {W} [id|##{N}].",
     "{identity}: [id|########]",
     "{W} {w} [id|###-##-####].",
@@ -85,7 +87,7 @@ _ORDINARY = (
 )
 
 
-def made_up_examples(n_texts: int = 560, seed: int = 0) -> list[str]:
+def made_up_examples(n_texts: int = 600, seed: int = 0) -> list[str]:
     """Texts of one sentence with personal data among three without."""
     draws = Random(seed)
 

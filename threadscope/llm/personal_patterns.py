@@ -27,7 +27,7 @@ def pattern_spans(text: str) -> list[Span]:
     if "@" in text:
         spans += [Span("email", *match.span()) for match in _EMAIL.finditer(text) if match[1]]
     if has_digit(text):
-        for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone)):
+        for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, is_phone)):
             spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
     return spans
 
@@ -53,5 +53,5 @@ def _is_ip(text: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split("."))
 
 
-def _is_phone(text: str) -> bool:
+def is_phone(text: str) -> bool:
     return 9 <= len(digits_of(text)) <= 15

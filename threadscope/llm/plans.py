@@ -1,5 +1,7 @@
 """Each operator applied to the ``documents`` table of a data folder, with the settings of a production run."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from threadscope.workspace import output_folder
 
 END_ID = 2
 
+CONTAINED_ITEMS_SQL = files(__package__).joinpath("contained_items.sql").read_text("utf-8")
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import chunks, for_python, map_texts, ranges, row_key
+from threadscope.llm.batches import chunks, for_python, map_texts, ranges, row_identity, row_key
 from threadscope.operators.columns import union_datasets
 from threadscope.operators.components import connected_components
 from threadscope.operators.dedup import dedup_keep_first
@@ -53,12 +53,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     Among rows that share this id a hash of the text decides, and of wholly repeated rows one stays.
     """
     members = _members(docs, shingle_words, radius)
-    first = F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
+    first = F.min_by("row", F.struct(F.isnull("doc_id"), "row")).alias("first")
     crowds = members.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1")
     verdicts = salted_join(members, crowds, "component", "row").groupBy("row", "first").count()
     verdicts = materialize(verdicts.where("row != first or count > 1").selectExpr("row", "row = first as repeats"))
 
-    rows = docs.select(row_key().alias("row"), F.struct("*").alias("doc")).join(verdicts, "row", "left")
+    rows = docs.select(row_identity(row_key()).alias("row"), F.struct("*").alias("doc"))
+    rows = rows.join(verdicts, "row", "left")
     kept = rows.where("repeats is null")
     if not verdicts.where("repeats").isEmpty():
         kept = kept.union(dedup_keep_first(rows.where("repeats"), "row", ["row"]))
@@ -100,7 +101,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """The ``doc_id``, ``row`` key, ``fingerprint`` and ``component`` of every row."""
     texts = for_python(docs.select("doc_id", "text"))
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    prints = materialize(texts.select("doc_id", row_key().alias("row"), fingerprint))
+    prints = materialize(texts.select("doc_id", row_identity(row_key()).alias("row"), fingerprint))
     components = connected_components(near_links(prints.select("fingerprint"), radius))
     members = salted_join(prints, components.toDF("fingerprint", "component"), "fingerprint", "row", "left")
     return materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
