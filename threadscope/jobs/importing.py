@@ -5,7 +5,7 @@ keys are free. The rows, rejects and progress of a file are one load, which is f
 import that is stopped and started again therefore ends exactly as an unbroken one does.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +18,19 @@ from threadscope.operators.cleaning import (
     require_valid,
     validate_rows,
 )
-from threadscope.operators.columns import literal_column, mark_listed, totals, union_datasets, union_labelled
+from threadscope.operators.columns import mark_listed, totals, union_datasets, union_labelled
 from threadscope.operators.sizing import compacted, spread_out
 from threadscope.schemas import CSV_ORIGIN, DUMP_ORIGIN, LONG, STORED_ORIGIN, SUBMISSION_RECORD, required
 from threadscope.sources.csv_files import scan_numbered_csv
 from threadscope.sources.dumps import list_dumps, scan_zst_dumps
 from threadscope.sources.files import Paths
-from threadscope.sources.loads import Load
+from threadscope.sources.loads import label_of
 from threadscope.sources.store import COMMENT, SUBMISSION, StoredTable
-from threadscope.workspace import materialize, run_together, scratch_scope
+from threadscope.workspace import materialize, materialize_measured, run_together, scratch_scope
 
 CLEANERS = {"submission": clean_submissions, "comment": clean_comments}
 
+_IMPORT = "import"
 _FILE, _LINE = STORED_ORIGIN
 _COUNTS = ("n_lines", "n_added", "n_conflicts", "n_invalid")
 _PROGRESS = StructType([required(_FILE), *(required(name, LONG) for name in _COUNTS)])
@@ -47,13 +48,22 @@ def import_dumps(
     clean = CLEANERS[table.kind.name]
     if isinstance(source, DataFrame):
         return _import_table(source, DUMP_ORIGIN, clean, table, first_file, strict)
-    loads = [
-        _import_file(name, clean(scan_zst_dumps(table.spark, path)), DUMP_ORIGIN, table, strict)
-        for name, path in list_dumps(table.spark, source, first_file, done=finished_dumps(table)).items()
-    ]
+    loads = []
+    for name, path in list_dumps(table.spark, source, first_file, done=finished_dumps(table)).items():
+        records = clean(scan_zst_dumps(table.spark, path)).withColumnsRenamed(dict(zip(DUMP_ORIGIN, STORED_ORIGIN)))
+        loads.append(_import_file(name, records, table, strict))
     return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, DUMP_ORIGIN)))
 
 
+def import_arrived_lines(lines: DataFrame, table: StoredTable, batch: str) -> None:
+    """Import one ``batch`` of a stream of dump lines, dump by dump. A dump may go on in a later batch."""
+    lines = materialize(lines)
+    names = sorted(name for (name,) in lines.select("dump_file").distinct().collect())
+    finished = set(map(label_of, table.log.finished()))
+    labels = {name: label for number, name in enumerate(names) if (label := f"{batch}-{number}") not in finished}
+    _import_each(labels, CLEANERS[table.kind.name](spread_out(lines)), DUMP_ORIGIN, table, strict=False)
+
+
 def import_csv(
     source: str | DataFrame, table: StoredTable, exclude: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -102,40 +112,6 @@ def rejected_records(table: StoredTable) -> DataFrame:
     return table.log.read("rejected", _REJECTED).drop("load")
 
 
-def load_records(
-    cleaned: DataFrame,
-    origin: Sequence[str],
-    table: StoredTable,
-    load: Load,
-    strict: bool = False,
-    files: Sequence[str] = (),
-    verdicts: DataFrame | None = None,
-) -> None:
-    """Write cleaned records into one load. Those of ``files`` that hold no record are marked as finished too."""
-    records = materialize(cleaned.withColumnsRenamed(dict(zip(origin, STORED_ORIGIN))))
-    valid, rejected = validate_rows(records, STORED_ORIGIN)
-    if strict:
-        require_valid(rejected, STORED_ORIGIN)
-    added, _ = run_together(
-        table.spark,
-        lambda: table.insert(valid, load=load, verdicts=verdicts),
-        lambda: load.write("rejected", compacted(rejected)),
-    )
-
-    events = union_datasets(
-        records.selectExpr(_FILE, "reason is null as is_valid"),
-        added.selectExpr(_FILE, "true as is_added"),
-        literal_column(table.spark, files, _FILE),
-    )
-    counts = events.groupBy(_FILE).agg(
-        F.expr("count(is_valid) as n_lines"),
-        F.expr("count(is_added) as n_added"),
-        F.expr("count_if(is_valid) - count(is_added) as n_conflicts"),
-        F.expr("count_if(not is_valid) as n_invalid"),
-    )
-    load.write("progress", counts)
-
-
 def _import_table(
     rows: DataFrame,
     origin: Sequence[str],
@@ -144,33 +120,56 @@ def _import_table(
     first_file: str | None,
     strict: bool,
 ) -> DataFrame:
-    """A table, unlike a dump, can be read twice. So the keys of all its files are judged first, in one go."""
     file_name = F.col(origin[0])
     names = rows.where(file_name >= (first_file or "")).select(file_name.alias(_FILE)).distinct()
     listing = dict(mark_listed(names, import_progress(table), _FILE, "is_done").collect())
     if first_file is not None and first_file not in listing:
         raise FileNotFoundError(f"There is no dump named {first_file}.")
 
-    loads = []
-    if pending := sorted(name for name, is_done in listing.items() if not is_done):
-        records = clean(spread_out(rows)).withColumnsRenamed(dict(zip(origin, STORED_ORIGIN)))
-        with scratch_scope():
-            verdicts = table.judge(validate_rows(records.where(F.col(_FILE).isin(pending)), STORED_ORIGIN)[0])
-            for name in pending:
-                own_records, own_verdicts = (part.where(F.col(_FILE) == name) for part in (records, verdicts))
-                loads.append(_import_file(name, own_records, STORED_ORIGIN, table, strict, own_verdicts))
+    pending = sorted(name for name, is_done in listing.items() if not is_done)
+    loads = _import_each(dict.fromkeys(pending, _IMPORT), clean(spread_out(rows)), origin, table, strict)
     return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, origin)))
 
 
+def _import_each(
+    labels: Mapping[str, str], cleaned: DataFrame, origin: Sequence[str], table: StoredTable, strict: bool
+) -> list[str]:
+    """Import the named files of a table in turn, each as a load of the given label.
+
+    A table, unlike a compressed dump, can be read twice. So the keys of all files are judged first, in one go.
+    """
+    if not labels:
+        return []
+    records = cleaned.withColumnsRenamed(dict(zip(origin, STORED_ORIGIN)))
+    with scratch_scope():
+        verdicts = table.judge(validate_rows(records.where(F.col(_FILE).isin(*labels)), STORED_ORIGIN)[0])
+        loads = []
+        for name, label in labels.items():
+            is_own = F.col(_FILE) == name
+            loads.append(_import_file(name, records.where(is_own), table, strict, label, verdicts.where(is_own)))
+    return loads
+
+
 def _import_file(
     name: str,
-    cleaned: DataFrame,
-    origin: Sequence[str],
+    records: DataFrame,
     table: StoredTable,
     strict: bool,
+    label: str = _IMPORT,
     verdicts: DataFrame | None = None,
 ) -> str:
-    """Finish one file as one load, free its scratch space, and return the load's name."""
-    with scratch_scope(), table.log.load("import") as load:
-        load_records(cleaned, origin, table, load, strict, [name], verdicts)
+    """Finish the cleaned records of one file as one load, free their scratch space, and return the load's name."""
+    with scratch_scope(), table.log.load(label) as load:
+        records, counts = materialize_measured(records, n_lines=F.count("*"), n_invalid=F.count("reason"))
+        valid, rejected = validate_rows(records, STORED_ORIGIN)
+        if strict:
+            require_valid(rejected, STORED_ORIGIN)
+        added, _ = run_together(
+            table.spark,
+            lambda: table.insert(valid, load=load, verdicts=verdicts),
+            lambda: load.write("rejected", compacted(rejected)),
+        )
+        n_lines, n_invalid = (F.lit(counts[measure]).cast(LONG) for measure in ("n_lines", "n_invalid"))
+        progress = added.agg(F.lit(name), n_lines, F.count("*"), n_lines - n_invalid - F.count("*"), n_invalid)
+        load.write("progress", progress.toDF(*_PROGRESS.names))
     return load.name

@@ -133,7 +133,7 @@ def snowball(links: DataFrame, flagged: DataFrame, threshold: float = SUSPECT_SH
 def _extended(marked: DataFrame, partners: DataFrame, pairs: DataFrame, threshold: float, number: int) -> DataFrame:
     """Add to the marked items of one kind those that share too many of their links with the marked partners."""
     kind, partner_kind = marked.columns[0], partners.columns[0]
-    exposures = pairs.join(partners.selectExpr(partner_kind, "true as is_exposed"), partner_kind, "left")
+    exposures = salted_join(pairs, partners.selectExpr(partner_kind, "true as is_exposed"), partner_kind, kind, "left")
     share = F.expr("sum(if(is_exposed, n_links, 0)) / sum(n_links) as share")
     items = union_datasets(exposures, marked).groupBy(kind).agg(F.min("marked_round").alias("since"), share)
     reached = items.where(F.col("since").isNotNull() | (F.col("share") > threshold))

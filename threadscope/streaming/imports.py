@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from threadscope.jobs.importing import CLEANERS, import_dumps, load_records
-from threadscope.operators.sizing import spread_out
-from threadscope.schemas import DUMP_ORIGIN
+from threadscope.jobs.importing import import_arrived_lines, import_dumps
 from threadscope.sources.dumps import stream_dump_files
 from threadscope.sources.files import literal_path
-from threadscope.sources.loads import Load, LoadLog
+from threadscope.sources.loads import Load, LoadLog, label_of
 from threadscope.sources.store import StoredTable
 from threadscope.streaming.runner import consume
 
@@ -17,21 +15,17 @@ def ingest_incremental(
 ) -> None:
     """Import a folder into which compressed dumps are moved, or a stream of their numbered lines.
 
-    Whatever has arrived is imported in name order, a folder's dumps one at a time, whatever their sizes and ages. Keys
-    are checked against the table itself rather than against streaming state, so they are unique over all history, batch
+    The dumps that have arrived are imported one at a time in name order, whatever their sizes and ages. Keys are
+    checked against the table itself rather than against streaming state, so they are unique over all history, batch
     imports included. After a restart only unfinished files are read.
     """
 
-    def import_lines(lines: DataFrame, load: Load) -> None:
-        load_records(CLEANERS[table.kind.name](spread_out(lines)), DUMP_ORIGIN, table, load)
-
-    def import_files(files: DataFrame, _: Load) -> None:
-        if paths := [literal_path(file.path) for file in files.collect()]:
+    def import_batch(batch: DataFrame, load: Load) -> None:
+        if not isinstance(source, str):
+            import_arrived_lines(batch, table, label_of(load.name))
+        elif paths := [literal_path(file.path) for file in batch.collect()]:
             import_dumps(paths, table)
 
-    checkpoint = checkpoint or f"{table.log.root}/checkpoint"
-    if isinstance(source, str):
-        batches = LoadLog(table.spark, f"{table.log.root}/arrivals")
-        consume(stream_dump_files(table.spark, source), batches, import_files, checkpoint, every=every)
-    else:
-        consume(source, table.log, import_lines, checkpoint, every=every)
+    arrivals = stream_dump_files(table.spark, source) if isinstance(source, str) else source
+    batches = LoadLog(table.spark, f"{table.log.root}/arrivals")
+    consume(arrivals, batches, import_batch, checkpoint or f"{table.log.root}/checkpoint", every=every)
