@@ -37,9 +37,9 @@ def assign_shards(
     their range. Any other is a set of categories in hashed order.
 
     Equal texts share a shard unless together they exceed half of one. Cuts pass through ties, so one source may hold
-    any share of the rows. A null text is empty, and a null or infinite coordinate is the lowest. Repeated rows get a
-    slot each. Texts larger than a shard leave other shards short or empty. Other columns are ignored; no rows give no
-    rows.
+    any share of the rows. A null text is empty, and a null or infinite coordinate is the lowest. Repeated rows stay
+    together and get a slot each. Texts larger than a shard leave other shards short or empty. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if (target_bytes is None) == (n_shards is None) or not dimensions:
         raise ValueError("Give at least one dimension, and either target_bytes or n_shards.")
@@ -65,8 +65,7 @@ def assign_shards(
         points = divided
         leaves = dict(half for node, n in leaves.items() for half in ((node, n // 2), (node + n // 2, n - n // 2)))
 
-    placed = points.drop(*axes)
-    placed = with_position(placed, ["shard", "doc_id", "size", "text_crc32"], "slot")
+    placed = with_position(points.drop(*axes), ["shard", "doc_id", "size", "text_crc32"], "slot")
     firsts = dict(placed.groupBy("shard").agg(F.min("slot")).collect())
     return placed.withColumn("slot", F.col("slot") - _by_node(firsts))
 
