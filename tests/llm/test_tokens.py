@@ -21,7 +21,7 @@ from threadscope.llm.token_files import read_token_files, write_token_files
 from threadscope.llm.tokenizing import Encoder, tokenizer_file
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 .,'!-/<|7aZéÉßÿ×÷İΣж́漢🙂\0", "'s", "'ll", "  ", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 .,'!-/<|7aJ\u030céÉßÿ×÷İΣж\u0301漢🙂\0", "'s", "'ll", "  ", "word", "<|endoftext|>"]
 
 
 def plain_ids(name: str, texts: list[str | None]) -> list[list[int]]:

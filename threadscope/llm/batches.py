@@ -76,16 +76,16 @@ def chunks(sizes: np.ndarray, limit: int) -> list[slice]:
 def gathered(
     batches: Iterable[pa.RecordBatch], size: Callable[[pa.RecordBatch], int], least: int
 ) -> Iterator[pa.RecordBatch]:
-    """Join consecutive batches until their sizes add up to ``least``."""
+    """Join consecutive batches until their sizes add up to ``least``, in memory that numpy can use again."""
     waiting, total = [], 0
     for batch in batches:
         waiting.append(batch)
         total += size(batch)
         if total >= least:
-            joined, waiting, total = pa.concat_batches(waiting), [], 0
+            joined, waiting, total = pa.concat_batches(waiting, pa.system_memory_pool()), [], 0
             yield joined
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield pa.concat_batches(waiting, pa.system_memory_pool())
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -170,10 +170,9 @@ class Vocabulary:
         self._places = np.zeros((1 << self._PLACE_BITS, 4), np.int64)
         # Words are filled up with a byte that UTF-8 does not use.
         self._filling = np.triu(np.full((self._WORD_BYTES + 1, self._WORD_BYTES), 0xFF, np.uint8)).view(np.int64)
-        self._n_words = 0
 
-    def number(self, words: pa.Array) -> tuple[np.ndarray, list[bytes]]:
-        """The number of each word, and the new words in the order of their numbers."""
+    def number(self, words: pa.Array, learn: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+        """The number of each word. ``learn`` is given the distinct new words, and chooses theirs."""
         data, offsets = bytes_of(words)
         sizes = np.diff(offsets)
         windows = np.ndarray(len(data) + 1, f"V{self._WORD_BYTES}", np.pad(data, (0, self._WORD_BYTES)), strides=(1,))
@@ -189,8 +188,7 @@ class Vocabulary:
             missing |= part != held
         numbers, missing = found[:, 3].copy(), missing.nonzero()[0]
         fresh = words.take(missing).dictionary_encode()
-        numbers[missing] = self._n_words + fresh.indices.to_numpy()
-        self._n_words += len(fresh.dictionary)
+        numbers[missing] = learn(fresh.dictionary)[fresh.indices.to_numpy()]
         short = missing[sizes[missing] < self._WORD_BYTES]
         self._places[places[short]] = np.column_stack([keys[short], numbers[short]])
-        return numbers, fresh.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return numbers

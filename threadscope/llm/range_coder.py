@@ -6,7 +6,7 @@ the stripes of all blocks in a call advance together, one array lane each.
 
 A block is, in little-endian order: the CRC-32 of all that follows; the CRC-32 of its ids; their number; the length of
 the alphabet section; that section, which holds the deflated gaps between the block's distinct ids; the number of digits
-of each stripe; and those 32-bit digits.
+of each stripe; and those 32-bit digits, the first of every stripe, then the second, and so on.
 """
 
 import struct
@@ -17,7 +17,8 @@ import numpy as np
 
 from threadscope.llm.batches import chunks, offsets_of
 
-STRIPE_IDS = 1024
+# Stripes that are a power of two apart would crowd each other out of the processor's cache.
+STRIPE_IDS = 1000
 BLOCK_IDS = 128 * STRIPE_IDS
 
 # So many ids fill enough lanes for the array operations to pay.
@@ -30,8 +31,8 @@ _FLOOR_BITS, _DIGIT_BITS = 30, 32
 _FLOOR, _FULL_RANGE = 1 << _FLOOR_BITS, 1 << (_FLOOR_BITS + _DIGIT_BITS)
 _COUNT_SCALE, _MAX_WEIGHT = 1 << 13, 1 << 18
 
-_PAIR_SLOTS = 8192
-_UPDATE_STEPS = (1, 4, 12, 32, 80, 200, 512)
+_PAIR_SLOTS = 4096
+_UPDATE_STEPS = (1, 4, 12, 32, 100, 300)
 
 
 class CorruptBlockError(ValueError):
@@ -62,10 +63,10 @@ class _Mixture:
 
     def predict(self) -> np.ndarray:
         """Look up both predictions and their weights, and return the sum of all frequencies."""
-        self._guess1, self._guess2 = self._after_one.take(self._previous), self._after_two.take(self._pair)
+        self._guess1, self._guess2 = self._after_one[self._previous], self._after_two[self._pair]
         agree = (self._guess1 == self._guess2).view(np.uint8)
         self._situation = self._situation_base + (8 * self._was_right + 4 * agree)
-        self._weight1, self._weight2 = self._weights1.take(self._situation), self._weights2.take(self._situation)
+        self._weight1, self._weight2 = self._weights1[self._situation], self._weights2[self._situation]
         return self._counted + self._weight1 + self._weight2
 
     def symbol_at(self, target: np.ndarray) -> np.ndarray:
@@ -82,9 +83,9 @@ class _Mixture:
         """Learn from the symbol, and return the start and the width of the interval that it had."""
         index = symbol.astype(np.intp)
         right1, right2 = (self._guess1 == symbol).view(np.uint8), (self._guess2 == symbol).view(np.uint8)
-        start = self._starts.take(index) - self._origin
+        start = self._starts[index] - self._origin
         start += self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
-        width = self._widths.take(index) + self._weight1 * right1 + self._weight2 * right2
+        width = self._widths[index] + self._weight1 * right1 + self._weight2 * right2
 
         if self._step < _UPDATE_STEPS[-1]:
             np.add.at(self._counts, index, 1)
@@ -92,7 +93,7 @@ class _Mixture:
         self._after_one[self._previous] = self._after_two[self._pair] = symbol
         rank = symbol - self._first
         self._pair = self._pair_base + ((self._scrambled + rank) & (_PAIR_SLOTS - 1))
-        self._previous, self._scrambled, self._was_right = index, rank * 5063, right2
+        self._previous, self._scrambled, self._was_right = index, rank * 2531, right2
         self._step += 1
         if self._step in _UPDATE_STEPS:
             self._update()
@@ -129,26 +130,25 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     alphabets = [np.bincount(ids).nonzero()[0] for ids in blocks]
     lanes = offsets_of(np.array([-(-len(ids) // STRIPE_IDS) for ids in blocks]))
     model = _Mixture(alphabets, np.diff(lanes))
-    symbols = np.empty((STRIPE_IDS, lanes[-1]), np.int32)
+    symbols = np.empty((STRIPE_IDS, lanes[-1]), np.int64)
     for block, (ids, alphabet) in enumerate(zip(blocks, alphabets)):
         symbol_of = np.empty(alphabet[-1] + 1, np.int32)
         symbol_of[alphabet] = np.arange(*model.bounds[block : block + 2])
         padded = np.pad(symbol_of.take(ids), (0, -len(ids) % STRIPE_IDS), "edge")
         symbols[:, lanes[block] : lanes[block + 1]] = padded.reshape(-1, STRIPE_IDS).T
 
-    # A digit is written with its carry, which is passed on once the stripe is complete.
-    room = STRIPE_IDS * 2 // 3
-    digits, cursor = np.empty(lanes[-1] * room, np.int64), np.arange(lanes[-1]) * room
+    # A digit takes the place of a symbol that is done. It keeps its carry until the stripe is complete.
+    digits, cursor = symbols.reshape(-1), np.arange(lanes[-1])
     low, span = np.zeros(lanes[-1], np.int64), np.full(lanes[-1], _FULL_RANGE)
 
     def shift_out(which: np.ndarray) -> None:
         settled, place = low[which], cursor[which]
-        digits[place], cursor[which] = settled >> _FLOOR_BITS, place + 1
+        digits[place], cursor[which] = settled >> _FLOOR_BITS, place + len(cursor)
         low[which] = (settled & (_FLOOR - 1)) << _DIGIT_BITS
 
     for symbol in symbols:
         unit = span // model.predict()
-        start, width = model.observe(symbol)
+        start, width = model.observe(symbol.astype(np.int32))
         low += unit * start
         span = unit * width
         narrow = (span < _FLOOR).nonzero()[0]
@@ -157,11 +157,8 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     for _ in range(2):
         shift_out(np.arange(lanes[-1]))
 
-    stripes = zip(np.split(digits.reshape(-1, room), lanes[1:-1]), np.split(cursor % room, lanes[1:-1]))
-    return [
-        _pack(ids, alphabet, n_digits, written[np.arange(room) < n_digits[:, None]])
-        for ids, alphabet, (written, n_digits) in zip(blocks, alphabets, stripes)
-    ]
+    written = np.split(symbols, lanes[1:-1], axis=1)
+    return list(map(_pack, blocks, alphabets, np.split(cursor // len(cursor), lanes[1:-1]), written))
 
 
 def _decode(
@@ -176,9 +173,13 @@ def _decode(
     symbols = np.empty((STRIPE_IDS, lanes[-1]), np.int32)
 
     # The window of 62 bits is two bits short of two digits, so the digits are shifted by two bits.
-    digits = np.concatenate([(stream >> 2) | (np.roll(stream, 1) << _FLOOR_BITS) for stream in streams])
-    cursor = offsets_of(np.concatenate(n_digits))[:-1] + 2
-    code = (digits[cursor - 2].astype(np.int64) << _DIGIT_BITS) | digits[cursor - 1]
+    digits = np.empty((max(stripes.max() for stripes in n_digits), lanes[-1]), np.uint32)
+    for own, stripes, stream in zip(np.split(digits, lanes[1:-1], axis=1), n_digits, streams):
+        stored = np.zeros(own.shape, np.uint32)
+        stored[np.arange(len(own), dtype=np.uint16)[:, None] < stripes] = stream
+        own[:] = (stored >> 2) | (np.roll(stored, 1, axis=0) << _FLOOR_BITS)
+    code = ((digits[0] & (_FLOOR - 1)).astype(np.int64) << _DIGIT_BITS) | digits[1]
+    digits, cursor = digits.ravel(), np.arange(lanes[-1]) + 2 * lanes[-1]
     span = np.full(lanes[-1], _FULL_RANGE)
     for symbol in symbols:
         unit = span // model.predict()
@@ -188,7 +189,7 @@ def _decode(
         span = unit * width
         narrow = (span < _FLOOR).nonzero()[0]
         place = cursor[narrow]
-        code[narrow], cursor[narrow] = (code[narrow] << _DIGIT_BITS) | digits[place], place + 1
+        code[narrow], cursor[narrow] = (code[narrow] << _DIGIT_BITS) | digits[place], place + len(cursor)
         span[narrow] <<= _DIGIT_BITS
 
     id_of = np.concatenate(alphabets)
@@ -200,12 +201,14 @@ def _decode(
 
 
 def _pack(ids: np.ndarray, alphabet: np.ndarray, n_digits: np.ndarray, digits: np.ndarray) -> bytes:
+    is_written = np.arange(n_digits.max())[:, None] < n_digits
+    digits = digits[: len(is_written)] * is_written
     while (carries := digits >> _DIGIT_BITS).any():
         digits &= (1 << _DIGIT_BITS) - 1
         digits[:-1] += carries[1:]
     section = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4"), 1)
     header = struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(section))
-    body = b"".join([header, section, n_digits.astype("<u2"), digits.astype("<u4")])
+    body = b"".join([header, section, n_digits.astype("<u2"), digits.astype("<u4")[is_written]])
     return struct.pack(_CHECKSUM, zlib.crc32(body)) + body
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,7 +21,7 @@ Batches = Iterable[pa.RecordBatch]
 MAX_TOKENIZER_BYTES = 64 << 20
 
 # A task forgets its words when their ids take about this much memory.
-_REMEMBERED_BYTES, _BYTES_PER_WORD = 96 << 20, 12
+_REMEMBERED_BYTES = 96 << 20
 
 # Steps of a tokenizer's definition that never look across the end of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -29,7 +30,7 @@ _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _LOCAL_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, _ONE_SPACE)
 
 # Latin-1 letters are in normal form and change case one by one, so a run of them reaches the BPE model in one piece.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -84,39 +85,58 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets of each text's."""
-        if self._n_bytes > _REMEMBERED_BYTES:
+        if 4 * len(self._ids) + 8 * len(self._bounds) > _REMEMBERED_BYTES:
             self._forget()
         data, text_offsets = bytes_of(texts)
+        if self._by_word and self._drops_spaces and self._lower_case:
+            data = _with_plain_starts(data)
         is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words, fresh = self._words.number(from_bytes(data, cuts))
-        self._learn(fresh)
+        words = self._words.number(from_bytes(data, cuts), self._learn)
 
         # Entry 0 of the tables stands for the end of a text.
         text_ends = np.searchsorted(cuts, text_offsets)
-        entries = np.insert(words + 1, text_ends[1:], 0)
+        entries = np.insert(words, text_ends[1:], 0)
         bounds = np.frombuffer(self._bounds, np.int64)
         starts = bounds.take(entries)
         sizes = bounds[1:].take(entries) - starts
         ids = np.frombuffer(self._ids, np.uint32).take(ranges(starts, sizes))
         return ids, offsets_of(sizes)[text_ends + np.arange(len(text_ends))]
 
-    def _learn(self, words: list[bytes]) -> None:
-        merge = self._tokenizer.model.tokenize
-        for word in words:
-            if self._by_word and _PLAIN_WORD.fullmatch(word):
-                word = word.decode().lower().encode() if self._lower_case else word
-                spelled, _ = codecs.charmap_decode(word.lstrip() if self._drops_spaces else word, None, _BYTE_SPELLING)
-                self._ids.fromlist([token.id for token in merge(spelled)])
-            else:
-                self._ids.fromlist(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-            self._bounds.append(len(self._ids))
-        self._n_bytes += _BYTES_PER_WORD * len(words) + 2 * sum(map(len, words))
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add the ids of distinct words to the tables, and return the entry of each."""
+        words = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_word
+        words, entries = words.to_numpy(zero_copy_only=False), np.empty(len(words), np.int64)
+        entries[np.argsort(~is_plain, kind="stable")] = np.arange(len(words)) + len(self._bounds) - 1
+
+        plain = "\0".join(words[is_plain])
+        plain = plain.lower() if self._lower_case else plain
+        plain = plain.replace(" ", "") if self._drops_spaces else plain
+        spelled, _ = codecs.charmap_decode(plain.encode(), None, _BYTE_SPELLING)
+        ids, bounds = self._ids, self._bounds
+        for tokens in map(self._tokenizer.model.tokenize, spelled.split(_BYTE_SPELLING[0]) if plain else ()):
+            ids.fromlist([token.id for token in tokens])
+            bounds.append(len(ids))
+        for word in words[~is_plain]:
+            ids.fromlist(self._tokenizer.encode(word, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return entries
 
     def _forget(self) -> None:
-        self._words, self._n_bytes = Vocabulary(), 0
-        self._ids, self._bounds = array("I", [self._end_id]), array("q", [0, 1])
+        self._words, self._ids, self._bounds = Vocabulary(), array("I", [self._end_id]), array("q", [0, 1])
+
+
+def _with_plain_starts(data: np.ndarray) -> np.ndarray:
+    """Make a word that begins a line or a sentence look like any other, for a tokenizer that sees no difference.
+
+    A capital stays if an accent may follow, since the two cases do not always combine with it alike.
+    """
+    data = data + (data == ord("\n")).view(np.uint8) * (ord(" ") - ord("\n"))
+    is_initial = (data[:-2] == ord(" ")) & (data[1:-1] - np.uint8(ord("A")) < 26) & (data[2:] < 0xCC)
+    data[1:-1] += is_initial.view(np.uint8) * (ord("a") - ord("A"))
+    return data
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
