@@ -234,5 +234,5 @@ def _identify(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> p
     extents = words.extent(lettered[starts], lettered[np.append(starts, len(labels))[1:] - 1])
     spans = pa.StructArray.from_arrays([names.take(label), *extents], fields=list(_SPAN))
     spans = list_array(np.searchsorted(text, np.arange(len(texts) + 1)), spans)
-    verdict = names.take(np.where(letters.any(axis=1), main, len(model.languages)))
-    return pa.StructArray.from_arrays([verdict, score, spans], fields=list(_RESULT))
+    language = names.take(np.where(letters.any(axis=1), main, len(model.languages)))
+    return pa.StructArray.from_arrays([language, score, spans], fields=list(_RESULT))

@@ -55,13 +55,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     members = _members(docs, shingle_words, radius)
     first = F.min_by("row", F.struct(F.isnull("doc_id"), "row")).alias("first")
     crowds = members.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1")
-    verdicts = salted_join(members, crowds, "component", "row").groupBy("row", "first").count()
-    verdicts = materialize(verdicts.where("row != first or count > 1").selectExpr("row", "row = first as repeats"))
+    surplus = salted_join(members, crowds, "component", "row").groupBy("row", "first").count()
+    surplus = materialize(surplus.where("row != first or count > 1").selectExpr("row", "row = first as repeats"))
 
     rows = docs.select(row_identity(row_key()).alias("row"), F.struct("*").alias("doc"))
-    rows = rows.join(verdicts, "row", "left")
+    rows = rows.join(surplus, "row", "left")
     kept = rows.where("repeats is null")
-    if not verdicts.where("repeats").isEmpty():
+    if not surplus.where("repeats").isEmpty():
         kept = kept.union(dedup_keep_first(rows.where("repeats"), "row", ["row"]))
     return kept.select("doc.*")
 
