@@ -142,11 +142,11 @@ def _import_each(
         return []
     records = cleaned.withColumnsRenamed(dict(zip(origin, STORED_ORIGIN)))
     with scratch_scope():
-        verdicts = table.judge(validate_rows(records.where(F.col(_FILE).isin(*labels)), STORED_ORIGIN)[0])
+        decisions = table.judge(validate_rows(records.where(F.col(_FILE).isin(*labels)), STORED_ORIGIN)[0])
         loads = []
         for name, label in labels.items():
             is_own = F.col(_FILE) == name
-            loads.append(_import_file(name, records.where(is_own), table, strict, label, verdicts.where(is_own)))
+            loads.append(_import_file(name, records.where(is_own), table, strict, label, decisions.where(is_own)))
     return loads
 
 
@@ -156,7 +156,7 @@ def _import_file(
     table: StoredTable,
     strict: bool,
     label: str = _IMPORT,
-    verdicts: DataFrame | None = None,
+    decisions: DataFrame | None = None,
 ) -> str:
     """Finish the cleaned records of one file as one load, free their scratch space, and return the load's name."""
     with scratch_scope(), table.log.load(label) as load:
@@ -166,7 +166,7 @@ def _import_file(
             require_valid(rejected, STORED_ORIGIN)
         added, _ = run_together(
             table.spark,
-            lambda: table.insert(valid, load=load, verdicts=verdicts),
+            lambda: table.insert(valid, load=load, decisions=decisions),
             lambda: load.write("rejected", compacted(rejected)),
         )
         n_lines, n_invalid = (F.lit(counts[measure]).cast(LONG) for measure in ("n_lines", "n_invalid"))

@@ -133,25 +133,25 @@ class StoredTable:
         rows: DataFrame,
         order: Sequence[str] = STORED_ORIGIN,
         load: Load | None = None,
-        verdicts: DataFrame | None = None,
+        decisions: DataFrame | None = None,
     ) -> DataFrame:
         """Append the rows whose keys are all free, taking them in the given order, and return them as stored.
 
         No two rows may have the same origin. A missing hash is derived, and rows without the serial column are
         numbered on from the highest stored number. A null in a never-null column fails the insert. With ``load``, the
-        rows become visible when that load finishes. With the ``verdicts`` of :meth:`judge`, no stored key is read.
+        rows become visible when that load finishes. With the ``decisions`` of :meth:`judge`, no stored key is read.
         """
         if load is None:
             with scratch_scope(), self.log.load("insert") as load:
-                return self.insert(rows, order, load, verdicts)
+                return self.insert(rows, order, load, decisions)
         rows, serial = self._checked(rows), self.kind.serial
-        if verdicts is None:
+        if decisions is None:
             if serial is None or serial in rows.columns:
                 return self._write(insert_if_absent(self.read(), rows, self.kind.keys, order), load)
             if order != STORED_ORIGIN:
                 rows = without_ties(rows, claim_columns(self.kind.natural_keys, order))
-            verdicts = self.judge(rows, order)
-        judged = rows.join(verdicts, claim_columns(self.kind.natural_keys, order), "inner" if serial else "left_anti")
+            decisions = self.judge(rows, order)
+        judged = rows.join(decisions, claim_columns(self.kind.natural_keys, order), "inner" if serial else "left_anti")
         return self._write(judged, load)
 
     def judge(self, rows: DataFrame, order: Sequence[str] = STORED_ORIGIN) -> DataFrame:
