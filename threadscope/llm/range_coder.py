@@ -83,9 +83,9 @@ class _Mixture:
         """Learn from the symbol, and return the start and the width of the interval that it had."""
         index = symbol.astype(np.intp)
         right1, right2 = (self._guess1 == symbol).view(np.uint8), (self._guess2 == symbol).view(np.uint8)
-        start = self._starts[index] - self._origin
-        start += self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
-        width = self._widths[index] + self._weight1 * right1 + self._weight2 * right2
+        start = self._starts[index]
+        width = self._starts[1:][index] - start + self._weight1 * right1 + self._weight2 * right2
+        start += self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol) - self._origin
 
         if self._step < _UPDATE_STEPS[-1]:
             np.add.at(self._counts, index, 1)

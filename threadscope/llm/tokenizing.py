@@ -74,6 +74,9 @@ class Encoder:
         self._lower_case = {"type": "Lowercase"} in _steps(settings, "normalizer")
         self._drops_spaces = _WORD_SPLIT in _steps(settings, "pre_tokenizer")
         self._end_id = end_id
+        # The model's own cache would only ever be asked for words that it has not seen.
+        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode_rows(self, batches: Batches) -> Batches:
