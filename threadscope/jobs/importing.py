@@ -1,11 +1,12 @@
 """Importing dumps and CSV extracts into the store.
 
 An import takes the files in name order. It cleans a file's records, keeps the rejects aside and appends the rows whose
-keys are free. The rows, rejects and progress of a file are one load, which is finished before the next file begins. An
+keys are free. The rows, rejects and progress of each file are one load, and the loads are finished in turn. An
 import that is stopped and started again therefore ends exactly as an unbroken one does.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +19,19 @@ from threadscope.operators.cleaning import (
     require_valid,
     validate_rows,
 )
-from threadscope.operators.columns import mark_listed, totals, union_datasets, union_labelled
+from threadscope.operators.columns import literal_column, mark_listed, totals, union_datasets, union_labelled
 from threadscope.operators.sizing import compacted, spread_out
 from threadscope.schemas import CSV_ORIGIN, DUMP_ORIGIN, LONG, STORED_ORIGIN, SUBMISSION_RECORD, required
 from threadscope.sources.csv_files import scan_numbered_csv
 from threadscope.sources.dumps import list_dumps, scan_zst_dumps
 from threadscope.sources.files import Paths
-from threadscope.sources.loads import label_of
+from threadscope.sources.loads import Load, label_of
 from threadscope.sources.store import COMMENT, SUBMISSION, StoredTable
-from threadscope.workspace import materialize, materialize_measured, run_together, scratch_scope
+from threadscope.workspace import materialize, materialize_measured, run_together, running_ahead, scratch_scope
 
 CLEANERS = {"submission": clean_submissions, "comment": clean_comments}
 
+_FILES_AT_ONCE = 4
 _IMPORT = "import"
 _FILE, _LINE = STORED_ORIGIN
 _COUNTS = ("n_lines", "n_added", "n_conflicts", "n_invalid")
@@ -42,8 +44,8 @@ def import_dumps(
 ) -> DataFrame:
     """Import compressed dumps, or a table of their numbered lines, and return the rows that this run added.
 
-    Files are taken from ``first_file`` on, which must exist. Finished files are not read again, and only one at a time
-    is decompressed. With ``strict``, an invalid record fails the run instead of being kept aside.
+    Files are taken from ``first_file`` on, which must exist. Finished files are not read again, and a compressed dump
+    is finished before the next is opened. With ``strict``, an invalid record fails the run instead of being kept aside.
     """
     clean = CLEANERS[table.kind.name]
     if isinstance(source, DataFrame):
@@ -51,7 +53,9 @@ def import_dumps(
     loads = []
     for name, path in list_dumps(table.spark, source, first_file, done=finished_dumps(table)).items():
         records = clean(scan_zst_dumps(table.spark, path)).withColumnsRenamed(dict(zip(DUMP_ORIGIN, STORED_ORIGIN)))
-        loads.append(_import_file(name, records, table, strict))
+        [load] = table.log.begin([_IMPORT])
+        _finish(load, name, _write_records(records, table, load, strict))
+        loads.append(load.name)
     return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, DUMP_ORIGIN)))
 
 
@@ -136,40 +140,45 @@ def _import_each(
 ) -> list[str]:
     """Import the named files of a table in turn, each as a load of the given label.
 
-    A table, unlike a compressed dump, can be read twice. So the keys of all files are judged first, in one go.
+    A table, unlike a compressed dump, can be read twice. So the keys of all files are judged first, in one go. The
+    files then no longer depend on each other, and the next few are written while one is finished.
     """
     if not labels:
         return []
     records = cleaned.withColumnsRenamed(dict(zip(origin, STORED_ORIGIN)))
+    loads = dict(zip(labels, table.log.begin(labels.values())))
     with scratch_scope():
         decisions = table.judge(validate_rows(records.where(F.col(_FILE).isin(*labels)), STORED_ORIGIN)[0])
-        loads = []
-        for name, label in labels.items():
+
+        def write(name: str) -> list[int]:
             is_own = F.col(_FILE) == name
-            loads.append(_import_file(name, records.where(is_own), table, strict, label, decisions.where(is_own)))
-    return loads
+            return _write_records(records.where(is_own), table, loads[name], strict, decisions.where(is_own))
 
+        with running_ahead(table.spark, (partial(write, name) for name in loads), _FILES_AT_ONCE) as written:
+            for (name, load), counts in zip(loads.items(), written):
+                _finish(load, name, counts)
+    return [load.name for load in loads.values()]
 
-def _import_file(
-    name: str,
-    records: DataFrame,
-    table: StoredTable,
-    strict: bool,
-    label: str = _IMPORT,
-    decisions: DataFrame | None = None,
-) -> str:
-    """Finish the cleaned records of one file as one load, free their scratch space, and return the load's name."""
-    with scratch_scope(), table.log.load(label) as load:
+
+def _write_records(
+    records: DataFrame, table: StoredTable, load: Load, strict: bool, decisions: DataFrame | None = None
+) -> list[int]:
+    """Write the rows and rejects of one file, free their scratch space, and return its ``_COUNTS``."""
+    with scratch_scope():
         records, counts = materialize_measured(records, n_lines=F.count("*"), n_invalid=F.count("reason"))
         valid, rejected = validate_rows(records, STORED_ORIGIN)
         if strict:
             require_valid(rejected, STORED_ORIGIN)
-        added, _ = run_together(
+        n_added, _ = run_together(
             table.spark,
-            lambda: table.insert(valid, load=load, decisions=decisions),
+            lambda: table.insert(valid, load=load, decisions=decisions).count(),
             lambda: load.write("rejected", compacted(rejected)),
         )
-        n_lines, n_invalid = (F.lit(counts[measure]).cast(LONG) for measure in ("n_lines", "n_invalid"))
-        progress = added.agg(F.lit(name), n_lines, F.count("*"), n_lines - n_invalid - F.count("*"), n_invalid)
-        load.write("progress", progress.toDF(*_PROGRESS.names))
-    return load.name
+    n_lines, n_invalid = counts["n_lines"], counts["n_invalid"]
+    return [n_lines, n_added, n_lines - n_invalid - n_added, n_invalid]
+
+
+def _finish(load: Load, name: str, counts: Sequence[int]) -> None:
+    progress = literal_column(load.log.spark, [name], _FILE)
+    load.write("progress", progress.selectExpr("*", *(f"{n:d}L as {column}" for n, column in zip(counts, _COUNTS))))
+    load.log.finish(load)

@@ -6,7 +6,7 @@ therefore added either everything or nothing, and no file is ever renamed, repla
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -51,12 +51,19 @@ class LoadLog:
     @contextmanager
     def load(self, label: str) -> Iterator["Load"]:
         """Begin a load that is finished when the block ends without an error. There must be one writer at a time."""
-        before = self.finished()
-        name = f"{len(before):08d}-{uuid.uuid4().hex[:8]}-{label}"
-        yield Load(self, name)
-        if self.finished() != before:
+        [load] = self.begin([label])
+        yield load
+        self.finish(load)
+
+    def begin(self, labels: Iterable[str]) -> list["Load"]:
+        """The next loads. They may be written at the same time, but must be finished in this order."""
+        numbered = enumerate(labels, len(self.finished()))
+        return [Load(self, f"{number:08d}-{uuid.uuid4().hex[:8]}-{label}") for number, label in numbered]
+
+    def finish(self, load: "Load") -> None:
+        if not load.name.startswith(f"{len(self.finished()):08d}-"):
             raise RuntimeError(f"Another job wrote to {self.root} meanwhile; this load was left unfinished.")
-        write_note(self.spark, f"{self.root}/finished/{name}")
+        write_note(self.spark, f"{self.root}/finished/{load.name}")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -120,9 +120,19 @@ def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with running_ahead(spark, actions, len(actions)) as results:
+        return list(results)
+
+
+@contextmanager
+def running_ahead(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int) -> Iterator[Iterator[Any]]:
+    """The results of some actions in order, while later ones already run. Leaving the block starts no further one."""
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        yield (action.result() for action in running)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def _make_temporary_folder(spark: SparkSession, parent: str) -> str:
