@@ -191,8 +191,7 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the articles on a topic, the posts that shared them in a period, and those threads' comments."""
     tables = _read_store(spark, args.store, ARTICLE, SUBMISSION, COMMENT)
     result = topic_search(*tables, Topic(args.terms, args.phrases, args.start_date, args.end_date))
-    result.export(args.output)
-    return result.threads()
+    return result.export(args.output).threads()
 
 
 @command("subset", _SEARCH, _OUTPUT, argument("--tags", "an article must carry one of these", nargs="+", required=True))

@@ -49,8 +49,7 @@ def tag_subset_export(
     output = output_folder(spark, output, "tag-subset")
     if search_folder is None:
         _exported_search(Tables(spark, data_dir), PANDEMIC, search_folder := f"{output}/search")
-    subset = search.tag_subset(TopicResult.read(spark, search_folder), tags)
-    subset.export(f"{output}/subset")
+    subset = search.tag_subset(TopicResult.read(spark, search_folder), tags).export(f"{output}/subset")
 
     posts = subset.submissions.selectExpr("url_hash", "id as submission_id")
     return union_datasets(
@@ -111,9 +110,7 @@ def tag_flagged_share(spark: SparkSession, data_dir: str, phrases: Sequence[str]
 
 
 def _exported_search(tables: Tables, topic: Topic, folder: str) -> TopicResult:
-    result = search.topic_search(tables.articles, tables.submissions, tables.comments, topic)
-    result.export(folder)
-    return result
+    return search.topic_search(tables.articles, tables.submissions, tables.comments, topic).export(folder)
 
 
 def _shared_articles(tables: Tables, topic: Topic) -> DataFrame:
