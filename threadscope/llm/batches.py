@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from threadscope.operators.sizing import spread_out
+from threadscope.workspace import materialize_counted
 
 BATCH_BYTES = 8 << 20
+MAX_BROADCAST_KEYS = 2_000_000
 
 # The work arrays of a chunk are some twenty times its text, and are quickest while they fit the processor's cache.
 CHUNK_BYTES = 512 << 10
@@ -61,6 +63,15 @@ def row_identity(key: Column) -> Column:
     return F.struct("doc_id", key.alias("key"))
 
 
+def join_side(keys: DataFrame) -> DataFrame:
+    """Write out a list of row keys for a join with the documents, to be broadcast if its count allows.
+
+    Sending even a long list to every executor costs far less than shuffling the texts, which a longer one takes.
+    """
+    keys, n_keys = materialize_counted(keys)
+    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Even an empty text counts for a few bytes, so that the rows of a chunk are bounded too."""
     return chunks(pc.binary_length(texts).to_numpy() + 64, chunk_bytes)

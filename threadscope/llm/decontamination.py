@@ -15,7 +15,7 @@ Candidates are verified on the shingles themselves. Everything runs as DataFrame
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import row_identity, row_key, text_or_empty
+from threadscope.llm.batches import join_side, row_identity, row_key, text_or_empty
 from threadscope.operators.columns import any_of, with_costly_column
 from threadscope.operators.sizing import spread_out
 from threadscope.operators.skew import salted_join
@@ -46,7 +46,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, shingle_words: int = 5
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
     pairs = _contained(docs, items, shingle_words, threshold)
-    leaked = materialize(pairs.select(row_identity(F.col("row")).alias("row")).distinct())
+    leaked = join_side(pairs.select(row_identity(F.col("row")).alias("row")).distinct())
     return docs.join(leaked, row_identity(row_key()) == leaked["row"], "left_anti")
 
 

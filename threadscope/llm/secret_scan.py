@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import row_key, text_or_empty
+from threadscope.llm.batches import join_side, row_key, text_or_empty
 from threadscope.llm.trigrams import EVERYTHING, build_index, can_match_nothing, search_index, trigram_query
 from threadscope.operators.columns import with_costly_column
 from threadscope.operators.sizing import spread_out
-from threadscope.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ def scan_secrets(
     if queries:
         if index is None:
             index = build_index(docs, {trigram for query in queries.values() for trigram in query.trigrams})
-        docs = docs.withColumn("row", row_key()).join(materialize(search_index(index, queries)), "row", "left")
+        docs = docs.withColumn("row", row_key()).join(join_side(search_index(index, queries)), "row", "left")
 
     found = []
     for rank, rule in enumerate(rules):

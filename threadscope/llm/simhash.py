@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.batches import chunks, for_python, map_texts, ranges, row_identity, row_key
+from threadscope.llm.batches import chunks, for_python, join_side, map_texts, ranges, row_identity, row_key
 from threadscope.operators.columns import union_datasets
 from threadscope.operators.components import connected_components
 from threadscope.operators.dedup import dedup_keep_first
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     first = F.min_by("row", F.struct(F.isnull("doc_id"), "row")).alias("first")
     crowds = members.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1")
     surplus = salted_join(members, crowds, "component", "row").groupBy("row", "first").count()
-    surplus = materialize(surplus.where("row != first or count > 1").selectExpr("row", "row = first as repeats"))
+    surplus = join_side(surplus.where("row != first or count > 1").selectExpr("row", "row = first as repeats"))
 
     rows = docs.select(row_identity(row_key()).alias("row"), F.struct("*").alias("doc"))
     rows = rows.join(surplus, "row", "left")
