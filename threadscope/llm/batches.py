@@ -175,10 +175,10 @@ class Vocabulary:
     place, or is too long for one, is simply new again. Unlike a dictionary, it answers a whole array of words at once.
     """
 
-    _PLACE_BITS, _WORD_BYTES = 21, 24
+    _FIRST_PLACES, _MOST_PLACES, _WORD_BYTES = 1 << 19, 1 << 21, 24
 
     def __init__(self) -> None:
-        self._places = np.zeros((1 << self._PLACE_BITS, 4), np.int64)
+        self._places, self._n_learned = np.zeros((self._FIRST_PLACES, 4), np.int64), 0
         # Words are filled up with a byte that UTF-8 does not use.
         self._filling = np.triu(np.full((self._WORD_BYTES + 1, self._WORD_BYTES), 0xFF, np.uint8)).view(np.int64)
 
@@ -188,10 +188,7 @@ class Vocabulary:
         sizes = np.diff(offsets)
         windows = np.ndarray(len(data) + 1, f"V{self._WORD_BYTES}", np.pad(data, (0, self._WORD_BYTES)), strides=(1,))
         keys = windows[offsets[:-1]].view(np.int64).reshape(-1, 3) | self._filling.take(sizes, axis=0, mode="clip")
-        mixed = np.zeros(len(words), np.uint64)
-        for part in keys.view(np.uint64).T:
-            mixed = (mixed ^ (mixed >> 32) ^ part) * GOLDEN_RATIO
-        places = (mixed >> (64 - self._PLACE_BITS)).view(np.int64)
+        places = self._place_of(keys)
 
         found = self._places.take(places, axis=0)
         missing = sizes >= self._WORD_BYTES
@@ -202,4 +199,15 @@ class Vocabulary:
         numbers[missing] = learn(fresh.dictionary)[fresh.indices.to_numpy()]
         short = missing[sizes[missing] < self._WORD_BYTES]
         self._places[places[short]] = np.column_stack([keys[short], numbers[short]])
+        self._n_learned += len(fresh.dictionary)
+        if len(self._places) < min(2 * self._n_learned, self._MOST_PLACES):
+            held = self._places[self._places[:, 2] != 0]
+            self._places = np.zeros((self._MOST_PLACES, 4), np.int64)
+            self._places[self._place_of(held[:, :3])] = held
         return numbers
+
+    def _place_of(self, keys: np.ndarray) -> np.ndarray:
+        mixed = np.zeros(len(keys), np.uint64)
+        for part in keys.view(np.uint64).T:
+            mixed = (mixed ^ (mixed >> 32) ^ part) * GOLDEN_RATIO
+        return (mixed >> (65 - len(self._places).bit_length())).view(np.int64)

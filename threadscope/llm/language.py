@@ -61,7 +61,7 @@ _MIN_SCRIPT_SHARE = 0.02
 _EXCLUDED = -1e4
 _UNSEEN_GRAM = 1e-6
 
-_CHUNK_BYTES, _LATTICE_CELLS = 2 << 20, 16 << 20
+_CHUNK_BYTES, _LATTICE_CELLS = 1 << 20, 8 << 20
 
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
