@@ -50,8 +50,9 @@ def test_ids_equal_those_of_the_library_on_whole_texts(name, prefix_space):
     check()
 
 
-def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr("threadscope.llm.tokenizing._REMEMBERED_BYTES", 100)
+@pytest.mark.parametrize("limit", ["tokenizing._REMEMBERED_BYTES", "batches.Vocabulary._FIRST_PLACES"])
+def test_forgetting_words_or_moving_them_to_a_larger_cache_changes_no_id(monkeypatch, limit):
+    monkeypatch.setattr(f"threadscope.llm.{limit}", 32)
     encoder, texts = Encoder(Tokenizer.from_file(tokenizer_file(BYTE_BPE)).to_str(), 2), [prose(50, 1), prose(60, 1)]
     assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(BYTE_BPE, texts)
 
