@@ -141,6 +141,16 @@ def test_packing_does_not_depend_on_partitions_and_takes_null_lengths(spark):
     assert len(packed) == 500 and rows(pack_pieces(pieces.repartition(3), pool_size=100)) == packed
 
 
+def test_a_crowd_of_equal_pieces_is_dealt_over_all_pools(spark, join_strategy):
+    given = [(None, 7)] * 2_050 + [(n, n * 37 % 1024 + 1) for n in range(3_900)] + [(1, 38)] * 3
+    pieces = frame(spark, given, "draw long, length long")
+    packed = pack_pieces(pieces, pool_size=200)
+    assert rows(packed, "draw", "length") == ordered(given)
+    pools = packed.selectExpr("shiftright(sequence_id, 32) as pool").groupBy("pool").count()
+    assert max(size for _, size in rows(pools)) < 300
+    assert rows(pack_pieces(pieces.repartition(3), pool_size=200)) == rows(packed)
+
+
 def test_the_corpus_is_packed_without_gaps_and_close_to_the_fewest_sequences(spark, data_dir):
     keys, texts, *_ = zip(*given_documents(data_dir))
     ids, filled = dict(zip(keys, plain_ids(BYTE_BPE, texts))), defaultdict(int)

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from threadscope.llm.batches import bytes_of, for_python, from_bytes, offsets_of, ranges, text_or_empty
+from threadscope.llm.batches import bytes_of, for_python, from_bytes, join_side, offsets_of, ranges, text_or_empty
 from threadscope.llm.tokenizing import row_encoder
+from threadscope.operators.sizing import shuffle_partitions
 from threadscope.workspace import materialize_counted
 
 _PLACEMENT = ("sequence_id", "offset")
 
+# Up to this many equal rows may go to one pool together. More of them are a crowd, which is dealt out copy by copy.
+_MAX_TOGETHER = 64
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -71,7 +75,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
     """Give every piece a ``sequence_id`` and its ``offset`` there, by its ``length``.
 
     Pieces are dealt by a hash of the whole row into pools of about ``pool_size``, which are packed side by side. Each
-    pool is thus a fair sample of the lengths, and the result does not depend on how the input is partitioned.
+    pool is thus a fair sample of the lengths, and the result does not depend on how the input is partitioned. Pools
+    keep that size however often a row is repeated.
 
     Other columns are carried along; those named like the two results are replaced. Repeated rows are all packed. A null
     length counts as 0. A piece that exceeds a capacity on its own gets a sequence to itself. No pieces give no rows.
@@ -86,9 +91,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
         carried = pool.drop_columns(_PLACEMENT)
         return carried.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
-    draw = F.xxhash64("*")
     n_pools = n_pieces // pool_size + 1
-    dealt = pieces.select("*", F.pmod(draw, F.lit(n_pools)).alias("sequence_id"), draw.alias("offset"))
+    dealt = _drawn(pieces, pool_size).selectExpr("piece.*", f"pmod(draw, {n_pools:d}) as sequence_id", "draw as offset")
     schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
     return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 
@@ -129,3 +133,20 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         room[:, chosen] -= demand
         n_open = max(n_open, chosen + 1)
     return sequences, offsets
+
+
+def _drawn(pieces: DataFrame, run_length: int) -> DataFrame:
+    """Each ``piece`` with a repeatable random ``draw``.
+
+    Equal rows have nothing to tell them apart. So a crowd is shuffled as one row with its count, and its copies are
+    made again with a number each, in runs that go to different tasks.
+    """
+    rows = pieces.select(F.xxhash64("*").alias("draw"), F.struct("*").alias("piece"))
+    crowds = join_side(rows.groupBy("draw").count().where(F.col("count") > _MAX_TOGETHER).select("draw"))
+    if crowds.isEmpty():
+        return rows
+    counted = rows.join(crowds, "draw", "left_semi").groupBy("draw", "piece").count()
+    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {run_length:d})) as first")
+    runs = runs.repartition(shuffle_partitions(pieces), "draw", "first")
+    copies = runs.selectExpr("*", f"explode(sequence(first, least(first + {run_length:d}, count) - 1)) as copy")
+    return rows.join(crowds, "draw", "left_anti").union(copies.select(F.xxhash64("draw", "copy"), "piece"))
