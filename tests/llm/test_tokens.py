@@ -102,6 +102,18 @@ def test_token_files_hold_every_row_in_order_of_id(spark, tmp_path):
     assert tuple(key for file in files for frame_keys in file["doc_ids"].to_pylist() for key in frame_keys) == keys
 
 
+@pytest.mark.parametrize("hot_id", [None, 300, 999])
+def test_an_id_of_half_the_rows_is_written_by_several_tasks(spark, tmp_path, hot_id):
+    docs = [(hot_id if n % 2 else n, prose(3, n)) for n in range(600)]
+    write_token_files(table(spark, docs), str(tmp_path / "ids"), tokenizer_file(WORD_BPE), 2, n_shards=12)
+    keys, starts, sizes, ids = zip(*read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect())
+    given_keys, texts = zip(*ordered(docs))
+    assert keys == given_keys and list(starts) == list(accumulate(sizes[:-1], initial=0))
+    assert ordered(zip(keys, ids)) == ordered(zip(given_keys, map(as_bytes, plain_ids(WORD_BPE, texts))))
+    files = [pyarrow.parquet.read_table(path) for path in tmp_path.glob("ids/part-*")]
+    assert max(sum(map(len, file["doc_ids"].to_pylist())) for file in files) < 125
+
+
 def test_the_index_of_the_corpus_equals_tokenizing_it(spark, data_dir):
     keys, texts, *_ = zip(*ordered(given_documents(data_dir)))
     ids = plain_ids(WORD_BPE, texts)

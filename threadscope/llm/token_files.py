@@ -8,6 +8,7 @@ row a frame of whole documents:
 - ``blocks``: their ids end to end, in blocks as :mod:`threadscope.llm.range_coder` describes them
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from threadscope.llm.tokenizing import row_encoder
 from threadscope.operators.columns import literal_array
 from threadscope.operators.ranking import range_number
 from threadscope.operators.sizing import estimated_bytes, shuffle_partitions
+from threadscope.operators.skew import Salt
 from threadscope.sources.files import literal_path
 
 FRAME = "shard int, start long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
@@ -53,7 +55,8 @@ def write_token_files(
     """Tokenize every whole text, append ``end_id`` to each, and write the ids to the new folder ``path``.
 
     A null or empty text is the end id alone, and a very long one spans many blocks. Every row is written: null ids
-    come first, and rows that share an id are ordered by text. Other columns are ignored. An empty table gives a folder
+    count as the smallest long, and rows that share an id are ordered by text within a shard. An id whose rows fill
+    several shards is dealt over them by a hash of the text. Other columns are ignored. An empty table gives a folder
     without frames.
     """
     encode_rows = row_encoder(docs.sparkSession, tokenizer_path, end_id)
@@ -66,11 +69,7 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     n_shards = n_shards or min(estimated_bytes(docs) // _LEAST_SHARD_BYTES + 1, shuffle_partitions(docs))
-    # A range partitioning would read all texts once more to choose its bounds. These come from the ids alone.
-    quantiles = F.percentile_approx("doc_id", [shard / n_shards for shard in range(1, n_shards + 1)], 20 * n_shards)
-    ends = (texts.agg(quantiles).first()[0] or [])[:-1]
-    shards = for_python(texts).repartitionById(n_shards, range_number(F.col("doc_id"), ends))
-    framed = shards.sortWithinPartitions(texts.columns).mapInArrow(frames, FRAME.removeprefix("shard int, "))
+    framed = _in_shards(texts, n_shards).mapInArrow(frames, FRAME.removeprefix("shard int, "))
     framed.select(F.spark_partition_id().alias("shard"), "*").write.options(**_FILE_OPTIONS).parquet(path)
 
 
@@ -87,6 +86,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.mapInArrow(_read_frames, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _in_shards(texts: DataFrame, n_shards: int) -> DataFrame:
+    """One sorted partition per shard.
+
+    A range partitioning would read all texts once more to choose its bounds. These come from the ids alone.
+    """
+    texts = texts.withColumn("key", F.coalesce("doc_id", F.lit(-(2**63))))
+    quantiles = F.percentile_approx("key", [shard / n_shards for shard in range(1, n_shards + 1)], 20 * n_shards)
+    ends = texts.agg(quantiles).first()[0] or []
+    salt = Salt(texts.schema["key"], {key: n_filled for key, n_filled in Counter(ends).items() if n_filled > 1}, "part")
+    shard = range_number(F.col("key"), ends[:-1]) + F.col("part")
+    shards = salt.spread(for_python(texts), "text").repartitionById(n_shards, shard)
+    return shards.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+
+
 def _n_ids(rows: pa.RecordBatch) -> int:
     return len(bytes_of(rows["ids"])[0]) // 4
 
