@@ -104,7 +104,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, widths:
     """Join on document and shingle together, so that neither a common passage nor a long document crowds a task."""
     pair = ["row", "item", "item_id", "n_shingles", "needed"]
     wanted = salted_join(candidates, items, "item", "row").select(*pair, F.explode("shingles").alias("shingle"))
-    present = _shingles(texts.join(candidates, "row", "left_semi"), widths).select("row", "doc_id", "shingle")
+    suspects = texts.join(join_side(candidates.select("row").distinct()), "row", "left_semi")
+    present = _shingles(suspects, widths).select("row", "doc_id", "shingle")
     known = items.selectExpr("explode(transform(shingles, shingle -> xxhash64(shingle))) as value")
     known, n_values = materialize_counted(known)
     if n_values <= MAX_BROADCAST_VALUES:
@@ -124,7 +125,7 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     """One row per ``shingle`` of each ``width``, with the text's number of them as ``n_places``."""
-    worded = _with_words(texts.withColumn("width", F.explode(F.lit(widths))))
+    worded = _with_words(texts).withColumn("width", F.explode(F.lit(widths)))
     worded = worded.withColumn("n_places", F.size("words") - F.col("width") + 1).where("n_places > 0")
     placed = worded.withColumn("at", F.explode(F.sequence(F.lit(1), "n_places")))
     return placed.withColumn("shingle", F.slice("words", F.col("at"), F.col("width")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from threadscope.llm.batches import row_key, text_or_empty
+from threadscope.llm.batches import join_side, row_key, text_or_empty
 from threadscope.operators.columns import literal_array, total
 from threadscope.operators.ranking import with_position
 from threadscope.operators.skew import salted_join
@@ -78,7 +78,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     identity = F.struct("doc_id", *_measures()).alias("identity")
     rows = docs.drop("shard").select(identity, F.struct("*").alias("doc"))
     identities = assignment.groupBy(F.struct("doc_id", "size", "text_crc32").alias("identity"))
-    shards = identities.agg(F.min("shard").alias("shard"))
+    shards = join_side(identities.agg(F.min("shard").alias("shard")))
     placed = rows.join(shards, "identity").repartition("shard").sortWithinPartitions("shard", "identity")
     placed.select("doc.*", "shard").write.partitionBy("shard").parquet(path)
 
