@@ -65,7 +65,7 @@ def import_arrived_lines(lines: DataFrame, table: StoredTable, batch: str) -> No
     names = sorted(name for (name,) in lines.select("dump_file").distinct().collect())
     finished = set(map(label_of, table.log.finished()))
     labels = {name: label for number, name in enumerate(names) if (label := f"{batch}-{number}") not in finished}
-    _import_each(labels, CLEANERS[table.kind.name](spread_out(lines)), DUMP_ORIGIN, table, strict=False)
+    _import_each(labels, lines, DUMP_ORIGIN, CLEANERS[table.kind.name], table, strict=False)
 
 
 def import_csv(
@@ -131,12 +131,17 @@ def _import_table(
         raise FileNotFoundError(f"There is no dump named {first_file}.")
 
     pending = sorted(name for name, is_done in listing.items() if not is_done)
-    loads = _import_each(dict.fromkeys(pending, _IMPORT), clean(spread_out(rows)), origin, table, strict)
+    loads = _import_each(dict.fromkeys(pending, _IMPORT), rows, origin, clean, table, strict)
     return table.rows_of(loads).withColumnsRenamed(dict(zip(STORED_ORIGIN, origin)))
 
 
 def _import_each(
-    labels: Mapping[str, str], cleaned: DataFrame, origin: Sequence[str], table: StoredTable, strict: bool
+    labels: Mapping[str, str],
+    rows: DataFrame,
+    origin: Sequence[str],
+    clean: Callable[[DataFrame], DataFrame],
+    table: StoredTable,
+    strict: bool,
 ) -> list[str]:
     """Import the named files of a table in turn, each as a load of the given label.
 
@@ -145,14 +150,17 @@ def _import_each(
     """
     if not labels:
         return []
-    records = cleaned.withColumnsRenamed(dict(zip(origin, STORED_ORIGIN)))
+    # Only the pass over all files spreads a small table. Those over single files fill the cores by running together.
+    names = dict(zip(origin, STORED_ORIGIN))
+    spread, records = (clean(source).withColumnsRenamed(names) for source in (spread_out(rows), rows))
     loads = dict(zip(labels, table.log.begin(labels.values())))
     with scratch_scope():
-        decisions = table.judge(validate_rows(records.where(F.col(_FILE).isin(*labels)), STORED_ORIGIN)[0])
+        decisions = table.judge(validate_rows(spread.where(F.col(_FILE).isin(*labels)), STORED_ORIGIN)[0])
+        n_decisions = dict(decisions.groupBy(_FILE).count().collect())
 
         def write(name: str) -> list[int]:
-            is_own = F.col(_FILE) == name
-            return _write_records(records.where(is_own), table, loads[name], strict, decisions.where(is_own))
+            own_records, own_decisions = (part.where(F.col(_FILE) == name) for part in (records, decisions))
+            return _write_records(own_records, table, loads[name], strict, own_decisions, n_decisions.get(name, 0))
 
         with running_ahead(table.spark, (partial(write, name) for name in loads), _FILES_AT_ONCE) as written:
             for (name, load), counts in zip(loads.items(), written):
@@ -161,7 +169,12 @@ def _import_each(
 
 
 def _write_records(
-    records: DataFrame, table: StoredTable, load: Load, strict: bool, decisions: DataFrame | None = None
+    records: DataFrame,
+    table: StoredTable,
+    load: Load,
+    strict: bool,
+    decisions: DataFrame | None = None,
+    n_decisions: int = 0,
 ) -> list[int]:
     """Write the rows and rejects of one file, free their scratch space, and return its ``_COUNTS``."""
     with scratch_scope():
@@ -169,12 +182,13 @@ def _write_records(
         valid, rejected = validate_rows(records, STORED_ORIGIN)
         if strict:
             require_valid(rejected, STORED_ORIGIN)
-        n_added, _ = run_together(
+        added, _ = run_together(
             table.spark,
-            lambda: table.insert(valid, load=load, decisions=decisions).count(),
+            lambda: table.insert(valid, load=load, decisions=decisions),
             lambda: load.write("rejected", compacted(rejected)),
         )
     n_lines, n_invalid = counts["n_lines"], counts["n_invalid"]
+    n_added = added.count() if decisions is None else table.n_admitted(n_lines - n_invalid, n_decisions)
     return [n_lines, n_added, n_lines - n_invalid - n_added, n_invalid]
 
 

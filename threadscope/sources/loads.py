@@ -74,7 +74,10 @@ class Load:
     def folder(self, part: str) -> str:
         return f"{self.log.root}/{part}/load={self.name}"
 
-    def write(self, part: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write one part and return it as a scan of the written files."""
+    def write(self, part: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         df.write.partitionBy(*partition_by).parquet(self.folder(part))
+
+    def written(self, part: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write one part and return it as a scan of the written files."""
+        self.write(part, df, partition_by)
         return self.log.read(part, df.schema, [self.name]).drop("load")

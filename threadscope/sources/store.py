@@ -171,6 +171,10 @@ class StoredTable:
         )
         return materialize(winners.withColumn(serial, F.col(serial) + highest))
 
+    def n_admitted(self, n_rows: int, n_decisions: int) -> int:
+        """How many rows of a part are added, given how many of them :meth:`judge` has listed."""
+        return n_decisions if self.kind.serial else n_rows - n_decisions
+
     def update(self, rows: DataFrame) -> DataFrame:
         """Store new versions of rows, which keep their keys, and return them as stored. No other row is rewritten."""
         with self.log.load(_UPDATE) as load:
@@ -186,15 +190,16 @@ class StoredTable:
         never_null = columns or [field.name for field in self.kind.schema if not field.nullable]
         if self.kind.serial not in rows.columns:
             never_null = [name for name in never_null if name != self.kind.serial]
-        complaint = "coalesce({0}, raise_error('{1}.{0} must not be null.'))"
-        return rows.withColumns({name: F.expr(complaint.format(name, self.kind.name)) for name in never_null})
+        complaint = "coalesce({0}, raise_error('{1}.{0} must not be null.')) as {0}"
+        checks = {name: complaint.format(name, self.kind.name) for name in never_null}
+        return rows.selectExpr(*({name: f"`{name}`" for name in rows.columns} | checks).values())
 
     def _write(self, rows: DataFrame, load: Load) -> DataFrame:
         # Rebalancing lets adaptive execution merge small months into one task and split large ones over many.
         rows = rows.withColumns({STORED_MONTH: self.kind.month(), "_range": self.kind.key_range()})
         rows = rows.hint("rebalance", STORED_MONTH, "_range")
         rows = rows.sortWithinPartitions(STORED_MONTH, self.kind.sorted_by)
-        return load.write("rows", conform(self._indexed(rows), self.kind.stored_schema), [STORED_MONTH])
+        return load.written("rows", conform(self._indexed(rows), self.kind.stored_schema), [STORED_MONTH])
 
 
 def sink_core_table(

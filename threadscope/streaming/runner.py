@@ -73,7 +73,7 @@ class ResultTable:
         return self.finish(self.merge(rows).select(self.schema.names))
 
     def add(self, changes: DataFrame, load: Load) -> None:
-        written = load.write("changes", changes.select(self.schema.names))
+        written = load.written("changes", changes.select(self.schema.names))
         earlier, n_changes = self._unmerged()
         if n_changes + 1 >= CHANGES_PER_SNAPSHOT:
             everything = earlier.unionByName(written.withColumn("load", F.lit(load.name)))

@@ -86,7 +86,8 @@ def track_early_comments(
 
     def write_batch(batch: DataFrame, load: Load) -> None:
         batch, times = materialize_measured(batch, posts=_period("is_post"), comments=_period("not is_post"))
-        new_posts = load.write("posts", batch.where("is_post").selectExpr("submission_id", "created_utc as posted_utc"))
+        arrived = batch.where("is_post").selectExpr("submission_id", "created_utc as posted_utc")
+        new_posts = load.written("posts", arrived)
         posts = new_posts.unionByName(log.read("posts", new_posts.schema).drop("load"))
         is_recent = _in_period("posted_utc", times["comments"], before=within)
         arrivals = salted_join(batch.where("not is_post"), posts.where(is_recent), "submission_id", "id", "left")
@@ -98,7 +99,7 @@ def track_early_comments(
 
         waited = waiting_comments(log).where(_in_period("created_utc", times["posts"], after=within))
         answered = materialize(salted_join(waited, new_posts, "submission_id", "id"))
-        retired = load.write("retired", answered.select(F.col("load").alias("name")).distinct())
+        retired = load.written("retired", answered.select(F.col("load").alias("name")).distinct())
         moved = log.read("waiting", _WAITING, [row.name for row in retired.collect()]).drop("load")
         load.write("waiting", unmatched.union(salted_join(moved, posts, "submission_id", "id", "left_anti")))
 
