@@ -1,11 +1,23 @@
 """All dumps here, the broken lines included, are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import JUNE_2021, column, comment_line, dump_lines, post_line, rows, write_csv, write_dumps
+from tests.support import (
+    JUNE_2021,
+    column,
+    comment_line,
+    configured,
+    dump_lines,
+    final_plan,
+    post_line,
+    rows,
+    write_csv,
+    write_dumps,
+)
 from threadscope.jobs.importing import build_store, import_csv, import_dumps, import_progress, rejected_records
 from threadscope.operators.cleaning import InvalidRecordError
 from threadscope.plans.dumps import strict_dump_scan
@@ -27,6 +39,20 @@ def comments(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "store"), COMMENT)
 
 
+@pytest.fixture
+def row_plans(monkeypatch):
+    """The plan by which the added rows of each file are found."""
+    write, plans = Load.write, []
+
+    def watched(load, part, df, *arguments):
+        if part == "rows":
+            plans.append(final_plan(df))
+        return write(load, part, df, *arguments)
+
+    monkeypatch.setattr(Load, "write", watched)
+    return plans
+
+
 def test_a_folder_is_imported_and_its_finished_files_are_not_opened_again(comments, tmp_path):
     folder = write_dumps(tmp_path / "dumps", COMMENT_DUMPS)
     assert rows(import_dumps(folder, comments), "id", "score", "dump_file") == [
@@ -121,3 +147,20 @@ def test_posts_from_dumps_and_csv_share_keys_and_arrival_numbers(spark, tmp_path
     write_csv(tmp_path / "csv/skip.csv", [header, ("w", "u3", *rest)])
     assert rows(import_csv(str(tmp_path / "csv"), posts, exclude="skip"), "source_file", "row_no") == [("links.csv", 2)]
     assert rows(posts.read(), "db_id", "id", "url") == [(1, "z", "u1"), (2, "y", "u2"), (3, "x", "https://u2")]
+
+
+@pytest.mark.parametrize("kind, line", [(SUBMISSION, post_line), (COMMENT, comment_line)], ids=["posts", "comments"])
+def test_an_import_too_large_for_a_broadcast_is_not_broadcast_file_by_file(spark, tmp_path, row_plans, kind, line):
+    ids = [f"k{n:04d}" for n in range(3_000)]
+    lines = dump_lines(spark, {"1.zst": [line("a"), line("a")], "2.zst": [line(key) for key in ids * 2]})
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        added = import_dumps(lines, StoredTable(spark, str(tmp_path / "store"), kind))
+    assert rows(added, "id", "line_no") == [("a", 1), *((key, n) for n, key in enumerate(ids, 1))]
+    assert ["Broadcast" in plan for plan in row_plans] == [False, False]
+
+
+def test_a_small_import_broadcasts_keys_and_never_whole_posts(spark, tmp_path, row_plans):
+    lines = dump_lines(spark, {"1.zst": [post_line("a")], "2.zst": [post_line(f"k{n}") for n in range(3_000)]})
+    added = import_dumps(lines, StoredTable(spark, str(tmp_path / "store"), SUBMISSION))
+    assert column(added, "db_id") == list(range(1, 3_002))
+    assert [re.findall("Build(Left|Right)", plan) for plan in row_plans] == [["Right"], ["Right"]]
