@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, frame, rows
+from tests.support import configured, final_plan, frame, rows
 from threadscope.operators.audiences import nearest_communities
 from threadscope.operators.components import connected_components
 from threadscope.operators.influence import page_rank
 from threadscope.operators.trees import find_roots, subtree_totals
+from threadscope.workspace import observed
 
 CHANCE = random.Random(3)
 
@@ -62,6 +63,29 @@ def test_page_rank_equals_matrix_powers(spark, join_strategy, monkeypatch):
     assert [rank for *_, rank in ranks] == pytest.approx(np.full(4, 0.25) @ np.linalg.matrix_power(moves, 7), rel=1e-12)
 
 
+@pytest.mark.parametrize("iterations, is_broadcast", [(2, True), (3, False)])
+def test_page_rank_limits_its_broadcasts_over_all_iterations_together(spark, monkeypatch, iterations, is_broadcast):
+    n_nodes, plans = 1_000, []
+
+    def watched(handed, **measures):
+        plans.append(final_plan(handed))
+        return observed(handed, **measures)
+
+    monkeypatch.setattr("threadscope.operators.influence.MAX_BROADCAST_NODES", 2 * n_nodes)
+    monkeypatch.setattr("threadscope.operators.influence.observed", watched)
+    edges = [*((0, n, n) for n in range(1, n_nodes)), *((n, 0, 1) for n in range(1, n_nodes, 2))]
+    ranks = rows(page_rank(frame(spark, edges, "source int, target int, weight bigint"), iterations))
+    assert ["Broadcast" in plan for plan in plans] == [is_broadcast] * iterations
+
+    moves = np.zeros((n_nodes, n_nodes))
+    for source, target, weight in edges:
+        moves[source, target] = weight
+    moves[moves.sum(axis=1) == 0] = 1
+    moves = 0.15 / n_nodes + 0.85 * moves / moves.sum(axis=1, keepdims=True)
+    expected = np.linalg.matrix_power(moves, iterations).mean(axis=0)
+    assert [rank for *_, rank in ranks] == pytest.approx(expected, rel=1e-12)
+
+
 def test_nearest_communities_across_many_tiles_and_with_an_author_who_is_everywhere(spark):
     audiences = {
         f"s{n}": {"bot", *(f"a{CHANCE.randrange(60)}" for _ in range(n % 9))} for n in range(40)

@@ -12,7 +12,8 @@ from threadscope.operators.sizing import shuffle_partitions
 from threadscope.operators.skew import Salt, salted_join
 from threadscope.workspace import checkpoint, materialize, materialize_counted, observed, release
 
-# The ranks of up to this many nodes, two numbers each, are sent to every task. Beyond that they are shuffled.
+# The ranks of up to this many nodes, two numbers each, are sent to every task. Beyond that they are shuffled. Every
+# broadcast passes through the driver, so a node counts once for each iteration.
 MAX_BROADCAST_NODES = 1_000_000
 
 _MIN_LINKS_PER_TASK = 20_000
@@ -29,7 +30,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ranks = nodes.select("number", F.lit(1 / max(n_nodes, 1)).alias("rank"))
     if n_nodes:
         stored_links = materialize(_links(edges, nodes))
-        links, with_rank = _placed(stored_links, n_edges, n_nodes)
+        links, with_rank = _placed(stored_links, n_edges, n_nodes * iterations)
         for _ in range(iterations):
             handed = with_rank(ranks).groupBy("target").agg(F.expr("sum(rank * share) as amount"))
             handed, observation = observed(handed, moved=F.sum("amount"))
@@ -59,16 +60,20 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.union(nodes.selectExpr("number", "number", "0d"))
 
 
-def _placed(links: DataFrame, n_links: int, n_nodes: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Cache the links in the partitioning that the iterations need. Returns them, and how to join ranks to them."""
+def _placed(links: DataFrame, n_links: int, n_ranks: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Cache the links in the partitioning that the iterations need. Returns them, and how to join ranks to them.
+
+    ``n_ranks`` is the number of ranks that all iterations together join.
+    """
     n_tasks = min(n_links // _MIN_LINKS_PER_TASK + 1, shuffle_partitions(links))
-    if n_nodes <= MAX_BROADCAST_NODES:
+    if n_ranks <= MAX_BROADCAST_NODES:
         # Each target's sum is then complete within one task, and no target can have more links than there are nodes.
         on, prepare = ["number"], F.broadcast
         placed = links.repartition(n_tasks, "target")
     else:
         salt = Salt.of(links, "number")
-        on, prepare = ["number", salt.name], salt.copy
+        # Without the hint Spark would still broadcast a side that looks small, anew in every iteration.
+        on, prepare = ["number", salt.name], lambda ranks: salt.copy(ranks).hint("merge")
         placed = salt.spread(links, "target").repartition(n_tasks, *on).sortWithinPartitions(*on)
     # Spark learns the partitioning of a cached table only once the cache is filled.
     placed.persist().count()
