@@ -2,9 +2,11 @@
 
 import re
 from itertools import count
+from pathlib import Path
 from urllib.error import URLError
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import article, column, frame, md5, post, read_csv, read_lines, rows, write_csv
 from threadscope import schemas
@@ -13,6 +15,7 @@ from threadscope.jobs import scraping
 from threadscope.operators.search import search_any
 from threadscope.plans import scraping as plans
 from threadscope.sources.fetchers import HttpFetcher, ascii_url, http_get
+from threadscope.sources.loads import LoadLog
 from threadscope.sources.reports import read_report
 from threadscope.sources.store import ARTICLE, StoredTable, sink_core_table
 from threadscope.sources.tables import Tables
@@ -119,7 +122,75 @@ def test_a_stopped_scrape_of_the_posts_continues_and_accounts_for_every_link(spa
     assert len(fetcher.asked) == 3 and column(table.read(), "id") == [1, 2]
 
 
-def test_scraping_the_posts_equals_a_loop_over_the_queue(spark, data_dir):
+def scrape(table, fetcher, urls, urls_per_part):
+    """The outcomes of posts that are queued in the order of their URLs. They all have the same id."""
+    posts = [post("p", "", num_comments=-n) | {"url": url} for n, url in enumerate(urls)]
+    posts, blocked = frame(table.spark, posts, schemas.SUBMISSION), frame(table.spark, [], "domain string")
+    outcomes = scraping.scrape_posted_links(posts, blocked, table, fetcher, urls_per_part=urls_per_part)
+    return [outcome for _, outcome in rows(outcomes, "position", "outcome")]
+
+
+def test_no_part_of_a_scrape_reads_the_whole_table_or_the_work_of_other_parts(spark, tmp_path, monkeypatch):
+    table = sink_core_table(frame(spark, [article(41)], schemas.ARTICLE), str(tmp_path), ARTICLE)
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        written.append({str(Path(file.split("/load=")[-1]).parts[0]) for file in writer._df.inputFiles()})
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert scrape(table, CountingFetcher(), [f"a.example/story{n}" for n in range(4)], 1) == ["stored"] * 4
+    folders = {"rows": "", "pages": "downloads", "outcomes": "scrapes/posted-links"}
+    reads = {}
+    for part, folder in folders.items():
+        loads = LoadLog(spark, f"{table.log.root}/{folder}").holding(part)
+        reads[part] = [sum(load in sources for sources in written) for load in loads]
+    assert max(reads["rows"]) <= 3 and len(set(reads["pages"])) == 1 and not any(reads["outcomes"])
+
+
+def test_the_parts_of_a_scrape_know_of_odd_rows_and_of_each_other(spark, tmp_path, join_strategy):
+    base = [
+        article(7, "a.example/other", url_hash=md5("a.example/clash")),
+        article(7, "a.example/other", url_hash=md5("a.example/clash")),
+        article(8) | {"url_trimmed": None, "url_hash": None, "html": None},
+    ]
+    nullable = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.ARTICLE)
+    frame(spark, base, nullable).write.parquet(str(tmp_path / "base"))
+    table, fetcher = StoredTable(spark, str(tmp_path), ARTICLE, str(tmp_path / "base")), CountingFetcher()
+    parts = [
+        {"www.down.example/story": "error", "a.example/first": "stored", "": "no_domain"},
+        {"down.example/story": "stored", "a.example/clash": "error", "www.down.example/never": "error"},
+        {"a.example/./first": "known", "www.down.example/story": "known", "a.example/clash/": "error"},
+        {"a.example/first": "known", "www.down.example/never": "error", "a.example/last-one": "stored"},
+    ]
+    urls = [url for part in parts for url in part]
+    assert scrape(table, fetcher, [None, *urls], 3) == [outcome for part in parts for outcome in part.values()]
+    assert sorted(fetcher.asked) == sorted({f"https://{url}" for url in urls if url and "/./" not in url})
+    added = [(9, "a.example/first"), (10, "down.example/story"), (11, "a.example/last-one")]
+    assert rows(table.read().where("id > 8"), "id", "url_trimmed") == added
+
+
+def test_a_scrape_knows_of_pages_and_articles_from_before_a_stop_and_from_other_jobs(spark, tmp_path, monkeypatch):
+    table, fetcher = StoredTable(spark, str(tmp_path), ARTICLE), CountingFetcher()
+    urls = [f"a.example/story{n}" for n in range(6)]
+    scraping.attach_pages(url_list(spark, f"https://{urls[5]}"), fetcher, f"{table.log.root}/downloads")
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(scraping, "_link_outcomes")
+        scrape(table, fetcher, urls, 2)
+    stale = article(20, urls[3], url_hash="stale")
+    sink_core_table(frame(spark, [stale], schemas.ARTICLE), str(tmp_path), ARTICLE)
+
+    def interrupted(wanted, time_limit):
+        sink_core_table(frame(spark, [article(30, urls[4])], schemas.ARTICLE), str(tmp_path), ARTICLE)
+        return fetcher(wanted, time_limit)
+
+    assert scrape(table, interrupted, urls, 2) == ["stored"] * 3 + ["known"] * 2 + ["stored"]
+    assert fetcher.asked == [f"https://{urls[n]}" for n in (5, 0, 1, 2)]
+    assert column(table.read(), "id") == [1, 2, 20, 30, 31, 32]
+
+
+@pytest.mark.parametrize("urls_per_part", [scraping.URLS_PER_PART, 150])
+def test_scraping_the_posts_equals_a_loop_over_the_queue(spark, data_dir, urls_per_part):
     attempts = rows(Tables(spark, data_dir).read("fetched_pages"), "fetch_id", "url", "elapsed_ms", "html")
     answers = {url: schemas.TIMEOUT_HTML if (took or 0) > 10_000 else page for _, url, took, page in reversed(attempts)}
     stored, expected = set(), []
@@ -133,7 +204,7 @@ def test_scraping_the_posts_equals_a_loop_over_the_queue(spark, data_dir):
             stored.add(trimmed)
             outcome = "timeout" if page == schemas.TIMEOUT_HTML else "stored"
             expected.append((key, position, trimmed, outcome, *read_page(page)[:2]))
-    assert rows(plans.scrape_posted_links(spark, data_dir)) == sorted(expected)
+    assert rows(plans.scrape_posted_links(spark, data_dir, urls_per_part=urls_per_part)) == sorted(expected)
 
 
 def test_backfilling_from_csv_reuses_saved_pages_beyond_the_stub_size(spark, tmp_path):

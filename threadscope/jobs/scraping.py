scrape_posted_links: search earlier work once, not per part

Symptom: CPU time and shuffle grew faster than the data once the queue had more than one part.
Evidence: Every part shuffled all stored article keys three times, all earlier outcomes and every page downloaded so far. At 100 x sf0.1 (five parts) a run took 329 CPU s and shuffled 863 MB.
Fix: Search those tables once per run, and pass rows on only to the parts that share a key with them. Part size and resuming are unchanged.
Effect: at 1 GB of input CPU 620 -> 491 s, shuffle 0.42 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.75 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 75 MB; at 6 GB of input CPU 2717 -> 1504 s, shuffle 8.32 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 26.78 -> 14.27 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 169 -> 113 MB; with hot keys, at 1 GB of input CPU 610 -> 588 s, shuffle 0.42 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.75 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 118 -> 75 MB.

@@ -1,6 +1,8 @@
 """Turning URLs into stored articles."""
 
 import logging
+from collections.abc import Collection, Iterator
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -8,21 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadscope.functions.text import ENGLISH_STOP_WORDS
-from threadscope.functions.urls import url_domain
-from threadscope.operators.columns import mark_listed
+from threadscope.functions.urls import normalize_article_url, url_domain, url_hash
+from threadscope.operators.columns import empty_table, mark_listed, union_datasets
 from threadscope.operators.dedup import dedup_keep_first
 from threadscope.operators.extraction import build_article_rows, refresh_content
 from threadscope.operators.joins import rows_for_keys
 from threadscope.operators.ranking import slice_rows, with_position
+from threadscope.operators.relay import Relay
 from threadscope.operators.sizing import compacted
 from threadscope.operators.skew import salted_join
 from threadscope.operators.url_lists import scrape_queue, unseen_urls, with_request_keys
 from threadscope.schemas import CSV_ORIGIN, LONG, STORED_ORIGIN, TIMEOUT_HTML, required
 from threadscope.sources.csv_files import scan_numbered_csv
 from threadscope.sources.fetchers import TIME_LIMIT_SECONDS, Fetcher, took_longer_than
-from threadscope.sources.loads import LoadLog
+from threadscope.sources.loads import Excerpt, LoadLog
 from threadscope.sources.store import StoredTable
-from threadscope.workspace import materialize, materialize_counted, release, scratch_scope
+from threadscope.workspace import materialize, materialize_counted, passing_folder, release, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -45,14 +48,17 @@ def attach_pages(
     page_folder: str,
     time_limit: float | None = TIME_LIMIT_SECONDS,
     urls_per_part: int = URLS_PER_PART,
+    downloaded: Excerpt | None = None,
 ) -> DataFrame:
     """Add ``status`` (ok, timeout or error) and ``html`` to every row, downloading each distinct ``url`` once.
 
     URLs are hashed into parts, and each part's pages are committed to ``page_folder`` before the next is requested. So
     neither a later step nor a restarted job downloads them again. Errors are not kept; the next run tries them again.
+    ``downloaded`` is read in place of the whole folder, and must hold its pages of these URLs.
     """
     log = LoadLog(urls.sparkSession, page_folder)
-    missing = urls.select("url").distinct().join(log.read("pages", _PAGE), "url", "left_anti")
+    downloaded = downloaded or Excerpt(log, "pages", empty_table(urls.sparkSession, _PAGE))
+    missing = urls.select("url").distinct().join(downloaded.read(), "url", "left_anti")
     missing, n_missing = materialize_counted(missing)
     n_parts = -(-n_missing // urls_per_part)
     for part in range(n_parts):
@@ -64,7 +70,7 @@ def attach_pages(
             )
             load.write("pages", pages.where("html is not null"))
     release(missing)
-    attached = salted_join(urls, log.read("pages", _PAGE), "url", urls.columns, "left")
+    attached = salted_join(urls, downloaded.read(), "url", urls.columns, "left")
     return attached.select(*urls.columns, F.coalesce("status", F.lit("error")).alias("status"), "html")
 
 
@@ -75,23 +81,27 @@ def ingest_articles(
     start: int = 0,
     stop_words: frozenset[str] = ENGLISH_STOP_WORDS,
     list_name: str = _URL_LIST,
+    stored: Excerpt | None = None,
+    downloaded: Excerpt | None = None,
 ) -> DataFrame:
     """Download and store the articles of a list (``line_no``, ``url``), skipping its first ``start`` entries.
 
     Stored URLs are not downloaded, and of several spellings of a URL the first that answers is stored. A timeout is
     stored as such (see :func:`retry_timed_out`); a failed download is dropped. Returns the added articles.
+    ``stored`` and ``downloaded`` spare reading the whole table and all kept pages, if the list was looked up before.
     """
     if start:
         urls = slice_rows(urls, ["line_no"], start)
     requests = with_request_keys(urls).groupBy("url", "url_trimmed").agg(F.min("line_no").alias("line_no"))
-    wanted = unseen_urls(requests.where(url_domain(F.col("url_trimmed")).isNotNull()), table.read())
-    pages = attach_pages(materialize(wanted), fetcher, f"{table.log.root}/downloads")
-    return _store_pages(pages.where("html is not null"), list_name, "line_no", table, stop_words)
+    wanted = unseen_urls(requests.where(url_domain(F.col("url_trimmed")).isNotNull()), (stored or table).read())
+    pages = attach_pages(materialize(wanted), fetcher, _page_folder(table), downloaded=downloaded)
+    return _store_pages(pages.where("html is not null"), list_name, "line_no", table, stop_words, stored)
 
 
-def scraped_articles(table: StoredTable, list_name: str = _URL_LIST) -> DataFrame:
+def scraped_articles(table: StoredTable, list_name: str = _URL_LIST, skipped_loads: Collection[str] = ()) -> DataFrame:
     """The articles that any run of :func:`ingest_articles` added from the named list, with their ``line_no``."""
-    return table.rows_of(table.log.holding("rows")).where(F.col(_FILE) == list_name).withColumnRenamed(_LINE, "line_no")
+    loads = [load for load in table.log.holding("rows") if load not in skipped_loads]
+    return table.rows_of(loads).where(F.col(_FILE) == list_name).withColumnRenamed(_LINE, "line_no")
 
 
 def scrape_posted_links(
@@ -114,15 +124,19 @@ def scrape_posted_links(
             load.write("queue", queue.selectExpr("*", f"(position - 1) div {urls_per_part:d} as part"))
     queue = with_request_keys(log.read("queue", _QUEUED).drop("load"))
     ends = dict(queue.groupBy("part").agg(F.max("position")).collect())
-    for part, end in sorted(ends.items()):
-        if not log.has(f"part{part}"):
-            links = queue.where(F.col("part") == part)
-            with scratch_scope(), log.load(f"part{part}") as load:
-                untried = links.join(log.read("outcomes", _OUTCOME), "url", "left_anti")
-                untried = untried.selectExpr("position as line_no", "url")
-                ingest_articles(untried, table, fetcher, stop_words=table.stop_words, list_name=name)
-                load.write("outcomes", _link_outcomes(links, scraped_articles(table, name), table.read()))
-        logger.info("%d of %d queued links are done.", end, max(ends.values()))
+    pending = [part for part in sorted(ends) if not log.has(f"part{part}")]
+    with scratch_scope(), closing(_earlier_work(queue, pending, table, log)) as earlier_work:
+        for part, end in sorted(ends.items()):
+            if part in pending:
+                links = queue.where(F.col("part") == part)
+                tried, stored, downloaded = next(earlier_work)
+                with scratch_scope(), log.load(f"part{part}") as load:
+                    untried = links.join(tried, "url", "left_anti").selectExpr("position as line_no", "url")
+                    ingest_articles(untried, table, fetcher, 0, table.stop_words, name, stored, downloaded)
+                    # Only the first part may have been stopped with its articles stored already.
+                    scraped = scraped_articles(table, name, () if part == pending[0] else stored.loads)
+                    load.write("outcomes", _link_outcomes(links, scraped, stored.read()))
+            logger.info("%d of %d queued links are done.", end, max(ends.values()))
 
     content = scraped_articles(table, name).selectExpr("line_no as position", "article_title", "article_text")
     outcomes = log.read("outcomes", _OUTCOME).join(content, "position", "left")
@@ -165,6 +179,42 @@ def retry_timed_out(
     return updated.select("id", F.col(_LINE).alias("fetch_id"))
 
 
+def _page_folder(table: StoredTable) -> str:
+    return f"{table.log.root}/downloads"
+
+
+def _earlier_work(
+    queue: DataFrame, parts: list[int], table: StoredTable, log: LoadLog
+) -> Iterator[tuple[DataFrame, Excerpt, Excerpt]]:
+    """What concerns each of the remaining parts as its turn comes: URLs tried, keys stored and pages downloaded.
+
+    The whole tables are searched once, for all parts. After that only what a part was given or added is passed on.
+    """
+    page_log, loads = LoadLog(table.spark, _page_folder(table)), frozenset(table.log.holding("rows"))
+    tried, articles = log.read("outcomes", _OUTCOME).select("url"), table.read()
+    pages = page_log.read("pages", _PAGE).drop("load")
+    url_key = url_hash(normalize_article_url(F.col("url")))
+    # The hash that an article was stored under need not be that of its URL, and either stands in a link's way.
+    article_keys = F.col("url_hash"), url_hash(F.col("url_trimmed"))
+    with passing_folder(table.spark, "relay") as folder:
+        relay = Relay(queue, url_key, parts[0], folder)
+        for part in parts:
+            tried = relay.rows_for(part, "tried", tried, url_key)
+            pages = relay.rows_for(part, "pages", pages, url_key)
+            taken = relay.rows_for(part, "taken", articles.select("url_trimmed", "url_hash"), *article_keys)
+            taken = materialize(union_datasets(taken.distinct(), articles.agg(F.max("id").alias("id"))))
+            stored = Excerpt(table.log, "rows", taken, loads)
+            earlier_loads = stored.other_loads()
+            # No URL is tried in two parts, so the pages that one part downloads are of no use to another.
+            yield tried, stored, Excerpt(page_log, "pages", pages, frozenset(page_log.finished()))
+
+            tried = tried.distinct().union(queue.where(F.col("part") == part).select("url"))
+            articles = stored.read()
+            # A part adds one load. If there are more, another job wrote keys that have no route, and all stay in view.
+            if len(added := set(stored.other_loads()).difference(earlier_loads)) == 1:
+                loads |= added
+
+
 def _link_outcomes(links: DataFrame, scraped: DataFrame, articles: DataFrame) -> DataFrame:
     """Links are judged as if handled one by one, so a link that failed before another added its page is an error."""
     first, last = links.agg(F.min("position"), F.max("position")).first()
@@ -177,7 +227,8 @@ def _link_outcomes(links: DataFrame, scraped: DataFrame, articles: DataFrame) ->
         .when(url_domain(F.col("url_trimmed")).isNull(), "no_domain")
         .otherwise("error")
     )
-    judged = mark_listed(links, rows_for_keys(articles, links, "url_trimmed"), "url_trimmed", "is_stored")
+    stored = materialize(rows_for_keys(articles.select("url_trimmed"), links, "url_trimmed"))
+    judged = mark_listed(links, stored, "url_trimmed", "is_stored")
     return judged.join(added, "url_trimmed", "left").withColumn("outcome", outcome).select(_OUTCOME.names)
 
 
@@ -208,10 +259,15 @@ def _outcomes(rows: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def _store_pages(
-    pages: DataFrame, source: str, number: str, table: StoredTable, stop_words: frozenset[str]
+    pages: DataFrame,
+    source: str,
+    number: str,
+    table: StoredTable,
+    stop_words: frozenset[str],
+    stored: Excerpt | None = None,
 ) -> DataFrame:
     """Insert pages as articles, in the order of the column ``number``, and return those that were added."""
     now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     articles = build_article_rows(pages.select("url", "html", F.col(number).alias(_LINE)), stop_words)
-    added = table.insert(articles.withColumns({"date_entered": now, _FILE: F.lit(source)}))
+    added = table.insert(articles.withColumns({"date_entered": now, _FILE: F.lit(source)}), stored=stored)
     return added.withColumnRenamed(_LINE, number)

@@ -81,3 +81,20 @@ class Load:
         """Write one part and return it as a scan of the written files."""
         self.write(part, df, partition_by)
         return self.log.read(part, df.schema, [self.name]).drop("load")
+
+
+@dataclass(frozen=True)
+class Excerpt:
+    """The ``rows`` that a job needs of one part of some ``loads``, picked out so that it need not read these loads."""
+
+    log: LoadLog
+    part: str
+    rows: DataFrame
+    loads: frozenset[str] = frozenset()
+
+    def other_loads(self) -> list[str]:
+        return [name for name in self.log.holding(self.part) if name not in self.loads]
+
+    def read(self) -> DataFrame:
+        """The picked rows, and the same columns of all rows of the other finished loads."""
+        return self.rows.unionByName(self.log.read(self.part, self.rows.schema, self.other_loads()).drop("load"))

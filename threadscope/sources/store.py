@@ -23,7 +23,7 @@ from threadscope.operators.search import index_text, with_index_settings
 from threadscope.operators.sizing import fits_broadcast
 from threadscope.schemas import LONG, STORED_ORIGIN, optional, required
 from threadscope.sources.files import path_exists, read_note, write_note
-from threadscope.sources.loads import Load, LoadLog, label_of
+from threadscope.sources.loads import Excerpt, Load, LoadLog, label_of
 from threadscope.workspace import materialize, run_together, scratch_scope
 
 _DEFINITION = "table.json"
@@ -135,36 +135,38 @@ class StoredTable:
         order: Sequence[str] = STORED_ORIGIN,
         load: Load | None = None,
         decisions: DataFrame | None = None,
+        stored: Excerpt | None = None,
     ) -> DataFrame:
         """Append the rows whose keys are all free, taking them in the given order, and return them as stored.
 
         No two rows may have the same origin. A missing hash is derived, and rows without the serial column are
         numbered on from the highest stored number. A null in a never-null column fails the insert. With ``load``, the
         rows become visible when that load finishes. With the ``decisions`` of :meth:`judge`, no stored key is read.
+        ``stored`` is read in place of the table. It must hold the taken keys of these rows, and the highest number.
         """
         if load is None:
             with scratch_scope(), self.log.load("insert") as load:
-                return self.insert(rows, order, load, decisions)
+                return self.insert(rows, order, load, decisions, stored)
         rows, serial = self._checked(rows), self.kind.serial
         if decisions is None:
             if serial is None or serial in rows.columns:
-                return self._write(insert_if_absent(self.read(), rows, self.kind.keys, order), load)
+                return self._write(insert_if_absent((stored or self).read(), rows, self.kind.keys, order), load)
             if order != STORED_ORIGIN:
                 rows = without_ties(rows, claim_columns(self.kind.natural_keys, order))
-            decisions = self.judge(rows, order)
+            decisions = self.judge(rows, order, stored)
         # Left to choose, Spark broadcasts every part that is small on disk, and so passes all rows through the driver.
         # Decisions that are filtered to one part keep the estimated size of all, which bounds the broadcasts together.
         decisions = decisions.hint("broadcast" if fits_broadcast(decisions) else "merge")
         judged = rows.join(decisions, claim_columns(self.kind.natural_keys, order), "inner" if serial else "left_anti")
         return self._write(judged, load)
 
-    def judge(self, rows: DataFrame, order: Sequence[str] = STORED_ORIGIN) -> DataFrame:
+    def judge(self, rows: DataFrame, order: Sequence[str] = STORED_ORIGIN, stored: Excerpt | None = None) -> DataFrame:
         """Decide with one reading of the stored keys on rows that are then inserted part by part, in their order.
 
         A table with a serial column lists the order and keys of the winners with their numbers. Any other lists the
         losers, which are usually so few that the rows need no shuffle to be rid of them.
         """
-        existing, keys, serial = self.read(), self.kind.natural_keys, self.kind.serial
+        existing, keys, serial = (stored or self).read(), self.kind.natural_keys, self.kind.serial
         claims = materialize(self._checked(rows, keys).select(claim_columns(keys, order)))
         if serial is None:
             return materialize(claims.join(winning_claims(existing, claims, keys, order), claims.columns, "left_anti"))

@@ -52,6 +52,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         return f"{_scratch_roots[spark.sparkContext]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`scratch_folder` whose space is freed when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     """Where a plan writes: the caller's choice, or else a new folder inside the shared one."""
     folder = output or f"{shared_folder(spark)}/threadscope-output/{label}-{uuid.uuid4().hex[:12]}"
